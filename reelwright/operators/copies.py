@@ -1,0 +1,101 @@
+"""Comparing each distinct value once, however many rows hold it.
+
+Catalogues are full of rows with identical features. Searches run on the distinct values
+(``item``), and the functions here translate their results back to ids.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwright.operators.ranking import top_k
+from reelwright.operators.skew import expand
+from reelwright.sources.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Copies:
+    """``originals`` has ``item`` and the value; ``members`` has ``item``, ``id`` and ``repeats``."""
+
+    originals: DataFrame
+    members: DataFrame
+
+
+def collapse_copies(rows: DataFrame, value: str) -> Copies:
+    """Number the distinct values of the rows that have an ``id``.
+
+    Further columns stay with the members, and identical rows are counted in ``repeats``.
+    """
+    rows = rows.where(F.col("id").isNotNull())
+    numbered = rows.select(value).distinct().withColumn("item", F.monotonically_increasing_id())
+    originals = materialize(numbered)
+    distinct_rows = rows.groupBy(rows.columns).agg(F.count("*").alias("repeats"))
+    return Copies(originals, materialize(distinct_rows.join(originals, value).drop(value)))
+
+
+def both_orders(pairs: DataFrame, first: str = "item", second: str = "other") -> DataFrame:
+    """Add the mirror image of every pair of two different things, in one pass."""
+    mirrored = F.col("mirrored")
+    return (
+        pairs.withColumn("mirrored", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where(~mirrored | (F.col(first) != F.col(second)))
+        .withColumns(
+            {
+                first: F.when(mirrored, F.col(second)).otherwise(F.col(first)),
+                second: F.when(mirrored, F.col(first)).otherwise(F.col(second)),
+            }
+        )
+        .drop("mirrored")
+    )
+
+
+def row_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn item pairs into ``id, other_id, score``, once for each pair of input rows."""
+    expanded = _member_pairs(pairs, members, members)
+    for repeats in ("repeats", "other_repeats"):
+        expanded = expanded.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats)))
+    return expanded.select("id", "other_id", "score")
+
+
+def id_pairs(pairs: DataFrame, members: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Turn item pairs into the best ``score`` of each unordered pair ``id < other_id``.
+
+    ``others`` are the members of the pairs' second items, if they differ from ``members``.
+    """
+    ends = F.col("id"), F.col("other_id")
+    return (
+        _member_pairs(pairs, members, members if others is None else others)
+        .where(F.col("id") != F.col("other_id"))
+        .groupBy(F.least(*ends).alias("id"), F.greatest(*ends).alias("other_id"))
+        .agg(F.max("score").alias("score"))
+    )
+
+
+def first_members(members: DataFrame, count: int) -> DataFrame:
+    """The smallest ids of each item. Ties go to small ids, so no others can enter a top list."""
+    return top_k(members.select("item", "id"), "item", ["id"], count)
+
+
+def id_neighbors(found: DataFrame, members: DataFrame, k: int, order: Column) -> DataFrame:
+    """Each id's ``k`` best other ids, as ``id, other_id, score, rank``.
+
+    ``found`` lists ``item, other_id, score`` and must hold the ``k + 1`` best ids of each item,
+    because one of them may be the id that is asking. ``order`` sorts by falling score.
+    """
+
+    def best(rows: DataFrame, group: str, count: int) -> DataFrame:
+        scores = rows.groupBy(group, "other_id").agg(F.max("score").alias("score"))
+        return top_k(scores, group, [order, "other_id"], count)
+
+    per_item = best(found.repartition("item"), "item", k + 1)
+    lists = per_item.groupBy("item").agg(F.collect_list(F.struct("other_id", "score")).alias("best"))
+    per_id = members.join(lists.hint("rebalance"), "item").select("id", F.inline("best"))
+    return best(per_id.where(F.col("id") != F.col("other_id")), "id", k)
+
+
+def _member_pairs(pairs: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
+    columns = ("item", "id", "repeats")
+    others = others.select(*columns).toDF("other", "other_id", "other_repeats")
+    pairs = pairs.select("item", "other", "score")
+    return expand(expand(pairs, members.select(*columns), "item"), others, "other")

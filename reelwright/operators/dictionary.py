@@ -1,0 +1,68 @@
+"""Finding dictionary words in one text. This runs in Python workers."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from typing import NamedTuple
+
+import pyarrow as pa
+
+
+class Dictionary(NamedTuple):
+    """Lookup tables for a set of words. ``sizes`` lists the word lengths per first two characters."""
+
+    pos: dict[str, str]
+    log_freq: dict[str, float]
+    content_words: set[str]
+    sizes: dict[str, tuple[int, ...]]
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> Dictionary:
+        """Build the tables from ``word, pos, log_freq, is_content`` rows."""
+        words = entries["word"].to_pylist()
+        sizes = defaultdict(lambda: {1})
+        for word in words:
+            sizes[word[:2]].add(len(word))
+        return cls(
+            dict(zip(words, entries["pos"].to_pylist())),
+            dict(zip(words, entries["log_freq"].to_pylist())),
+            {word for word, kept in zip(words, entries["is_content"].to_pylist()) if kept},
+            {head: tuple(sorted(found, reverse=True)) for head, found in sizes.items()},
+        )
+
+    def longest_cut(self, text: str) -> list[str]:
+        """Cut left to right, always taking the longest word, else one character."""
+        words, sizes = self.pos, self.sizes
+        tokens, start, end = [], 0, len(text)
+        while start < end:
+            for size in sizes.get(text[start : start + 2], (1,)):
+                token = text[start : start + size]
+                if token in words:
+                    break
+            tokens.append(token)
+            start += size
+        return tokens
+
+    def words_at(self, text: str, start: int) -> list[str]:
+        """Every word that begins at ``start``, longest first."""
+        return [
+            word
+            for size in self.sizes.get(text[start : start + 2], (1,))
+            if (word := text[start : start + size]) in self.pos and len(word) == size
+        ]
+
+    def likeliest_cut(self, text: str, log_total: float) -> tuple[list[str], float]:
+        """The most probable cut and its log probability; unknown characters have frequency 1."""
+        best, first = [0.0] * (len(text) + 1), list(text)
+        for start in reversed(range(len(text))):
+            top = best[start + 1]
+            for word in self.words_at(text, start):
+                if (score := self.log_freq[word] + best[start + len(word)]) > top:
+                    top, first[start] = score, word
+            best[start] = top - log_total
+        tokens, start = [], 0
+        while start < len(text):
+            tokens.append(first[start])
+            start += len(first[start])
+        return tokens, best[0]

@@ -1,0 +1,178 @@
+"""NumPy routines that compare the two sides of one tile. They run in Python workers.
+
+The left side has ``item`` and the right side ``other``; both have ``vector``. A matrix product
+shortlists pairs and the shortlist is then measured directly, so equal vectors are exactly 0 apart
+and a pair gets the same value from either side.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from reelwright.functions.scores import TIE_DECIMALS, TIE_MARGIN
+
+PAIR_SCHEMA = "item bigint, other bigint, score double"
+# The most numbers that one temporary array may hold.
+_STRIP_NUMBERS = 1 << 22
+# A generous bound on the relative error of a matrix product in double precision.
+_PRODUCT_ERROR = 1e-12
+
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix of doubles."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def matrices_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among the vectors, their positions and their matrix."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        positions = np.flatnonzero(lengths == length)
+        yield positions, as_matrix(vectors.take(positions))
+
+
+def strips(count: int, width: int) -> Iterator[slice]:
+    """Cut ``count`` rows of ``width`` numbers into slices that fit a temporary array."""
+    step = max(1, _STRIP_NUMBERS // width)
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
+    """Squared distances between all rows of ``a`` and of ``b``, and a bound on their error."""
+    a_squares, b_squares = _row_products(a, a), _row_products(b, b)
+    squares = (-2 * a) @ b.T
+    squares += a_squares[:, None]
+    squares += b_squares
+    return squares, _PRODUCT_ERROR * (a_squares.max() + b_squares.max())
+
+
+def positive_products(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The pairs with ``item < other`` and a positive dot product, in both orders."""
+    items, others = left["item"].to_numpy(), right["other"].to_numpy()
+    products = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
+    rows, columns = np.nonzero((products > 0) & (items[:, None] < others))
+    items, others, scores = items[rows], others[columns], products[rows, columns]
+    return _pairs(np.r_[items, others], np.r_[others, items], np.r_[scores, scores])
+
+
+def pairs_within(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """The pairs closer than ``threshold``; the score is their distance."""
+    a, b = as_matrix(left["vector"]), as_matrix(right["vector"])
+    squares, error = squared_distances(a, b)
+    rows, columns = np.nonzero(squares <= threshold**2 + error)
+    distances = _measure(_row_distances, a, b, rows, columns)
+    close = distances < threshold
+    items, others = left["item"].to_numpy(), right["other"].to_numpy()
+    return _pairs(items[rows[close]], others[columns[close]], distances[close])
+
+
+def closest(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Each item's ``wanted`` nearest others; the score is the negated distance."""
+    a, b = as_matrix(left["vector"]), as_matrix(right["vector"])
+    squares, error = squared_distances(a, b)
+    rows, columns = _shortlist(left, right, squares, left["floor"].to_numpy() ** 2, error)
+    return _best(left, right, rows, columns, -_measure(_row_distances, a, b, rows, columns))
+
+
+def largest_products(left: pa.Table, right: pa.Table, near_ties: bool = False) -> pa.Table:
+    """Each item's ``wanted`` others with the greatest dot product.
+
+    With ``near_ties``, products that agree to ``TIE_DECIMALS`` decimals count as equal.
+    """
+    a, b = as_matrix(left["vector"]), as_matrix(right["vector"])
+    error = _PRODUCT_ERROR * np.sqrt(_row_products(a, a).max() * _row_products(b, b).max())
+    rows, columns = _shortlist(left, right, -a @ b.T, -left["floor"].to_numpy(), error + TIE_MARGIN)
+    products = _measure(_row_products, a, b, rows, columns)
+    return _best(left, right, rows, columns, products, near_ties)
+
+
+def largest_sparse_products(left: pa.Table, right: pa.Table) -> pa.Table:
+    """``largest_products`` with near ties, for vectors given as lists of ``term`` and ``weight``."""
+    a, b = _entries(left), _entries(right)
+    shared = np.intersect1d(a["term"], b["term"])
+    products = np.zeros((left.num_rows, right.num_rows))
+    for strip in strips(len(shared), max(products.shape)):
+        products += _densify(a, left.num_rows, shared[strip]) @ (
+            _densify(b, right.num_rows, shared[strip]).T
+        )
+    rows, columns = _shortlist(left, right, -products, -left["floor"].to_numpy(), TIE_MARGIN)
+    return _best(left, right, rows, columns, products[rows, columns], near_ties=True)
+
+
+def _shortlist(
+    left: pa.Table, right: pa.Table, costs: np.ndarray, ceiling: np.ndarray, error: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that may be among a row's ``wanted`` cheapest ids and below its ceiling."""
+    others = right["other"].to_numpy()
+    repeated_ids = len(others) - len(np.unique(others))
+    depth = np.minimum(left["wanted"].to_numpy() + repeated_ids, len(others))
+    deepest = depth.max()
+    cheapest = np.sort(np.partition(costs, deepest - 1, axis=1)[:, :deepest], axis=1)
+    limit = np.minimum(cheapest[np.arange(len(costs)), depth - 1], ceiling)
+    return np.nonzero(costs <= limit[:, None] + 2 * error)
+
+
+def _best(
+    left: pa.Table,
+    right: pa.Table,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    scores: np.ndarray,
+    near_ties: bool = False,
+) -> pa.Table:
+    """Keep each row's ``wanted`` best ids that reach its ``floor``; ties go to the smaller id."""
+    ids, id_places = np.unique(right["other"].to_numpy(), return_inverse=True)
+    places = id_places[columns]
+    merit = np.floor(scores * 10**TIE_DECIMALS + 0.5) if near_ties else scores
+    order = np.lexsort((-scores, places, -merit, rows))
+    order = order[scores[order] >= left["floor"].to_numpy()[rows[order]]]
+    _, first_of_each_id = np.unique(rows[order] * len(ids) + places[order], return_index=True)
+    order = order[np.sort(first_of_each_id)]
+    rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    order = order[rank < left["wanted"].to_numpy()[rows[order]]]
+    return _pairs(left["item"].to_numpy()[rows[order]], ids[places[order]], scores[order])
+
+
+def _measure(
+    measure: Measure, a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    values = np.empty(len(rows))
+    for strip in strips(len(rows), a.shape[1]):
+        values[strip] = measure(a[rows[strip]], b[columns[strip]])
+    return values
+
+
+def _row_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)
+
+
+def _row_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(a - b, axis=1)
+
+
+def _entries(side: pa.Table) -> dict[str, np.ndarray]:
+    """The non-zero entries of a side's sparse vectors, in term order."""
+    vectors = side["vector"].combine_chunks()
+    terms, weights = (column.to_numpy() for column in vectors.flatten().flatten())
+    order = np.argsort(terms)
+    rows = vectors.value_parent_indices().to_numpy()
+    return {"row": rows[order], "term": terms[order], "weight": weights[order]}
+
+
+def _densify(entries: dict[str, np.ndarray], height: int, terms: np.ndarray) -> np.ndarray:
+    """The matrix of a side over the given sorted terms."""
+    span = slice(*np.searchsorted(entries["term"], [terms[0], terms[-1] + 1]))
+    columns = np.searchsorted(terms, entries["term"][span])
+    listed = terms[columns] == entries["term"][span]
+    matrix = np.zeros((height, len(terms)))
+    matrix[entries["row"][span][listed], columns[listed]] = entries["weight"][span][listed]
+    return matrix
+
+
+def _pairs(items: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table({"item": items.astype(np.int64), "other": others.astype(np.int64), "score": scores})

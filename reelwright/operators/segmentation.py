@@ -1,0 +1,143 @@
+"""Splitting text without spaces into the words of a lexicon.
+
+A lexicon of checked size is broadcast, and texts are cut where they lie. A larger one stays a
+table: a join finds the entries that occur in each text, and the same cutting runs on those.
+"""
+
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from reelwright.functions.text import character_grams, is_usable_word
+from reelwright.operators.dictionary import Dictionary
+from reelwright.sources.workspace import materialize
+
+# Word classes that say nothing about a media: punctuation, places, pronouns, auxiliaries and
+# interjections. Words without a class are dropped as well.
+STOP_CLASSES = ("w", "ns", "r", "u", "e")
+# The most characters, over all its words, that a broadcast lexicon may have.
+MAX_BROADCAST_CHARACTERS = 3_000_000
+# Texts are cut this many at a time, so that few tokens exist as Python objects at once.
+_TEXTS_AT_ONCE = 256
+
+Cut = Callable[[Dictionary, str], object]
+
+
+class Lexicon:
+    """A ``word, pos, freq`` table with optional stop words, applied to the column ``text``.
+
+    Content words are the usable words that are no stop words and have a class outside
+    ``STOP_CLASSES``. Matching is exact, and a null text is treated as empty.
+    """
+
+    def __init__(self, words: DataFrame, stop_words: DataFrame | None = None):
+        frequency = F.greatest("freq", F.lit(1)).cast("double")
+        characters, total = words.agg(F.sum(F.length("word")), F.sum(frequency)).first()
+        self.log_total = math.log(total or 1)
+
+        is_content = is_usable_word(F.col("word")) & ~F.col("pos").isin(*STOP_CLASSES)
+        if stop_words is not None:
+            stopped = stop_words.select("word", F.lit(True).alias("stopped")).distinct()
+            words = words.join(stopped, "word", "left")
+            is_content &= F.col("stopped").isNull()
+        self.entries = words.where(F.col("word") != "").select(
+            "word",
+            F.coalesce("pos", F.lit("")).alias("pos"),
+            F.log(frequency).alias("log_freq"),
+            F.coalesce(is_content, F.lit(False)).alias("is_content"),
+        )
+
+        self._shared = None
+        if (characters or 0) <= MAX_BROADCAST_CHARACTERS:
+            tables = tuple(Dictionary.of(self.entries.toArrow()))
+            self._shared = words.sparkSession.sparkContext.broadcast(tables)
+
+    def segment(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by its longest-match ``tokens``, their ``pos_tags`` and content ``words``."""
+
+        def cut(dictionary: Dictionary, text: str) -> tuple:
+            tokens = dictionary.longest_cut(text)
+            tags = [dictionary.pos.get(token, "") for token in tokens]
+            return tokens, tags, [token for token in tokens if token in dictionary.content_words]
+
+        fields = "tokens: array<string>, pos_tags: array<string>, words: array<string>"
+        return self.apply(texts, cut, fields)
+
+    def segment_by_probability(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by its most probable ``tokens`` and their ``log_prob``."""
+        log_total = self.log_total
+
+        def cut(dictionary: Dictionary, text: str) -> tuple:
+            return dictionary.likeliest_cut(text, log_total)
+
+        return self.apply(texts, cut, "tokens: array<string>, log_prob: double")
+
+    def longest_matches(self, texts: DataFrame, content_only: bool = True) -> DataFrame:
+        """Replace ``text`` by ``terms``, the content words or all words of its longest-match cut."""
+
+        def cut(dictionary: Dictionary, text: str) -> tuple:
+            wanted = dictionary.content_words if content_only else dictionary.pos
+            return ([token for token in dictionary.longest_cut(text) if token in wanted],)
+
+        return self.apply(texts, cut, "terms: array<string>")
+
+    def all_matches(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``terms``, every word at every position where it starts."""
+
+        def cut(dictionary: Dictionary, text: str) -> tuple:
+            starts = range(len(text))
+            return ([word for start in starts for word in dictionary.words_at(text, start)],)
+
+        return self.apply(texts, cut, "terms: array<string>")
+
+    def content_words(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``word``, one row for each occurrence of a content word."""
+        return self.longest_matches(texts).withColumn("word", F.explode("terms")).drop("terms")
+
+    def apply(self, texts: DataFrame, cut: Cut, fields: str) -> DataFrame:
+        """Replace ``text`` by the columns ``fields``, which ``cut`` returns as a tuple."""
+        result_type = DataType.fromDDL(f"struct<{fields}>")
+        arrow_type = to_arrow_type(result_type)
+        shared = self._shared
+
+        def with_whole_lexicon(batch: pa.Array) -> pa.Array:
+            return _cut_all(cut, Dictionary(*shared.value), batch, arrow_type)
+
+        def with_own_entries(batch: pa.Array, entries: pa.Array) -> pa.Array:
+            dictionary = Dictionary.of(pa.Table.from_struct_array(entries.flatten()))
+            return _cut_all(cut, dictionary, batch, arrow_type)
+
+        kept = [name for name in texts.columns if name != "text"]
+        function, inputs = with_whole_lexicon, ["text"]
+        if shared is None:
+            function, inputs = with_own_entries, ["text", "entries"]
+            texts = self._with_entries(texts)
+        # Marked so that the optimizer does not copy the call into filters and cut texts twice.
+        udf = F.arrow_udf(function, result_type).asNondeterministic()
+        return texts.select(*kept, udf(*inputs).alias("cut")).select(*kept, "cut.*")
+
+    def _with_entries(self, texts: DataFrame) -> DataFrame:
+        """Add ``entries``, the lexicon rows that occur in each text."""
+        lengths = [row[0] for row in self.entries.select(F.length("word")).distinct().collect()]
+        numbered = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+        grams = F.array_distinct(F.concat(*(character_grams(F.col("text"), n) for n in lengths)))
+        found = (
+            numbered.select("text_no", F.explode(grams).alias("word"))
+            .join(self.entries, "word")
+            .groupBy("text_no")
+            .agg(F.collect_list(F.struct(*self.entries.columns)).alias("entries"))
+        )
+        return numbered.join(found, "text_no", "left")
+
+
+def _cut_all(cut: Cut, dictionary: Dictionary, texts: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+    pieces = [pa.array([], arrow_type)]
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
+        pieces.append(pa.array([cut(dictionary, text or "") for text in some], arrow_type))
+    return pa.concat_arrays(pieces)
