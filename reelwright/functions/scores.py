@@ -1,4 +1,4 @@
-"""Comparing and evaluating floating-point scores."""
+"""Comparing, adding up and evaluating floating-point scores."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 TIE_DECIMALS = 9
 # A bound loosened by this much admits every score that ties with it.
 TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
+_FIXED_POINT_ONE = float(1 << 62)
 
 
 def comparable(score: Column) -> Column:
@@ -14,6 +15,20 @@ def comparable(score: Column) -> Column:
     return F.floor(score * 10**TIE_DECIMALS + 0.5)
 
 
+def to_fixed_point(part: Column) -> Column:
+    """A part of a cosine as an integer.
+
+    Sums of integers do not depend on their order, so both orders of a pair and every rerun agree
+    to the last bit.
+    """
+    return F.ceil(part * _FIXED_POINT_ONE)
+
+
+def from_fixed_point(total: Column) -> Column:
+    """The cosine that a sum of ``to_fixed_point`` parts stands for."""
+    return F.least(total / _FIXED_POINT_ONE, F.lit(1.0))
+
+
 def rmse(actual: Column, predicted: Column) -> Column:
     """The root mean square error, as an aggregate over the rows that have a prediction."""
     return F.sqrt(F.avg(F.pow(actual - predicted, 2)))

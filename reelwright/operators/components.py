@@ -1,10 +1,14 @@
-"""Connected components by randomized contraction (Boegeholz, Brand and Todor 2020).
+"""Connected components of graphs of any size and shape.
 
-In each pass every node joins the node with the least hash among itself and its neighbors, which
-shrinks any graph by a constant share. Chains of any length thus take logarithmically many passes,
-and a node with very many neighbors is handled by a partial aggregate.
+Each task first reduces its own edges to a spanning forest (Lattanzi, Moseley, Suri and
+Vassilvitskii 2011). While too many edges remain, every node joins the node with the least hash
+among itself and its neighbors, which shrinks any graph by a constant share (Boegeholz, Brand and
+Todor 2020). Chains of any length thus take logarithmically many passes, and a node with very many
+neighbors is handled by a partial aggregate.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,35 +17,35 @@ from pyspark.sql import functions as F
 from reelwright.operators.skew import join_summary
 from reelwright.sources.workspace import materialize
 
-# Once contraction has left no more edges than this (16 MB), one task finishes them.
+# Once no more edges than this are left (16 MB), one task joins the forests.
 FINISH_EDGES = 1_000_000
+_EDGE_SCHEMA = "a bigint, b bigint"
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for each distinct ``id``; a group is named by its least id.
 
-    ``edges`` has two bigint columns, in any order and possibly repeated.
+    ``edges`` has two columns of such ids, in any order and possibly repeated.
     """
-    edges = materialize(_simple(edges.toDF("a", "b")))
-    labelled = materialize(
+    forests = edges.toDF("a", "b").dropna().mapInArrow(_forest_per_batch, _EDGE_SCHEMA)
+    labels = _labels(materialize(forests), pass_no=0)
+    groups = labels.groupBy("label").agg(F.min("id").alias("least"), F.count("*").alias("size"))
+    return (
         nodes.select("id")
         .distinct()
-        .join(_labels(edges, pass_no=0), "id", "left")
-        .select("id", F.coalesce("label", "id").alias("label"))
-    )
-    groups = labelled.groupBy("label").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+        .join(join_summary(labels, groups, "label"), "id", "left")
+        .select(
+            "id",
+            F.coalesce("least", "id").alias("group_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
     )
-    return join_summary(labelled, groups, "label").drop("label")
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.dropna().select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _labels(edges: DataFrame, pass_no: int) -> DataFrame:
     """``id, label`` for every node that has an edge; a component's label is one of its nodes."""
+    if edges.count() <= FINISH_EDGES:
+        return materialize(edges.groupBy().applyInArrow(_roots, _EDGE_SCHEMA).toDF("id", "label"))
     a_hash, b_hash = (F.xxhash64(F.lit(pass_no), end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("id"),
@@ -49,27 +53,29 @@ def _labels(edges: DataFrame, pass_no: int) -> DataFrame:
         F.least(a_hash, b_hash).alias("priority"),
     )
     parents = materialize(offers.groupBy("id").agg(F.min_by("parent", "priority").alias("parent")))
-    between_parents = (
+    ends = "a_parent", "b_parent"
+    contracted = (
         edges.join(parents.toDF("a", "a_parent"), "a")
         .join(parents.toDF("b", "b_parent"), "b")
-        .select(F.col("a_parent").alias("a"), F.col("b_parent").alias("b"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
     )
-    contracted = materialize(_simple(between_parents))
-    remaining = contracted.count()
-    if remaining == 0:
-        return parents.toDF("id", "label")
-    if remaining <= FINISH_EDGES:
-        above = contracted.groupBy().applyInArrow(_finish, "id bigint, label bigint")
-    else:
-        above = materialize(_labels(contracted, pass_no + 1))
-    inherited = parents.join(above.toDF("parent", "label"), "parent", "left")
-    return inherited.select("id", F.coalesce("label", "parent").alias("label"))
+    above = _labels(materialize(contracted), pass_no + 1).toDF("parent", "label")
+    inherited = parents.join(above, "parent", "left")
+    return materialize(inherited.select("id", F.coalesce("label", "parent").alias("label")))
+
+
+def _forest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        rooted = _roots(pa.table(edges))
+        yield from rooted.filter(rooted["a"].to_numpy() != rooted["b"].to_numpy()).to_batches()
 
 
-def _finish(edges: pa.Table) -> pa.Table:
-    """Union-find on arrays: hook each greater root under a smaller one, then flatten."""
+def _roots(edges: pa.Table) -> pa.Table:
+    """An edge from each node to the least node that it is connected with, by union-find."""
     ids, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    ends = ends.reshape(2, -1)
+    ends = ends.reshape(2, edges.num_rows)
     root = np.arange(len(ids))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -77,4 +83,4 @@ def _finish(edges: pa.Table) -> pa.Table:
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"id": ids, "label": ids[root]})
+    return pa.table({"a": ids, "b": ids[root]})

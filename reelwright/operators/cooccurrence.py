@@ -1,0 +1,20 @@
+"""Pairs of ids that occur together: media rated by one user, or tags given to one season."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwright.operators.pairs import as_other
+from reelwright.operators.skew import tile
+
+# Members per side of one tile of a large basket.
+TILE_ROWS = 512
+
+
+def co_occurrences(members: DataFrame) -> DataFrame:
+    """One row per ``basket`` and pair ``id < other_id`` in it, with the columns of both members.
+
+    Large baskets are cut into tiles. The rows are meant to be aggregated by pair, which Spark
+    does within each task before anything is shuffled.
+    """
+    tiles = tile(members, as_other(members, shared=["basket"]), ["basket"], TILE_ROWS)
+    return tiles.join().where(F.col("id") < F.col("other_id"))

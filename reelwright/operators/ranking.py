@@ -5,8 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.sources.workspace import materialize
 
-def top_k(rows: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int) -> DataFrame:
+
+def top_k(
+    rows: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the limit before the shuffle too, so a hot group costs ``k`` rows per map task.
@@ -15,6 +19,15 @@ def top_k(rows: DataFrame, group: str | list[str], order: Sequence[Column | str]
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def first_of_equals(rows: DataFrame, value: str | list[str], k: int) -> DataFrame:
+    """Of rows with an equal value, keep those with the ``k`` smallest ids.
+
+    Ties go to small ids, so no further copy can enter a top list, however many there are.
+    """
+    place = F.dense_rank().over(Window.partitionBy(value).orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
 def keep_chosen_ids(
     rows: DataFrame, group: str, id_column: str, choose: Callable[[str], Column]
 ) -> DataFrame:
@@ -37,6 +50,7 @@ def count_at_rank(counts: DataFrame, column: str, rank: int) -> int:
 
 def most_frequent(counts: DataFrame, column: str, tie_break: str, limit: int) -> DataFrame:
     """The ``limit`` rows with the greatest count. The long tail is never sorted."""
+    counts = materialize(counts)
     first_left_out = count_at_rank(counts, column, limit + 1)
     if not first_left_out:
         return counts

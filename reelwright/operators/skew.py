@@ -1,23 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.sizing import task_count
+
 # The list of split keys is broadcast, so it is cut to the largest ones. Any further key is
 # still joined in full, and holds less than one part in this many of all rows.
 MAX_SPLIT_KEYS = 100_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is far larger than its input, which Spark cannot foresee."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,17 +36,6 @@ class Tiles:
         joined = self.left.join(self.right.hint("merge"), self.keys)
         return joined.drop("left_part", "right_part")
 
-    def apply(self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``kernel`` makes of the two sides of each tile."""
-
-        def on_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-            return kernel(left, right) if left.num_rows and right.num_rows else pa.table({})
-
-        # Fresh column identities keep the sides apart when both come from one DataFrame.
-        left, right = (side.toDF(*side.columns) for side in (self.left, self.right))
-        tiles = left.groupBy(self.keys).cogroup(right.groupBy(self.keys))
-        return tiles.applyInArrow(on_tile, schema)
-
 
 def tile(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> Tiles:
     """Prepare a many-to-many join so that no key's work lands in a single task.
@@ -60,55 +43,34 @@ def tile(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) ->
     Each side of a large key is cut into parts of about ``tile_rows`` rows, and every part goes to
     every part of the other side. Small keys are neither cut nor copied.
     """
-    marked = [
-        side.select(*keys, F.lit(side_no == 0).alias("is_left"))
-        for side_no, side in enumerate((left, right))
-    ]
-    sizes = (
-        DataFrame.unionByName(*marked)
-        .groupBy(keys)
-        .agg(
-            F.count_if("is_left").alias("left_rows"),
-            F.count_if(~F.col("is_left")).alias("right_rows"),
-        )
-    )
-    return _lay_out(left, right, keys, _parts_of_large_keys(sizes, keys, tile_rows))
-
-
-def expand(
-    rows: DataFrame, members: DataFrame, key: str, part_rows: int = 1024
-) -> DataFrame:
-    """Join each row to all members of its group, sharing out the members of large groups."""
-    sizes = members.groupBy(key).agg(F.lit(1).alias("left_rows"), F.count("*").alias("right_rows"))
-    parts = _parts_of_large_keys(sizes, [key], part_rows)
-    if parts is None:
-        return rows.join(members, key)
-    return _lay_out(rows, members, [key], parts).join()
+    parts = _parts_of_large_keys(left, right, keys, tile_rows)
+    if parts is not None:
+        left = _send_to_tiles(left, keys, parts, own="left", opposite="right")
+        right = _send_to_tiles(right, keys, parts, own="right", opposite="left")
+        keys = [*keys, "left_part", "right_part"]
+    tasks = task_count(left.sparkSession)
+    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
-def _parts_of_large_keys(sizes: DataFrame, keys: list[str], part_rows: int) -> DataFrame | None:
-    def parts(side: str) -> Column:
-        needed = F.ceil(F.col(f"{side}_rows") / part_rows)
-        return F.greatest(needed, F.lit(1)).alias(f"{side}_parts")
+def _parts_of_large_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int
+) -> DataFrame | None:
+    def parts(on_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(on_side) / tile_rows), F.lit(1))
 
-    larger_side = F.greatest("left_rows", "right_rows")
+    is_left = F.col("is_left")
+    most_parts = F.greatest("left_parts", "right_parts")
     large = (
-        sizes.where(larger_side > part_rows)
-        .orderBy(larger_side.desc())
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(keys)
+        .agg(parts(is_left).alias("left_parts"), parts(~is_left).alias("right_parts"))
+        .where(most_parts > 1)
+        .orderBy(most_parts.desc())
         .limit(MAX_SPLIT_KEYS)
-        .select(*keys, parts("left"), parts("right"))
         .toArrow()
     )
-    return F.broadcast(sizes.sparkSession.createDataFrame(large)) if large.num_rows else None
-
-
-def _lay_out(left: DataFrame, right: DataFrame, keys: list[str], parts: DataFrame | None) -> Tiles:
-    if parts is not None:
-        left = _send_to_tiles(left, keys, parts, own="left", opposite="right")
-        right = _send_to_tiles(right, keys, parts, own="right", opposite="left")
-        keys = [*keys, "left_part", "right_part"]
-    tasks = task_count(left.sparkSession)
-    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+    return F.broadcast(left.sparkSession.createDataFrame(large)) if large.num_rows else None
 
 
 def _send_to_tiles(
@@ -120,8 +82,6 @@ def _send_to_tiles(
     # A row's part follows from its content, so a task that runs again makes the same choice.
     own_part = F.pmod(F.xxhash64(*rows.columns), part_count(own))
     opposite_parts = F.sequence(F.lit(0), part_count(opposite) - 1)
-    return rows.join(parts, keys, "left").select(
-        *rows.columns,
-        own_part.alias(f"{own}_part"),
-        F.explode(opposite_parts).alias(f"{opposite}_part"),
-    )
+    placed = rows.join(parts, keys, "left").withColumn(f"{own}_part", own_part)
+    copied = placed.withColumn(f"{opposite}_part", F.explode(opposite_parts))
+    return copied.drop("left_parts", "right_parts")

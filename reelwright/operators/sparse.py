@@ -1,193 +1,214 @@
 """Exact cosine search over sparse vectors with non-negative weights, by an inverted index.
 
-Vectors are in long form, as postings ``item, term, weight`` scaled to unit length. Two vectors
-are only ever compared through a term that they share.
-
-The threshold and top-k searches also prune. With terms ordered from rare to common, a posting's
-``rest`` is the length of its vector from that term on. By Cauchy-Schwarz, the cosine of two
-vectors is at most the product of their rests at the first term that they share, so common terms,
-which come last, seldom yield candidates (Bayardo, Ma and Srikant 2007; Anastasiu and Karypis 2014).
+Vectors are in long form, one posting per term, scaled to unit length. Two vectors are only ever
+compared through a term that they share.
+
+The threshold and top-k searches join rare terms in full, which is linear work, and prune the
+common ones. With terms ordered from rare to common, a posting's ``rest`` is the length of its
+vector from that term on. By Cauchy-Schwarz, the cosine of two vectors is at most the product of
+their rests at the first term that they share, so common terms, which come last, seldom yield
+candidates (Bayardo, Ma and Srikant 2007; Anastasiu and Karypis 2014).
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.functions.scores import TIE_MARGIN, comparable
-from reelwright.operators.ranking import top_k
+from reelwright.functions.scores import TIE_MARGIN, comparable, from_fixed_point, to_fixed_point
+from reelwright.operators.pairs import as_other, best_partners
+from reelwright.operators.ranking import first_of_equals, top_k
+from reelwright.operators.sizing import fits_broadcast, task_count
 from reelwright.operators.skew import join_summary, tile
 from reelwright.sources.workspace import materialize
 
 # Postings per side of one tile of a term's join.
 TILE_ROWS = 1024
+# Joined postings that one task sums up, few enough for its hash table to stay in memory.
+MATCHES_PER_TASK = 4_000_000
 # A term in more rows than this is common: it is joined only where the bound allows a result.
 COMMON_DOC_FREQ = 256
 # A common term's postings are banded by rest, this many bands to a factor of e.
-BANDS_PER_E = 32
-# Products are summed as integers of this scale. Such sums do not depend on the order of their
-# terms, so both orders of a pair and every rerun agree to the last bit.
-_SCALE = float(1 << 62)
+BANDS_PER_E = 8
+LAST_BAND = 64
+# The size of a posting in a join, without its term.
+_POSTING_BYTES = 80
 
 
-def index_postings(weights: DataFrame) -> DataFrame:
-    """Scale ``item, term, weight, doc_freq`` to unit length and add ``rest``.
+@dataclass(frozen=True)
+class SparseVectors:
+    """Stored ``postings``, the ``key`` columns of a vector, and upper bounds for planning.
 
-    Meant for vectors that each come from one input row. Zero weights are dropped.
+    The key starts with ``id``; further columns tell the vectors of one id apart.
     """
-    vector = Window.partitionBy("item").orderBy(F.desc("doc_freq"), F.desc("term"))
-    energy = F.sum(F.col("weight") * F.col("weight"))
-    whole = vector.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = vector.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    measured = weights.where(F.col("weight") > 0).withColumns(
-        {"norm": F.sqrt(energy.over(whole)), "rest": F.sqrt(energy.over(so_far))}
-    )
-    scaled = {name: F.col(name) / F.col("norm") for name in ("weight", "rest")}
-    return materialize(measured.withColumns(scaled).drop("norm"))
 
-
-def unit_postings(weights: DataFrame) -> DataFrame:
-    """Scale ``item, term, weight`` to unit length without gathering a vector in one task.
-
-    Zero weights stay, but zero vectors are dropped.
-    """
-    norms = weights.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    return join_summary(weights, norms.where(F.col("norm") > 0), "item").select(
-        "item", "term", (F.col("weight") / F.col("norm")).alias("weight")
-    )
-
-
-def shared_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row per left and right posting of the same term, with hot terms tiled.
-
-    The right ``item`` becomes ``other``, and its further columns get the prefix ``other_``.
-    """
-    names = {name: f"other_{name}" for name in right.columns if name != "term"} | {"item": "other"}
-    return tile(left, right.withColumnsRenamed(names), ["term"], TILE_ROWS).join()
-
-
-def cosines(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``item, other, score`` of all vectors that share a term, and how many they have ``shared``."""
-    columns = ["item", "term", "weight"]
+    postings: DataFrame
+    key: list[str]
+    size_bytes: int
+    rare_matches: int
+    common_matches: int
+
+    @classmethod
+    def index(cls, weights: DataFrame, key: list[str]) -> SparseVectors:
+        """Index ``term, weight, doc_freq`` rows of vectors that each come from one input row.
+
+        Zero weights are dropped, and other columns are kept to filter by.
+        """
+        postings = materialize(_postings(weights.where(F.col("weight") > 0), key))
+        common, doc_freq = F.col("common"), F.col("doc_freq").cast("double")
+        sizes = postings.agg(
+            F.sum(F.octet_length(F.col("term").cast("string")) + _POSTING_BYTES),
+            F.sum(F.when(~common, doc_freq)),
+            F.sum(F.when(common, doc_freq)),
+        ).first()
+        return cls(postings, key, *(int(size or 0) for size in sizes))
+
+    def where(self, condition: Column) -> SparseVectors:
+        """The vectors that meet a condition on their key or on a column kept with it."""
+        return replace(self, postings=self.postings.where(condition))
+
+    @property
+    def other_key(self) -> list[str]:
+        """The key columns of these vectors as the second members of pairs."""
+        return [f"other_{name}" for name in self.key]
+
+
+def cosines(left: SparseVectors, right: SparseVectors) -> DataFrame:
+    """Both keys and the ``score`` of all vectors of different ids that share a term."""
+    probes, targets = (side.postings.select(*side.key, "term", "weight") for side in (left, right))
+    matches = left.rare_matches + left.common_matches
     return (
-        shared_terms(left.select(columns), right.select(columns))
-        .groupBy("item", "other")
-        .agg(_dot_product().alias("score"), F.count("*").alias("shared"))
+        _match(probes, targets, ["term"], left.key, right.size_bytes, matches)
+        .groupBy(*left.key, *right.other_key)
+        .agg(from_fixed_point(F.sum(_product())).alias("score"))
     )
 
 
-def unordered_cosines(postings: DataFrame) -> DataFrame:
-    """``cosines`` of vectors among themselves, each pair once and each vector with itself."""
-    return cosines(postings, postings).where(F.col("item") <= F.col("other"))
-
-
-def cosines_at_least(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """``item, other, score`` of all indexed vectors whose cosine reaches a positive threshold."""
-    floor = threshold - TIE_MARGIN
-    can_start_a_pair = F.col("rest") >= floor
-    probes = left.where(can_start_a_pair).withColumn("floor", F.lit(floor))
-    candidates = _candidates(probes, right.where(can_start_a_pair))
-    scored = _score(candidates, left, right)
+def cosines_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
+    """The ``cosines`` that reach a threshold, found without visiting all of them."""
+    if right.common_matches:
+        probes = left.postings.withColumn("floor", F.lit(threshold - TIE_MARGIN))
+        scored = _cosines_near_floors(left, right, probes, right.postings)
+    else:
+        scored = cosines(left, right)
     return scored.where(comparable(F.col("score")) >= comparable(F.lit(threshold)))
 
 
-def best_cosines(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
-    """``item, other, score`` of indexed vectors, including all that are among an item's best.
+def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
+    """Each left id's ``k`` most similar right ids, as ``id, other_id, score, rank``.
 
-    Right postings carry ``lead``, the id by which their vector wins ties. An item's best vectors
-    are those up to the ``k``-th different lead.
-
-    Rare terms are joined in full. Together with the heaviest postings of each common term that
-    gives a floor for every item's ``k``-th score; only pairs that can reach it are scored.
+    Two ids are as similar as their most similar vectors. Ties go to the smaller id.
     """
-    common = F.col("doc_freq") > COMMON_DOC_FREQ
-    if right.where(common).isEmpty():
-        return cosines(left, right).drop("shared")
-
-    heaviest = top_k(right.where(common), "term", [F.desc("weight"), "lead", "item"], k)
-    seeds = right.where(~common).unionByName(heaviest.drop("rank"))
-    columns = ["item", "term", "weight"]
-    partial = materialize(
-        shared_terms(left.select(columns), seeds.select(*columns, "lead"))
-        .groupBy("item", "other", "other_lead")
-        .agg(_dot_product().alias("score"))
-    )
-    floors = materialize(_floors(partial, left, k))
-
-    tails = _common_lengths(right).toDF("other", "other_tail")
-    through_rare_terms = join_summary(partial.join(floors, "item"), tails, "other").where(
-        F.col("score") + F.col("tail") * F.col("other_tail") >= F.col("floor")
+    if right.common_matches:
+        # One place more than needed, because the id that is asking may take one.
+        common = F.col("common")
+        contenders = first_of_equals(right.postings.where(common), ["term", "ending"], k + 1)
+        targets = right.postings.where(~common).unionByName(contenders)
+        scored = _cosines_near_floors(left, right, _with_floors(left, right, k + 1), targets)
+    else:
+        scored = cosines(left, right)
+    merit = comparable(F.col("score"))
+    per_id = scored.groupBy(*left.key, "other_id").agg(F.max("score").alias("score"))
+    return best_partners(top_k(per_id, left.key, [merit.desc(), "other_id"], k), k, merit)
+
+
+def _postings(weights: DataFrame, key: list[str]) -> DataFrame:
+    """Scale to unit length, and add what pruning needs.
+
+    ``tail`` is the length of a vector's part over common terms. ``ending`` is a digest of the
+    vector from the posting's term on.
+    """
+    vector = Window.partitionBy(key).orderBy(F.desc("doc_freq"), F.desc("term"))
+    whole = vector.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_here_on = vector.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weight, common = F.col("weight"), F.col("doc_freq") > COMMON_DOC_FREQ
+    square = weight * weight
+    return weights.withColumn("weight", weight / F.sqrt(F.sum(square).over(whole))).withColumns(
+        {
+            "common": common,
+            "rest": F.sqrt(F.sum(square).over(from_here_on)),
+            "tail": F.sqrt(F.sum(F.when(common, square).otherwise(0.0)).over(whole)),
+            "ending": F.bit_xor(F.xxhash64("term", weight)).over(from_here_on),
+        }
     )
-    probes = left.where(common).join(floors, "item").where(F.col("rest") >= F.col("floor"))
-    through_common_terms = _candidates(probes, materialize(_first_of_equals(right.where(common), k)))
-    return _score(through_rare_terms.select("item", "other").union(through_common_terms), left, right)
-
-
-def _dot_product() -> Column:
-    return _unscaled(F.sum(_scaled(F.col("weight") * F.col("other_weight"))))
-
-
-def _scaled(product: Column) -> Column:
-    return F.ceil(product * _SCALE)
 
 
-def _unscaled(total: Column) -> Column:
-    return F.least(total / _SCALE, F.lit(1.0))
+def _match(
+    probes: DataFrame,
+    targets: DataFrame,
+    on: list[str],
+    probe_key: list[str],
+    target_bytes: int,
+    matches: int,
+) -> DataFrame:
+    """Join the postings of different ids, without any term's work landing in one task.
 
-
-def _common_lengths(postings: DataFrame) -> DataFrame:
-    """Each vector's ``tail``, the length of its part over common terms."""
-    tail = F.when(F.col("doc_freq") > COMMON_DOC_FREQ, F.col("rest")).otherwise(0.0)
-    return postings.groupBy("item").agg(F.max(tail).alias("tail"))
-
-
-def _floors(partial: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """``item, tail, floor``, where ``k`` leads are known to score at least the floor."""
-    per_lead = partial.repartition("item").groupBy("item", "other_lead")
-    ranked = top_k(per_lead.agg(F.max("score").alias("score")), "item", [F.desc("score")], k)
-    kth = ranked.groupBy("item").agg(F.when(F.count("*") == k, F.min("score")).alias("score"))
-    floor = F.coalesce(F.col("score") - TIE_MARGIN, F.lit(0.0))
-    return _common_lengths(postings).join(kth, "item", "left").select("item", "tail", floor.alias("floor"))
+    Small targets are broadcast. A vector then meets all its partners in one task, where they are
+    summed up and ranked without a shuffle. Otherwise hot terms are cut into tiles.
+    """
+    spark = probes.sparkSession
+    targets = as_other(targets, shared=on)
+    if fits_broadcast(spark, target_bytes):
+        tasks = task_count(spark, matches / MATCHES_PER_TASK)
+        joined = probes.repartition(tasks, *probe_key).join(F.broadcast(targets), on)
+    else:
+        joined = tile(probes, targets, on, TILE_ROWS).join()
+    return joined.where(F.col("id") != F.col("other_id"))
+
+
+def _product() -> Column:
+    return to_fixed_point(F.col("weight") * F.col("other_weight"))
+
+
+def _with_floors(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
+    """The left postings with a ``floor`` that ``k`` right ids reach through a single term."""
+    per_id = right.postings.groupBy("term", "id").agg(F.max("weight").alias("kth_weight"))
+    kth = top_k(per_id, "term", [F.desc("kth_weight")], k).where(F.col("rank") == k)
+    reached = F.max(F.col("weight") * F.col("kth_weight")).over(Window.partitionBy(left.key))
+    weighed = join_summary(left.postings, kth.select("term", "kth_weight"), "term", "left")
+    return weighed.withColumn("floor", F.coalesce(reached - TIE_MARGIN, F.lit(0.0)))
+
+
+def _cosines_near_floors(
+    left: SparseVectors, right: SparseVectors, probes: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """The ``cosines`` that may reach their probe's ``floor``; all others are left out."""
+    common, rest, floor = F.col("common"), F.col("rest"), F.col("floor")
+
+    def band(length: Column) -> Column:
+        steps = F.least(F.floor(F.abs(F.log(length)) * BANDS_PER_E), F.lit(LAST_BAND))
+        return F.when(common, steps).otherwise(0)
+
+    promising_bands = F.explode(F.sequence(F.lit(0), band(floor / rest)))
+    probes = probes.where(~common | (rest >= floor)).select(
+        *left.key, "term", "weight", "rest", "tail", common, floor, promising_bands.alias("band")
+    )
+    targets = targets.select(*right.key, "term", "weight", "rest", "tail", band(rest).alias("band"))
+    candidates = (
+        _match(probes, targets, ["term", "band"], left.key, right.size_bytes, left.rare_matches)
+        .where(~common | (rest * F.col("other_rest") >= floor))
+        .groupBy(*left.key, *right.other_key)
+        .agg(
+            F.sum(F.when(common, 0).otherwise(_product())).alias("rare_part"),
+            F.min(floor - F.col("tail") * F.col("other_tail")).alias("needed"),
+        )
+        .where(from_fixed_point(F.col("rare_part")) >= F.col("needed"))
+    )
+    return _add_common_parts(candidates, left, right)
 
 
-def _first_of_equals(postings: DataFrame, k: int) -> DataFrame:
-    """Of vectors that these postings cannot tell apart, keep those with the first ``k`` leads."""
-    vectors = postings.groupBy("item", "lead").agg(
-        F.sort_array(F.collect_list(F.struct("term", "doc_freq", "weight", "rest"))).alias("part")
+def _add_common_parts(pairs: DataFrame, left: SparseVectors, right: SparseVectors) -> DataFrame:
+    """Complete each pair's ``rare_part`` to its ``score`` by looking up its common terms."""
+    own, theirs = (
+        side.postings.where("common").select(*side.key, "term", "weight") for side in (left, right)
     )
-    place = F.dense_rank().over(Window.partitionBy("part").orderBy("lead"))
-    first = vectors.withColumn("place", place).where(F.col("place") <= k)
-    return first.select("item", F.inline("part"))
-
-
-def _candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``item, other`` wherever the product of the rests at a shared term reaches the floor."""
-    band = F.floor(F.log("rest") * BANDS_PER_E)
-    targets = targets.select(
-        "term",
-        F.when(F.col("doc_freq") > COMMON_DOC_FREQ, band).otherwise(0).alias("band"),
-        F.col("item").alias("other"),
-        F.col("rest").alias("other_rest"),
-    )
-    bands = targets.groupBy("term", "band").agg(F.max("other_rest").alias("other_rest"))
-    reaches_floor = F.col("rest") * F.col("other_rest") >= F.col("floor")
-    probes = probes.select("term", "item", "rest", "floor").join(bands, "term")
-    probes = probes.where(reaches_floor).drop("other_rest")
-    met = tile(probes, targets, ["term", "band"], TILE_ROWS).join()
-    return met.where(reaches_floor).select("item", "other")
-
-
-def _score(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """The full cosine of each distinct candidate pair."""
-
-    def as_maps(postings: DataFrame) -> DataFrame:
-        entries = F.collect_list(F.struct("term", "weight"))
-        return postings.groupBy("item").agg(F.map_from_entries(entries))
-
-    paired = join_summary(candidates.distinct(), as_maps(left).toDF("item", "own"), "item")
-    paired = join_summary(paired, as_maps(right).toDF("other", "theirs"), "other")
-    own, theirs = F.col("own"), F.col("theirs")
-    total = F.aggregate(
-        F.array_intersect(F.map_keys(own), F.map_keys(theirs)),
-        F.lit(0).cast("bigint"),
-        lambda so_far, term: so_far + _scaled(own[term] * theirs[term]),
+    total = F.col("rare_part") + F.zeroifnull(F.sum(_product()))
+    return (
+        pairs.join(own, left.key, "left")
+        .join(as_other(theirs, shared=["term"]), [*right.other_key, "term"], "left")
+        .groupBy(*left.key, *right.other_key, "rare_part")
+        .agg(from_fixed_point(total).alias("score"))
+        .drop("rare_part")
     )
-    return paired.select("item", "other", _unscaled(total).alias("score"))

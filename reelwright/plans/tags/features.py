@@ -1,53 +1,51 @@
 """Tag lists as TF-IDF vectors. Every row with a list is one document, whatever its id."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import split_tags, term_frequencies
-from reelwright.operators.copies import collapse_copies
 from reelwright.operators.ranking import most_frequent
 from reelwright.operators.skew import join_summary
-from reelwright.operators.sparse import index_postings
+from reelwright.operators.sparse import SparseVectors
 from reelwright.operators.terms import FEATURE_COUNT, count_terms, idf, with_feature_index
 from reelwright.sources.inputs import Source, read_table
 from reelwright.sources.warehouse import TableStore, publish
 
 
-@dataclass(frozen=True)
-class TagVectors:
-    """The indexed ``postings`` of the distinct tag lists, and the ids that are their ``members``."""
-
-    postings: DataFrame
-    members: DataFrame
-
-
 def tag_lists(spark: SparkSession, source: Source, keep_trailing: bool = True) -> DataFrame:
     """``id, terms`` of every row that has a tag list."""
     listed = read_table(spark, source, "item_tags").where(F.col("metadata").isNotNull())
     return listed.select("id", split_tags(F.col("metadata"), keep_trailing).alias("terms"))
 
 
-def as_bags(lists: DataFrame) -> DataFrame:
-    """Sort ``terms``, so that lists which differ only in order are recognized as copies."""
-    return lists.withColumn("terms", F.sort_array("terms"))
+def distinct_lists(lists: DataFrame) -> DataFrame:
+    """One row per id and sorted list, with a ``variant`` to tell an id's lists apart.
+
+    Identical rows are counted in ``repeats``, so they are compared only once.
+    """
+    bags = lists.where(F.col("id").isNotNull()).withColumn("terms", F.sort_array("terms"))
+    counted = bags.groupBy(bags.columns).agg(F.count("*").alias("repeats"))
+    return counted.withColumn("variant", F.xxhash64("terms"))
 
 
-def tag_vectors(lists: DataFrame, corpus: DataFrame | None = None) -> TagVectors:
+def tag_vectors(lists: DataFrame, corpus: DataFrame | None = None) -> SparseVectors:
     """Weigh tag lists by the document frequencies of a corpus, by default their own."""
     corpus = lists if corpus is None else corpus
-    return _weigh(lists, count_terms(corpus), corpus.count(), unknown_tags="left")
+    return _weigh(lists, count_terms(corpus), corpus.count(), keep_unknown_tags=True)
 
 
-def tag_vectors_over(lists: DataFrame, vocabulary: DataFrame, doc_count: int) -> TagVectors:
+def tag_vectors_over(lists: DataFrame, vocabulary: DataFrame, doc_count: int) -> SparseVectors:
     """Weigh tag lists by a ``term, doc_freq`` vocabulary, ignoring the tags outside it."""
-    return _weigh(lists, vocabulary, doc_count, unknown_tags="inner")
+    return _weigh(lists, vocabulary, doc_count, keep_unknown_tags=False)
 
 
-def counted_vocabulary(lists: DataFrame, size: int = FEATURE_COUNT) -> DataFrame:
-    """``term, occurrences, doc_freq`` of the ``size`` commonest tags, ties to the smaller tag."""
-    return most_frequent(count_terms(lists), "occurrences", "term", size)
+def counted_vocabulary(lists: DataFrame, size: int = FEATURE_COUNT) -> tuple[DataFrame, int]:
+    """``term, occurrences, doc_freq`` of the ``size`` commonest tags, and the number of lists."""
+    doc_count, occurrences = lists.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    vocabulary = count_terms(lists)
+    if doc_count and occurrences > size:
+        vocabulary = most_frequent(vocabulary, "occurrences", "term", size)
+    return vocabulary, doc_count
 
 
 def tag_vocabulary(
@@ -58,15 +56,16 @@ def tag_vocabulary(
     serving: TableStore | None = None,
 ) -> DataFrame:
     """Save the tag vocabulary with its counts and inverse document frequencies."""
-    lists = tag_lists(spark, source)
+    counts, doc_count = counted_vocabulary(tag_lists(spark, source), size)
     order = F.desc("occurrences"), "term"
-    commonest = counted_vocabulary(lists, size).orderBy(*order).limit(size)
+    # The limit bounds the window, which numbers all of its rows in one task.
+    commonest = counts.orderBy(*order).limit(size)
     vocabulary = commonest.select(
         F.col("term").alias("tag"),
         (F.row_number().over(Window.orderBy(*order)) - 1).alias("tag_index"),
         F.col("occurrences").alias("tag_count"),
         "doc_freq",
-        idf(F.col("doc_freq"), lists.count()).alias("idf"),
+        idf(F.col("doc_freq"), doc_count).alias("idf"),
     )
     return publish(vocabulary, "tag_vocabulary", serving)
 
@@ -74,25 +73,24 @@ def tag_vocabulary(
 def item_tag_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Export each row's TF-IDF features in long form, with every tag's hashed feature index."""
     lists = tag_lists(spark, source)
-    tags = with_feature_index(count_terms(lists)).withColumn("idf", idf(F.col("doc_freq"), lists.count()))
-    counted = lists.where(F.col("id").isNotNull()).select("id", F.inline(term_frequencies(F.col("terms"))))
-    return join_summary(counted, tags, "term").select(
+    frequencies = F.inline(term_frequencies(F.col("terms")))
+    counted = lists.where(F.col("id").isNotNull()).select("id", frequencies)
+    return join_summary(counted, with_feature_index(count_terms(lists)), "term").select(
         "id",
         F.col("term").alias("tag"),
         "feature_index",
         "tf",
-        (F.col("tf") * F.col("idf")).alias("weight"),
+        (F.col("tf") * idf(F.col("doc_freq"), lists.count())).alias("weight"),
     )
 
 
-def _weigh(lists: DataFrame, vocabulary: DataFrame, doc_count: int, unknown_tags: str) -> TagVectors:
-    copies = collapse_copies(as_bags(lists), "terms")
-    counted = copies.originals.select("item", F.inline(term_frequencies(F.col("terms"))))
+def _weigh(
+    lists: DataFrame, vocabulary: DataFrame, doc_count: int, keep_unknown_tags: bool
+) -> SparseVectors:
+    counted = distinct_lists(lists).select("*", F.inline(term_frequencies(F.col("terms"))))
+    how = "left" if keep_unknown_tags else "inner"
     doc_freq = F.zeroifnull("doc_freq")
-    weights = join_summary(counted, vocabulary.select("term", "doc_freq"), "term", unknown_tags).select(
-        "item",
-        "term",
-        doc_freq.alias("doc_freq"),
-        (F.col("tf") * idf(doc_freq, doc_count)).alias("weight"),
+    weights = join_summary(counted, vocabulary.select("term", "doc_freq"), "term", how).withColumns(
+        {"doc_freq": doc_freq, "weight": F.col("tf") * idf(doc_freq, doc_count)}
     )
-    return TagVectors(index_postings(weights), copies.members)
+    return SparseVectors.index(weights.drop("terms", "tf"), key=["id", "variant", "repeats"])

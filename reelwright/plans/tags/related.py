@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import comparable
-from reelwright.operators.copies import both_orders
+from reelwright.operators.cooccurrence import co_occurrences
+from reelwright.operators.pairs import both_orders
 from reelwright.operators.ranking import top_k
-from reelwright.operators.sparse import shared_terms
+from reelwright.operators.skew import join_summary
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.tags.features import tag_lists
 from reelwright.sources.inputs import Source
@@ -24,23 +25,20 @@ def related_tags(spark: SparkSession, source: Source, *, k: int = TOP_K) -> Data
     by pairing its tags.
     """
     lists = tag_lists(spark, source).where(F.col("id").isNotNull())
-    tagged = materialize(lists.select(F.explode("terms").alias("tag"), "id").distinct())
-    largest = tagged.groupBy("id").count().agg(F.max_by("id", "count")).first()[0]
-    on_largest = F.col("id").eqNullSafe(largest)
-    tags = materialize(
-        tagged.groupBy("tag")
-        .agg(F.count("*").alias("seasons"), F.count_if(on_largest).alias("flag"))
-        .where(F.col("seasons") >= MIN_SHARED_SEASONS)
+    tagged = materialize(lists.select(F.explode("terms"), "id").toDF("id", "basket").distinct())
+    largest = tagged.groupBy("basket").count().orderBy(F.desc("count"), "basket").first()
+    on_largest = F.col("basket").eqNullSafe(largest.basket if largest else None)
+    tags = tagged.groupBy("id").agg(
+        F.count("*").alias("seasons"), F.count_if(on_largest).alias("flag")
     )
-    postings = tagged.where(~on_largest).join(tags, "tag").toDF("item", "term", "seasons", "flag")
+    recurring = tags.where(F.col("seasons") >= MIN_SHARED_SEASONS)
     cosine = F.col("shared") / F.sqrt(F.col("seasons").cast("double") * F.col("other_seasons"))
     pairs = (
-        shared_terms(postings, postings)
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "seasons", "other", "other_seasons")
+        co_occurrences(materialize(join_summary(tagged.where(~on_largest), recurring, "id")))
+        .groupBy("id", "seasons", "other_id", "other_seasons")
         .agg((F.count("*") + F.max(F.col("flag") * F.col("other_flag"))).alias("shared"))
         .where(F.col("shared") >= MIN_SHARED_SEASONS)
-        .select("item", "other", "shared", cosine.alias("score"))
+        .select("id", "other_id", "shared", cosine.alias("score"))
     )
-    related = top_k(both_orders(pairs), "item", [comparable(F.col("score")).desc(), "other"], k)
+    related = top_k(both_orders(pairs), "id", [comparable(F.col("score")).desc(), "other_id"], k)
     return related.toDF("tag", "related_tag", "shared_items", "cos_sim", "rank")
