@@ -18,98 +18,106 @@ from pyspark.sql import functions as F
 from reelwright.operators.kernels import matrices_by_length, squared_distances, strips
 from reelwright.sources.workspace import materialize
 
-CELL = ["length", "cell"]
 # Below this many vectors per cell, shipping a query to a cell costs more than searching it.
 MIN_CELL_ROWS = 1024
+# Fewer cells than this rule out too little to pay for dividing the vectors.
+MIN_CELLS = 8
 # The pivots are broadcast, so together they hold at most this many numbers (32 MB).
 MAX_PIVOT_NUMBERS = 1 << 22
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` has ``item, vector, length, cell``; ``pivots`` holds the cells' centres."""
+    """``count`` rows of ``id, vector, cell``, and the ``pivots`` that the cells are numbered by.
+
+    Vectors of a length that no pivot has share the cell whose number is minus that length.
+    """
 
     vectors: DataFrame
+    count: int
     pivots: pa.Array
 
     @classmethod
     def build(cls, vectors: DataFrame, seed: int = 42) -> CellIndex:
-        """Index distinct ``item, vector`` rows around a pseudo-random choice of them."""
+        """Index ``id, vector`` rows around a pseudo-random choice of them."""
         count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        cells = min(count // MIN_CELL_ROWS, 4 * math.isqrt(count), MAX_PIVOT_NUMBERS // (longest or 1))
-        located = vectors.select("item", "vector", F.size("vector").alias("length"))
-        if cells < 2:
-            return cls(located, pa.array([], pa.list_(pa.float64())))
-        chosen = vectors.select("vector").orderBy(F.xxhash64(F.lit(seed), "vector")).limit(cells)
-        unplaced = cls(located, chosen.toArrow()["vector"].combine_chunks())
-        home = unplaced.cells_near(radius=F.lit(0.0), limit=F.lit(1))[0]
-        return cls(materialize(located.withColumn("cell", home)), unplaced.pivots)
+        affordable = MAX_PIVOT_NUMBERS // (longest or 1)
+        cells = min(count // MIN_CELL_ROWS, 4 * math.isqrt(count), affordable)
+        if cells < MIN_CELLS:
+            no_pivots = pa.array([], pa.list_(pa.float64()))
+            return cls(vectors.withColumn("cell", -F.size("vector")), count, no_pivots)
+        drawn = vectors.orderBy(F.xxhash64(F.lit(seed), *vectors.columns)).limit(cells)
+        pivots = _in_order(drawn.select(F.xxhash64("vector").alias("place"), "vector").distinct())
+        home = cls(vectors, count, pivots).cells_near(radius=F.lit(0.0), limit=1)[0]
+        return cls(materialize(vectors.withColumn("cell", home)), count, pivots)
 
     @classmethod
     def restore(cls, vectors: DataFrame, pivot_table: DataFrame) -> CellIndex:
         """Put an index together from its stored ``vectors`` and ``pivot_table``."""
-        pivots = pivot_table.select("pivot_no", "vector").toArrow().sort_by("pivot_no")
-        return cls(vectors, pivots["vector"].combine_chunks())
+        return cls(vectors, vectors.count(), _in_order(pivot_table))
 
     def pivot_table(self) -> DataFrame:
-        """The pivots as ``pivot_no, vector``, to be stored beside ``vectors``."""
-        numbered = pa.table({"pivot_no": np.arange(len(self.pivots)), "vector": self.pivots})
+        """The pivots as ``place, vector``, to be stored beside ``vectors``."""
+        numbered = pa.table({"place": np.arange(len(self.pivots)), "vector": self.pivots})
         return self.vectors.sparkSession.createDataFrame(numbered)
 
     @property
     def is_divided(self) -> bool:
-        """Whether there are enough vectors for several cells. If not, ``cell`` is left out."""
+        """Whether there are enough vectors for several cells of one length."""
         return len(self.pivots) > 0
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns that identify a cell."""
-        return CELL if self.is_divided else CELL[:1]
-
-    def probes(self, queries: DataFrame, radius: Column, limit: Column | None = None) -> DataFrame:
-        """Copy each query to the cells that may hold a vector within ``radius`` of it.
+    def visits(self, queries: DataFrame, radius: Column, limit: int | None = None) -> DataFrame:
+        """Copy each query to the other cells that may hold a vector within ``radius`` of it.
 
-        ``probe_no`` numbers the cells from 0, nearest first; ``limit`` keeps only the first ones.
+        Its own cell becomes ``home``. ``probe_no`` orders all cells from 0, nearest first, and
+        ``limit`` keeps only that many.
         """
-        if not self.is_divided:
-            return queries.withColumn("probe_no", F.lit(0))
-        cells = self.cells_near(radius, F.lit(len(self.pivots)) if limit is None else limit)
-        return queries.drop("cell").select("*", F.posexplode(cells).alias("probe_no", "cell"))
+        near = F.posexplode(self.cells_near(radius, limit or len(self.pivots)))
+        copies = queries.withColumnRenamed("cell", "home").select("*", near.alias("probe_no", "cell"))
+        return copies.where(F.col("cell") != F.col("home"))
 
-    def cells_near(self, radius: Column, limit: Column) -> Column:
+    def cells_near(self, radius: Column, limit: int) -> Column:
         """For the column ``vector``: up to ``limit`` cells within ``radius``, nearest first."""
-        by_length = {matrix.shape[1]: matrix for _, matrix in matrices_by_length(self.pivots)}
+        by_length = {found[1].shape[1]: found for found in matrices_by_length(self.pivots)}
         shared = self.vectors.sparkSession.sparkContext.broadcast(by_length)
 
-        @F.arrow_udf("array<int>")
-        def cells_near(vectors: pa.Array, radii: pa.Array, limits: pa.Array) -> pa.Array:
-            return _cells_near(shared.value, vectors, radii.to_numpy(), limits.to_numpy())
+        def cells_near(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return _cells_near(shared.value, vectors, radii.to_numpy(), limit)
 
-        return cells_near("vector", radius, limit)
+        return F.arrow_udf(cells_near, "array<int>")("vector", radius)
+
+
+def _in_order(pivot_table: DataFrame) -> pa.Array:
+    pivots = pivot_table.select("place", "vector").toArrow().sort_by("place")
+    return pivots["vector"].combine_chunks()
 
 
 def _cells_near(
-    pivots_by_length: dict[int, np.ndarray], vectors: pa.Array, radii: np.ndarray, limits: np.ndarray
+    pivots_by_length: dict[int, tuple[np.ndarray, np.ndarray]],
+    vectors: pa.Array,
+    radii: np.ndarray,
+    limit: int,
 ) -> pa.Array:
     lists, positions = [], []
     for places, matrix in matrices_by_length(vectors):
-        pivots = pivots_by_length.get(matrix.shape[1], np.zeros((1, matrix.shape[1])))
+        length = matrix.shape[1]
+        numbers, pivots = pivots_by_length.get(length, (np.array([-length]), matrix[:1]))
         for strip in strips(len(places), len(pivots)):
-            here = places[strip]
-            lists.append(_reachable(pivots, matrix[strip], radii[here], limits[here]))
-            positions.append(here)
+            offsets, cells = _reachable(pivots, matrix[strip], radii[places[strip]], limit)
+            lists.append(pa.ListArray.from_arrays(offsets, numbers[cells].astype(np.int32)))
+            positions.append(places[strip])
     return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
 
 
 def _reachable(
-    pivots: np.ndarray, queries: np.ndarray, radii: np.ndarray, limits: np.ndarray
-) -> pa.Array:
+    pivots: np.ndarray, queries: np.ndarray, radii: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the pivots whose border with its nearest pivot lies within its radius."""
     to_pivots, error = squared_distances(queries, pivots)
     between, between_error = squared_distances(pivots[to_pivots.argmin(axis=1)], pivots)
     excess = to_pivots - to_pivots.min(axis=1, keepdims=True) - 4 * error
     spans = 2 * np.sqrt(np.maximum(between + between_error, np.finfo(float).tiny))
     rows, cells = np.nonzero(excess <= spans * radii[:, None])
     cells = cells[np.lexsort((to_pivots[rows, cells], rows))]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < limits[rows]
-    offsets = np.searchsorted(rows[kept], np.arange(len(queries) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), cells[kept].astype(np.int32))
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < limit
+    return np.searchsorted(rows[kept], np.arange(len(queries) + 1)).astype(np.int32), cells[kept]

@@ -1,4 +1,4 @@
-"""Similarity search over dense vectors.
+"""Similarity search over dense vectors, given as ``id, vector`` rows.
 
 Spark cuts the work into tiles of bounded size, and NumPy compares the vectors within a tile.
 Distance and neighbor searches go through a ``CellIndex`` and visit only the cells that can hold
@@ -16,9 +16,9 @@ from reelwright.functions.scores import TIE_MARGIN, comparable
 from reelwright.functions.vectors import norm, unit
 from reelwright.operators import kernels
 from reelwright.operators.cells import CellIndex
-from reelwright.operators.copies import both_orders, collapse_copies, first_members, id_neighbors
-from reelwright.operators.ranking import top_k
-from reelwright.operators.skew import tile
+from reelwright.operators.pairs import best_partners, both_orders
+from reelwright.operators.ranking import first_of_equals
+from reelwright.operators.skew import Kernel, tile
 from reelwright.sources.workspace import materialize
 
 # Vectors per side of a tile: for searches, and for joins that return most of their pairs.
@@ -28,8 +28,9 @@ OUTPUT_TILE_ROWS = 512
 CALIBRATION_QUERIES = 512
 CALIBRATION_PAIRS = 500
 
-_ANY_DISTANCE = float("-inf")
+NO_FLOOR = float("-inf")
 _ANY_POSITIVE = float_info.min
+_EVERYWHERE = float("inf")
 
 
 def unit_vectors(rows: DataFrame) -> DataFrame:
@@ -39,89 +40,95 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
 
 
 def positive_cosine_pairs(rows: DataFrame) -> DataFrame:
-    """``item, other, score`` for all different ids of ``id, vector`` with a cosine above 0.
+    """``id, other_id, score`` for all different ids with a cosine above 0, in both orders.
 
     About half of all pairs qualify, so there is nothing to prune; tiles spread the work evenly.
     """
-    left = unit_vectors(rows).select(
-        F.col("id").alias("item"), "vector", F.size("vector").alias("length")
-    )
-    tiles = tile(left, left.withColumnRenamed("item", "other"), ["length"], OUTPUT_TILE_ROWS)
+    count = rows.count()
+    units = unit_vectors(rows).withColumn("length", F.size("vector"))
+    tiles = tile(units, units, ["length"], OUTPUT_TILE_ROWS, (count, count))
     return tiles.apply(kernels.positive_products, kernels.PAIR_SCHEMA)
 
 
 def pairs_within(index: CellIndex, threshold: float, max_probes: int | None = None) -> DataFrame:
-    """``item, other, score`` for items closer than ``threshold``; the score is the distance.
+    """``id, other_id, score`` for the rows closer than ``threshold``; the score is the distance.
 
-    Pairs come in both orders, and every item pairs with itself.
+    Pairs come in both orders, and every row pairs with itself. With ``max_probes`` each id must
+    have one row.
     """
-    found = _within(index, index.vectors, threshold, max_probes)
+    kernel = partial(kernels.pairs_within, threshold=threshold)
+    at_home = _search(index, index.vectors, index.vectors, kernel)
+    if not index.is_divided:
+        return at_home
+    visits = index.visits(index.vectors, F.lit(threshold), max_probes)
     if max_probes is None:
-        return found
-    found = found.union(index.vectors.select("item", "item", F.lit(0.0)))
-    ends = F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
-    return both_orders(found.groupBy(*ends).agg(F.min("score").alias("score")))
+        # Both ends of a pair would reach the other's cell, so one of them is enough.
+        away = _search(index, visits.where(F.col("cell") > F.col("home")), index.vectors, kernel)
+    else:
+        ends = F.least("id", "other_id"), F.greatest("id", "other_id")
+        found = _search(index, visits, index.vectors, kernel)
+        away = found.groupBy(*ends).agg(F.min("score")).toDF(*found.columns)
+    return at_home.union(both_orders(away))
 
 
-def nearest_by_distance(
-    index: CellIndex, members: DataFrame, k: int, max_probes: int | None = None
-) -> DataFrame:
+def nearest_by_distance(index: CellIndex, k: int, max_probes: int | None = None) -> DataFrame:
     """Each id's ``k`` nearest ids, as ``id, other_id, score, rank``; the score is the distance."""
-    queries, targets = _search_sides(index, members, k, _ANY_DISTANCE)
-    if max_probes is None:
-        found = _exact_search(index, queries, targets, kernels.closest, radius=-F.col("floor"))
-    else:
-        probes = index.probes(queries, F.lit(float("inf")), F.lit(max_probes))
-        found = _search(index, probes, targets, kernels.closest)
-    nearest = id_neighbors(found.withColumnRenamed("other", "other_id"), members, k, F.desc("score"))
+    radius = -F.col("floor")
+    nearest = _nearest(index, k, kernels.closest, NO_FLOOR, radius, F.col("score"), max_probes)
     return nearest.withColumn("score", F.abs("score"))
 
 
 def nearest_by_cosine(rows: DataFrame, k: int, near_ties: bool = True) -> DataFrame:
     """Each id's ``k`` ids with the greatest cosine above 0, as ``id, other_id, score, rank``.
 
-    ``rows`` has ``id`` and ``vector``. With ``near_ties``, cosines are compared to nine decimals.
+    With ``near_ties``, cosines are compared to nine decimals.
     """
-    copies = collapse_copies(unit_vectors(rows), "vector")
-    index = CellIndex.build(copies.originals)
-    queries, targets = _search_sides(index, copies.members, k, _ANY_POSITIVE)
     kernel = partial(kernels.largest_products, near_ties=near_ties)
-    found = _exact_search(index, queries, targets, kernel, radius=F.sqrt(2 - 2 * F.col("floor")))
+    radius = F.sqrt(2 - 2 * F.col("floor"))
     merit = comparable(F.col("score")) if near_ties else F.col("score")
-    return id_neighbors(found.withColumnRenamed("other", "other_id"), copies.members, k, merit.desc())
+    return _nearest(CellIndex.build(unit_vectors(rows)), k, kernel, _ANY_POSITIVE, radius, merit)
 
 
-def nearest_profiles(postings: DataFrame, k: int) -> DataFrame:
-    """Each item's ``k`` most similar others, as ``item, other, score, rank``.
+def nearest_profiles(weights: DataFrame, id_count: int, k: int) -> DataFrame:
+    """Each id's ``k`` ids with the greatest cosine above 0, as ``id, other_id, score, rank``.
 
-    ``postings`` are unit vectors in long form over integer terms. This is for long profiles over
-    a bounded vocabulary, where nearly all pairs share a term and an inverted index saves nothing.
+    ``weights`` has ``id, term, weight`` with integer terms. This is for long profiles over a
+    bounded vocabulary, where nearly all pairs share a term and an inverted index saves nothing.
     """
-    profiles = postings.groupBy("item").agg(F.collect_list(F.struct("term", "weight")).alias("vector"))
-    profiles = materialize(profiles.withColumn("space", F.lit(0)))
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
+    profiles = materialize(weights.groupBy("id").agg(entries.alias("vector"), F.lit(0).alias("space")))
     queries = profiles.withColumns({"wanted": F.lit(k + 1), "floor": F.lit(_ANY_POSITIVE)})
-    tiles = tile(queries, profiles.withColumnRenamed("item", "other"), ["space"], OUTPUT_TILE_ROWS)
-    found = tiles.apply(kernels.largest_sparse_products, kernels.PAIR_SCHEMA)
-    others = found.where(F.col("item") != F.col("other"))
-    return top_k(others, "item", [comparable(F.col("score")).desc(), "other"], k)
+    tiles = tile(queries, profiles, ["space"], OUTPUT_TILE_ROWS, (id_count, id_count))
+    found = tiles.apply(kernels.largest_sparse_cosines, kernels.PAIR_SCHEMA)
+    return best_partners(found, k, comparable(F.col("score")))
+
+
+def raise_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Lift each query's ``floor`` to just below the ``k``-th score that its id has so far."""
+    reached = best.where(F.col("rank") == k).select("id", F.col("score").alias("reached"))
+    floor = F.greatest("floor", F.col("reached") - TIE_MARGIN)
+    return queries.join(reached, "id", "left").withColumn("floor", floor).drop("reached")
 
 
 def probes_for_pairs(index: CellIndex, threshold: float, recall: float) -> int | None:
     """The ``max_probes`` with which ``pairs_within`` finds the share ``recall`` of all pairs."""
-    return _calibrate(index, recall, threshold, lambda sample: _within(index, sample, threshold))
+    kernel = partial(kernels.pairs_within, threshold=threshold)
+
+    def search(probes: DataFrame) -> DataFrame:
+        return _search(index, probes, index.vectors, kernel)
+
+    return _calibrate(index, recall, threshold, search)
 
 
 def probes_for_neighbors(index: CellIndex, k: int, recall: float) -> int | None:
     """The ``max_probes`` with which ``nearest_by_distance`` finds the share ``recall``."""
-    everywhere = float("inf")
 
-    def search(sample: DataFrame) -> DataFrame:
-        queries = sample.withColumns({"wanted": F.lit(k + 1), "floor": F.lit(_ANY_DISTANCE)})
-        probes = index.probes(queries, F.lit(everywhere))
-        found = _search(index, probes, _as_targets(index), kernels.closest)
-        return top_k(found, "item", [F.desc("score"), "other"], k + 1)
+    def search(probes: DataFrame) -> DataFrame:
+        queries = probes.withColumns({"wanted": F.lit(k + 1), "floor": F.lit(NO_FLOOR)})
+        targets = first_of_equals(index.vectors, "vector", k + 1)
+        return best_partners(_search(index, queries, targets, kernels.closest), k, F.col("score"))
 
-    return _calibrate(index, recall, everywhere, search)
+    return _calibrate(index, recall, _EVERYWHERE, search)
 
 
 def _calibrate(
@@ -129,70 +136,52 @@ def _calibrate(
 ) -> int | None:
     """Search exactly for a few queries and see how many cells their results needed.
 
-    Gives ``None``, which keeps the search exact, when the evidence is too thin.
+    Copies, which always share a cell, are no evidence. Gives ``None``, which keeps the search
+    exact, when there is too little.
     """
     if not index.is_divided:
         return None
-    shuffled = index.vectors.orderBy(F.xxhash64("vector", "cell"))
-    sample = materialize(shuffled.limit(CALIBRATION_QUERIES))
-    found = search(sample).where(F.col("item") != F.col("other"))
-    visits = index.probes(sample, F.lit(radius)).select("item", "cell", "probe_no")
+    sample = index.vectors.orderBy(F.xxhash64("id", "cell")).limit(CALIBRATION_QUERIES)
+    at_home = sample.withColumn("probe_no", F.lit(0))
+    probes = materialize(at_home.unionByName(index.visits(sample, F.lit(radius)).drop("home")))
     pairs, last_probe = (
-        found.join(_as_targets(index).select("other", "cell"), "other")
-        .join(visits, ["item", "cell"])
+        search(probes)
+        .where(F.col("score") != 0)
+        .join(index.vectors.select(F.col("id").alias("other_id"), "cell"), "other_id")
+        .join(probes, ["id", "cell"])
         .agg(F.count("*"), F.ceil(F.percentile("probe_no", recall)))
         .first()
     )
     return last_probe + 1 if pairs >= CALIBRATION_PAIRS else None
 
 
-def _as_targets(index: CellIndex) -> DataFrame:
-    return index.vectors.withColumnRenamed("item", "other")
-
-
-def _within(
-    index: CellIndex, queries: DataFrame, threshold: float, max_probes: int | None = None
-) -> DataFrame:
-    limit = None if max_probes is None else F.lit(max_probes)
-    probes = index.probes(queries, F.lit(threshold), limit)
-    kernel = partial(kernels.pairs_within, threshold=threshold)
-    return _search(index, probes, _as_targets(index), kernel)
-
-
-def _search_sides(
-    index: CellIndex, members: DataFrame, k: int, floor: float
-) -> tuple[DataFrame, DataFrame]:
-    """Items ask for one neighbor more than needed, and are answered with ids."""
-    queries = index.vectors.withColumns({"wanted": F.lit(k + 1), "floor": F.lit(floor)})
-    contenders = index.vectors.join(first_members(members, k + 1), "item")
-    return queries, contenders.select(F.col("id").alias("other"), "vector", *index.keys)
-
-
-def _search(index: CellIndex, probes: DataFrame, targets: DataFrame, kernel: Callable) -> DataFrame:
-    tiles = tile(probes.drop("probe_no"), targets, index.keys, SEARCH_TILE_ROWS)
+def _search(index: CellIndex, queries: DataFrame, targets: DataFrame, kernel: Kernel) -> DataFrame:
+    row_counts = None if index.is_divided else (index.count, index.count)
+    tiles = tile(queries, targets, ["cell"], SEARCH_TILE_ROWS, row_counts)
     return tiles.apply(kernel, kernels.PAIR_SCHEMA)
 
 
-def _exact_search(
-    index: CellIndex, queries: DataFrame, targets: DataFrame, kernel: Callable, radius: Column
+def _nearest(
+    index: CellIndex,
+    k: int,
+    kernel: Kernel,
+    floor: float,
+    radius: Column,
+    merit: Column,
+    max_probes: int | None = None,
 ) -> DataFrame:
-    """Search each query's own cell, then the cells that could improve on what it found there.
+    """Search each vector's own cell, then the cells that could improve on what it found there.
 
-    ``radius`` is the distance that corresponds to the score in the column ``floor``.
+    No score below ``floor`` counts. ``radius`` is the distance at which the score falls to the
+    column ``floor``.
     """
-    at_home = _search(index, queries, targets, kernel)
+    # One place more than needed, because the id that is asking may take one.
+    queries = index.vectors.withColumns({"wanted": F.lit(k + 1), "floor": F.lit(floor)})
+    targets = first_of_equals(index.vectors, "vector", k + 1)
     if not index.is_divided:
-        return at_home
-    at_home = materialize(at_home)
-    raised = raise_floors(queries, at_home).withColumn("home", F.col("cell"))
-    probes = index.probes(materialize(raised), radius).where(F.col("cell") != F.col("home"))
-    return at_home.union(_search(index, probes, targets, kernel))
-
-
-def raise_floors(queries: DataFrame, found: DataFrame) -> DataFrame:
-    """Lift each query's ``floor`` to the ``wanted``-th best score found so far, less a margin."""
-    best = found.repartition("item").groupBy("item", "other").agg(F.max("score").alias("score"))
-    scores = best.groupBy("item").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
-    reached = F.try_element_at("scores", F.col("wanted").cast("int")) - TIE_MARGIN
-    raised = queries.join(scores, "item", "left").withColumn("floor", F.greatest("floor", reached))
-    return raised.drop("scores")
+        return best_partners(_search(index, queries, targets, kernel), k, merit)
+    targets = materialize(targets)
+    at_home = materialize(best_partners(_search(index, queries, targets, kernel), k, merit))
+    visits = index.visits(raise_floors(queries, at_home, k), radius, max_probes)
+    away = _search(index, visits, targets, kernel)
+    return best_partners(at_home.drop("rank").union(away), k, merit)

@@ -1,8 +1,8 @@
 """NumPy routines that compare the two sides of one tile. They run in Python workers.
 
-The left side has ``item`` and the right side ``other``; both have ``vector``. A matrix product
-shortlists pairs and the shortlist is then measured directly, so equal vectors are exactly 0 apart
-and a pair gets the same value from either side.
+Both sides have ``id`` and ``vector``. A matrix product shortlists pairs and the shortlist is then
+measured directly, so equal vectors are exactly 0 apart and a pair gets the same value from either
+side.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from reelwright.functions.scores import TIE_DECIMALS, TIE_MARGIN
 
-PAIR_SCHEMA = "item bigint, other bigint, score double"
+PAIR_SCHEMA = "id bigint, other_id bigint, score double"
 # The most numbers that one temporary array may hold.
 _STRIP_NUMBERS = 1 << 22
 # A generous bound on the relative error of a matrix product in double precision.
@@ -52,12 +52,12 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def positive_products(left: pa.Table, right: pa.Table) -> pa.Table:
-    """The pairs with ``item < other`` and a positive dot product, in both orders."""
-    items, others = left["item"].to_numpy(), right["other"].to_numpy()
+    """The pairs with ``id < other_id`` and a positive dot product, in both orders."""
+    ids, others = left["id"].to_numpy(), right["id"].to_numpy()
     products = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
-    rows, columns = np.nonzero((products > 0) & (items[:, None] < others))
-    items, others, scores = items[rows], others[columns], products[rows, columns]
-    return _pairs(np.r_[items, others], np.r_[others, items], np.r_[scores, scores])
+    rows, columns = np.nonzero((products > 0) & (ids[:, None] < others))
+    ids, others, scores = ids[rows], others[columns], products[rows, columns]
+    return _pairs(np.r_[ids, others], np.r_[others, ids], np.r_[scores, scores])
 
 
 def pairs_within(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
@@ -67,12 +67,12 @@ def pairs_within(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
     rows, columns = np.nonzero(squares <= threshold**2 + error)
     distances = _measure(_row_distances, a, b, rows, columns)
     close = distances < threshold
-    items, others = left["item"].to_numpy(), right["other"].to_numpy()
-    return _pairs(items[rows[close]], others[columns[close]], distances[close])
+    ids, others = left["id"].to_numpy(), right["id"].to_numpy()
+    return _pairs(ids[rows[close]], others[columns[close]], distances[close])
 
 
 def closest(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Each item's ``wanted`` nearest others; the score is the negated distance."""
+    """Each left row's ``wanted`` nearest others; the score is the negated distance."""
     a, b = as_matrix(left["vector"]), as_matrix(right["vector"])
     squares, error = squared_distances(a, b)
     rows, columns = _shortlist(left, right, squares, left["floor"].to_numpy() ** 2, error)
@@ -80,7 +80,7 @@ def closest(left: pa.Table, right: pa.Table) -> pa.Table:
 
 
 def largest_products(left: pa.Table, right: pa.Table, near_ties: bool = False) -> pa.Table:
-    """Each item's ``wanted`` others with the greatest dot product.
+    """Each left row's ``wanted`` others with the greatest dot product.
 
     With ``near_ties``, products that agree to ``TIE_DECIMALS`` decimals count as equal.
     """
@@ -91,8 +91,8 @@ def largest_products(left: pa.Table, right: pa.Table, near_ties: bool = False) -
     return _best(left, right, rows, columns, products, near_ties)
 
 
-def largest_sparse_products(left: pa.Table, right: pa.Table) -> pa.Table:
-    """``largest_products`` with near ties, for vectors given as lists of ``term`` and ``weight``."""
+def largest_sparse_cosines(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Each left row's ``wanted`` greatest cosines, for vectors that list ``term`` and ``weight``."""
     a, b = _entries(left), _entries(right)
     shared = np.intersect1d(a["term"], b["term"])
     products = np.zeros((left.num_rows, right.num_rows))
@@ -108,7 +108,7 @@ def _shortlist(
     left: pa.Table, right: pa.Table, costs: np.ndarray, ceiling: np.ndarray, error: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cells that may be among a row's ``wanted`` cheapest ids and below its ceiling."""
-    others = right["other"].to_numpy()
+    others = right["id"].to_numpy()
     repeated_ids = len(others) - len(np.unique(others))
     depth = np.minimum(left["wanted"].to_numpy() + repeated_ids, len(others))
     deepest = depth.max()
@@ -126,7 +126,7 @@ def _best(
     near_ties: bool = False,
 ) -> pa.Table:
     """Keep each row's ``wanted`` best ids that reach its ``floor``; ties go to the smaller id."""
-    ids, id_places = np.unique(right["other"].to_numpy(), return_inverse=True)
+    ids, id_places = np.unique(right["id"].to_numpy(), return_inverse=True)
     places = id_places[columns]
     merit = np.floor(scores * 10**TIE_DECIMALS + 0.5) if near_ties else scores
     order = np.lexsort((-scores, places, -merit, rows))
@@ -135,7 +135,7 @@ def _best(
     order = order[np.sort(first_of_each_id)]
     rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
     order = order[rank < left["wanted"].to_numpy()[rows[order]]]
-    return _pairs(left["item"].to_numpy()[rows[order]], ids[places[order]], scores[order])
+    return _pairs(left["id"].to_numpy()[rows[order]], ids[places[order]], scores[order])
 
 
 def _measure(
@@ -156,11 +156,12 @@ def _row_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _entries(side: pa.Table) -> dict[str, np.ndarray]:
-    """The non-zero entries of a side's sparse vectors, in term order."""
+    """The entries of a side's sparse vectors, scaled to unit length and in term order."""
     vectors = side["vector"].combine_chunks()
     terms, weights = (column.to_numpy() for column in vectors.flatten().flatten())
     order = np.argsort(terms)
     rows = vectors.value_parent_indices().to_numpy()
+    weights = weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
     return {"row": rows[order], "term": terms[order], "weight": weights[order]}
 
 
@@ -174,5 +175,5 @@ def _densify(entries: dict[str, np.ndarray], height: int, terms: np.ndarray) ->
     return matrix
 
 
-def _pairs(items: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"item": items.astype(np.int64), "other": others.astype(np.int64), "score": scores})
+def _pairs(ids: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table({"id": ids, "other_id": others, "score": scores})

@@ -1,7 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from reelwright.operators.sizing import task_count
 # The list of split keys is broadcast, so it is cut to the largest ones. Any further key is
 # still joined in full, and holds less than one part in this many of all rows.
 MAX_SPLIT_KEYS = 100_000
+TILES_PER_TASK = 16
+
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def join_summary(
@@ -36,31 +42,64 @@ class Tiles:
         joined = self.left.join(self.right.hint("merge"), self.keys)
         return joined.drop("left_part", "right_part")
 
+    def apply(self, kernel: Kernel, schema: str) -> DataFrame:
+        """The rows that ``kernel`` makes of the two sides of each tile."""
+
+        def on_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+            return kernel(left, right) if left.num_rows and right.num_rows else pa.table({})
+
+        # Fresh column identities keep the sides apart when both come from one DataFrame.
+        left, right = (side.toDF(*side.columns) for side in (self.left, self.right))
+        tiles = left.groupBy(self.keys).cogroup(right.groupBy(self.keys))
+        return tiles.applyInArrow(on_tile, schema)
 
-def tile(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> Tiles:
+
+def tile(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    tile_rows: int,
+    row_counts: tuple[int, int] | None = None,
+) -> Tiles:
     """Prepare a many-to-many join so that no key's work lands in a single task.
 
     Each side of a large key is cut into parts of about ``tile_rows`` rows, and every part goes to
-    every part of the other side. Small keys are neither cut nor copied.
+    every part of the other side. The keys are counted first, so that small ones are neither cut
+    nor copied. Where one key has nearly all rows, the sides' ``row_counts`` spare that pass.
     """
-    parts = _parts_of_large_keys(left, right, keys, tile_rows)
-    if parts is not None:
-        left = _send_to_tiles(left, keys, parts, own="left", opposite="right")
-        right = _send_to_tiles(right, keys, parts, own="right", opposite="left")
+    spark = left.sparkSession
+    if row_counts is None:
+        large = _parts_of_large_keys(left, right, keys, tile_rows)
+        tiles = int(large["left_parts"].to_numpy() @ large["right_parts"].to_numpy())
+
+        def with_parts(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(spark.createDataFrame(large)), keys, "left")
+
+    else:
+        left_parts, right_parts = (math.ceil(count / tile_rows) for count in row_counts)
+        tiles = left_parts * right_parts
+
+        def with_parts(rows: DataFrame) -> DataFrame:
+            parts = {"left_parts": F.lit(left_parts), "right_parts": F.lit(right_parts)}
+            return rows.withColumns(parts)
+
+    if tiles > 1:
+        left = _send_to_tiles(with_parts(left), own="left", opposite="right")
+        right = _send_to_tiles(with_parts(right), own="right", opposite="left")
         keys = [*keys, "left_part", "right_part"]
-    tasks = task_count(left.sparkSession)
+    tasks = task_count(spark, tiles / TILES_PER_TASK)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 
 def _parts_of_large_keys(
     left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int
-) -> DataFrame | None:
+) -> pa.Table:
     def parts(on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(on_side) / tile_rows), F.lit(1))
 
     is_left = F.col("is_left")
     most_parts = F.greatest("left_parts", "right_parts")
-    large = (
+    return (
         left.select(*keys, F.lit(True).alias("is_left"))
         .union(right.select(*keys, F.lit(False)))
         .groupBy(keys)
@@ -70,18 +109,14 @@ def _parts_of_large_keys(
         .limit(MAX_SPLIT_KEYS)
         .toArrow()
     )
-    return F.broadcast(left.sparkSession.createDataFrame(large)) if large.num_rows else None
 
 
-def _send_to_tiles(
-    rows: DataFrame, keys: list[str], parts: DataFrame, own: str, opposite: str
-) -> DataFrame:
+def _send_to_tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
     def part_count(side: str) -> Column:
-        return F.coalesce(f"{side}_parts", F.lit(1))
+        return F.coalesce(f"{side}_parts", F.lit(1)).cast("bigint")
 
     # A row's part follows from its content, so a task that runs again makes the same choice.
     own_part = F.pmod(F.xxhash64(*rows.columns), part_count(own))
-    opposite_parts = F.sequence(F.lit(0), part_count(opposite) - 1)
-    placed = rows.join(parts, keys, "left").withColumn(f"{own}_part", own_part)
-    copied = placed.withColumn(f"{opposite}_part", F.explode(opposite_parts))
-    return copied.drop("left_parts", "right_parts")
+    opposite_parts = F.explode(F.sequence(F.lit(0), part_count(opposite) - 1))
+    placed = rows.withColumn(f"{own}_part", own_part)
+    return placed.withColumn(f"{opposite}_part", opposite_parts).drop("left_parts", "right_parts")

@@ -86,6 +86,11 @@ def cosines(left: SparseVectors, right: SparseVectors) -> DataFrame:
     )
 
 
+def unordered_cosines(vectors: SparseVectors) -> DataFrame:
+    """The ``cosines`` among one set of vectors, each pair once, with ``id < other_id``."""
+    return cosines(vectors, vectors).where(F.col("id") < F.col("other_id"))
+
+
 def cosines_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
     """The ``cosines`` that reach a threshold, found without visiting all of them."""
     if right.common_matches:

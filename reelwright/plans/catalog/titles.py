@@ -11,7 +11,7 @@ from reelwright.functions.titles import complete_title, normalize_season, series
 from reelwright.operators.combine import union_all, union_labelled
 from reelwright.operators.components import connected_groups
 from reelwright.operators.skew import join_summary
-from reelwright.operators.sparse import cosines_at_least, index_postings
+from reelwright.operators.sparse import SparseVectors, cosines_at_least
 from reelwright.plans.catalog.listings import listed_seasons, read_crawl
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.sources.inputs import Source
@@ -63,17 +63,18 @@ def catalog_near_titles(
         union_labelled(crawls, "site")
         .groupBy("title")
         .agg(F.max(F.col("site") == "main").alias("in_main"))
-        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("id", F.monotonically_increasing_id())
     )
     pairs = F.array_distinct(character_grams(F.translate("title", _SPACES, ""), 2))
-    grams = titles.select("item", "in_main", F.explode(pairs).alias("term"), F.lit(1.0).alias("weight"))
+    grams = titles.select("id", "in_main", F.explode(pairs).alias("term"))
     frequencies = grams.groupBy("term").agg(F.count("*").alias("doc_freq"))
-    postings = index_postings(join_summary(grams, frequencies, "term"))
-    names = titles.select("item", "title")
+    weights = join_summary(grams, frequencies, "term").withColumn("weight", F.lit(1.0))
+    vectors = SparseVectors.index(weights, key=["id"])
+    in_main, names = F.col("in_main"), titles.select("id", "title")
     return (
-        cosines_at_least(postings.where(~F.col("in_main")), postings.where("in_main"), threshold)
-        .join(names.toDF("item", "portal_title"), "item")
-        .join(names.toDF("other", "main_title"), "other")
+        cosines_at_least(vectors.where(~in_main), vectors.where(in_main), threshold)
+        .join(names.toDF("id", "portal_title"), "id")
+        .join(names.toDF("other_id", "main_title"), "other_id")
         .select("portal_title", "main_title", F.col("score").alias("cos_sim"))
     )
 

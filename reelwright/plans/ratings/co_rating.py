@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import comparable
-from reelwright.operators.copies import both_orders
+from reelwright.operators.cooccurrence import co_occurrences
+from reelwright.operators.pairs import both_orders
 from reelwright.operators.ranking import top_k
-from reelwright.operators.sparse import unit_postings, unordered_cosines
+from reelwright.operators.skew import join_summary
 from reelwright.operators.voting import recommend_from_neighbors
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.ratings.prepare import read_ratings
@@ -28,12 +29,21 @@ def recommend_by_co_rating(spark: SparkSession, source: Source, *, k: int = TOP_
 
 
 def _user_values(spark: SparkSession, source: Source) -> DataFrame:
-    """``user, item, weight``: the mean of each user's scores for each media."""
+    """``user, id, weight``: the mean of each user's scores for each media."""
     means = read_ratings(spark, source).groupBy("mid", "media_id").agg(F.avg("score"))
-    return materialize(means.toDF("user", "item", "weight"))
+    return materialize(means.toDF("user", "id", "weight"))
 
 
 def _neighbors(values: DataFrame, k: int) -> DataFrame:
-    postings = materialize(unit_postings(values.withColumnRenamed("user", "term")))
-    pairs = unordered_cosines(postings).where((F.col("item") != F.col("other")) & (F.col("score") > 0))
-    return top_k(both_orders(pairs), "item", [comparable(F.col("score")).desc(), "other"], k)
+    weight = F.col("weight")
+    norms = values.groupBy("id").agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
+    members = join_summary(values, norms.where(F.col("norm") > 0), "id").select(
+        F.col("user").alias("basket"), "id", (weight / F.col("norm")).alias("weight")
+    )
+    pairs = (
+        co_occurrences(materialize(members))
+        .groupBy("id", "other_id")
+        .agg(F.sum(weight * F.col("other_weight")).alias("score"), F.count("*").alias("shared"))
+        .where(F.col("score") > 0)
+    )
+    return top_k(both_orders(pairs), "id", [comparable(F.col("score")).desc(), "other_id"], k)

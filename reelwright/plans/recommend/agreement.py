@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import TIE_DECIMALS, comparable
-from reelwright.operators.copies import id_pairs
-from reelwright.operators.sparse import shared_terms, unordered_cosines
+from reelwright.operators.cooccurrence import co_occurrences
+from reelwright.operators.pairs import best_per_pair
+from reelwright.operators.sparse import unordered_cosines
 from reelwright.plans.recommend.shelves import season_scores
 from reelwright.plans.tags.features import tag_lists, tag_vectors
 from reelwright.sources.inputs import Source
@@ -15,22 +16,21 @@ from reelwright.sources.workspace import materialize
 def tag_similarity_vs_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per tenth of tag similarity, how far apart the same users score two seasons."""
     means = season_scores(spark, source).groupBy("season_id", "mid").agg(F.expr("avg(DISTINCT score)"))
-    values = materialize(means.toDF("item", "term", "value"))
+    values = materialize(means.toDF("id", "basket", "value"))
     gaps = (
-        shared_terms(values, values)
-        .where(F.col("item") < F.col("other"))
-        .groupBy(F.col("item").alias("id"), F.col("other").alias("other_id"))
+        co_occurrences(values)
+        .groupBy("id", "other_id")
         .agg(
             F.count("*").alias("co_ratings"),
             F.sum(F.abs(F.col("value") - F.col("other_value"))).alias("gap"),
         )
     )
     lists = tag_lists(spark, source)
-    rated = lists.join(values.select(F.col("item").alias("id")).distinct(), "id", "left_semi")
-    vectors = tag_vectors(materialize(rated), corpus=lists)
+    rated = lists.join(values.select("id").distinct(), "id", "left_semi")
+    vectors = tag_vectors(rated, corpus=lists)
     tenth = F.floor(comparable(F.col("score")) / 10 ** (TIE_DECIMALS - 1))
     return (
-        id_pairs(unordered_cosines(vectors.postings), vectors.members)
+        best_per_pair(unordered_cosines(vectors))
         .join(gaps, ["id", "other_id"], "left")
         .groupBy(F.least(tenth, F.lit(9)).cast("int").alias("band"))
         .agg(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.ranking import top_k
 from reelwright.operators.segmentation import Lexicon
+from reelwright.operators.sizing import across_cores
 from reelwright.plans.ingest.reviews import long_reviews, short_reviews
-from reelwright.sources.inputs import Source, read_table, read_texts
+from reelwright.sources.inputs import Source, read_table
 
 _READERS = {"long": ("review_details", long_reviews), "short": ("short_reviews", short_reviews)}
 
@@ -20,7 +21,7 @@ def load_lexicon(spark: SparkSession, source: Source, with_stop_words: bool = Tr
 def review_texts(spark: SparkSession, source: Source, kind: str) -> DataFrame:
     """The crawled reviews of one kind, with their text in the column ``text``."""
     collection, as_reviews = _READERS[kind]
-    reviews = as_reviews(read_texts(spark, source, collection))
+    reviews = as_reviews(across_cores(read_table(spark, source, collection)))
     return reviews.withColumnRenamed("comment_detail", "text")
 
 

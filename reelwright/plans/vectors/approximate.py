@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.cells import CellIndex
-from reelwright.operators.copies import collapse_copies
 from reelwright.operators.dense import nearest_by_distance, probes_for_neighbors, probes_for_pairs
 from reelwright.operators.projections import projection_buckets
 from reelwright.plans.defaults import SEED, TOP_K
@@ -42,18 +41,15 @@ def vector_distance_pairs_approx(
 
     ``recall`` is the chance of finding a pair from one of its ends; both ends are tried.
     """
-    copies = collapse_copies(item_vectors(spark, source), "vector")
-    index = CellIndex.build(copies.originals, seed)
-    return distance_pairs(index, copies.members, threshold, probes_for_pairs(index, threshold, recall))
+    index = CellIndex.build(item_vectors(spark, source), seed)
+    return distance_pairs(index, threshold, probes_for_pairs(index, threshold, recall))
 
 
 def save_vector_index(vectors: DataFrame, warehouse: Warehouse, k: int, recall: float, seed: int) -> None:
     """Index ``id, vector`` rows so that lookups find the share ``recall`` of ``k`` neighbors."""
-    copies = collapse_copies(vectors, "vector")
-    index = CellIndex.build(copies.originals, seed)
+    index = CellIndex.build(vectors, seed)
     max_probes = F.lit(probes_for_neighbors(index, k, recall)).cast("int")
     warehouse.replace("vector_index_cells", index.vectors)
-    warehouse.replace("vector_index_members", copies.members)
     warehouse.replace("vector_index_pivots", index.pivot_table().withColumn("max_probes", max_probes))
 
 
@@ -62,7 +58,7 @@ def look_up_neighbors(warehouse: Warehouse, k: int) -> DataFrame:
     pivots = warehouse.read("vector_index_pivots")
     index = CellIndex.restore(warehouse.read("vector_index_cells"), pivots)
     max_probes = pivots.first().max_probes if index.is_divided else None
-    nearest = nearest_by_distance(index, warehouse.read("vector_index_members"), k, max_probes)
+    nearest = nearest_by_distance(index, k, max_probes)
     return nearest.toDF("vec_id", "compare_vec_id", "euclidean_distance", "rank")
 
 

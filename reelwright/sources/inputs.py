@@ -69,22 +69,6 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source.read(name)
 
 
-def read_texts(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, spread over all cores."""
-    return across_cores(read_table(spark, source, name))
-
-
-def across_cores(scan: DataFrame) -> DataFrame:
-    """Reshuffle a scan that has too few splits to occupy the cores; larger ones stay in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if split_count(scan) <= cores else scan
-
-
-def split_count(scan: DataFrame) -> int:
-    """The number of tasks that would read a scan. No data is read to find it."""
-    return scan.rdd.getNumPartitions()
-
-
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file with one stop word per line, untrimmed, as the column ``word``."""
     return spark.read.text(path).toDF("word")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwright.functions.dates import day_start
+from reelwright.operators.sizing import split_count
 from reelwright.plans.defaults import SEED, TOP_K
 from reelwright.plans.ratings.prepare import RATING_TABLES
 from reelwright.plans.text.corpus import load_lexicon
-from reelwright.sources.inputs import Source, read_table, split_count
+from reelwright.sources.inputs import Source, read_table
 from reelwright.sources.warehouse import Warehouse
 from reelwright.sources.workspace import scratch_folder
 from reelwright.streaming import loads, summaries
