@@ -19,7 +19,7 @@ def term_frequencies(terms: Column) -> Column:
     """The distinct elements of an array as structs of ``term`` and its count ``tf``."""
 
     def run_ends(ordered: Column) -> Column:
-        marked = F.transform(ordered, lambda term, i: F.struct(term.alias("term"), (i + 1).alias("end")))
+        marked = F.transform(ordered, lambda x, i: F.struct(x.alias("term"), (i + 1).alias("end")))
         return F.filter(marked, lambda mark: ~mark["term"].eqNullSafe(F.get(ordered, mark["end"])))
 
     def run_lengths(ends: Column) -> Column:

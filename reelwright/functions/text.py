@@ -18,6 +18,16 @@ def character_grams(text: Column, length: int, character: str = ANY_CHARACTER) -
     return F.regexp_extract_all(text, F.lit(f"(?=({character}{{{length}}})){character}"), 1)
 
 
+def class_by_shape(token: Column) -> Column:
+    """The word class of a token that no lexicon has: numeral, Latin word, punctuation or other."""
+    return (
+        F.when(token.rlike(r"\A\p{Nd}+\z"), "m")
+        .when(token.rlike(r"\p{IsLatin}"), "en")
+        .when(~token.rlike(r"\p{L}"), "w")
+        .otherwise("x")
+    )
+
+
 def is_usable_word(word: Column) -> Column:
     """Whether a word can go in a word cloud: two characters or more, not blank, no space."""
     return (F.length(word) > 1) & word.rlike(r"\P{javaWhitespace}") & ~word.contains(" ")

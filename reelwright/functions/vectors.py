@@ -1,5 +1,7 @@
 """Dense vectors held in array columns."""
 
+import math
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ def register_cosine(spark: SparkSession) -> None:
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector has elements and all of them are finite numbers."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    """True if a vector has elements and all of them are finite numbers, else false or null."""
+    # NaN sorts above infinity, and a null element makes ``array_contains`` null.
+    return (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
+
+
+def is_nonzero(vector: Column) -> Column:
+    """Whether a vector has a direction."""
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
 def dot(left: Column, right: Column) -> Column:

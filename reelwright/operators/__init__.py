@@ -1,5 +1 @@
-"""Reusable DataFrame-to-DataFrame building blocks. They know nothing of tables or jobs.
-
-The similarity operators share one vocabulary: a pair is ``id`` and ``other_id``, and its value is
-``score``.
-"""
+"""Reusable DataFrame-to-DataFrame building blocks. They know nothing of tables or jobs."""

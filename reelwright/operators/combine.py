@@ -27,7 +27,8 @@ def star_join(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
     Rows are salted with the partition that they came from, and each key lists the salts that it
     has in every source. A hot key is thus joined by as many tasks as have read it.
     """
-    stacked = materialize(union_labelled(sources, "source").withColumn("salt", F.spark_partition_id()))
+    labelled = union_labelled(sources, "source")
+    stacked = materialize(labelled.withColumn("salt", F.spark_partition_id()))
     joined = stacked.groupBy(key).agg(
         *(
             F.collect_set(F.when(F.col("source") == name, F.col("salt"))).alias(f"{name}_salts")

@@ -2,9 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.scores import comparable
 from reelwright.operators.ranking import top_k
 
 
@@ -24,6 +25,12 @@ def both_orders(pairs: DataFrame) -> DataFrame:
     return doubled.withColumns(ends).drop("mirrored")
 
 
+def in_order(pairs: DataFrame) -> DataFrame:
+    """Turn pairs so that ``id`` is the smaller end."""
+    ends = {"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")}
+    return pairs.withColumns(ends)
+
+
 def repeat_pairs(pairs: DataFrame) -> DataFrame:
     """``id, other_id, score`` once for each combination of ``repeats`` and ``other_repeats``."""
     for repeats in ("repeats", "other_repeats"):
@@ -36,10 +43,16 @@ def best_per_pair(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("id", "other_id").agg(F.max("score").alias("score"))
 
 
-def best_partners(contenders: DataFrame, k: int, merit: Column) -> DataFrame:
-    """Each id's ``k`` other ids of greatest ``merit``, as ``id, other_id, score, rank``.
+def top_partners(pairs: DataFrame, k: int, near_ties: bool = True) -> DataFrame:
+    """Each id's ``k`` pairs of greatest ``score``, with their ``rank``, ties to the smaller id.
 
-    A pair may be among the contenders several times. Ties go to the smaller id.
+    With ``near_ties``, scores are compared to nine decimals.
     """
+    merit = comparable(F.col("score")) if near_ties else F.col("score")
+    return top_k(pairs, "id", [merit.desc(), "other_id"], k)
+
+
+def best_partners(contenders: DataFrame, k: int, near_ties: bool = True) -> DataFrame:
+    """``top_partners`` among contenders that may repeat a pair or pair an id with itself."""
     others = best_per_pair(contenders.where(F.col("id") != F.col("other_id")))
-    return top_k(others, "id", [merit.desc(), "other_id"], k)
+    return top_partners(others, k, near_ties)

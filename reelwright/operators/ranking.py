@@ -19,12 +19,12 @@ def top_k(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def first_of_equals(rows: DataFrame, value: str | list[str], k: int) -> DataFrame:
+def first_of_equals(rows: DataFrame, value: Sequence[Column | str], k: int) -> DataFrame:
     """Of rows with an equal value, keep those with the ``k`` smallest ids.
 
     Ties go to small ids, so no further copy can enter a top list, however many there are.
     """
-    place = F.dense_rank().over(Window.partitionBy(value).orderBy("id"))
+    place = F.dense_rank().over(Window.partitionBy(*value).orderBy("id"))
     return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
@@ -36,23 +36,20 @@ def keep_chosen_ids(
     return rows.join(chosen.select(id_column), id_column, "left_semi")
 
 
-def count_at_rank(counts: DataFrame, column: str, rank: int) -> int:
-    """The ``rank``-th greatest value of a column of counts, or 0 if there are fewer rows.
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of a total order, with their ``position`` from 0.
 
-    Only the histogram is collected. Counts that add up to T take under sqrt(2T) distinct values.
+    The rows are sorted into ranges and numbered within each, so that no task sees them all. Only
+    the sizes of the ranges are collected.
     """
-    for count, rows in sorted(counts.groupBy(column).count().collect(), reverse=True):
-        rank -= rows
-        if rank <= 0:
-            return count
-    return 0
-
-
-def most_frequent(counts: DataFrame, column: str, tie_break: str, limit: int) -> DataFrame:
-    """The ``limit`` rows with the greatest count. The long tail is never sorted."""
-    counts = materialize(counts)
-    first_left_out = count_at_rank(counts, column, limit + 1)
-    if not first_left_out:
-        return counts
-    contenders = counts.where(F.col(column) >= first_left_out)
-    return contenders.orderBy(F.desc(column), tie_break).limit(limit)
+    places = {"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(places))
+    ranges = ordered.groupBy("range_no").agg(F.min("place"), F.count("*")).collect()
+    shifts, position = [], 0
+    for range_no, first_place, size in sorted(ranges):
+        if position < limit:
+            shifts += [F.lit(range_no), F.lit(position - first_place).cast("bigint")]
+        position += size
+    shift = F.create_map(*shifts).cast("map<int, bigint>")[F.col("range_no")]
+    numbered = ordered.withColumn("position", F.col("place") + shift).drop(*places)
+    return numbered.where(F.col("position") < limit)

@@ -1,0 +1,138 @@
+"""Exact cosines of very many sparse vectors, by joining their postings on the term.
+
+Rare terms are joined in full, which is linear work, and common ones are pruned. With terms
+ordered from rare to common, a posting's ``rest`` is the length of its unit vector from that term
+on. By Cauchy-Schwarz, the cosine of two vectors is at most the product of their rests at the
+first term that they share, so common terms, which come last, seldom yield candidates (Bayardo, Ma
+and Srikant 2007; Anastasiu and Karypis 2014).
+
+Inputs are the rows of ``SparseVectors``. Results are ``id, other_id, score``, one row per pair of
+vectors of different ids.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelwright.functions.scores import TIE_MARGIN, from_fixed_point, to_fixed_point
+from reelwright.functions.vectors import unit
+from reelwright.operators.pairs import as_other
+from reelwright.operators.ranking import first_of_equals, top_k
+from reelwright.operators.skew import join_summary, tile_by_key
+from reelwright.sources.workspace import materialize
+
+# Postings per side of one tile of a term's join.
+TILE_ROWS = 1024
+# A term in more rows than this is common: it is joined only where the bound allows a result.
+COMMON_DOC_FREQ = 64
+# A common term's postings are banded by rest, this many bands to a factor of e.
+BANDS_PER_E = 8
+LAST_BAND = 64
+
+_VECTOR = ("id", "vector_no")
+_PAIR = (*_VECTOR, "other_id", "other_vector_no")
+
+
+def all_cosines(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every positive cosine."""
+    sides = (side.select(*_VECTOR, "term", "weight") for side in _both_postings(left, right))
+    summed = _match(*sides, ["term"]).groupBy(*_PAIR).agg(F.sum(_product()).alias("total"))
+    return _scored(summed)
+
+
+def cosines_from(left: DataFrame, right: DataFrame, floor: float) -> DataFrame:
+    """Every cosine that reaches ``floor``, and some smaller ones."""
+    own, other = _both_postings(left, right)
+    return _complete(_candidates(own.withColumn("floor", F.lit(floor)), other), own, other)
+
+
+def greatest_cosines(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    """Each left vector's cosines with its ``k`` most similar right ids, and some smaller ones."""
+    own, other = _both_postings(left, right)
+    common = F.col("common")
+    contenders = first_of_equals(other.where(common), ["term", "ending"], k)
+    targets = other.where(~common).unionByName(contenders)
+    return _complete(_candidates(_with_floors(own, other, k), targets), own, other)
+
+
+def _both_postings(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    own = _postings(left)
+    return own, own if right is left else _postings(right)
+
+
+def _postings(vectors: DataFrame) -> DataFrame:
+    """One row per unit vector and term, with what pruning needs.
+
+    ``tail`` is the length of a vector's part over common terms. ``ending`` is a digest of the
+    vector from the posting's term on.
+    """
+    entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")), "doc_freqs"))
+    vector = Window.partitionBy("vector_no").orderBy(F.desc("doc_freq"), F.desc("term"))
+    whole = vector.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_here_on = vector.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    square, common = F.col("weight") * F.col("weight"), F.col("doc_freq") > COMMON_DOC_FREQ
+    postings = vectors.select(*_VECTOR, entries.alias("term", "weight", "doc_freq")).withColumns(
+        {
+            "common": common,
+            "rest": F.sqrt(F.sum(square).over(from_here_on)),
+            "tail": F.sqrt(F.sum(F.when(common, square).otherwise(0.0)).over(whole)),
+            "ending": F.bit_xor(F.xxhash64("term", "weight")).over(from_here_on),
+        }
+    )
+    return materialize(postings)
+
+
+def _with_floors(own: DataFrame, other: DataFrame, k: int) -> DataFrame:
+    """The postings with a ``floor`` that ``k`` of the other ids reach through a single term."""
+    per_id = other.groupBy("term", "id").agg(F.max("weight").alias("kth_weight"))
+    kth = top_k(per_id, "term", [F.desc("kth_weight")], k).where(F.col("rank") == k)
+    reached = F.max(F.col("weight") * F.col("kth_weight")).over(Window.partitionBy("vector_no"))
+    weighed = join_summary(own, kth.select("term", "kth_weight"), "term", "left")
+    return materialize(weighed.withColumn("floor", F.zeroifnull(reached - TIE_MARGIN)))
+
+
+def _candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs that may reach their probe's ``floor``, with the ``rare_part`` of their cosine."""
+    common, rest, floor = F.col("common"), F.col("rest"), F.col("floor")
+
+    def band(length: Column) -> Column:
+        steps = F.least(F.floor(F.abs(F.log(length)) * BANDS_PER_E), F.lit(LAST_BAND))
+        return F.when(common, steps).otherwise(0)
+
+    shared = (*_VECTOR, "term", "weight", "rest", "tail")
+    promising_bands = F.explode(F.sequence(F.lit(0), band(floor / rest))).alias("band")
+    probes = probes.where(~common | (rest >= floor)).select(*shared, common, floor, promising_bands)
+    return (
+        _match(probes, targets.select(*shared, band(rest).alias("band")), ["term", "band"])
+        .where(~common | (rest * F.col("other_rest") >= floor))
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum(F.when(common, 0).otherwise(_product())).alias("rare_part"),
+            F.min(floor - F.col("tail") * F.col("other_tail")).alias("needed"),
+        )
+        .where(from_fixed_point(F.col("rare_part")) >= F.col("needed"))
+    )
+
+
+def _complete(candidates: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
+    """Complete each pair's ``rare_part`` to its ``score`` by looking up its common terms."""
+    own, other = (s.where("common").select("vector_no", "term", "weight") for s in (own, other))
+    return _scored(
+        candidates.join(own, "vector_no", "left")
+        .join(as_other(other, shared=["term"]), ["other_vector_no", "term"], "left")
+        .groupBy(*_PAIR, "rare_part")
+        .agg((F.col("rare_part") + F.zeroifnull(F.sum(_product()))).alias("total"))
+    )
+
+
+def _match(probes: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
+    """Join the postings of different ids, without any term's work landing in one task."""
+    joined = tile_by_key(probes, as_other(targets, shared=on), on, TILE_ROWS).join()
+    return joined.where(F.col("id") != F.col("other_id"))
+
+
+def _product() -> Column:
+    return to_fixed_point(F.col("weight") * F.col("other_weight"))
+
+
+def _scored(summed: DataFrame) -> DataFrame:
+    return summed.select("id", "other_id", from_fixed_point(F.col("total")).alias("score"))

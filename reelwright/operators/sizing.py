@@ -1,32 +1,48 @@
-"""Decisions that depend on how large the data and the cluster are."""
+"""Keeping the cluster's cores busy."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# The most that an operator broadcasts, counted uncompressed.
-MAX_BROADCAST_BYTES = 64 << 20
 MAX_TASKS = 100_000
+MAX_STEPS_AT_ONCE = 6
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of a measured size may be broadcast; never if the session has that off."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size_bytes <= MAX_BROADCAST_BYTES and not turned_off
+
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that can run at a time."""
+    return spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession, needed: float = 0) -> int:
     """Tasks for a stage whose work is far larger than its input, which Spark cannot foresee."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism, min(math.ceil(needed), MAX_TASKS))
+    return max(configured, core_count(spark), min(math.ceil(needed), MAX_TASKS))
 
 
 def across_cores(scan: DataFrame) -> DataFrame:
     """Reshuffle a scan that has too few splits to occupy the cores; larger ones stay in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores) if split_count(scan) <= cores else scan
 
 
 def split_count(scan: DataFrame) -> int:
     """The number of tasks that would read a scan. No data is read to find it."""
     return scan.rdd.getNumPartitions()
+
+
+def side_by_side(step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run independent steps as concurrent Spark jobs, so that one fills the gaps of another.
+
+    The jobs stay in the caller's job group. A failure is raised once all steps have ended.
+    """
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+        runs = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+    return {item: run.result() for item, run in runs.items()}

@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A many-to-one join is left to adaptive execution. In a many-to-many join the work is far larger
+than the shuffled bytes by which Spark judges skew, so it is cut into tiles beforehand.
+"""
 
 import math
 from collections.abc import Callable
@@ -8,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.sizing import task_count
+from reelwright.operators.sizing import core_count, task_count
 
 # The list of split keys is broadcast, so it is cut to the largest ones. Any further key is
 # still joined in full, and holds less than one part in this many of all rows.
 MAX_SPLIT_KEYS = 100_000
 TILES_PER_TASK = 16
+# Idle cores are no reason to cut a side into parts smaller than this.
+MIN_PART_ROWS = 256
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -31,7 +37,7 @@ def join_summary(
 
 @dataclass(frozen=True)
 class Tiles:
-    """Two inputs laid out so that each pair of rows with equal keys meets in exactly one tile."""
+    """Two inputs laid out so that each pair of matching rows meets in exactly one tile."""
 
     left: DataFrame
     right: DataFrame
@@ -54,41 +60,61 @@ class Tiles:
         return tiles.applyInArrow(on_tile, schema)
 
 
-def tile(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    tile_rows: int,
-    row_counts: tuple[int, int] | None = None,
-) -> Tiles:
-    """Prepare a many-to-many join so that no key's work lands in a single task.
+def tile_by_key(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> Tiles:
+    """Bring together the rows with equal keys, without any key's work landing in one task.
 
     Each side of a large key is cut into parts of about ``tile_rows`` rows, and every part goes to
-    every part of the other side. The keys are counted first, so that small ones are neither cut
-    nor copied. Where one key has nearly all rows, the sides' ``row_counts`` spare that pass.
+    every part of the other side. Small keys are neither cut nor copied.
+    """
+    spark = left.sparkSession
+    large = _parts_of_large_keys(left, right, keys, tile_rows)
+    if large.num_rows:
+        parts = F.broadcast(spark.createDataFrame(large))
+        left = _copy_to_parts(left.join(parts, keys, "left"), own="left", opposite="right")
+        right = _copy_to_parts(right.join(parts, keys, "left"), own="right", opposite="left")
+        keys = [*keys, "left_part", "right_part"]
+    tiles = large["left_parts"].to_numpy() @ large["right_parts"].to_numpy()
+    tasks = task_count(spark, tiles / TILES_PER_TASK)
+    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+
+
+def tile_evenly(
+    left: DataFrame, right: DataFrame, row_counts: tuple[int, int], tile_rows: int
+) -> Tiles:
+    """Lay out two sides of known ``row_counts`` as the equal blocks of a matrix product.
+
+    This is for results that fill a fixed share of the matrix, and for inputs that are too small
+    to repay an index.
     """
     spark = left.sparkSession
-    if row_counts is None:
-        large = _parts_of_large_keys(left, right, keys, tile_rows)
-        tiles = int(large["left_parts"].to_numpy() @ large["right_parts"].to_numpy())
+    left_parts, right_parts = _grid(row_counts, tile_rows, core_count(spark))
+    tiles = left_parts * right_parts
+    tasks = min(tiles, task_count(spark, tiles / TILES_PER_TASK))
+
+    def spread(rows: DataFrame, first: Column, copies: int, step: int) -> DataFrame:
+        if copies > TILES_PER_TASK:
+            rows = rows.repartition(task_count(spark))
+        numbers = F.sequence(first, first + (copies - 1) * step, F.lit(step)).cast("array<int>")
+        return rows.withColumn("tile", F.explode(numbers)).repartitionById(tasks, "tile")
+
+    return Tiles(
+        spread(left, _part(left, F.lit(left_parts)) * right_parts, right_parts, 1),
+        spread(right, _part(right, F.lit(right_parts)), left_parts, right_parts),
+        ["tile"],
+    )
 
-        def with_parts(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(spark.createDataFrame(large)), keys, "left")
 
-    else:
-        left_parts, right_parts = (math.ceil(count / tile_rows) for count in row_counts)
-        tiles = left_parts * right_parts
+def _grid(row_counts: tuple[int, int], tile_rows: int, cores: int) -> tuple[int, int]:
+    """The parts of each side; the left gets more where the last wave would leave cores idle."""
+    left_parts, right_parts = (max(1, math.ceil(count / tile_rows)) for count in row_counts)
+    full_waves = math.ceil(left_parts * right_parts / cores) * cores
+    finer = min(full_waves // right_parts, row_counts[0] // MIN_PART_ROWS)
+    return max(left_parts, finer), right_parts
 
-        def with_parts(rows: DataFrame) -> DataFrame:
-            parts = {"left_parts": F.lit(left_parts), "right_parts": F.lit(right_parts)}
-            return rows.withColumns(parts)
 
-    if tiles > 1:
-        left = _send_to_tiles(with_parts(left), own="left", opposite="right")
-        right = _send_to_tiles(with_parts(right), own="right", opposite="left")
-        keys = [*keys, "left_part", "right_part"]
-    tasks = task_count(spark, tiles / TILES_PER_TASK)
-    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+def _part(rows: DataFrame, parts: Column) -> Column:
+    """A row's part follows from its content, so a task that runs again makes the same choice."""
+    return F.pmod(F.xxhash64(*rows.columns), parts)
 
 
 def _parts_of_large_keys(
@@ -111,12 +137,10 @@ def _parts_of_large_keys(
     )
 
 
-def _send_to_tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-    def part_count(side: str) -> Column:
-        return F.coalesce(f"{side}_parts", F.lit(1)).cast("bigint")
-
-    # A row's part follows from its content, so a task that runs again makes the same choice.
-    own_part = F.pmod(F.xxhash64(*rows.columns), part_count(own))
-    opposite_parts = F.explode(F.sequence(F.lit(0), part_count(opposite) - 1))
-    placed = rows.withColumn(f"{own}_part", own_part)
-    return placed.withColumn(f"{opposite}_part", opposite_parts).drop("left_parts", "right_parts")
+def _copy_to_parts(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+    own_parts, opposite_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, opposite))
+    return (
+        rows.withColumn(f"{own}_part", _part(rows, own_parts))
+        .withColumn(f"{opposite}_part", F.explode(F.sequence(F.lit(0), opposite_parts - 1)))
+        .drop("left_parts", "right_parts")
+    )

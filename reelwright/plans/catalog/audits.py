@@ -17,7 +17,11 @@ from reelwright.sources.inputs import Source
 
 
 def audit_catalog_dedup(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the titles that a catalogue lists more than once a day, and which entry is kept."""
+    """Show the titles that a catalogue lists more than once a day, and which entry is kept.
+
+    Covers the main catalogue and the portal on every crawl day. Returns ``source, create_date,
+    title, row_count, kept_id, dropped_count``.
+    """
     portal = read_crawl(spark, source, "portal").where(is_complete_portal_row())
     entries = {
         "main": read_crawl(spark, source, "main").select("create_date", "title", "season_id"),
@@ -43,12 +47,14 @@ def audit_catalog_dedup(spark: SparkSession, source: Source) -> DataFrame:
 def catalog_source_overlap(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Count the titles that each set of catalogues shares, before and after normalization."""
+    """Count the titles that each set of catalogues shares, before and after normalization.
+
+    This shows how many matches the title cleaning gains. Returns ``stage, in_main, in_portal,
+    in_video, in_critic, title_count``.
+    """
     stages = F.create_map(F.lit("raw"), "title", F.lit("normalized"), "real_title")
-    titles = {
-        site: titled_crawl(spark, source, site, run_date).select(F.explode(stages).alias("stage", "title"))
-        for site in SITES
-    }
+    staged = F.explode(stages).alias("stage", "title")
+    titles = {site: titled_crawl(spark, source, site, run_date).select(staged) for site in SITES}
     return (
         union_labelled(titles, "site")
         .where(F.col("title").isNotNull())
@@ -60,11 +66,15 @@ def catalog_source_overlap(
 
 
 def catalog_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """List the seasons that were added, removed or changed from each crawl to the next."""
+    """List the seasons that were added, removed or changed from each crawl to the next.
+
+    A season of the main catalogue changes with its title, ``is_finish`` or ``can_watch``. Returns
+    ``create_date, season_id, change_kind, old_title, new_title``.
+    """
     rows = read_crawl(spark, source, "main").dropna(subset=["season_id", "create_date"])
     state = F.struct(F.min("title").alias("title"), F.max("is_finish"), F.max("can_watch"))
     states = rows.groupBy("create_date", "season_id").agg(state)
-    steps = _consecutive_days(rows.select("create_date").distinct())
+    steps = F.broadcast(_consecutive_days(rows.select("create_date").distinct()))
     before = states.toDF("previous_date", "season_id", "old").join(steps, "previous_date")
     after = states.toDF("create_date", "season_id", "new").join(steps, "create_date", "left_semi")
     old, new = F.col("old"), F.col("new")
@@ -83,7 +93,7 @@ def catalog_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _consecutive_days(days: DataFrame) -> DataFrame:
-    """Each ``create_date`` but the first with its ``previous_date``; the calendar bounds the list."""
+    """Each day but the first with its ``previous_date``; the calendar bounds their number."""
     return (
         days.agg(F.sort_array(F.collect_list("create_date")).alias("days"))
         .select("days", F.posexplode("days").alias("day_no", "create_date"))

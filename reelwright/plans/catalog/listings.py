@@ -19,7 +19,9 @@ _GENRE_PARSERS = {
 }
 
 
-def read_crawl(spark: SparkSession, source: Source, site: str, day: date | None = None) -> DataFrame:
+def read_crawl(
+    spark: SparkSession, source: Source, site: str, day: date | None = None
+) -> DataFrame:
     """One catalogue's rows, of all days or of one. The filter reaches the file or database."""
     rows = read_table(spark, source, f"catalog_{site}")
     return rows if day is None else rows.where(F.col("create_date") == day)
@@ -60,8 +62,8 @@ def genres(site: str) -> Column:
 
 def media_genres(spark: SparkSession, source: Source, day: date) -> DataFrame:
     """The distinct ``media_id, type_name`` of the main catalogue on a day."""
-    listed = read_crawl(spark, source, "main", day)
-    return listed.select("media_id", F.explode(genres("main")).alias("type_name")).dropna().distinct()
+    type_name = F.explode(genres("main")).alias("type_name")
+    return read_crawl(spark, source, "main", day).select("media_id", type_name).dropna().distinct()
 
 
 def media_seasons(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,8 @@ from reelwright.sources.warehouse import KeyedTable, TableStore, Warehouse, publ
 
 # What each catalogue gives to the merged table. A name that several catalogues have is prefixed.
 MERGED_COLUMNS = {
-    "critic": "critic_season_id critic_region duration lang rating_count rating_value date_published",
+    "critic": """critic_season_id critic_region duration lang rating_count rating_value
+        date_published""",
     "main": """media_id is_started is_finish total_ep status danmakus main_views favorites
         main_score score_count can_watch main_region""",
     "portal": """portal_season_id portal_region pub_year portal_score mark_v portal_views
@@ -38,8 +39,9 @@ def merge_catalogs(
 ) -> DataFrame:
     """Merge the day's cleaned catalogues by title into one wide table.
 
-    A title gets a row for every combination of its kept rows, so repeated listings multiply;
-    ``update_master_titles`` keeps exactly one row per title instead.
+    Replaces and returns ``merged_catalog``: the normalized ``title`` and the ``MERGED_COLUMNS``,
+    null for catalogues that lack the title. A title gets a row for every combination of its kept
+    rows, so repeated listings multiply; ``update_master_titles`` keeps one row per title instead.
     """
     kept = kept_listings(spark, source, run_date)
     contributions = {
@@ -59,7 +61,11 @@ def catalog_title_types(
     run_date: date = RUN_DATE,
     serving: TableStore | None = None,
 ) -> DataFrame:
-    """Publish the distinct genres that any catalogue gives to each cleaned title."""
+    """Publish the distinct genres that any catalogue gives to each cleaned title.
+
+    The catalogues encode genres in three ways, and a list that cannot be read gives none. Replaces
+    and returns ``title_genres``: ``title, types``, with one genre per row.
+    """
     listed = union_all(
         rows.select(F.col("real_title").alias("title"), F.explode(genres(site)).alias("types"))
         for site, rows in kept_listings(spark, source, run_date).items()
@@ -92,7 +98,11 @@ def merge_catalogs_one_per_title(
     run_date: date = RUN_DATE,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Bring the master table up to date with the crawls of the day before and of the run date."""
+    """Bring the master table up to date with the crawls of the day before and of the run date.
+
+    Runs ``update_master_titles`` for both days. Returns ``master_titles``: each ``title`` once,
+    with its season id and score in every catalogue and the day it was ``last_seen``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     update_master_titles(spark, source, run_date=day_before(run_date), warehouse=warehouse)
     return update_master_titles(spark, source, run_date=run_date, warehouse=warehouse)

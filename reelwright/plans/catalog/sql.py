@@ -18,7 +18,7 @@ def _json_list(element_type: str, path: str) -> str:
     elements = "json_extract(if(json_valid(types), types, '[]'), '$[*]')"
     fits = f"lambda x: coalesce(json_type(x) IN ('{element_type}', 'NULL'), true)"
     return f"""CASE WHEN list_bool_and(list_transform({elements}, {fits}))
-                    THEN list_transform({elements}, lambda x: json_extract_string(x, '{path}')) END"""
+        THEN list_transform({elements}, lambda x: json_extract_string(x, '{path}')) END"""
 
 
 _NAMES, _STRINGS = _json_list("OBJECT", "$.name"), _json_list("VARCHAR", "$")
@@ -162,7 +162,8 @@ WITH states AS (
            {'title': min(title), 'finished': max(is_finish), 'watchable': max(can_watch)} AS state
     FROM catalog_main WHERE season_id IS NOT NULL AND create_date IS NOT NULL GROUP BY ALL),
 timeline AS (
-    SELECT create_date, season_id, state, lag(state) OVER days AS earlier, row_number() OVER days AS n
+    SELECT create_date, season_id, state, lag(state) OVER days AS earlier,
+           row_number() OVER days AS n
     FROM (SELECT DISTINCT season_id, unnest((SELECT list(DISTINCT create_date) FROM states))
           AS create_date FROM states)
     LEFT JOIN states USING (create_date, season_id)
@@ -174,7 +175,8 @@ FROM timeline WHERE n > 1 AND earlier IS DISTINCT FROM state"""
 
 NEAR_TITLES = rf"""
 WITH titles AS (
-    SELECT title, bool_or(in_main) AS in_main, regexp_replace(title, '[ \x{{3000}}]', '', 'g') AS text
+    SELECT title, bool_or(in_main) AS in_main,
+           regexp_replace(title, '[ \x{{3000}}]', '', 'g') AS text
     FROM (SELECT title, true AS in_main FROM catalog_main WHERE {_TODAY}
           UNION ALL SELECT title, false FROM catalog_portal WHERE {_TODAY})
     GROUP BY title),
@@ -196,13 +198,15 @@ FROM seasons GROUP BY ALL"""
 
 # Follows ``links(a, b)`` from every one of ``nodes(id)``.
 GROUPS_OF_LINKED_NODES = """
-reached(id, node) AS (SELECT id, id FROM nodes UNION SELECT id, b FROM reached JOIN links ON a = node)
+reached(id, node) AS (
+    SELECT id, id FROM nodes UNION SELECT id, b FROM reached JOIN links ON a = node)
 SELECT id AS season_id, min(node) AS group_id, count(*) AS group_size FROM reached GROUP BY id"""
 
 ALIAS_GROUPS = f"""
 WITH RECURSIVE nodes AS (SELECT season_id AS id FROM catalog_critic WHERE season_id IS NOT NULL),
 names AS (
-    SELECT DISTINCT season_id, trim(unnest(list_append(string_split(alias, '/'), name)), ' ') AS label
+    SELECT DISTINCT season_id,
+           trim(unnest(list_append(string_split(alias, '/'), name)), ' ') AS label
     FROM catalog_critic WHERE season_id IS NOT NULL),
 links AS (
     SELECT DISTINCT x.season_id AS a, y.season_id AS b FROM names x JOIN names y USING (label)

@@ -10,8 +10,8 @@ from reelwright.functions.text import character_grams
 from reelwright.functions.titles import complete_title, normalize_season, series_title
 from reelwright.operators.combine import union_all, union_labelled
 from reelwright.operators.components import connected_groups
+from reelwright.operators.similarity.sparse import SparseVectors, cosines_at_least
 from reelwright.operators.skew import join_summary
-from reelwright.operators.sparse import SparseVectors, cosines_at_least
 from reelwright.plans.catalog.listings import listed_seasons, read_crawl
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.sources.inputs import Source
@@ -22,7 +22,10 @@ _SPACES = " \N{IDEOGRAPHIC SPACE}"
 
 
 def normalize_season_titles(spark: SparkSession, source: Source) -> DataFrame:
-    """Map every title ever crawled to the form with its season number in Chinese numerals."""
+    """Map every title ever crawled to the form with its season number in Chinese numerals.
+
+    This makes 第2季 match 第二季 across catalogues. Returns ``title, real_title``.
+    """
     titles = union_all(
         read_crawl(spark, source, site).select("title") for site in ("main", "portal", "video")
     )
@@ -31,7 +34,10 @@ def normalize_season_titles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def complete_titles_from_alias(spark: SparkSession, source: Source) -> DataFrame:
-    """Complete the review site's names with the season in their aliases, then normalize them."""
+    """Complete the review site's names with the season in their aliases, then normalize them.
+
+    Returns ``id, full_title, real_title`` for every row of ``catalog_critic``.
+    """
     return (
         read_crawl(spark, source, "critic")
         .select("id", complete_title(F.col("name"), F.col("alias")).alias("full_title"))
@@ -40,7 +46,10 @@ def complete_titles_from_alias(spark: SparkSession, source: Source) -> DataFrame
 
 
 def series_rollup(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Total the audience of each series, whose seasons differ only by their marker."""
+    """Total the audience of each series, whose seasons differ only by their marker.
+
+    Returns ``series, season_count, total_views, total_favorites`` from the day's main catalogue.
+    """
     return (
         listed_seasons(spark, source, run_date)
         .groupBy(series_title(F.col("title")).alias("series"))
@@ -55,10 +64,13 @@ def series_rollup(spark: SparkSession, source: Source, *, run_date: date = RUN_D
 def catalog_near_titles(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, threshold: float = 0.7
 ) -> DataFrame:
-    """Suggest main titles for portal titles that match none, by the cosine of character pairs."""
-    crawls = {
-        site: read_crawl(spark, source, site, run_date).select("title") for site in ("main", "portal")
-    }
+    """Suggest main titles for portal titles that match none, by the cosine of character pairs.
+
+    This catches typos and stray spaces that the exact merge misses. Returns ``portal_title,
+    main_title, cos_sim`` for the cosines that reach ``threshold``.
+    """
+    sites = "main", "portal"
+    crawls = {site: read_crawl(spark, source, site, run_date).select("title") for site in sites}
     titles = materialize(
         union_labelled(crawls, "site")
         .groupBy("title")
@@ -69,7 +81,7 @@ def catalog_near_titles(
     grams = titles.select("id", "in_main", F.explode(pairs).alias("term"))
     frequencies = grams.groupBy("term").agg(F.count("*").alias("doc_freq"))
     weights = join_summary(grams, frequencies, "term").withColumn("weight", F.lit(1.0))
-    vectors = SparseVectors.index(weights, key=["id"])
+    vectors = SparseVectors.of(weights)
     in_main, names = F.col("in_main"), titles.select("id", "title")
     return (
         cosines_at_least(vectors.where(~in_main), vectors.where(in_main), threshold)
@@ -82,8 +94,9 @@ def catalog_near_titles(
 def title_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the review site's seasons that chains of shared names and aliases connect.
 
-    Each season is linked to the first season of each of its labels, which connects the same
-    seasons as linking all of them, however many share a placeholder name.
+    Each season is linked to the first season of each of its labels, which connects the same seasons
+    as linking all of them, however many share a placeholder name. Returns ``season_id, group_id,
+    group_size``, where a group has the least id of its seasons.
     """
     entries = read_crawl(spark, source, "critic").where(F.col("season_id").isNotNull())
     names = F.array_append(split_slashes(F.coalesce("alias", F.lit(""))), F.col("name"))

@@ -60,12 +60,18 @@ def load_arrived_reviews(
 def ingest_reviews_with_restart(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """A recovery drill: three daily loads, of which the second stops halfway and is restarted."""
+    """A recovery drill: three daily loads, of which the second stops halfway and is restarted.
+
+    Runs ``load_arrived_reviews`` into a new warehouse. Returns ``kind, _id, review_id, media_id,
+    comment_detail, day``, with each document once, just as without the stop.
+    """
     warehouse = Warehouse.scratch(spark)
 
     def load(days_ago: int, kinds: Sequence[str] = KINDS) -> DataFrame:
         run_time = datetime.combine(run_date - timedelta(days=days_ago), LOAD_TIME)
-        return load_arrived_reviews(spark, source, run_time=run_time, warehouse=warehouse, kinds=kinds)
+        return load_arrived_reviews(
+            spark, source, run_time=run_time, warehouse=warehouse, kinds=kinds
+        )
 
     load(days_ago=2)
     load(days_ago=1, kinds=KINDS[:1])

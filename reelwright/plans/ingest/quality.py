@@ -2,19 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import at_or_after, day_before, epoch_seconds, local_day
 from reelwright.functions.ids import leading_media_id, numeric_id
 from reelwright.operators.combine import union_labelled
-from reelwright.operators.skew import join_summary
+from reelwright.operators.sizing import side_by_side
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.plans.ingest.catch_up import LOAD_TIME
 from reelwright.plans.ingest.reviews import with_number
 from reelwright.sources.inputs import Files, Source, read_table
 from reelwright.sources.warehouse import Warehouse
-from reelwright.sources.workspace import scratch_folder
+from reelwright.sources.workspace import materialize, scratch_folder
 
 COLLECTIONS = ("review_summaries", "review_details", "short_reviews")
 
@@ -24,7 +24,8 @@ def orphan_review_details(
 ) -> DataFrame:
     """List the long review texts that no load picks up because they have no summary.
 
-    Summaries from before the cutoff do not count; those without a time do.
+    Summaries from before the cutoff do not count; those without a time do. Returns ``_id,
+    review_id, media_id`` as crawled, and the ``day`` that the run loads.
     """
     counts = at_or_after(F.col("ctime"), cutoff_ms) | F.col("ctime").isNull()
     summaries = with_number(read_table(spark, source, "review_summaries").where(counts))
@@ -40,8 +41,9 @@ def audit_daily_ingest(
 ) -> DataFrame:
     """Count the short reviews that the last daily loads by cutoff missed or took repeatedly.
 
-    A review is taken by every run from the first one after its crawl to the one on the day after
-    it was written, so the number of loads is a difference of dates.
+    A review is taken by every run from the first one after its crawl to the one on the day after it
+    was written, so the number of loads is a difference of dates. Returns ``day, missed,
+    loaded_once, loaded_repeatedly`` by the day of writing.
     """
     day = local_day(F.col("ctime"))
     crawl_day = local_day(epoch_seconds(F.col("crawled_at")) - LOAD_TIME.hour * 3_600)
@@ -70,18 +72,19 @@ def quarantine_documents(
     ``collection, _id, problem``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    rejected = {}
-    for collection in COLLECTIONS:
+
+    def sort_out(collection: str) -> DataFrame:
         documents = read_table(spark, source, collection)
         checked = _with_problems(collection, documents)
         accepted = checked.where(F.size("problems") == 0).select(documents.columns)
         warehouse.replace(f"accepted_{collection}", accepted)
-        rejected[collection] = checked.select(
+        return checked.select(
             "_id",
             F.explode("problems").alias("problem"),
             F.to_json(F.struct(documents.columns)).alias("document"),
         )
-    quarantine = union_labelled(rejected, "collection")
+
+    quarantine = union_labelled(side_by_side(sort_out, COLLECTIONS), "collection")
     return warehouse.replace("quarantined_documents", quarantine).drop("document")
 
 
@@ -91,10 +94,11 @@ def validate_review_documents(
     """Dump the collections as JSON lines and quarantine the bad documents of that dump.
 
     The checks read a collection several times; a dump holds still while the crawler goes on.
+    Returns ``collection, _id, problem``, where the problem is bad_id, repeated_id, bad_media_id,
+    no_review_id, no_text or bad_ctime.
     """
     dump = Files(spark, scratch_folder(spark), "json")
-    for collection in COLLECTIONS:
-        dump.write(collection, read_table(spark, source, collection))
+    side_by_side(lambda name: dump.write(name, read_table(spark, source, name)), COLLECTIONS)
     return quarantine_documents(spark, dump, warehouse=warehouse)
 
 
@@ -115,8 +119,9 @@ def _with_problems(collection: str, documents: DataFrame) -> DataFrame:
         checks["bad_id"] = review_id.isNotNull() & ~(has_media & has_suffix)
     else:
         documents = with_number(documents)
-        repeated = documents.groupBy("number").count().where(F.col("count") > 1)
-        documents = join_summary(documents, repeated, "number", "left")
+        # Stored first, so that Spark sees when they are few enough to spare the texts a shuffle.
+        repeated = materialize(documents.groupBy("number").count().where(F.col("count") > 1))
+        documents = documents.join(repeated, "number", "left")
         checks |= {"bad_id": F.col("number").isNull(), "repeated_id": F.col("count").isNotNull()}
     failed = F.array(*(F.when(fails, name) for name, fails in checks.items()))
     return documents.withColumn("problems", F.array_compact(failed))

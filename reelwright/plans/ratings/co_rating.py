@@ -3,11 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.scores import comparable
-from reelwright.operators.cooccurrence import co_occurrences
-from reelwright.operators.pairs import both_orders
-from reelwright.operators.ranking import top_k
-from reelwright.operators.skew import join_summary
+from reelwright.operators.similarity.cooccurrence import nearest_by_baskets
 from reelwright.operators.voting import recommend_from_neighbors
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.ratings.prepare import read_ratings
@@ -16,34 +12,28 @@ from reelwright.sources.workspace import materialize
 
 
 def similar_media_by_co_rating(spark: SparkSession, source: Source, *, k: int = TOP_K) -> DataFrame:
-    """Find for each media the media whose ratings, as vectors over all users, are most alike."""
-    neighbors = _neighbors(_user_values(spark, source), k)
+    """Find for each media the media whose ratings, as vectors over all users, are most alike.
+
+    No model is trained, and every user counts however much they have rated. Returns ``media_id,
+    compare_media_id, cos_sim, co_raters, rank`` for ``k`` neighbors each.
+    """
+    neighbors = nearest_by_baskets(_user_values(spark, source), k)
     return neighbors.toDF("media_id", "compare_media_id", "cos_sim", "co_raters", "rank")
 
 
 def recommend_by_co_rating(spark: SparkSession, source: Source, *, k: int = TOP_K) -> DataFrame:
-    """Recommend unrated media to each user from the rating neighbors of what they rated."""
+    """Recommend unrated media to each user from the rating neighbors of what they rated.
+
+    Each rated media votes for its neighbors with their cosine times the user's score. Returns
+    ``mid, media_id, strength, rank``.
+    """
     values = _user_values(spark, source)
-    recommended = recommend_from_neighbors(values, _neighbors(values, k), k)
+    history = values.withColumnRenamed("basket", "user")
+    recommended = recommend_from_neighbors(history, nearest_by_baskets(values, k), k)
     return recommended.toDF("mid", "media_id", "strength", "rank")
 
 
 def _user_values(spark: SparkSession, source: Source) -> DataFrame:
-    """``user, id, weight``: the mean of each user's scores for each media."""
+    """``basket, id, weight``: each user with the mean of their scores for each media."""
     means = read_ratings(spark, source).groupBy("mid", "media_id").agg(F.avg("score"))
-    return materialize(means.toDF("user", "id", "weight"))
-
-
-def _neighbors(values: DataFrame, k: int) -> DataFrame:
-    weight = F.col("weight")
-    norms = values.groupBy("id").agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
-    members = join_summary(values, norms.where(F.col("norm") > 0), "id").select(
-        F.col("user").alias("basket"), "id", (weight / F.col("norm")).alias("weight")
-    )
-    pairs = (
-        co_occurrences(materialize(members))
-        .groupBy("id", "other_id")
-        .agg(F.sum(weight * F.col("other_weight")).alias("score"), F.count("*").alias("shared"))
-        .where(F.col("score") > 0)
-    )
-    return top_k(both_orders(pairs), "id", [comparable(F.col("score")).desc(), "other_id"], k)
+    return materialize(means.toDF("basket", "id", "weight"))

@@ -1,17 +1,16 @@
 """Judging the factor model on ratings that it has not seen."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import rmse
 from reelwright.operators.combine import union_all, union_labelled
-from reelwright.operators.factorization import FactorModel, RatingMatrix
+from reelwright.operators.models.factorization import FactorModel, RatingMatrix
+from reelwright.operators.sizing import side_by_side
 from reelwright.plans.defaults import RUN_DATE, SEED, TOP_K
 from reelwright.plans.ratings.factors import report_error
 from reelwright.plans.ratings.prepare import LIKED_SCORE, is_recent, read_ratings, split_ratings
@@ -23,7 +22,11 @@ from reelwright.sources.workspace import materialize
 def als_holdout_predictions(
     spark: SparkSession, source: Source, *, seed: int = SEED, serving: TableStore | None = None
 ) -> DataFrame:
-    """Train on four fifths of the ratings, predict all of them and report the error on the rest."""
+    """Train on four fifths of the ratings, predict all of them and report the error on the rest.
+
+    Returns ``media_id, mid, score, subset, prediction``; the prediction is null where the user or
+    the media has no training rating. The error is published as ``als_holdout_error``.
+    """
     ratings = materialize(split_ratings(spark, source, seed=seed))
     model = RatingMatrix(ratings.where(F.col("subset") == "train")).fit(seed=seed)
     predictions = model.predict(ratings)
@@ -38,10 +41,13 @@ def als_tuning(
     run_date: date = RUN_DATE,
     factor_counts: Sequence[int] = (5, 10),
     reg_percents: Sequence[int] = (1, 10, 100),
-    parallel_fits: int = 3,
     seed: int = SEED,
 ) -> DataFrame:
-    """Choose the model's rank and regularization by its error on the ratings since yesterday."""
+    """Choose the model's rank and regularization by its error on the ratings since yesterday.
+
+    Returns ``factor_count, reg_percent, test_count, train_rmse, test_rmse, best`` for every
+    setting. ``best`` marks the least test error, with ties going to the simpler model.
+    """
     ratings = materialize(read_ratings(spark, source, "ctime"))
     is_test = is_recent(run_date)
     matrix = RatingMatrix(ratings.where(~is_test))
@@ -59,9 +65,7 @@ def als_tuning(
         )
         return materialize(errors)
 
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        settings = product(factor_counts, reg_percents)
-        results = union_all(pool.map(inheritable_thread_target(spark)(evaluate), settings))
+    results = union_all(side_by_side(evaluate, product(factor_counts, reg_percents)).values())
     merit = F.struct("test_rmse", "factor_count", "reg_percent")
     return results.withColumn("best", merit == results.agg(F.min(merit)).scalar())
 
@@ -76,7 +80,9 @@ def recommendation_hit_rate(
 ) -> DataFrame:
     """Count how many media that users went on to like were in their top list, per recommender.
 
-    The factor model is compared with plain popularity. Both see only the older ratings.
+    The factor model is compared with plain popularity. Both see only the ratings from before
+    yesterday and list media that the user has not rated. Returns one row of ``user_count,
+    target_count, popular_hits, als_hits``.
     """
     ratings = materialize(read_ratings(spark, source, "ctime"))
     train = ratings.where(~is_recent(run_date))
@@ -88,15 +94,18 @@ def recommendation_hit_rate(
         .join(train, "mid", "left_semi")
         .join(train, pair, "left_anti")
     )
-    models = {"popular": _popularity_model(train), "als": RatingMatrix(train).fit(seed=seed)}
+    trainers = {
+        "popular": lambda: _popularity_model(train),
+        "als": lambda: RatingMatrix(train).fit(seed=seed),
+    }
+    lists = side_by_side(lambda name: trainers[name]().top_media(k, targets, train), trainers)
     checked = targets
-    for name, model in models.items():
-        listed = model.top_media(k, users=targets, rated=train)
+    for name, listed in lists.items():
         checked = checked.join(listed.select(*pair, F.col("rank").alias(name)), pair, "left")
     return checked.agg(
         F.count_distinct("mid").alias("user_count"),
         F.count("*").alias("target_count"),
-        *(F.count(name).alias(f"{name}_hits") for name in models),
+        *(F.count(name).alias(f"{name}_hits") for name in lists),
     )
 
 

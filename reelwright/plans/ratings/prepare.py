@@ -24,7 +24,8 @@ _RECENCY = ("ctime", "review_id", "score")
 
 def rating_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of both rating tables as they are, with the ``table`` that they are from."""
-    return union_labelled({name: read_table(spark, source, name) for name in RATING_TABLES}, "table")
+    tables = {name: read_table(spark, source, name) for name in RATING_TABLES}
+    return union_labelled(tables, "table")
 
 
 def distinct_ratings(rows: DataFrame, *also: str) -> DataFrame:
@@ -56,7 +57,10 @@ def media_scores(ratings: DataFrame) -> DataFrame:
 
 
 def union_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Combine both tables into the distinct ratings of known users, noting where each is found."""
+    """Combine both tables into the distinct ratings of known users, noting where each is found.
+
+    Returns ``media_id, mid, score, in_long, in_short``. A null media or score stays.
+    """
     return (
         rating_rows(spark, source)
         .where(F.col("mid").isNotNull())
@@ -71,7 +75,10 @@ def union_ratings(spark: SparkSession, source: Source) -> DataFrame:
 def split_ratings(
     spark: SparkSession, source: Source, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the ratings at random, but repeatably, into a training and a test subset."""
+    """Split the ratings at random, but repeatably, into a training and a test subset.
+
+    Returns ``media_id, mid, score, subset``. Row order and partitioning do not affect the split.
+    """
     return with_subset(read_ratings(spark, source), test_share, seed)
 
 
@@ -94,7 +101,10 @@ def merge_latest_ratings(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
 def upsert_latest_ratings(
     spark: SparkSession, source: Source, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge both rating tables into the current scores; the long ones twice, as after a retry."""
+    """Merge both rating tables into the current scores; the long ones twice, as after a retry.
+
+    Returns the table ``latest_ratings``: ``mid, media_id, score, ctime, review_id``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     long_ratings, short_ratings = (read_table(spark, source, name) for name in RATING_TABLES)
     merge_latest_ratings(short_ratings, warehouse)

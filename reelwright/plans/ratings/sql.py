@@ -26,13 +26,15 @@ ORDER BY ctime DESC NULLS LAST, review_id DESC NULLS LAST, score DESC"""
 
 MEDIA_SCORES = f"""
 WITH {RATINGS}
-SELECT media_id, count(*) AS rating_count, avg(score) AS mean_score FROM ratings GROUP BY media_id"""
+SELECT media_id, count(*) AS rating_count, avg(score) AS mean_score
+FROM ratings GROUP BY media_id"""
 
 GENRE_CHARTS = f"""
 WITH {MEDIA_GENRES}
 SELECT type_name, media_id, rating_count, mean_score, (row_number() OVER (
     PARTITION BY type_name ORDER BY mean_score DESC, rating_count DESC, media_id))::INT AS rank
-FROM ({MEDIA_SCORES}) JOIN media_genres USING (media_id) WHERE rating_count >= 5 QUALIFY rank <= 10"""
+FROM ({MEDIA_SCORES}) JOIN media_genres USING (media_id)
+WHERE rating_count >= 5 QUALIFY rank <= 10"""
 
 RATER_COUNTS = f"""
 WITH {RATINGS}
@@ -83,7 +85,8 @@ WITH {_NEIGHBORS},
 votes AS (
     SELECT mid, compare_media_id AS media_id, sum(cos_sim * value) AS strength
     FROM means JOIN neighbors USING (media_id) GROUP BY ALL)
-SELECT *, (row_number() OVER (PARTITION BY mid ORDER BY round(strength, 9) DESC, media_id))::INT AS rank
+SELECT *, (row_number() OVER (
+    PARTITION BY mid ORDER BY round(strength, 9) DESC, media_id))::INT AS rank
 FROM votes ANTI JOIN means USING (mid, media_id) QUALIFY rank <= 10"""
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import local_day
-from reelwright.operators.combine import union_labelled
+from reelwright.operators.combine import union_all, union_labelled
 from reelwright.operators.ranking import top_k
 from reelwright.operators.skew import join_summary
 from reelwright.plans.catalog.listings import media_genres
@@ -28,7 +28,11 @@ def top_rated_media_per_type(
     k: int = TOP_K,
     min_ratings: int = 5,
 ) -> DataFrame:
-    """Chart the best-rated media of each genre, the fallback list for users without history."""
+    """Chart the best-rated media of each genre, the fallback list for users without history.
+
+    A media needs ``min_ratings`` ratings, and ties go to the one with more. Returns ``type_name,
+    media_id, rating_count, mean_score, rank``.
+    """
     rated = media_scores(read_ratings(spark, source)).where(F.col("rating_count") >= min_ratings)
     charts = media_genres(spark, source, run_date).join(rated, "media_id")
     order = [F.desc("mean_score"), F.desc("rating_count"), "media_id"]
@@ -40,26 +44,31 @@ def rating_baseline_rmse(
 ) -> DataFrame:
     """Measure how well plain means of the older ratings predict those given since yesterday.
 
-    A group's squared error is the spread of its test scores plus the gap between its two means,
-    so one aggregation evaluates all three models and no join is needed.
+    This is the bar that a learned model must beat. Returns ``model, test_count, rmse`` for the mean
+    of all ratings, of the media's and of the user's.
+
+    A group's squared error is the spread of its test scores plus the gap between its two means, so
+    one aggregation evaluates all three models and no join is needed.
     """
-    groups = {"global_mean": F.lit(0), "media_mean": F.col("media_id"), "user_mean": F.col("mid")}
-    models = F.array(
-        *(F.struct(F.lit(name).alias("model"), key.cast("bigint").alias("key")) for name, key in groups.items())
-    )
+    keys = {"global_mean": F.lit(0), "media_mean": F.col("media_id"), "user_mean": F.col("mid")}
     test_score = F.when(is_recent(run_date), F.col("score"))
     train_score = F.when(~is_recent(run_date), F.col("score"))
     mean_error = F.var_pop(test_score) + F.pow(F.avg(test_score) - F.avg(train_score), 2)
-    test_count = F.sum(F.when(F.col("mean_error").isNotNull(), F.col("tests")).otherwise(0))
-    return (
+    groups = (
         read_ratings(spark, source, "ctime")
-        .select("score", "ctime", F.inline(models))
+        .withColumns(keys)
+        .unpivot(["score", "ctime"], list(keys), "model", "key")
         .groupBy("model", "key")
         .agg(F.count(test_score).alias("tests"), mean_error.alias("mean_error"))
+        .where(F.col("mean_error").isNotNull())
+    )
+    every_model = spark.range(1).select(F.explode(F.lit(list(keys))).alias("model"))
+    return (
+        union_all([groups, every_model])
         .groupBy("model")
         .agg(
-            test_count.alias("test_count"),
-            F.sqrt(F.try_divide(F.sum(F.col("tests") * F.col("mean_error")), test_count)).alias("rmse"),
+            F.zeroifnull(F.sum("tests")).alias("test_count"),
+            F.sqrt(F.sum(F.col("tests") * F.col("mean_error")) / F.sum("tests")).alias("rmse"),
         )
     )
 
@@ -67,8 +76,13 @@ def rating_baseline_rmse(
 def rating_biases(
     spark: SparkSession, source: Source, *, sweeps: int = 10, damping: float = 10.0
 ) -> DataFrame:
-    """Separate each media's quality from each user's generosity by alternating damped averages."""
-    ratings = materialize(read_ratings(spark, source))
+    """Separate each media's quality from each user's generosity by alternating damped averages.
+
+    A bias is the sum of what the overall mean and the other side leave unexplained, over the number
+    of ratings plus ``damping``. Returns ``side, id, rating_count, bias``.
+    """
+    # Stored by user, so that nearly all of a user's sum is formed before the shuffle.
+    ratings = materialize(read_ratings(spark, source).hint("rebalance", "mid"))
     excess = F.col("score") - F.lit(ratings.agg(F.avg("score")).first()[0]).cast("double")
 
     def damped_means(explained: DataFrame, key: str) -> DataFrame:
@@ -91,7 +105,8 @@ def distinct_raters_approx(
 ) -> DataFrame:
     """Estimate how many users rated each media, and any media (null ``media_id``).
 
-    One HyperLogLog sketch is stored per media and day, so any span of days can be combined later.
+    One HyperLogLog sketch per media and day is stored in ``daily_rater_sketches``, so any span of
+    days can be combined later. Returns ``media_id, row_count, raters``.
     """
     daily = (
         rating_rows(spark, source)

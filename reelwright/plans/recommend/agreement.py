@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import TIE_DECIMALS, comparable
-from reelwright.operators.cooccurrence import co_occurrences
 from reelwright.operators.pairs import best_per_pair
-from reelwright.operators.sparse import unordered_cosines
+from reelwright.operators.similarity.cooccurrence import co_occurrences
+from reelwright.operators.similarity.sparse import cosines
 from reelwright.plans.recommend.shelves import season_scores
-from reelwright.plans.tags.features import tag_lists, tag_vectors
+from reelwright.plans.tags.features import distinct_lists, tag_lists, tag_vectors
 from reelwright.sources.inputs import Source
 from reelwright.sources.workspace import materialize
 
 
 def tag_similarity_vs_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Show, per tenth of tag similarity, how far apart the same users score two seasons."""
-    means = season_scores(spark, source).groupBy("season_id", "mid").agg(F.expr("avg(DISTINCT score)"))
+    """Show, per tenth of tag similarity, how far apart the same users score two seasons.
+
+    If tags say anything about taste, the gap narrows as the band rises. Returns ``band, pair_count,
+    co_rating_count, mean_gap`` over the pairs of rated seasons that share a tag.
+    """
+    scores = season_scores(spark, source).distinct()
+    means = scores.groupBy("season_id", "mid").agg(F.avg("score"))
     values = materialize(means.toDF("id", "basket", "value"))
     gaps = (
         co_occurrences(values)
@@ -27,10 +32,10 @@ def tag_similarity_vs_ratings(spark: SparkSession, source: Source) -> DataFrame:
     )
     lists = tag_lists(spark, source)
     rated = lists.join(values.select("id").distinct(), "id", "left_semi")
-    vectors = tag_vectors(rated, corpus=lists)
+    vectors = tag_vectors(distinct_lists(rated), corpus=lists)
     tenth = F.floor(comparable(F.col("score")) / 10 ** (TIE_DECIMALS - 1))
     return (
-        best_per_pair(unordered_cosines(vectors))
+        best_per_pair(cosines(vectors, vectors).where(F.col("id") < F.col("other_id")))
         .join(gaps, ["id", "other_id"], "left")
         .groupBy(F.least(tenth, F.lit(9)).cast("int").alias("band"))
         .agg(

@@ -24,7 +24,8 @@ neighbors AS (FROM similarities QUALIFY {NEIGHBOR_RANK} <= 10),
 votes AS (
     SELECT mid, compare_season_id AS season_id, sum(cos_sim) AS strength
     FROM rated JOIN neighbors USING (season_id) WHERE liked GROUP BY ALL)
-SELECT *, (row_number() OVER (PARTITION BY mid ORDER BY round(strength, 9) DESC, season_id))::INT AS rank
+SELECT *, (row_number() OVER (
+    PARTITION BY mid ORDER BY round(strength, 9) DESC, season_id))::INT AS rank
 FROM votes ANTI JOIN rated USING (mid, season_id) QUALIFY rank <= 10"""
 
 SCORE_GAPS_BY_SIMILARITY = f"""

@@ -1,12 +1,12 @@
 """Tag lists as TF-IDF vectors. Every row with a list is one document, whatever its id."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import split_tags, term_frequencies
-from reelwright.operators.ranking import most_frequent
+from reelwright.operators.ranking import first_rows
+from reelwright.operators.similarity.sparse import SparseVectors
 from reelwright.operators.skew import join_summary
-from reelwright.operators.sparse import SparseVectors
 from reelwright.operators.terms import FEATURE_COUNT, count_terms, idf, with_feature_index
 from reelwright.sources.inputs import Source, read_table
 from reelwright.sources.warehouse import TableStore, publish
@@ -28,15 +28,20 @@ def distinct_lists(lists: DataFrame) -> DataFrame:
     return counted.withColumn("variant", F.xxhash64("terms"))
 
 
-def tag_vectors(lists: DataFrame, corpus: DataFrame | None = None) -> SparseVectors:
-    """Weigh tag lists by the document frequencies of a corpus, by default their own."""
-    corpus = lists if corpus is None else corpus
-    return _weigh(lists, count_terms(corpus), corpus.count(), keep_unknown_tags=True)
+def numbered_rows(lists: DataFrame) -> DataFrame:
+    """``distinct_lists`` with one row per input row again, told apart by ``copy_no``."""
+    copy_no = F.explode(F.sequence(F.lit(1), "repeats"))
+    return distinct_lists(lists).withColumn("copy_no", copy_no).drop("repeats")
 
 
-def tag_vectors_over(lists: DataFrame, vocabulary: DataFrame, doc_count: int) -> SparseVectors:
-    """Weigh tag lists by a ``term, doc_freq`` vocabulary, ignoring the tags outside it."""
-    return _weigh(lists, vocabulary, doc_count, keep_unknown_tags=False)
+def tag_vectors(rows: DataFrame, corpus: DataFrame) -> SparseVectors:
+    """Weigh ``distinct_lists`` or ``numbered_rows`` by the document frequencies of a corpus."""
+    return _weigh(rows, count_terms(corpus), corpus.count(), keep_unknown_tags=True)
+
+
+def tag_vectors_over(rows: DataFrame, vocabulary: DataFrame, doc_count: int) -> SparseVectors:
+    """Weigh such rows by a ``term, doc_freq`` vocabulary, ignoring the tags outside it."""
+    return _weigh(rows, vocabulary, doc_count, keep_unknown_tags=False)
 
 
 def counted_vocabulary(lists: DataFrame, size: int = FEATURE_COUNT) -> tuple[DataFrame, int]:
@@ -44,7 +49,7 @@ def counted_vocabulary(lists: DataFrame, size: int = FEATURE_COUNT) -> tuple[Dat
     doc_count, occurrences = lists.agg(F.count("*"), F.sum(F.size("terms"))).first()
     vocabulary = count_terms(lists)
     if doc_count and occurrences > size:
-        vocabulary = most_frequent(vocabulary, "occurrences", "term", size)
+        vocabulary = _commonest(vocabulary, size)
     return vocabulary, doc_count
 
 
@@ -55,23 +60,27 @@ def tag_vocabulary(
     size: int = FEATURE_COUNT,
     serving: TableStore | None = None,
 ) -> DataFrame:
-    """Save the tag vocabulary with its counts and inverse document frequencies."""
-    counts, doc_count = counted_vocabulary(tag_lists(spark, source), size)
-    order = F.desc("occurrences"), "term"
-    # The limit bounds the window, which numbers all of its rows in one task.
-    commonest = counts.orderBy(*order).limit(size)
-    vocabulary = commonest.select(
+    """Save the tag vocabulary with its counts and inverse document frequencies.
+
+    Replaces and returns ``tag_vocabulary``: ``tag, tag_index, tag_count, doc_freq, idf`` for the
+    ``size`` commonest tags, numbered from 0 with ties going to the smaller tag.
+    """
+    lists = tag_lists(spark, source)
+    vocabulary = _commonest(count_terms(lists), size).select(
         F.col("term").alias("tag"),
-        (F.row_number().over(Window.orderBy(*order)) - 1).alias("tag_index"),
+        F.col("position").cast("int").alias("tag_index"),
         F.col("occurrences").alias("tag_count"),
         "doc_freq",
-        idf(F.col("doc_freq"), doc_count).alias("idf"),
+        idf(F.col("doc_freq"), lists.count()).alias("idf"),
     )
     return publish(vocabulary, "tag_vocabulary", serving)
 
 
 def item_tag_weights(spark: SparkSession, source: Source) -> DataFrame:
-    """Export each row's TF-IDF features in long form, with every tag's hashed feature index."""
+    """Export each row's TF-IDF features in long form, with every tag's hashed feature index.
+
+    Returns ``id, tag, feature_index, tf, weight``. Colliding tags keep their own weights.
+    """
     lists = tag_lists(spark, source)
     frequencies = F.inline(term_frequencies(F.col("terms")))
     counted = lists.where(F.col("id").isNotNull()).select("id", frequencies)
@@ -84,13 +93,17 @@ def item_tag_weights(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    return first_rows(counts, [F.desc("occurrences"), "term"], size)
+
+
 def _weigh(
-    lists: DataFrame, vocabulary: DataFrame, doc_count: int, keep_unknown_tags: bool
+    rows: DataFrame, vocabulary: DataFrame, doc_count: int, keep_unknown_tags: bool
 ) -> SparseVectors:
-    counted = distinct_lists(lists).select("*", F.inline(term_frequencies(F.col("terms"))))
+    counted = rows.select("*", F.inline(term_frequencies(F.col("terms"))))
     how = "left" if keep_unknown_tags else "inner"
     doc_freq = F.zeroifnull("doc_freq")
     weights = join_summary(counted, vocabulary.select("term", "doc_freq"), "term", how).withColumns(
         {"doc_freq": doc_freq, "weight": F.col("tf") * idf(doc_freq, doc_count)}
     )
-    return SparseVectors.index(weights.drop("terms", "tf"), key=["id", "variant", "repeats"])
+    return SparseVectors.of(weights.drop("terms", "tf"))

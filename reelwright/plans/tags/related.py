@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import comparable
-from reelwright.operators.cooccurrence import co_occurrences
 from reelwright.operators.pairs import both_orders
 from reelwright.operators.ranking import top_k
+from reelwright.operators.similarity.cooccurrence import co_occurrences
 from reelwright.operators.skew import join_summary
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.tags.features import tag_lists

@@ -30,7 +30,8 @@ blocks AS (
 mixed AS (
     SELECT tag,
            list_reduce(list_prepend(42::HUGEINT, blocks[:-2]), lambda h, block:
-               ({_rotated(f"xor(h, {_scrambled('block')})", 13)} * 5 + {0xE6546B64}) % {_WORD}) AS h1,
+               ({_rotated(f"xor(h, {_scrambled('block')})", 13)} * 5
+                + {0xE6546B64}) % {_WORD}) AS h1,
            xor(xor(h1, {_scrambled("blocks[-1]")}), size) AS h2
     FROM blocks),
 features AS (
@@ -59,16 +60,21 @@ weights AS (
     SELECT *, tf * ln(((SELECT count(*) FROM lists WHERE {counted}) + 1)
                       / (count(*) FILTER ({counted}) OVER (PARTITION BY term) + 1)) AS weight
     FROM terms QUALIFY weight > 0),
-units AS (SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY row_no)) AS unit FROM weights),
+units AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY row_no)) AS unit FROM weights),
 row_pairs AS (
     SELECT a.id AS season_id, b.id AS compare_season_id, sum(a.unit * b.unit) AS cos_sim
-    FROM units a JOIN units b USING (term) WHERE a.id <> b.id GROUP BY a.row_no, a.id, b.row_no, b.id),
-similarities AS (SELECT season_id, compare_season_id, max(cos_sim) AS cos_sim FROM row_pairs GROUP BY ALL)"""
+    FROM units a JOIN units b USING (term) WHERE a.id <> b.id
+    GROUP BY a.row_no, a.id, b.row_no, b.id),
+similarities AS (
+    SELECT season_id, compare_season_id, max(cos_sim) AS cos_sim FROM row_pairs GROUP BY ALL)"""
 
 
 _HASHED = "SELECT *, feature_index AS term FROM tags JOIN features USING (tag)"
 _IN_VOCABULARY = "SELECT *, tag AS term FROM tags JOIN vocabulary USING (tag) WHERE"
-_WITHOUT_TRAILING = "if(regexp_full_match(metadata, ',+'), [], string_split(rtrim(metadata, ','), ','))"
+_WITHOUT_TRAILING = (
+    "if(regexp_full_match(metadata, ',+'), [], string_split(rtrim(metadata, ','), ','))"
+)
 
 SIMILARITIES = f"{_tags()}, {_similarities()}"
 NEIGHBOR_RANK = """(row_number() OVER (
@@ -97,12 +103,15 @@ NEAR_IDENTICAL_PAIRS = f"WITH {SIMILARITIES} FROM similarities WHERE round(cos_s
 
 NEIGHBORHOOD_PROFILES = f"""
 WITH {SIMILARITIES}
-SELECT season_id, count(*) AS neighbor_count, max(cos_sim) AS max_cos_sim, avg(cos_sim) AS mean_cos_sim
+SELECT season_id, count(*) AS neighbor_count, max(cos_sim) AS max_cos_sim,
+       avg(cos_sim) AS mean_cos_sim
 FROM similarities GROUP BY season_id"""
 
+_IS_UNCOMMON = "doc_freq <= 10 OR doc_freq <= (SELECT count(*) FROM lists) / 100"
+
 PAIRS_BY_UNCOMMON_TAGS = f"""
 WITH {_tags()},
-{_similarities(f"{_IN_VOCABULARY} doc_freq <= 10 OR doc_freq <= (SELECT count(*) FROM lists) / 100")}
+{_similarities(f"{_IN_VOCABULARY} {_IS_UNCOMMON}")}
 SELECT s.*, count(DISTINCT a.term) AS shared_tags
 FROM similarities s JOIN terms a ON a.id = season_id
 JOIN terms b ON b.id = compare_season_id AND b.term = a.term
@@ -128,8 +137,10 @@ tagged AS (
     SELECT *, count(*) OVER (PARTITION BY tag) AS n
     FROM (SELECT DISTINCT id, tag FROM tags WHERE id IS NOT NULL)),
 pairs AS (
-    SELECT a.tag, b.tag AS related_tag, count(*) AS shared_items, count(*) / sqrt(a.n * b.n) AS cos_sim
+    SELECT a.tag, b.tag AS related_tag, count(*) AS shared_items,
+           count(*) / sqrt(a.n * b.n) AS cos_sim
     FROM tagged a JOIN tagged b USING (id) WHERE a.tag <> b.tag
     GROUP BY a.tag, a.n, b.tag, b.n HAVING shared_items >= 2)
-SELECT *, (row_number() OVER (PARTITION BY tag ORDER BY round(cos_sim, 9) DESC, related_tag))::INT AS rank
+SELECT *, (row_number() OVER (
+    PARTITION BY tag ORDER BY round(cos_sim, 9) DESC, related_tag))::INT AS rank
 FROM pairs QUALIFY rank <= 10"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.ranking import top_k
-from reelwright.operators.segmentation import Lexicon
 from reelwright.operators.sizing import across_cores
+from reelwright.operators.text.segmentation import Lexicon
 from reelwright.plans.ingest.reviews import long_reviews, short_reviews
 from reelwright.sources.inputs import Source, read_table
 

@@ -1,31 +1,84 @@
 """Segmented reviews, and the reports by which the dictionary is maintained."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.text import HAN, character_grams, letter_runs
-from reelwright.operators.combine import union_labelled
+from reelwright.functions.text import HAN, character_grams, class_by_shape, letter_runs
+from reelwright.operators.combine import union_all, union_labelled
 from reelwright.operators.terms import count_terms
+from reelwright.operators.text.learning import adapt_lexicon
+from reelwright.operators.text.segmentation import Lexicon
+from reelwright.plans.ingest.reviews import KINDS
 from reelwright.plans.text.corpus import load_lexicon, review_texts
 from reelwright.sources.inputs import Source, read_table
+from reelwright.sources.warehouse import TableStore, publish
 from reelwright.sources.workspace import materialize
 
+# The word class of personal names.
+NAME_CLASS = "nr"
+
 
 def segment_reviews(spark: SparkSession, source: Source) -> DataFrame:
-    """Cut every short review by longest match into tokens, their classes and its content words."""
+    """Cut every short review by longest match into tokens, their classes and its content words.
+
+    Returns ``_id, tokens, pos_tags, words``. The tokens add up to the text, and ``words`` are those
+    that pass the stop filters, which is what the word clouds count.
+    """
     texts = review_texts(spark, source, "short").select("_id", "text")
     return load_lexicon(spark, source).segment(texts)
 
 
 def segment_reviews_most_probable(spark: SparkSession, source: Source) -> DataFrame:
-    """Cut every short review into its most probable words under the dictionary's frequencies."""
+    """Cut every short review into its most probable words under the dictionary's frequencies.
+
+    This resolves overlapping words better than the longest match does. Returns ``_id, tokens,
+    log_prob`` for the reviews that have a text.
+    """
     texts = review_texts(spark, source, "short").select("_id", "text")
     lexicon = load_lexicon(spark, source, with_stop_words=False)
-    return lexicon.segment_by_probability(texts.where(F.col("text").isNotNull()))
+    return lexicon.segment_by_probability(texts.where(F.col("text").isNotNull())).drop("pos_tags")
+
+
+def train_review_lexicon(
+    spark: SparkSession, source: Source, *, min_count: int = 3, serving: TableStore | None = None
+) -> DataFrame:
+    """Adapt the dictionary to all reviews and publish it as the table ``trained_lexicon``.
+
+    Returns ``word, pos, freq, is_new``: the dictionary's words with their uses added to their
+    frequencies, and the words that it lacks. A missing word class is inferred from context.
+    """
+    texts = union_all(review_texts(spark, source, kind).select("text") for kind in KINDS)
+    trained = adapt_lexicon(read_table(spark, source, "lexicon"), texts, min_count)
+    return publish(trained, "trained_lexicon", serving)
+
+
+def segment_reviews_statistical(
+    spark: SparkSession, source: Source, *, serving: TableStore | None = None
+) -> DataFrame:
+    """Cut and tag all reviews with a lexicon trained on them, so that unknown words stay whole.
+
+    Returns ``kind, _id, tokens, pos_tags, names``, where every token has a class and ``names``
+    are the distinct personal names. Latin words and numbers are single tokens.
+    """
+    lexicon = Lexicon(train_review_lexicon(spark, source, serving=serving))
+    texts = {kind: review_texts(spark, source, kind).select("_id", "text") for kind in KINDS}
+
+    def complete(token: Column, pos: Column) -> Column:
+        return F.when(pos == "", class_by_shape(token)).otherwise(pos)
+
+    names = F.zip_with("tokens", "pos_tags", lambda token, pos: F.when(pos == NAME_CLASS, token))
+    return (
+        lexicon.segment_by_probability(union_labelled(texts, "kind"), whole_runs=True)
+        .withColumn("names", F.array_distinct(F.array_compact(names)))
+        .withColumn("pos_tags", F.zip_with("tokens", "pos_tags", complete))
+    )
 
 
 def lexicon_word_occurrences(spark: SparkSession, source: Source) -> DataFrame:
-    """Count every dictionary word in the long reviews, nested and overlapping ones included."""
+    """Count every dictionary word in the long reviews, nested and overlapping ones included.
+
+    This is what a search index would hold. Returns ``word, pos, occurrences, review_count``.
+    """
     lexicon = load_lexicon(spark, source, with_stop_words=False)
     matches = lexicon.all_matches(review_texts(spark, source, "long").select("text"))
     counts = count_terms(matches).toDF("word", "occurrences", "review_count")
@@ -33,7 +86,11 @@ def lexicon_word_occurrences(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def compare_segmentation_modes(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare four ways of splitting the short reviews by token count, vocabulary and length."""
+    """Compare four ways of splitting the short reviews by token count, vocabulary and length.
+
+    The modes are runs of letters, pairs of Chinese characters, longest matches and all matches.
+    Returns ``mode, token_count, distinct_tokens, mean_length``.
+    """
     lexicon = load_lexicon(spark, source, with_stop_words=False)
     texts = review_texts(spark, source, "short").select("text")
     modes = {
@@ -58,8 +115,9 @@ def new_word_candidates(
 ) -> DataFrame:
     """Find frequent character sequences in the short reviews that the dictionary lacks.
 
-    ``cohesion`` is a sequence's count over the greater count of itself without its first or its
-    last character. Near 1 its parts hardly occur apart, as in a real word.
+    Returns ``gram, occurrences, review_count, cohesion``. ``cohesion`` is a sequence's count over
+    the greater count of itself without its first or its last character. Near 1 its parts hardly
+    occur apart, as in a real word.
     """
     grams = F.concat(*(character_grams(F.col("text"), n, HAN) for n in range(1, max_length + 1)))
     counts = count_terms(review_texts(spark, source, "short").select(grams.alias("terms")))

@@ -16,8 +16,10 @@ def _segmented(reviews: str) -> str:
 WITH RECURSIVE {NEW_REVIEWS},
 texts AS (SELECT kind || _id AS doc, * FROM ({reviews})),
 starts AS (
-    SELECT doc, start, substr(comment_detail, start, (SELECT max(length(word)) FROM lexicon)) AS ahead
-    FROM (SELECT doc, comment_detail, unnest(range(1, length(comment_detail) + 1)) AS start FROM texts)),
+    SELECT doc, start,
+           substr(comment_detail, start, (SELECT max(length(word)) FROM lexicon)) AS ahead
+    FROM (SELECT doc, comment_detail, unnest(range(1, length(comment_detail) + 1)) AS start
+          FROM texts)),
 matches AS (
     SELECT doc, start, word FROM starts
     JOIN lexicon ON left(ahead, 1) = left(word, 1) AND starts_with(ahead, word)),
@@ -83,12 +85,14 @@ CONTENT_WORD_COUNTS = f"""{_segmented(f"{_LONG} UNION ALL BY NAME {_SHORT}")}
 SELECT word, count(*) AS word_num FROM words GROUP BY word"""
 
 MEDIA_KEYWORDS = f"""{_segmented(_SHORT)}, {_WEIGHTS}
-SELECT *, (row_number() OVER (PARTITION BY media_id ORDER BY round(weight, 9) DESC, word))::INT AS rank
+SELECT *, (row_number() OVER (
+    PARTITION BY media_id ORDER BY round(weight, 9) DESC, word))::INT AS rank
 FROM weights QUALIFY rank <= 10"""
 
 WORD_NEIGHBORS = f"""{_segmented(_LONG)}, {_WEIGHTS},
 units AS (
-    SELECT media_id, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY media_id)) AS weight
+    SELECT media_id, word,
+           weight / sqrt(sum(weight * weight) OVER (PARTITION BY media_id)) AS weight
     FROM weights),
 pairs AS (
     SELECT a.media_id, b.media_id AS compare_media_id, sum(a.weight * b.weight) AS cos_sim
@@ -122,7 +126,8 @@ grams AS (
 
 SEGMENTATION_MODES = rf"""{_segmented(_SHORT)}, {_HAN_GRAMS},
 tokens AS (
-    SELECT 'letters' AS mode, unnest(regexp_extract_all(content, '\pL+')) AS token FROM short_reviews
+    SELECT 'letters' AS mode, unnest(regexp_extract_all(content, '\pL+')) AS token
+    FROM short_reviews
     UNION ALL SELECT 'bigrams', gram FROM grams WHERE length(gram) = 2
     UNION ALL SELECT 'longest', word FROM cut
     UNION ALL SELECT 'all_matches', word FROM matches

@@ -1,15 +1,19 @@
 """Approximate searches over the ``embeddings`` table.
 
 The caller states the recall, and the number of cells to visit is measured on the data itself.
-Every distance that is returned is exact.
+Every distance that is returned is exact, and a table too small for cells is searched in full.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.cells import CellIndex
-from reelwright.operators.dense import nearest_by_distance, probes_for_neighbors, probes_for_pairs
-from reelwright.operators.projections import projection_buckets
+from reelwright.operators.similarity.cells import CellIndex
+from reelwright.operators.similarity.dense import (
+    nearest_by_distance,
+    probes_for_neighbors,
+    probes_for_pairs,
+)
+from reelwright.operators.similarity.projections import projection_buckets
 from reelwright.plans.defaults import SEED, TOP_K
 from reelwright.plans.vectors.exact import DISTANCE_THRESHOLD, distance_pairs, item_vectors
 from reelwright.sources.inputs import Source
@@ -24,7 +28,11 @@ def vector_projection_buckets(
     tables: int = 10,
     seed: int = SEED,
 ) -> DataFrame:
-    """Give every vector a bucket per random projection; nearby vectors tend to share buckets."""
+    """Give every vector a bucket per random projection; nearby vectors tend to share buckets.
+
+    Returns ``vec_id, table_no, projection, bucket``. The directions depend only on the seed and the
+    vector's length, so later vectors get comparable buckets.
+    """
     buckets = projection_buckets(item_vectors(spark, source), bucket_length, tables, seed)
     return buckets.withColumnRenamed("id", "vec_id")
 
@@ -39,18 +47,22 @@ def vector_distance_pairs_approx(
 ) -> DataFrame:
     """Find nearly all pairs of vectors within a Euclidean distance.
 
-    ``recall`` is the chance of finding a pair from one of its ends; both ends are tried.
+    ``recall`` is the chance of finding a pair from one of its ends; both ends are tried. Returns
+    ``vec_id, compare_vec_id, euclidean_distance`` in both orders.
     """
     index = CellIndex.build(item_vectors(spark, source), seed)
     return distance_pairs(index, threshold, probes_for_pairs(index, threshold, recall))
 
 
-def save_vector_index(vectors: DataFrame, warehouse: Warehouse, k: int, recall: float, seed: int) -> None:
+def save_vector_index(
+    vectors: DataFrame, warehouse: Warehouse, k: int, recall: float, seed: int
+) -> None:
     """Index ``id, vector`` rows so that lookups find the share ``recall`` of ``k`` neighbors."""
     index = CellIndex.build(vectors, seed)
     max_probes = F.lit(probes_for_neighbors(index, k, recall)).cast("int")
+    pivots = index.pivot_table().withColumn("max_probes", max_probes)
     warehouse.replace("vector_index_cells", index.vectors)
-    warehouse.replace("vector_index_pivots", index.pivot_table().withColumn("max_probes", max_probes))
+    warehouse.replace("vector_index_pivots", pivots)
 
 
 def look_up_neighbors(warehouse: Warehouse, k: int) -> DataFrame:
@@ -71,7 +83,11 @@ def vector_nearest_neighbors_approx(
     seed: int = SEED,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Save an approximate index and look up every vector's nearest vectors from it."""
+    """Save an approximate index and look up every vector's nearest vectors from it.
+
+    Returns ``vec_id, compare_vec_id, euclidean_distance, rank``, with about the share ``recall`` of
+    the true ``k`` neighbors.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     save_vector_index(item_vectors(spark, source), warehouse, k, recall, seed)
     return look_up_neighbors(warehouse, k)

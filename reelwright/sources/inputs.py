@@ -29,8 +29,8 @@ class Files:
     format: str = "parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema."""
-        return self.spark.read.load(self._path(name), self.format, SCHEMAS[name])
+        """Read a table with its declared schema, or with that of its files if it has none."""
+        return self.spark.read.load(self._path(name), self.format, SCHEMAS.get(name))
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Store a table that the folder does not hold yet."""
@@ -41,6 +41,18 @@ class Files:
         return f"{self.folder}/{name}.{self.format}"
 
 
+@dataclass(frozen=True)
+class CatalogTables:
+    """The tables of a database in Spark's catalog, such as one that a Hive metastore keeps."""
+
+    spark: SparkSession
+    database: str
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table with the schema that the catalog has for it."""
+        return self.spark.table(f"{self.database}.{name}")
+
+
 @dataclass(frozen=True)
 class DocumentStore:
     """Collections behind a Spark connector.

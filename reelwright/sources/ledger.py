@@ -4,21 +4,16 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-Entry = tuple[str, ...]
-
+from reelwright.sources.folders import open_path
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing and return its fully qualified path."""
-    path, files = _open(spark, folder)
-    files.mkdirs(path)
-    return files.makeQualified(path).toString()
+Entry = tuple[str, ...]
 
 
 class Ledger:
     """A set of finished steps. Each is one empty file, so it is recorded wholly or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder, self._files = _open(spark, folder)
+        self._folder, self._files = open_path(spark, folder)
 
     def record(self, *fields: object) -> None:
         """Add an entry. Adding it again changes nothing."""
@@ -43,8 +38,3 @@ class Ledger:
 
 def _entry(status) -> Entry:
     return tuple(unquote(field) for field in status.getPath().getName().split(","))
-
-
-def _open(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.sources.ledger import Ledger, make_folder
+from reelwright.sources.folders import make_folder
+from reelwright.sources.ledger import Ledger
 from reelwright.sources.workspace import scratch_folder
 
 # A replaced table keeps this many versions, so that running readers can finish.
@@ -104,9 +105,14 @@ class Warehouse:
         return self.read(name)
 
     def replace_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Replace a table that is bucketed and sorted by ``key`` and return its stored rows."""
-        _save_bucketed(rows, self.qualified(name), f"{self.folder}/{name}", [key], buckets)
-        return self.read(name)
+        """Replace a table that is bucketed by ``key`` and return its stored rows.
+
+        They are read as plain files, because a scan by bucket has only one task per bucket.
+        """
+        folder = f"{self.folder}/{name}"
+        writer = rows.write.bucketBy(buckets, key)
+        writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite", path=folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def overwrite_by_position(self, name: str, rows: DataFrame) -> DataFrame:
         """Refill an existing table, matching columns by position and keeping its definition."""
@@ -228,28 +234,16 @@ class KeyedTable(SnapshotTable):
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Spark writes buckets only through the catalog. The entry is external: its files stay.
         staging = self._warehouse.qualified(f"staging_{uuid.uuid4().hex}")
-        _save_bucketed(rows, staging, folder, self._keys, self._buckets)
+        writer = rows.write.bucketBy(self._buckets, self._keys).sortBy(self._keys)
+        writer.saveAsTable(staging, format="parquet", mode="overwrite", path=folder)
         self._warehouse.spark.sql(f"DROP TABLE {staging}")
 
 
-def publish(
-    rows: DataFrame, name: str, serving: TableStore | None, together_by: str | None = None
-) -> DataFrame:
-    """Replace a serving table and return its stored rows.
-
-    Rows with equal ``together_by`` are written next to each other. Without ``serving`` the table
-    goes to a scratch warehouse.
-    """
-    if together_by:
-        rows = rows.repartition(together_by).sortWithinPartitions(together_by)
+def publish(rows: DataFrame, name: str, serving: TableStore | None) -> DataFrame:
+    """Replace a serving table, by default in a scratch warehouse, and return its stored rows."""
     return (serving or Warehouse.scratch(rows.sparkSession)).replace(name, rows)
 
 
-def _save_bucketed(rows: DataFrame, table: str, folder: str, keys: list[str], buckets: int) -> None:
-    writer = rows.write.bucketBy(buckets, keys).sortBy(keys)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", path=folder)
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -6,8 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.sources.folders import open_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each shared folder, the randomly named subfolder that this run works in.
+_own_folders: dict[str, str] = {}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, without separate executors."""
@@ -27,9 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/reelwright-{application}/{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder."""
+    shared = shared_folder(spark)
+    own = _own_folders.setdefault(shared, f"{shared}/reelwright-{uuid.uuid4().hex}")
+    return f"{own}/{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this run has made, once no result needs them."""
+    while _own_folders:
+        path, files = open_path(spark, _own_folders.popitem()[1])
+        files.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

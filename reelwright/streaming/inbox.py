@@ -1,5 +1,6 @@
 """Reading arriving files and starting resumable queries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,3 +39,21 @@ class Inbox:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.folder}/checkpoints/{name}"
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+    def start_batches(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], name: str
+    ) -> StreamingQuery:
+        """Start a query that hands the new or changed rows of each batch, if any, to a function.
+
+        A batch may be handed over again after a failure, under the same number.
+        """
+
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            try:
+                # Counting runs the whole batch once, which commits the stream's state.
+                if batch.persist().count():
+                    handle(batch, batch_no)
+            finally:
+                batch.unpersist()
+
+        return self.start(rows.writeStream.outputMode("update").foreachBatch(on_batch), name)

@@ -1,73 +1,65 @@
 """Streams that append crawled reviews to the warehouse, each document exactly once."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelwright.functions.dates import at_or_after, local_day
 from reelwright.operators.combine import union_all
 from reelwright.plans.ingest.reviews import REVIEW_COLUMNS, long_reviews, short_reviews, with_number
-from reelwright.sources.warehouse import Table, Warehouse
+from reelwright.sources.folders import make_folder
+from reelwright.sources.warehouse import SnapshotTable, Table, Warehouse
 from reelwright.streaming.inbox import Inbox
 
 SHORT_REVIEWS = Table("streamed_short_comments", f"_id string, {REVIEW_COLUMNS}, day date")
 LONG_REVIEWS = Table("streamed_long_comments", f"_id string, {REVIEW_COLUMNS}")
+WAITING_TEXTS = Table("waiting_long_comments", f"number bigint, {LONG_REVIEWS.schema}")
 
 
 def start_short_review_load(inbox: Inbox) -> StreamingQuery:
     """Append each short review to the ORC partition of the day on which it was written."""
-    reviews = short_reviews(inbox.read("short_reviews")).withColumn("day", local_day(F.col("ctime")))
-    return _append(reviews, SHORT_REVIEWS, inbox, "day")
+    reviews = short_reviews(inbox.read("short_reviews"))
+    dated = reviews.withColumn("day", local_day(F.col("ctime"))).select(SHORT_REVIEWS.columns)
+    writer = dated.writeStream.format("orc").partitionBy("day")
+    folder = _folder(inbox.warehouse, SHORT_REVIEWS)
+    return inbox.start(writer.option("path", folder), SHORT_REVIEWS.name)
 
 
-def start_long_review_load(inbox: Inbox, cutoff_ms: int = 0) -> StreamingQuery:
+def start_long_review_load(inbox: Inbox, *, cutoff_ms: int = 0) -> StreamingQuery:
     """Append each long review once both its text and a summary since the cutoff have arrived.
 
-    A text is held in the stream's state only while it waits for its summary. A stream-to-stream
-    join without a watermark would keep every text for ever.
+    The stream's state is one flag per id, which says whether a summary has come. Texts stay out
+    of it: those that come first wait in a table, and leave it when they are loaded. A
+    stream-to-stream join without a watermark would instead keep every text for ever.
     """
+    waiting = SnapshotTable(inbox.warehouse, *WAITING_TEXTS)
+    folder = _folder(inbox.warehouse, LONG_REVIEWS)
     summaries = inbox.read("review_summaries").where(at_or_after(F.col("ctime"), cutoff_ms))
-    details = long_reviews(inbox.read("review_details")).select(
-        "number", F.to_json(F.struct(LONG_REVIEWS.columns)).alias("review")
-    )
-    matched = (
-        union_all([details, with_number(summaries).select("number")])
-        .where(F.col("number").isNotNull())
-        .groupBy("number")
-        .applyInPandasWithState(
-            _release_when_summarized,
-            outputStructType="review string",
-            stateStructType="summarized boolean, waiting array<string>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    reviews = matched.select(F.from_json("review", LONG_REVIEWS.schema).alias("review"))
-    return _append(reviews.select("review.*"), LONG_REVIEWS, inbox)
+    texts = long_reviews(inbox.read("review_details")).select(WAITING_TEXTS.columns)
+    announced = with_number(summaries).select("number", F.lit(True).alias("summarized"))
+    flags = union_all([announced, texts.select("number")]).groupBy("number")
+    flags = flags.agg(F.max("summarized").alias("summarized"))
 
+    def load(batch: DataFrame, batch_no: int) -> None:
+        # The waiting texts are replaced last, so a batch that failed earlier starts afresh.
+        if waiting.has_batch(str(batch_no)):
+            return
+        ready = batch.where("summarized").select("number")
+        arrived = batch.where(F.col("_id").isNotNull()).drop("summarized")
+        pending = arrived.unionByName(waiting.read())
+        complete = pending.join(ready, "number", "left_semi").select(LONG_REVIEWS.columns)
+        complete.write.orc(f"{folder}/batch_no={batch_no}", mode="overwrite")
+        waiting.replace(pending.join(ready, "number", "left_anti").hint("rebalance"), str(batch_no))
 
-def read_loaded(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that a stream has committed to a table so far."""
-    return warehouse.spark.read.schema(table.schema).orc(f"{warehouse.folder}/{table.name}")
+    arrivals = union_all([texts, flags]).where(F.col("number").isNotNull())
+    return inbox.start_batches(arrivals, load, LONG_REVIEWS.name)
 
 
-def _append(rows: DataFrame, table: Table, inbox: Inbox, *partitions: str) -> StreamingQuery:
-    writer = rows.select(table.columns).writeStream.format("orc").partitionBy(*partitions)
-    return inbox.start(writer.option("path", f"{inbox.warehouse.folder}/{table.name}"), table.name)
+def read_loaded(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that a stream has appended to a table so far."""
+    stored = warehouse.spark.read.schema(table.schema).orc(_folder(warehouse, table))
+    return stored.select(table.columns)
 
 
-def _release_when_summarized(
-    number: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Handle the documents of one number. A summary is a row without ``review``."""
-    summarized, waiting = state.get if state.exists else (False, [])
-    reviews = [*waiting, *(review for rows in arrivals for review in rows["review"])]
-    summarized = summarized or None in reviews
-    texts = [review for review in reviews if review is not None]
-    state.update((summarized, [] if summarized else texts))
-    if summarized and texts:
-        yield pd.DataFrame({"review": texts})
+def _folder(warehouse: Warehouse, table: Table) -> str:
+    return make_folder(warehouse.spark, f"{warehouse.folder}/{table.name}")

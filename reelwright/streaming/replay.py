@@ -46,7 +46,10 @@ def replay(
 
 
 def stream_ingest_short_reviews(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the short reviews into a day-partitioned table, each document exactly once."""
+    """Stream the short reviews into a day-partitioned table, each document exactly once.
+
+    Returns ``_id, review_id, media_id, comment_detail, day``.
+    """
     warehouse = replay(spark, source, ["short_reviews"], loads.start_short_review_load)
     return loads.read_loaded(warehouse, loads.SHORT_REVIEWS)
 
@@ -54,31 +57,48 @@ def stream_ingest_short_reviews(spark: SparkSession, source: Source) -> DataFram
 def stream_ingest_long_reviews(
     spark: SparkSession, source: Source, *, since: date = date(2018, 11, 19)
 ) -> DataFrame:
-    """Stream long review texts and summaries, and load each review once both have arrived."""
+    """Stream long review texts and summaries, and load each review once both have arrived.
+
+    Summaries written before ``since`` do not count. Returns ``_id, review_id, media_id,
+    comment_detail``.
+    """
     start = partial(loads.start_long_review_load, cutoff_ms=day_start(since) * 1000)
     warehouse = replay(spark, source, ["review_summaries", "review_details"], start)
     return loads.read_loaded(warehouse, loads.LONG_REVIEWS)
 
 
 def stream_word_cloud(spark: SparkSession, source: Source, *, k: int = TOP_K) -> DataFrame:
-    """Stream the long reviews and keep each media's word cloud current."""
+    """Stream the long reviews and keep each media's word cloud current.
+
+    Returns ``media_id, word, word_num`` as served after the last batch.
+    """
     start = partial(summaries.start_word_cloud, lexicon=load_lexicon(spark, source), k=k)
     return replay(spark, source, ["review_details"], start).read(summaries.WORD_CLOUD.name)
 
 
 def stream_daily_review_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the short reviews and count them per media and day, late ones included."""
+    """Stream the short reviews and count them per media and day, late ones included.
+
+    Returns ``media_id, day, review_count, late_count``; late means crawled over a day later.
+    """
     warehouse = replay(spark, source, ["short_reviews"], summaries.start_daily_review_counts)
     return warehouse.read(summaries.REVIEW_COUNTS.name)
 
 
 def stream_rating_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream both rating feeds and keep each media's rating count and mean score current."""
+    """Stream both rating feeds and keep each media's rating count and mean score current.
+
+    Returns ``media_id, rating_count, mean_score``. A rating that comes again counts once.
+    """
     warehouse = replay(spark, source, RATING_TABLES, summaries.start_rating_summary)
     return warehouse.read(summaries.RATING_SUMMARY.name)
 
 
 def stream_catalog_upsert(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the portal's crawl rows into a table of each season's current state."""
+    """Stream the portal's crawl rows into a table of each season's current state.
+
+    Returns each ``season_id`` with the values of its latest crawl and the day it was
+    ``first_seen``.
+    """
     warehouse = replay(spark, source, ["catalog_portal"], summaries.start_portal_state)
     return warehouse.read(summaries.PORTAL_STATE.name)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwright.functions.dates import DAY_SECONDS, epoch_seconds, local_day
 from reelwright.operators.combine import union_all
-from reelwright.operators.segmentation import Lexicon
+from reelwright.operators.text.segmentation import Lexicon
 from reelwright.plans.catalog.listings import is_complete_portal_row
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.ingest.reviews import long_reviews, short_reviews
@@ -33,7 +33,7 @@ PORTAL_STATE = Table(
 )
 
 
-def start_word_cloud(inbox: Inbox, lexicon: Lexicon, k: int = TOP_K) -> StreamingQuery:
+def start_word_cloud(inbox: Inbox, *, lexicon: Lexicon, k: int = TOP_K) -> StreamingQuery:
     """Keep each media's most frequent long review words current.
 
     Counts only grow, so a new cloud comes from the old one and the words that a batch touched.
@@ -72,7 +72,7 @@ def start_rating_summary(inbox: Inbox) -> StreamingQuery:
 def start_portal_state(inbox: Inbox) -> StreamingQuery:
     """Keep the latest crawl of each portal season, and the first day on which it was seen."""
     table = KeyedTable(inbox.warehouse, *PORTAL_STATE, keys=["season_id"])
-    rows = inbox.read("catalog_portal").where(is_complete_portal_row())
+    rows = inbox.read("catalog_portal").dropna(subset=["season_id", "create_date"])
     crawl = F.struct("create_date", "id", "title", "region", "views", "score")
 
     def latest(old: Column, new: Column) -> Column:
@@ -86,11 +86,10 @@ def start_portal_state(inbox: Inbox) -> StreamingQuery:
         )
         table.merge(seasons.select("season_id", "crawl.*", "first_seen"), latest)
 
-    return _on_changes(rows.dropna(subset=["season_id", "create_date"]), upsert, inbox, PORTAL_STATE)
+    return _on_changes(rows.where(is_complete_portal_row()), upsert, inbox, PORTAL_STATE)
 
 
 def _on_changes(
     rows: DataFrame, store: Callable[[DataFrame], None], inbox: Inbox, table: Table
 ) -> StreamingQuery:
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    return inbox.start(writer, table.name)
+    return inbox.start_batches(rows, lambda batch, _: store(batch), table.name)
