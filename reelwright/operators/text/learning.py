@@ -6,7 +6,7 @@ count all words, and a naive Bayes model gives each word without a class the one
 explains its spelling and the classes of its neighbors. Names are recognized in this way too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN
@@ -18,6 +18,8 @@ from reelwright.operators.text.segmentation import Lexicon
 from reelwright.sources.workspace import materialize
 
 MAX_WORD_LENGTH = 6
+# Auxiliaries, interjections, prepositions and conjunctions stand between words, not inside them.
+FUNCTION_CLASSES = ("u", "e", "p", "c")
 # A new word occurs at least this many times as often as independent characters would form it.
 MIN_LIFT = 20
 
@@ -36,22 +38,26 @@ def adapt_lexicon(words: DataFrame, texts: DataFrame, min_count: int = 3) -> Dat
     extended = materialize(union_all(flagged))
     uses = materialize(_uses(Lexicon(extended).segment_by_probability(corpus, whole_runs=True)))
     counts = uses.where(F.col("side") == "after").groupBy("word").agg(F.sum("uses").alias("uses"))
+    listed_freq = F.zeroifnull(F.when(~F.col("is_new"), F.col("freq")))
     return (
         extended.join(_guess_classes(extended, uses), "word", "left")
         .join(counts, "word", "left")
         .select(
             "word",
             F.coalesce("pos", "guess").alias("pos"),
-            (F.zeroifnull(F.when(~F.col("is_new"), F.col("freq"))) + F.zeroifnull("uses")),
+            (listed_freq + F.zeroifnull("uses")).alias("freq"),
             "is_new",
         )
-        .toDF("word", "pos", "freq", "is_new")
     )
 
 
 def _new_words(cuts: DataFrame, min_count: int) -> DataFrame:
     """``word, freq`` of the runs of single Chinese characters that behave like words."""
-    singles = F.transform("tokens", lambda token: F.when(F.length(token) == 1, token))
+
+    def loose_character(token: Column, pos: Column) -> Column:
+        return F.when((F.length(token) == 1) & ~pos.isin(*FUNCTION_CLASSES), token)
+
+    singles = F.zip_with("tokens", "pos_tags", loose_character)
     runs = F.regexp_extract_all(F.array_join(singles, "", " "), F.lit(f"{HAN}+"), 0)
     counts = cuts.select(F.explode(runs).alias("word")).groupBy("word").count()
     counts = materialize(counts.withColumnRenamed("count", "freq"))
@@ -68,12 +74,14 @@ def _new_words(cuts: DataFrame, min_count: int) -> DataFrame:
         .where(freq >= MIN_LIFT * F.col("expected"))
         .drop("expected")
     )
-    # A word with a stray character beside it is surprising too, but rarer than the word alone.
-    parts = surprising.toDF("part", "part_freq")
-    for shortened in (F.left("word", length - 1), F.right("word", length - 1)):
-        is_outnumbered = (F.col("part") == shortened) & (F.col("part_freq") >= freq)
-        surprising = surprising.join(parts, is_outnumbered, "left_anti")
-    return surprising
+    # A word with something stuck to it is surprising too, but rarer than the word alone.
+    ends = [cut("word", F.lit(n)) for n in range(2, MAX_WORD_LENGTH) for cut in (F.left, F.right)]
+    outnumbered = (
+        surprising.withColumn("part", F.explode(F.array(*ends)))
+        .join(surprising.toDF("part", "part_freq"), "part")
+        .where(F.col("part_freq") > freq)
+    )
+    return surprising.join(outnumbered, "word", "left_anti")
 
 
 def _uses(cuts: DataFrame) -> DataFrame:

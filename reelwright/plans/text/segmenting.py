@@ -71,6 +71,7 @@ def segment_reviews_statistical(
         lexicon.segment_by_probability(union_labelled(texts, "kind"), whole_runs=True)
         .withColumn("names", F.array_distinct(F.array_compact(names)))
         .withColumn("pos_tags", F.zip_with("tokens", "pos_tags", complete))
+        .drop("log_prob")
     )
 
 

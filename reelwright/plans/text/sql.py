@@ -81,8 +81,22 @@ FROM (SELECT source, lower(unnest(regexp_extract_all(text, '\pL\pL+'))) AS word
 WHERE source IS NOT NULL AND word NOT IN (SELECT lower(word) FROM stop_words)
 {_top_ten("source")}"""
 
-CONTENT_WORD_COUNTS = f"""{_segmented(f"{_LONG} UNION ALL BY NAME {_SHORT}")}
-SELECT word, count(*) AS word_num FROM words GROUP BY word"""
+DOMINANT_WORDS = f"""{_segmented(f"{_LONG} UNION ALL BY NAME {_SHORT}")}
+SELECT word, count(*) AS word_num FROM words GROUP BY word
+QUALIFY word_num * 1000 >= sum(word_num) OVER ()"""
+
+SEGMENTED_REVIEWS = f"""{_segmented(_SHORT)},
+covered AS (SELECT doc, unnest(range(start, start + length(word))) AS start FROM cut),
+pieces AS (
+    FROM cut
+    UNION ALL SELECT doc, start, ahead[1] FROM starts ANTI JOIN covered USING (doc, start)),
+tagged AS (
+    SELECT doc, list(word ORDER BY start) AS tokens, list(coalesce(pos, '') ORDER BY start) AS tags
+    FROM pieces LEFT JOIN lexicon USING (word) GROUP BY doc),
+kept AS (SELECT doc, list(word ORDER BY start) AS content FROM words GROUP BY doc)
+SELECT _id, coalesce(tokens, []) AS tokens, coalesce(tags, []) AS pos_tags,
+       coalesce(content, []) AS words
+FROM texts LEFT JOIN tagged USING (doc) LEFT JOIN kept USING (doc)"""
 
 MEDIA_KEYWORDS = f"""{_segmented(_SHORT)}, {_WEIGHTS}
 SELECT *, (row_number() OVER (

@@ -17,3 +17,8 @@ COSINE_NEIGHBORS = f"""{_PAIRS}
 SELECT vec_id, compare_vec_id, cos_sim, (row_number() OVER (
     PARTITION BY vec_id ORDER BY round(cos_sim, 9) DESC, compare_vec_id))::INT AS rank
 FROM pairs WHERE cos_sim > 0 QUALIFY rank <= 10"""
+
+DISTANCE_NEIGHBORS = f"""{_PAIRS}
+SELECT vec_id, compare_vec_id, euclidean_distance, (row_number() OVER (
+    PARTITION BY vec_id ORDER BY euclidean_distance, compare_vec_id))::INT AS rank
+FROM pairs QUALIFY rank <= 10"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,17 +67,16 @@ class Warehouse:
         return Ledger(self.spark, f"{self.folder}/ledgers/{name}")
 
     def declare(self, name: str, schema: str, folder: str, layout: str = "USING parquet") -> None:
-        """Declare an external table with a fixed schema over a folder, unless it exists."""
-        location = _text(make_folder(self.spark, folder))
-        table = self.qualified(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema}) {layout} LOCATION {location}"
-        )
-
-    def point(self, name: str, folder: str) -> None:
-        """Switch a declared table to the files now in ``folder``."""
-        location = _text(make_folder(self.spark, folder))
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {location}")
+        """Make ``name`` an external table with a fixed schema over the files now in a folder."""
+        table, location = self.qualified(name), _text(make_folder(self.spark, folder))
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == StructType.fromDDL(schema):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+                return
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} has other columns, and dropping it would delete its data")
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION {location}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -92,16 +91,14 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in one step and return its stored rows."""
-        table = SnapshotTable(self, name, rows.schema.toNullable().toDDL())
-        table.replace(rows)
-        return table.read()
+        SnapshotTable(self, name, rows.schema.toNullable().toDDL()).replace(rows)
+        return self.spark.table(self.qualified(name))
 
     def replace_folder(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
         """Overwrite one fixed Parquet folder, for readers that go by path, and declare it."""
         folder = f"{self.folder}/{name}"
         rows.to(StructType.fromDDL(schema)).write.parquet(folder, mode="overwrite")
         self.declare(name, schema, folder)
-        self.point(name, folder)
         return self.read(name)
 
     def replace_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -156,7 +153,7 @@ class DayTable:
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole, created if it is missing.
+    """A table that is replaced as a whole.
 
     A new version is written beside the current one and counts only once it is in the ledger, so
     a failed run leaves the table as it was, and a job may read the table that it replaces.
@@ -166,13 +163,18 @@ class SnapshotTable:
         self._warehouse = warehouse
         self._name = name
         self._schema = StructType.fromDDL(schema)
+        self._layout = layout
         self._versions = warehouse.ledger(name)
-        folder = warehouse.version_folder(name, self._version())
-        warehouse.declare(name, schema, folder, layout)
-        warehouse.point(name, folder)
+
+    def declare(self) -> Self:
+        """Offer the current version to SQL; before the first one, the table is empty."""
+        folder = self._warehouse.version_folder(self._name, self._version())
+        self._warehouse.declare(self._name, self._schema.toDDL(), folder, self._layout)
+        return self
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
+        self.declare()
         return self._warehouse.spark.table(self._warehouse.qualified(self._name))
 
     def has_batch(self, batch: str) -> bool:
@@ -185,7 +187,7 @@ class SnapshotTable:
         folder = self._warehouse.version_folder(self._name, version)
         self._write(rows.to(self._schema), folder)
         self._versions.record(f"{version:012d}", batch)
-        self._warehouse.point(self._name, folder)
+        self.declare()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, mode="overwrite")

@@ -38,7 +38,7 @@ def start_word_cloud(inbox: Inbox, *, lexicon: Lexicon, k: int = TOP_K) -> Strea
 
     Counts only grow, so a new cloud comes from the old one and the words that a batch touched.
     """
-    cloud = SnapshotTable(inbox.warehouse, *WORD_CLOUD)
+    cloud = SnapshotTable(inbox.warehouse, *WORD_CLOUD).declare()
     texts = long_reviews(inbox.read("review_details")).withColumnRenamed("comment_detail", "text")
 
     def refresh(changed: DataFrame) -> None:
@@ -51,7 +51,7 @@ def start_word_cloud(inbox: Inbox, *, lexicon: Lexicon, k: int = TOP_K) -> Strea
 
 def start_daily_review_counts(inbox: Inbox) -> StreamingQuery:
     """Keep counts of short reviews per media and day, and of those crawled over a day late."""
-    table = KeyedTable(inbox.warehouse, *REVIEW_COUNTS, keys=["media_id", "day"])
+    table = KeyedTable(inbox.warehouse, *REVIEW_COUNTS, keys=["media_id", "day"]).declare()
     is_late = epoch_seconds(F.col("crawled_at")) - F.col("ctime") > DAY_SECONDS
     counts = (
         short_reviews(inbox.read("short_reviews"))
@@ -64,14 +64,14 @@ def start_daily_review_counts(inbox: Inbox) -> StreamingQuery:
 
 def start_rating_summary(inbox: Inbox) -> StreamingQuery:
     """Keep each media's rating count and mean over both feeds, counting repeated ratings once."""
-    table = KeyedTable(inbox.warehouse, *RATING_SUMMARY, keys=["media_id"])
+    table = KeyedTable(inbox.warehouse, *RATING_SUMMARY, keys=["media_id"]).declare()
     ratings = distinct_ratings(union_all(map(inbox.read, RATING_TABLES)))
     return _on_changes(media_scores(ratings), table.merge, inbox, RATING_SUMMARY)
 
 
 def start_portal_state(inbox: Inbox) -> StreamingQuery:
     """Keep the latest crawl of each portal season, and the first day on which it was seen."""
-    table = KeyedTable(inbox.warehouse, *PORTAL_STATE, keys=["season_id"])
+    table = KeyedTable(inbox.warehouse, *PORTAL_STATE, keys=["season_id"]).declare()
     rows = inbox.read("catalog_portal").dropna(subset=["season_id", "create_date"])
     crawl = F.struct("create_date", "id", "title", "region", "views", "score")
 

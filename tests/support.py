@@ -1,13 +1,26 @@
-"""Comparing Spark's results with DuckDB's and with plain Python."""
+"""Building inputs, and comparing Spark's results with DuckDB's and with plain Python."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelwright.sources.schemas import SCHEMAS
+from reelwright.sources.warehouse import Warehouse
+
+# Physical operators that pair all rows or run Python one row at a time.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def data_folder(scale: str) -> str:
@@ -15,6 +28,48 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
+    """A table of tuples or dicts; columns that a row leaves out are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A DataFrame of tuples or dicts."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def source_of(spark: SparkSession, **tables: Iterable[tuple | dict]) -> dict[str, DataFrame]:
+    """Input tables by name, to be passed to a job as its source."""
+    return {name: frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()}
+
+
+def write_tables(folder: Path, tables: Mapping[str, list]) -> str:
+    """Store input tables as Parquet files and return their folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder under an empty catalog database, as a new process would find it."""
+    return Warehouse(warehouse.spark, warehouse.folder, f"reopened_{uuid.uuid4().hex}")
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Iterable) -> list:
+    """The expression's value for each input, which is a tuple or the value of a single column."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -30,6 +85,20 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def top_lists(pairs: Iterable[tuple], k: int, sign: int = 1, decimals: int = 9) -> list[tuple]:
+    """``id, other_id, score, rank`` of each id's best partners; ``sign`` -1 prefers low scores."""
+    partners = defaultdict(dict)
+    for own, other, score in sorted(pairs, key=lambda pair: sign * pair[2]):
+        partners[own][other] = score
+    return [
+        (own, other, scores[other], rank)
+        for own, scores in partners.items()
+        for rank, other in enumerate(
+            sorted(scores, key=lambda key: (-sign * round(scores[key], decimals), key))[:k], 1
+        )
+    ]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, with floats equal up to arithmetic error."""
 
@@ -48,9 +117,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_symmetric(pairs: list[tuple]) -> None:
+    """Every pair comes in both orders, with exactly equal values."""
+    assert sorted(pairs) == sorted((b, a, *values) for a, b, *values in pairs)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns and the rows of the SQL, and there is at least one row."""
-    expected = run_sql(sql, folder)
-    assert expected.num_rows > 0
+    """The result has the columns and the rows of the SQL, some rows, and a plan that scales."""
+    expected, plan = run_sql(sql, folder), plan_of(result)
+    assert expected.num_rows > 0, "the comparison would prove nothing"
     assert result.columns == expected.column_names
+    assert not [name for name in UNSCALABLE_OPERATORS if name in plan]
     assert_same_rows(rows_of(result), rows_of(expected))
