@@ -1,13 +1,19 @@
 """Putting several sources together."""
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.sizing import task_count
 from reelwright.sources.workspace import materialize
 
+COMBINATIONS_PER_CELL = 10_000
+# Beyond this many cells for one key, its cells grow instead.
+MAX_CELLS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -24,22 +30,43 @@ def star_join(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
 
     The sources share no column but ``key``. Null keys match nothing and give one all-null row.
 
-    Rows are salted with the partition that they came from, and each key lists the salts that it
-    has in every source. A hot key is thus joined by as many tasks as have read it.
+    All sources meet in a single shuffle. A key with many combinations is cut into a grid of cells,
+    with one dimension per source, so that no task holds or multiplies more than a cell's rows
+    (Afrati and Ullman 2010).
     """
     labelled = union_labelled(sources, "source")
-    stacked = materialize(labelled.withColumn("salt", F.spark_partition_id()))
-    joined = stacked.groupBy(key).agg(
-        *(
-            F.collect_set(F.when(F.col("source") == name, F.col("salt"))).alias(f"{name}_salts")
-            for name in sources
-        )
+    stacked = materialize(labelled.withColumn("row_no", F.monotonically_increasing_id()))
+    source = F.col("source")
+    lists = [
+        F.collect_list(F.when(source == name, F.struct(rows.drop(key).columns))).alias(name)
+        for name, rows in sources.items()
+    ]
+    joined = (
+        _copy_to_cells(stacked.where(F.col(key).isNotNull()), key, list(sources))
+        .repartition(task_count(stacked.sparkSession), key, "cell")
+        .groupBy(key, "cell")
+        .agg(*lists)
     )
-    for name, rows in sources.items():
-        salted = stacked.where(F.col("source") == name).select(*rows.columns, "salt")
-        joined = (
-            joined.withColumn("salt", F.explode_outer(f"{name}_salts"))
-            .join(salted, [key, "salt"], "left")
-            .drop("salt", f"{name}_salts")
-        )
-    return joined
+    for name in sources:
+        joined = joined.select("*", F.inline_outer(name)).drop(name, "cell")
+    return union_all([joined, stacked.select(key).where(F.col(key).isNull()).distinct()])
+
+
+def _copy_to_cells(rows: DataFrame, key: str, sources: list[str]) -> DataFrame:
+    """Put each row in one part of its source, and copy it to every ``cell`` with that part."""
+    source = F.col("source")
+    counts = [F.greatest(F.count_if(source == name), F.lit(1.0)) for name in sources]
+    combinations = math.prod(counts)
+    cells = F.least(combinations / COMBINATIONS_PER_CELL, F.lit(MAX_CELLS))
+    exponent = F.try_divide(F.log(cells), F.log(combinations))
+    parts = F.array(*(F.ceil(count**exponent) for count in counts))
+    grids = rows.groupBy(key).agg(parts.alias("parts")).where(F.array_max("parts") > 1)
+
+    placed = rows.join(materialize(grids), key, "left").withColumn("cell", F.lit(0))
+    for dimension, name in enumerate(sources):
+        size = F.coalesce(F.col("parts")[dimension], F.lit(1))
+        own_part = F.array(F.pmod(F.xxhash64("row_no"), size))
+        part = F.explode(F.when(source == name, own_part).otherwise(F.sequence(F.lit(0), size - 1)))
+        cell = F.col("cell") * size + F.col("part")
+        placed = placed.withColumn("part", part).withColumn("cell", cell)
+    return placed

@@ -74,7 +74,7 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 return
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} has other columns, and dropping it would delete its data")
+                raise ValueError(f"{table} has other columns and is not an external table")
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION {location}")
 

@@ -2,10 +2,11 @@
 
 import pytest
 
+from reelwright.operators.sizing import side_by_side
 from reelwright.session import build_session
 from reelwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import data_folder, write_tables
+from tests.support import assert_matches_sql, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,19 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def check_job(spark, sample, awkward):
+    """Compare a job with its SQL on both folders, at the same time to save waiting."""
+
+    def check(job, sql: str) -> None:
+        def compare(folder: str) -> None:
+            assert_matches_sql(job(spark, folder), sql, folder)
+
+        side_by_side(compare, [sample, awkward])
+
+    return check
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

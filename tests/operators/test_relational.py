@@ -1,6 +1,8 @@
 """Ranking, combining, counting and voting."""
 
 import math
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
@@ -41,6 +43,19 @@ def test_star_join_multiplies_rows_and_merges_null_keys(spark):
     assert_same_rows(rows_of(combine.star_join(sources, "key")), expected)
 
 
+def test_star_join_spreads_the_combinations_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(combine, "COMBINATIONS_PER_CELL", 100)
+    values = {"x": range(40), "y": [7] * 30, "z": range(9), "none": []}
+    sources = {
+        f"{name}_source": frame(spark, [("hot", n) for n in numbers], f"key string, {name} int")
+        for name, numbers in values.items()
+    }
+    found = rows_of(combine.star_join(sources, "key").select(*values, F.spark_partition_id()))
+    expected = product(*(numbers or [None] for numbers in values.values()))
+    assert sorted(row[:-1] for row in found) == sorted(expected)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_counts_and_weights_agree_with_spark_ml(spark):
     lists = frame(spark, [(["a", "b", "a"],), (["a", ""],), (["a", "格斗"],)], "terms array<string>")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts").fit(lists)

@@ -23,8 +23,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+def test_job_matches_its_sql(check_job, job):
+    check_job(job, EXPECTED[job])
 
 
 def test_a_late_run_for_an_earlier_day_does_not_undo_a_later_one(spark, awkward, warehouse):

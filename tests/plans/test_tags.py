@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.plans.tags import features, neighbors, pairs, related, sql
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, source_of
+from tests.support import assert_same_rows, rows_of, source_of
 
 EXPECTED = {
     features.tag_vocabulary: sql.VOCABULARY,
@@ -27,8 +27,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+def test_job_matches_its_sql(check_job, job):
+    check_job(job, EXPECTED[job])
 
 
 def test_the_pairs_of_a_season_are_stored_together(spark, sample):

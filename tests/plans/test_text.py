@@ -8,7 +8,7 @@ import pytest
 from reelwright.plans.ingest.daily import backfill_reviews
 from reelwright.plans.text import clouds, insights, segmenting, sql
 from tests.awkward import DAY, LEXICON, YESTERDAY
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, source_of
+from tests.support import assert_same_rows, rows_of, run_sql, source_of
 
 EXPECTED = {
     clouds.review_word_clouds: sql.WORD_CLOUDS,
@@ -29,8 +29,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+def test_job_matches_its_sql(check_job, job):
+    check_job(job, EXPECTED[job])
 
 
 def test_no_cut_is_more_probable(spark, folder):

@@ -5,7 +5,7 @@ import pytest
 
 from reelwright.operators.similarity import cells
 from reelwright.plans.vectors import approximate, exact, sql
-from tests.support import assert_matches_sql, reopened, rows_of, run_sql
+from tests.support import reopened, rows_of, run_sql
 
 # Tables as small as these are searched in full by the approximate jobs too.
 EXPECTED = {
@@ -18,8 +18,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+def test_job_matches_its_sql(check_job, job):
+    check_job(job, EXPECTED[job])
 
 
 def test_a_saved_index_of_cells_finds_most_neighbors(spark, sample, warehouse, monkeypatch):

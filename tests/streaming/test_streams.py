@@ -15,7 +15,7 @@ from reelwright.sources.warehouse import SnapshotTable
 from reelwright.streaming import loads, replay, sql, summaries
 from reelwright.streaming.inbox import Inbox
 from tests.awkward import LEXICON
-from tests.support import arrow_table, assert_matches_sql, reopened, rows_of, source_of
+from tests.support import arrow_table, reopened, rows_of, source_of
 
 EXPECTED = {
     replay.stream_ingest_short_reviews: sql.DATED_SHORT_REVIEWS,
@@ -28,8 +28,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_replay_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+def test_replay_matches_its_sql(check_job, job):
+    check_job(job, EXPECTED[job])
 
 
 @pytest.fixture
