@@ -1,8 +1,9 @@
 """One local Spark session and the tables that the tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from reelwright.operators.sizing import side_by_side
 from reelwright.session import build_session
 from reelwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -49,17 +50,22 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def check_job(spark, sample, awkward):
-    """Compare a job with its SQL on both folders, at the same time to save waiting."""
+@pytest.fixture(scope="module")
+def check_job(request, spark, sample, awkward):
+    """Compares a ``job`` with its SQL in the test module's ``EXPECTED``, on both folders.
 
-    def check(job, sql: str) -> None:
-        def compare(folder: str) -> None:
-            assert_matches_sql(job(spark, folder), sql, folder)
+    Tiny jobs mostly wait, so all that are selected in a module run beforehand, several at a time.
+    """
 
-        side_by_side(compare, [sample, awkward])
+    def compare(job) -> None:
+        for folder in (sample, awkward):
+            assert_matches_sql(job(spark, folder), request.module.EXPECTED[job], folder)
 
-    return check
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = [test.callspec.params["job"] for test in tests if "check_job" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {job: pool.submit(compare, job) for job in jobs}
+    return lambda job: outcomes[job].result()
 
 
 @pytest.fixture
