@@ -1 +1 @@
-"""Models trained by ``pyspark.ml`` and held as ordinary tables."""
+"""Fitted models, held as ordinary tables."""

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.operators.skew import semi_join
 from reelwright.sources.workspace import materialize
 
 
@@ -33,7 +34,7 @@ def keep_chosen_ids(
 ) -> DataFrame:
     """The rows whose id is the one that the aggregate ``choose`` picks for some group."""
     chosen = rows.groupBy(group).agg(choose(id_column).alias(id_column))
-    return rows.join(chosen.select(id_column), id_column, "left_semi")
+    return semi_join(rows, chosen, id_column)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -1,11 +1,9 @@
 """Exact cosine search over sparse vectors with non-negative weights.
 
-Two vectors are only ever compared through a term that they share, in one of two layouts:
-
-* Tiles of vectors, each with its own inverted index. Cosines are complete within a tile, so no
-  partial products are shuffled and a hot term weighs on all tasks alike. But the number of tiles
-  is quadratic, so they are used only where the result is too, or where the input is small.
-* A join of postings by term that skips what cannot qualify; see ``pruning``.
+Two vectors are only ever compared through a term that they share. Large inputs are partitioned
+by term; see ``routing``. The alternative is equal tiles of the score matrix, each with its own
+inverted index. Their number is quadratic, so they are used only where the result is too, or where
+the input is too small to repay the routing.
 """
 
 from __future__ import annotations
@@ -17,36 +15,44 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.scores import TIE_MARGIN, comparable
-from reelwright.operators.pairs import best_partners, best_per_pair, both_orders, in_order
+from reelwright.functions.scores import TIE_MARGIN, comparable, from_fixed_point, to_fixed_point
+from reelwright.functions.vectors import unit
+from reelwright.operators.pairs import as_other, best_partners, best_per_pair, both_orders, in_order
 from reelwright.operators.ranking import first_of_equals
-from reelwright.operators.similarity import metrics, pruning
+from reelwright.operators.similarity import metrics, routing
 from reelwright.operators.similarity.search import ANY_POSITIVE, as_queries, search, unpack
-from reelwright.operators.skew import Tiles, tile_evenly
+from reelwright.operators.skew import Tiles, tile_by_key, tile_evenly
 from reelwright.sources.workspace import materialize
 
 # The most vectors and postings on one side of a tile. Top lists are short, so theirs are larger.
 TILE_ROWS = 4096
 TOP_LIST_TILE_ROWS = 32_768
 TILE_POSTINGS = 1_000_000
-# This many cells of a tile cost as much as the term join spends on one posting, and on one match.
-CELLS_PER_POSTING = 25_000
+# Measured costs, in cells of a tile: routing one term of one copy of a vector, and joining two
+# postings.
+CELLS_PER_ROUTED_TERM = 400
 CELLS_PER_MATCH = 500
 
-_SHIPPED = ("id", "vector_no", "terms", "weights")
-
 
 class Size(NamedTuple):
-    """How many vectors and postings there are, and how many postings share a term with them."""
+    """The size of a set of vectors, and of the work that it would cause.
+
+    ``routed_terms`` are the terms in one copy of each vector per term, and ``matches`` the
+    postings that share a term with its postings.
+    """
 
     vectors: int
     postings: int
+    routed_terms: float
     matches: float
 
 
 @dataclass(frozen=True)
 class SparseVectors:
-    """Stored ``rows`` of ``id``, a unique ``vector_no`` and ``terms, weights, doc_freqs``."""
+    """Stored ``rows`` of ``id``, a unique ``vector_no`` and ``terms, weights, doc_freqs``.
+
+    The three lists run from the rarest term to the commonest.
+    """
 
     rows: DataFrame
 
@@ -57,7 +63,7 @@ class SparseVectors:
         Zero weights are dropped. A vector must fit in a row, as it does if it comes from one
         input row or if the vocabulary is bounded.
         """
-        entry = ("term", "weight", "doc_freq")
+        entry = ("doc_freq", "term", "weight")
         gathered = (
             weights.where(F.col("weight") > 0)
             .groupBy([name for name in weights.columns if name not in entry])
@@ -77,8 +83,9 @@ class SparseVectors:
     @cached_property
     def size(self) -> Size:
         """The measured size, by which a layout is chosen."""
-        totals = self.rows.agg(F.count("*"), F.sum(F.size("weights")), F.sum("matches")).first()
-        return Size(*(total or 0 for total in totals))
+        length = F.size("weights")
+        totals = self.rows.agg(F.count("*"), F.sum(length), F.sum(length**2), F.sum("matches"))
+        return Size(*(total or 0 for total in totals.first()))
 
 
 def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -> DataFrame:
@@ -86,11 +93,11 @@ def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -
 
     With ``together`` the pairs of an id follow each other.
     """
-    if not _tiles_pay(left, right, returned_matches=left.size.matches):
-        pairs = pruning.all_cosines(left.rows, right.rows)
-        return pairs.repartition("id").sortWithinPartitions("id") if together else pairs
-    tiles = _tiles(left, right, ANY_POSITIVE)
-    return _of_different_ids(unpack(search(tiles, metrics.all_sparse_cosines), together))
+    if _tiles_pay(left, right, returned_matches=left.size.matches):
+        tiles = _tiles(left, right, ANY_POSITIVE)
+        return _of_different_ids(unpack(search(tiles, metrics.all_sparse_cosines), together))
+    pairs = _of_different_ids(_joined_by_term(left, right))
+    return pairs.repartition("id").sortWithinPartitions("id") if together else pairs
 
 
 def cosines_by_id(vectors: SparseVectors) -> DataFrame:
@@ -106,12 +113,12 @@ def cosines_by_id(vectors: SparseVectors) -> DataFrame:
 
 
 def cosines_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
-    """The ``cosines`` that reach a threshold when compared to nine decimals."""
+    """The ``cosines`` that reach a threshold when compared to nine decimals; some may repeat."""
     floor = max(threshold - TIE_MARGIN, ANY_POSITIVE)
     if _tiles_pay(left, right):
         pairs = unpack(search(_tiles(left, right, floor), metrics.sparse_cosines))
     else:
-        pairs = pruning.cosines_from(left.rows, right.rows, floor)
+        pairs = routing.cosines_from(left.rows, right.rows, floor, right.size.postings)
     reaches = comparable(F.col("score")) >= comparable(F.lit(threshold))
     return _of_different_ids(pairs.where(reaches))
 
@@ -121,26 +128,24 @@ def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
 
     Two ids are as similar as their most similar vectors, compared to nine decimals.
     """
+    if not _tiles_pay(left, right):
+        return routing.nearest(left.rows, right.rows, k, right.size.postings)
     # One place more than needed, because the id that is asking may take one.
-    if _tiles_pay(left, right):
-        tiles = _tiles(left, right, ANY_POSITIVE, wanted=k + 1)
-        contenders = unpack(search(tiles, metrics.sparse_cosines, near_ties=True))
-    else:
-        contenders = pruning.greatest_cosines(left.rows, right.rows, k + 1)
-    return best_partners(contenders, k)
+    tiles = _tiles(left, right, ANY_POSITIVE, wanted=k + 1)
+    return best_partners(unpack(search(tiles, metrics.sparse_cosines, near_ties=True)), k)
 
 
 def _tiles_pay(left: SparseVectors, right: SparseVectors, returned_matches: float = 0) -> bool:
-    postings = max(left.size.postings, right.size.postings)
-    join_cost = CELLS_PER_POSTING * postings + CELLS_PER_MATCH * returned_matches
-    return left.size.vectors * right.size.vectors <= join_cost
+    routed_terms = max(left.size.routed_terms, right.size.routed_terms)
+    cost_by_term = CELLS_PER_ROUTED_TERM * routed_terms + CELLS_PER_MATCH * returned_matches
+    return left.size.vectors * right.size.vectors <= cost_by_term
 
 
 def _tiles(
     left: SparseVectors, right: SparseVectors, floor: float, wanted: int | None = None
 ) -> Tiles:
-    queries = as_queries(left.rows.select(*_SHIPPED), floor, wanted)
-    targets, tile_rows = right.rows.select(*_SHIPPED), TILE_ROWS
+    queries = as_queries(left.rows.select(*routing.SHIPPED), floor, wanted)
+    targets, tile_rows = right.rows.select(*routing.SHIPPED), TILE_ROWS
     if wanted is not None:
         targets = first_of_equals(targets, [F.xxhash64("terms", "weights")], wanted)
         tile_rows = TOP_LIST_TILE_ROWS
@@ -149,5 +154,19 @@ def _tiles(
     return tile_evenly(queries, targets, (left.size.vectors, right.size.vectors), tile_rows)
 
 
+def _joined_by_term(left: SparseVectors, right: SparseVectors) -> DataFrame:
+    """All cosines as sums over a join of postings, for vectors that seldom share a term."""
+    entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
+    own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
+    total = F.sum(to_fixed_point(F.col("weight") * F.col("other_weight")))
+    return (
+        tile_by_key(own, as_other(other, shared=["term"]), ["term"], TILE_ROWS // 4)
+        .join()
+        .groupBy("id", "other_id", "vector_no", "other_vector_no")
+        .agg(from_fixed_point(total).alias("score"))
+        .select("id", "other_id", "score")
+    )
+
+
 def _of_different_ids(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("id") != F.col("other_id"))

@@ -35,6 +35,14 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def semi_join(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs among ``others``, however often.
+
+    Spark cannot split the second side of a semi join, so its keys are made distinct first.
+    """
+    return join_summary(rows, others.select(on).distinct(), on, "left_semi")
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two inputs laid out so that each pair of matching rows meets in exactly one tile."""
@@ -60,11 +68,14 @@ class Tiles:
         return tiles.applyInArrow(on_tile, schema)
 
 
-def tile_by_key(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> Tiles:
+def tile_by_key(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int, costly_keys: int = 0
+) -> Tiles:
     """Bring together the rows with equal keys, without any key's work landing in one task.
 
     Each side of a large key is cut into parts of about ``tile_rows`` rows, and every part goes to
-    every part of the other side. Small keys are neither cut nor copied.
+    every part of the other side. Small keys are neither cut nor copied. The number of tasks
+    follows from those tiles, and from the ``costly_keys`` that are known to fill a tile each.
     """
     spark = left.sparkSession
     large = _parts_of_large_keys(left, right, keys, tile_rows)
@@ -74,7 +85,7 @@ def tile_by_key(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: i
         right = _copy_to_parts(right.join(parts, keys, "left"), own="right", opposite="left")
         keys = [*keys, "left_part", "right_part"]
     tiles = large["left_parts"].to_numpy() @ large["right_parts"].to_numpy()
-    tasks = task_count(spark, tiles / TILES_PER_TASK)
+    tasks = task_count(spark, max(tiles, costly_keys) / TILES_PER_TASK)
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.lists import json_names, json_strings, split_slashes
 from reelwright.functions.titles import complete_title, normalize_season
-from reelwright.operators.ranking import keep_chosen_ids
+from reelwright.operators.ranking import keep_chosen_ids, top_k
 from reelwright.sources.inputs import Source, read_table
 
 SITES = ("main", "portal", "video", "critic")
@@ -39,12 +39,17 @@ def titled_crawl(spark: SparkSession, source: Source, site: str, day: date) -> D
 
 
 def kept_listings(spark: SparkSession, source: Source, day: date) -> dict[str, DataFrame]:
-    """The usable rows of each catalogue on a day, with repeated titles settled by id."""
+    """The usable rows of each catalogue on a day, with repeated titles settled by id.
+
+    The main catalogue keeps a title's least season id, the portal its latest complete row, and the
+    review site its greatest rated season id. The video site keeps every row that has a title.
+    """
     main, portal, video, critic = (titled_crawl(spark, source, site, day) for site in SITES)
+    complete = portal.where(is_complete_portal_row())
     rated = critic.where(F.col("rating_value").isNotNull())
     return {
         "main": keep_chosen_ids(main, "title", "season_id", F.min),
-        "portal": keep_chosen_ids(portal.where(is_complete_portal_row()), "title", "id", F.max),
+        "portal": top_k(complete, "title", [F.desc("id")], 1).drop("rank"),
         "video": video.where(F.col("title").isNotNull()),
         "critic": keep_chosen_ids(rated, "real_title", "season_id", F.max),
     }

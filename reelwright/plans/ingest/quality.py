@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.dates import at_or_after, day_before, epoch_seconds, local_day
 from reelwright.functions.ids import leading_media_id, numeric_id
 from reelwright.operators.combine import union_labelled
-from reelwright.operators.sizing import side_by_side
+from reelwright.operators.sizing import across_cores, side_by_side
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.plans.ingest.catch_up import LOAD_TIME
 from reelwright.plans.ingest.reviews import with_number
@@ -98,7 +98,8 @@ def validate_review_documents(
     no_review_id, no_text or bad_ctime.
     """
     dump = Files(spark, scratch_folder(spark), "json")
-    side_by_side(lambda name: dump.write(name, read_table(spark, source, name)), COLLECTIONS)
+    crawled = {name: across_cores(read_table(spark, source, name)) for name in COLLECTIONS}
+    side_by_side(lambda name: dump.write(name, crawled[name]), crawled)
     return quarantine_documents(spark, dump, warehouse=warehouse)
 
 

@@ -11,6 +11,7 @@ from reelwright.functions.scores import rmse
 from reelwright.operators.combine import union_all, union_labelled
 from reelwright.operators.models.factorization import FactorModel, RatingMatrix
 from reelwright.operators.sizing import side_by_side
+from reelwright.operators.skew import semi_join
 from reelwright.plans.defaults import RUN_DATE, SEED, TOP_K
 from reelwright.plans.ratings.factors import report_error
 from reelwright.plans.ratings.prepare import LIKED_SCORE, is_recent, read_ratings, split_ratings
@@ -87,13 +88,9 @@ def recommendation_hit_rate(
     ratings = materialize(read_ratings(spark, source, "ctime"))
     train = ratings.where(~is_recent(run_date))
     pair = ["mid", "media_id"]
-    targets = materialize(
-        ratings.where(is_recent(run_date) & (F.col("score") >= LIKED_SCORE))
-        .select(pair)
-        .distinct()
-        .join(train, "mid", "left_semi")
-        .join(train, pair, "left_anti")
-    )
+    likes = F.max(is_recent(run_date) & (F.col("score") >= LIKED_SCORE))
+    discoveries = ratings.groupBy(pair).agg((likes & F.min(is_recent(run_date))).alias("is_target"))
+    targets = materialize(semi_join(discoveries.where("is_target").select(pair), train, "mid"))
     trainers = {
         "popular": lambda: _popularity_model(train),
         "als": lambda: RatingMatrix(train).fit(seed=seed),

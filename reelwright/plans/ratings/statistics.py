@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import local_day
-from reelwright.operators.combine import union_all, union_labelled
+from reelwright.operators.combine import union_all
+from reelwright.operators.models.biases import fit_biases
 from reelwright.operators.ranking import top_k
-from reelwright.operators.skew import join_summary
 from reelwright.plans.catalog.listings import media_genres
 from reelwright.plans.defaults import RUN_DATE, TOP_K
 from reelwright.plans.ratings.prepare import is_recent, media_scores, rating_rows, read_ratings
@@ -81,23 +81,7 @@ def rating_biases(
     A bias is the sum of what the overall mean and the other side leave unexplained, over the number
     of ratings plus ``damping``. Returns ``side, id, rating_count, bias``.
     """
-    # Stored by user, so that nearly all of a user's sum is formed before the shuffle.
-    ratings = materialize(read_ratings(spark, source).hint("rebalance", "mid"))
-    excess = F.col("score") - F.lit(ratings.agg(F.avg("score")).first()[0]).cast("double")
-
-    def damped_means(explained: DataFrame, key: str) -> DataFrame:
-        bias = F.sum(excess - F.col("bias")) / (F.count("*") + damping)
-        return explained.groupBy(key).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
-
-    with_user_bias = ratings.withColumn("bias", F.lit(0.0))
-    for _ in range(sweeps):
-        media = materialize(damped_means(with_user_bias, "media_id"))
-        users = damped_means(ratings.join(media, "media_id"), "mid")
-        with_user_bias = join_summary(ratings, users, "mid")
-    sides = {"media": media, "user": users}
-    return union_labelled(
-        {side: rows.toDF("id", "rating_count", "bias") for side, rows in sides.items()}, "side"
-    )
+    return fit_biases(materialize(read_ratings(spark, source)), sweeps, damping)
 
 
 def distinct_raters_approx(

@@ -7,6 +7,7 @@ from reelwright.functions.scores import TIE_DECIMALS, comparable
 from reelwright.operators.pairs import best_per_pair
 from reelwright.operators.similarity.cooccurrence import co_occurrences
 from reelwright.operators.similarity.sparse import cosines
+from reelwright.operators.skew import semi_join
 from reelwright.plans.recommend.shelves import season_scores
 from reelwright.plans.tags.features import distinct_lists, tag_lists, tag_vectors
 from reelwright.sources.inputs import Source
@@ -31,7 +32,7 @@ def tag_similarity_vs_ratings(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     lists = tag_lists(spark, source)
-    rated = lists.join(values.select("id").distinct(), "id", "left_semi")
+    rated = semi_join(lists, values, "id")
     vectors = tag_vectors(distinct_lists(rated), corpus=lists)
     tenth = F.floor(comparable(F.col("score")) / 10 ** (TIE_DECIMALS - 1))
     return (

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.operators.similarity import metrics, pruning, sparse
+from reelwright.operators.similarity import metrics, routing, sparse
 from tests.support import assert_same_rows, assert_symmetric, frame, rows_of, top_lists
 
 
@@ -48,15 +48,17 @@ def vectors(spark):
     return sparse.SparseVectors.of(frame(spark, rows, schema))
 
 
-@pytest.fixture(params=["tiles", "term join"], autouse=True)
+@pytest.fixture(params=["tiles", "by term"], autouse=True)
 def layout(request, monkeypatch):
     """Shrink the limits, so that these few vectors take the paths of a very large table."""
     monkeypatch.setattr(sparse, "TILE_POSTINGS", 200)
     monkeypatch.setattr(metrics, "STRIP_NUMBERS", 1000)
-    monkeypatch.setattr(pruning, "COMMON_DOC_FREQ", 6)
-    monkeypatch.setattr(pruning, "TILE_ROWS", 32)
-    if request.param == "term join":
-        monkeypatch.setattr(sparse, "CELLS_PER_POSTING", 0)
+    monkeypatch.setattr(sparse, "TILE_ROWS", 128)
+    monkeypatch.setattr(routing, "COMMON_DOC_FREQ", 6)
+    monkeypatch.setattr(routing, "GROUP_ROWS", 4)
+    monkeypatch.setattr(routing, "TILE_ROWS", 32)
+    if request.param == "by term":
+        monkeypatch.setattr(sparse, "CELLS_PER_ROUTED_TERM", 0)
         monkeypatch.setattr(sparse, "CELLS_PER_MATCH", 0)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reelwright.operators.models import biases
 from reelwright.plans.ratings import co_rating, prepare, sql, statistics
 from reelwright.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, source_of
@@ -44,6 +45,11 @@ def test_rating_batches_may_come_in_any_order(spark, awkward, warehouse):
     assert_matches_sql(latest, sql.LATEST_RATINGS, awkward)
 
 
+def test_prolific_users_get_the_same_biases(spark, awkward, monkeypatch):
+    monkeypatch.setattr(biases, "PROLIFIC_RATINGS", 12)
+    assert_matches_sql(statistics.rating_biases(spark, awkward), sql.BIASES, awkward)
+
+
 def test_rater_estimates_are_close(spark, folder):
     exact = {media: counts for media, *counts in rows_of(run_sql(sql.RATER_COUNTS, folder))}
     estimates = rows_of(statistics.distinct_raters_approx(spark, folder))

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from reelwright.sources import workspace
+from reelwright.operators.sizing import split_count
+from reelwright.sources import jdbc, workspace
 from reelwright.sources.inputs import CatalogTables, DocumentStore, Files, read_table
 from reelwright.sources.jdbc import Database, embedded_database
-from tests.support import assert_same_rows, plan_of, rows_of, source_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, source_of
 
 REVIEWS = [("71", 1, '行\r\n"👍" ', 5, datetime(2018, 12, 1, 2, 3, 4, 567891)), ("x", *[None] * 4)]
 
@@ -34,6 +35,15 @@ def test_filters_run_in_the_database(spark):
         assert rows_of(large) == [(4,)]
 
 
+def test_a_large_table_is_read_in_ranges_that_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(jdbc, "ROWS_PER_RANGE", 10)
+    rows = [("a", key) for key in [None, -(2**40), 7, *range(40)]]
+    with embedded_database(spark) as database:
+        stored = database.replace("keyed", frame(spark, rows, "name string, key bigint"))
+        assert split_count(stored) == 4
+        assert_same_rows(rows_of(stored), rows)
+
+
 def test_a_copy_with_surplus_rows_is_written_again(spark, monkeypatch):
     counts = iter([6, 5, 6, 6, 6])
     monkeypatch.setattr(Database, "count", lambda database, name: next(counts))
