@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelwright").setLevel(logging.INFO)
-    with build_session(f"reelwright {arguments.job.__name__}") as spark:
+    with build_session(f"reelwright {arguments.job.__name__}", dict(arguments.conf)) as spark:
         try:
             run(spark, arguments)
         finally:
@@ -98,7 +98,7 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_shared_options(command: argparse.ArgumentParser, is_stream: bool) -> None:
-    add = command.add_argument_group("input and output").add_argument
+    add = command.add_argument_group("options of all jobs").add_argument
     settings = {"type": _read_settings, "default": {}, "metavar": "FILE"}
     sources = "a folder of tables, a JDBC URL, catalog:DATABASE or connector:FORMAT"
     add("--source", required=not is_stream, help=sources)
@@ -106,6 +106,7 @@ def _add_shared_options(command: argparse.ArgumentParser, is_stream: bool) -> No
     add("--format", default="parquet", help="the format of input files (default: parquet)")
     add("--warehouse", required=True, metavar="FOLDER", help="where tables and progress are kept")
     add("--warehouse-name", default="reelwright", metavar="NAME", help="its database for SQL")
+    add("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     if is_stream:
         add("--inbox", required=True, metavar="FOLDER", help="has a subfolder per arriving table")
         add("--interval", help="such as '1 minute'; without it, work off what has arrived and end")
@@ -131,6 +132,11 @@ def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Paramet
     command.add_argument("--" + parameter.name.replace("_", "-"), **option)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _read_settings(path: str) -> dict[str, str]:
     """Connection settings come from a file, which keeps passwords off the command line."""
     return {key: str(value) for key, value in json.loads(Path(path).read_text()).items()}

@@ -11,8 +11,8 @@ _FIXED_POINT_ONE = float(1 << 62)
 
 
 def comparable(score: Column) -> Column:
-    """The score to ``TIE_DECIMALS`` decimals as an integer, to rank and to test thresholds by."""
-    return F.floor(score * 10**TIE_DECIMALS + 0.5)
+    """The score in whole units of its last decimal, to rank and to test thresholds by."""
+    return F.rint(score * 10**TIE_DECIMALS)
 
 
 def to_fixed_point(part: Column) -> Column:

@@ -92,7 +92,7 @@ def _best(
     is_first[1:] = (rows[1:] != rows[:-1]) | (ids[1:] != ids[:-1])
     scores = np.maximum.reduceat(scores, np.flatnonzero(is_first))
     rows, ids = rows[is_first], ids[is_first]
-    merit = np.floor(scores * 10**TIE_DECIMALS + 0.5) if near_ties else scores
+    merit = np.rint(scores * 10**TIE_DECIMALS) if near_ties else scores
     places = np.arange(len(rows)) - np.searchsorted(rows, rows)
     best = np.lexsort((-merit, rows))[places < wanted[rows]]
     return rows[best], ids[best], scores[best]

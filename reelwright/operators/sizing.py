@@ -22,7 +22,7 @@ def core_count(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, needed: float = 0) -> int:
     """Tasks for a stage whose work is far larger than its input, which Spark cannot foresee."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, core_count(spark), min(math.ceil(needed), MAX_TASKS))
 
 

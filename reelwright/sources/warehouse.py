@@ -79,11 +79,14 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {table} ({schema}) {layout} LOCATION {location}")
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        version = self.ledger(name).last(None, None)
-        if version is None:
-            return self.spark.table(self.qualified(name))
-        return self.spark.read.parquet(self.version_folder(name, int(version[0])))
+        """The current rows of a table, also of one that another process has replaced."""
+        table = self.qualified(name)
+        if version := self.ledger(name).last(None, None):
+            folder = self.version_folder(name, int(version[0]))
+            is_declared = self.spark.catalog.tableExists(table)
+            known = self.spark.table(table) if is_declared else self.spark.read.parquet(folder)
+            self.declare(name, known.schema.toDDL(), folder)
+        return self.spark.table(table)
 
     def version_folder(self, name: str, version: int) -> str:
         """Where a version of a replaced table lies. Versions take turns in a few folders."""
@@ -113,7 +116,7 @@ class Warehouse:
 
     def overwrite_by_position(self, name: str, rows: DataFrame) -> DataFrame:
         """Refill an existing table, matching columns by position and keeping its definition."""
-        rows.write.insertInto(self.qualified(name), overwrite=True)
+        rows.toDF(*self.read(name).columns).write.insertInto(self.qualified(name), overwrite=True)
         return self.read(name)
 
 
