@@ -2,7 +2,7 @@
 
 from reelwright.plans.catalog import audits, merge, titles
 from reelwright.plans.ingest import catch_up, daily, quality
-from reelwright.plans.ratings import co_rating, evaluation, factors, prepare, statistics
+from reelwright.plans.ratings import co_rating, evaluation, factors, links, prepare, statistics
 from reelwright.plans.recommend import agreement, refresh, shelves
 from reelwright.plans.tags import embedded, features, neighbors, pairs, related
 from reelwright.plans.text import clouds, insights, segmenting
@@ -33,6 +33,7 @@ BATCH_JOBS = (
     titles.title_alias_groups,
     audits.audit_catalog_dedup,
     audits.catalog_source_overlap,
+    audits.catalog_score_agreement,
     audits.catalog_daily_changes,
     # Review texts
     clouds.review_word_clouds,
@@ -67,6 +68,7 @@ BATCH_JOBS = (
     neighbors.similar_items_pruned,
     neighbors.similar_item_groups,
     related.related_tags,
+    related.audit_tag_spellings,
     embedded.similar_items_word2vec,
     embedded.similar_item_candidates_word2vec,
     embedded.similar_items_word2vec_top_k,
@@ -82,6 +84,7 @@ BATCH_JOBS = (
     prepare.union_ratings,
     prepare.split_ratings,
     prepare.upsert_latest_ratings,
+    links.audit_rating_links,
     statistics.top_rated_media_per_type,
     statistics.rating_baseline_rmse,
     statistics.rating_biases,
@@ -95,6 +98,7 @@ BATCH_JOBS = (
     factors.als_top_users_per_media,
     factors.recommend_from_saved_model,
     factors.als_recommend_for_active_users,
+    factors.recommend_to_new_users,
     evaluation.als_holdout_predictions,
     evaluation.als_tuning,
     evaluation.recommendation_hit_rate,

@@ -1,6 +1,7 @@
-"""Reports on the crawls themselves: repeats, overlap between catalogues and daily changes."""
+"""Reports on the crawls themselves: repeats, overlap, agreement and daily changes."""
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from reelwright.operators.combine import union_labelled
 from reelwright.plans.catalog.listings import (
     SITES,
     is_complete_portal_row,
+    kept_listings,
     read_crawl,
     titled_crawl,
 )
+from reelwright.plans.catalog.merge import one_row_per_title
 from reelwright.plans.defaults import RUN_DATE
 from reelwright.sources.inputs import Source
 
@@ -65,6 +68,37 @@ def catalog_source_overlap(
     )
 
 
+def catalog_score_agreement(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show how closely each two catalogues agree on the scores of the titles that both rate.
+
+    This tells whose score can stand in for a missing one, and with what offset. Returns ``source,
+    other_source, title_count, mean_difference, correlation``.
+    """
+    comparisons = [
+        F.struct(
+            F.lit(site).alias("source"),
+            F.lit(other).alias("other_source"),
+            F.col(f"{site}_score").alias("score"),
+            F.col(f"{other}_score").alias("other_score"),
+        )
+        for site, other in combinations(SITES, 2)
+    ]
+    spreads = F.stddev_pop("score") * F.stddev_pop("other_score")
+    return (
+        one_row_per_title(kept_listings(spark, source, run_date))
+        .select(F.inline(F.array(*comparisons)))
+        .dropna()
+        .groupBy("source", "other_source")
+        .agg(
+            F.count("*").alias("title_count"),
+            F.avg(F.col("score") - F.col("other_score")).alias("mean_difference"),
+            F.try_divide(F.covar_pop("score", "other_score"), spreads).alias("correlation"),
+        )
+    )
+
+
 def catalog_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
     """List the seasons that were added, removed or changed from each crawl to the next.
 

@@ -82,7 +82,7 @@ def update_master_titles(
     Other titles stay. Returns the master table.
     """
     master = KeyedTable(warehouse, "master_titles", MASTER_SCHEMA, keys=["title"])
-    changes = _one_row_per_title(kept_listings(spark, source, run_date))
+    changes = one_row_per_title(kept_listings(spark, source, run_date))
 
     def newer(old: Column, new: Column) -> Column:
         return F.when(old["last_seen"] > new["last_seen"], old).otherwise(new)
@@ -108,7 +108,7 @@ def merge_catalogs_one_per_title(
     return update_master_titles(spark, source, run_date=run_date, warehouse=warehouse)
 
 
-def _one_row_per_title(kept: dict[str, DataFrame]) -> DataFrame:
+def one_row_per_title(kept: dict[str, DataFrame]) -> DataFrame:
     """Per title and catalogue, the least season id and then the greatest score, side by side."""
     offers = {
         site: rows.select(

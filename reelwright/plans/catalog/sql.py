@@ -132,6 +132,21 @@ SELECT real_title AS title, * EXCLUDE (real_title, create_date), create_date AS
 FROM latest {_chosen("main")} {_chosen("portal")} {_chosen("video")}
 {_chosen("critic", "rating_value")}"""
 
+SCORE_AGREEMENT = f"""
+WITH {_KEPT},
+chosen AS (
+    FROM kept_titles {_chosen("main")} {_chosen("portal")} {_chosen("video")}
+    {_chosen("critic", "rating_value")} WHERE {_TODAY}),
+scores AS (
+    SELECT real_title, unnest(range(4)) AS n, unnest(['main', 'portal', 'video', 'critic']) AS site,
+           unnest([main_score, portal_score, video_score, critic_score]) AS score
+    FROM chosen)
+SELECT a.site AS source, b.site AS other_source, count(*) AS title_count,
+       avg(a.score - b.score) AS mean_difference,
+       nullif(corr(a.score, b.score), 'nan'::DOUBLE) AS correlation
+FROM scores a JOIN scores b USING (real_title)
+WHERE a.n < b.n AND a.score IS NOT NULL AND b.score IS NOT NULL GROUP BY ALL"""
+
 REPEATED_TITLES = """
 FROM (
     SELECT 'main' AS source, create_date, title, count(*) AS row_count, min(season_id) AS kept_id,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import day_before, day_start
+from reelwright.functions.sampling import uniform_draw
 from reelwright.operators.combine import union_labelled
 from reelwright.operators.ranking import top_k
 from reelwright.plans.defaults import SEED
@@ -45,7 +46,7 @@ def is_recent(run_date: date) -> Column:
 
 def with_subset(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``subset``, 'train' or 'test', by a hash of the rating, so that reruns agree."""
-    draw = F.xxhash64(F.lit(seed), *RATING) / 2.0**64 + 0.5
+    draw = uniform_draw(seed, *RATING)
     return ratings.withColumn("subset", F.when(draw < test_share, "test").otherwise("train"))
 
 

@@ -105,3 +105,14 @@ users_0 AS (SELECT DISTINCT mid, 0::DOUBLE AS bias FROM ratings),
 {",".join(map(_sweep, range(1, 11)))}
 SELECT 'media' AS side, media_id AS id, n AS rating_count, bias FROM media_10
 UNION ALL SELECT 'user', * FROM users_10"""
+
+BROKEN_LINKS = f"""
+WITH {RATINGS}
+SELECT if(is_long, 'long_ratings', 'short_ratings') AS rating_table, count(*) AS row_count,
+       count(*) - count(mid) AS without_user,
+       count(*) - count(*) FILTER (if(is_long,
+           review_id IN (SELECT review_id FROM review_details),
+           review_id IN (SELECT review_id FROM short_reviews))) AS without_review,
+       count(*) - count(*) FILTER (
+           media_id IN (SELECT media_id FROM catalog_main)) AS without_listing
+FROM rating_rows GROUP BY is_long"""

@@ -1,13 +1,13 @@
-"""Which tags go together."""
+"""Which tags go together, and which are mere variants of each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.scores import comparable
-from reelwright.operators.pairs import both_orders
+from reelwright.operators.pairs import both_orders, top_partners
 from reelwright.operators.ranking import top_k
-from reelwright.operators.similarity.cooccurrence import co_occurrences
+from reelwright.operators.similarity.cooccurrence import co_occurrences, largest_baskets
 from reelwright.operators.skew import join_summary
+from reelwright.operators.terms import count_terms
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.tags.features import tag_lists
 from reelwright.sources.inputs import Source
@@ -26,8 +26,7 @@ def related_tags(spark: SparkSession, source: Source, *, k: int = TOP_K) -> Data
     """
     lists = tag_lists(spark, source).where(F.col("id").isNotNull())
     tagged = materialize(lists.select(F.explode("terms"), "id").toDF("id", "basket").distinct())
-    largest = tagged.groupBy("basket").count().orderBy(F.desc("count"), "basket").first()
-    on_largest = F.col("basket").eqNullSafe(largest.basket if largest else None)
+    on_largest = F.col("basket").isin(largest_baskets(tagged, 1))
     tags = tagged.groupBy("id").agg(
         F.count("*").alias("seasons"), F.count_if(on_largest).alias("flag")
     )
@@ -40,5 +39,21 @@ def related_tags(spark: SparkSession, source: Source, *, k: int = TOP_K) -> Data
         .where(F.col("shared") >= MIN_SHARED_SEASONS)
         .select("id", "other_id", "shared", cosine.alias("score"))
     )
-    related = top_k(both_orders(pairs), "id", [comparable(F.col("score")).desc(), "other_id"], k)
+    related = top_partners(both_orders(pairs), k)
     return related.toDF("tag", "related_tag", "shared_items", "cos_sim", "rank")
+
+
+def audit_tag_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """List the tags that differ from a commoner one only by case or surrounding spaces.
+
+    Tags are compared exactly, so each such variant hides a similarity. Returns ``tag, doc_freq,
+    usual_tag, usual_doc_freq``, by which the tag lists can be corrected.
+    """
+    plain = F.lower(F.trim("term")).alias("plain")
+    spellings = count_terms(tag_lists(spark, source)).select(plain, "term", "doc_freq")
+    usual = top_k(spellings, "plain", [F.desc("doc_freq"), "term"], 1).drop("rank")
+    return (
+        join_summary(spellings, usual.toDF("plain", "usual_tag", "usual_doc_freq"), "plain")
+        .where(F.col("term") != F.col("usual_tag"))
+        .select(F.col("term").alias("tag"), "doc_freq", "usual_tag", "usual_doc_freq")
+    )

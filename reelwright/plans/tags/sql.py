@@ -144,3 +144,9 @@ pairs AS (
 SELECT *, (row_number() OVER (
     PARTITION BY tag ORDER BY round(cos_sim, 9) DESC, related_tag))::INT AS rank
 FROM pairs QUALIFY rank <= 10"""
+
+SPELLING_VARIANTS = f"""
+WITH {_tags()}
+SELECT tag, doc_freq, first(tag) OVER alike AS usual_tag, max(doc_freq) OVER alike AS usual_doc_freq
+FROM vocabulary WINDOW alike AS (PARTITION BY lower(trim(tag, ' ')) ORDER BY doc_freq DESC, tag)
+QUALIFY tag <> usual_tag"""

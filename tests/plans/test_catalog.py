@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, plan_of, reopened
 EXPECTED = {
     audits.audit_catalog_dedup: sql.REPEATED_TITLES,
     audits.catalog_source_overlap: sql.SOURCE_OVERLAP,
+    audits.catalog_score_agreement: sql.SCORE_AGREEMENT,
     audits.catalog_daily_changes: sql.DAILY_CHANGES,
     merge.merge_catalogs: sql.MERGED_CATALOG,
     merge.catalog_title_types: sql.TITLE_GENRES,
@@ -24,7 +25,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_its_sql(check_job, job):
-    check_job(job, EXPECTED[job])
+    check_job(job)
 
 
 def test_a_late_run_for_an_earlier_day_does_not_undo_a_later_one(spark, awkward, warehouse):

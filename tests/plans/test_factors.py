@@ -12,7 +12,15 @@ from reelwright.plans.defaults import RUN_DATE
 from reelwright.plans.ingest.sql import START_OF_YESTERDAY
 from reelwright.plans.ratings import evaluation, factors, sql
 from reelwright.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, assert_symmetric, reopened, rows_of, run_sql, top_lists
+from tests.support import (
+    assert_same_rows,
+    assert_symmetric,
+    reopened,
+    rows_of,
+    run_sql,
+    source_of,
+    top_lists,
+)
 
 
 class Fit(NamedTuple):
@@ -88,6 +96,21 @@ def test_the_saved_model_recommends_unrated_media_to_active_users(spark, fit):
     assert_top_ten(factors.recommend_from_saved_model(spark, fit.folder, **options), pairs)
 
 
+def test_new_users_are_served_like_known_users_with_the_same_ratings(spark, fit):
+    ratings, shift = select("FROM ratings", fit.folder), 2**55
+    source = source_of(
+        spark,
+        long_ratings=[(None, *rating) for rating in ratings],
+        short_ratings=[(None, media, user + shift, score) for media, user, score in ratings],
+    )
+    listed = rows_of(factors.recommend_to_new_users(spark, source, warehouse=fit.warehouse))
+    rated = {(user, media) for media, user, _ in ratings}
+    expected = top_lists([pair for pair in fit.predictions() if pair[:2] not in rated], 10)
+    assert {(user - shift, rank): score for user, rank, _, score in listed} == pytest.approx(
+        {(user, rank): score for user, _, score, rank in expected}, abs=1e-4
+    )
+
+
 def test_holdout_predictions(spark, folder, warehouse):
     rows = evaluation.als_holdout_predictions(spark, folder, serving=warehouse).collect()
     assert_same_rows([row[:3] for row in rows], select("FROM ratings", folder))

@@ -21,7 +21,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_its_sql(check_job, job):
-    check_job(job, EXPECTED[job])
+    check_job(job)
 
 
 def test_daily_loads_append_unless_told_to_replace_their_day(spark, warehouse):

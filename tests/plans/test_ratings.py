@@ -6,13 +6,14 @@ from collections import Counter
 import pytest
 
 from reelwright.operators.models import biases
-from reelwright.plans.ratings import co_rating, prepare, sql, statistics
+from reelwright.plans.ratings import co_rating, links, prepare, sql, statistics
 from reelwright.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, source_of
 
 EXPECTED = {
     prepare.union_ratings: sql.COMBINED_RATINGS,
     prepare.upsert_latest_ratings: sql.LATEST_RATINGS,
+    links.audit_rating_links: sql.BROKEN_LINKS,
     statistics.top_rated_media_per_type: sql.GENRE_CHARTS,
     statistics.rating_baseline_rmse: sql.BASELINE_ERRORS,
     statistics.rating_biases: sql.BIASES,
@@ -23,7 +24,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_its_sql(check_job, job):
-    check_job(job, EXPECTED[job])
+    check_job(job)
 
 
 def test_the_split_is_complete_fair_and_independent_of_row_order(spark, folder):

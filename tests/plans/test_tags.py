@@ -23,12 +23,13 @@ EXPECTED = {
     neighbors.similar_items_pruned: sql.PAIRS_BY_UNCOMMON_TAGS,
     neighbors.similar_item_groups: sql.SIMILARITY_GROUPS,
     related.related_tags: sql.RELATED_TAGS,
+    related.audit_tag_spellings: sql.SPELLING_VARIANTS,
 }
 
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_its_sql(check_job, job):
-    check_job(job, EXPECTED[job])
+    check_job(job)
 
 
 def test_the_pairs_of_a_season_are_stored_together(spark, sample):

@@ -29,7 +29,7 @@ EXPECTED = {
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_replay_matches_its_sql(check_job, job):
-    check_job(job, EXPECTED[job])
+    check_job(job)
 
 
 @pytest.fixture
