@@ -113,6 +113,11 @@ def cosines_by_id(vectors: SparseVectors) -> DataFrame:
 
 
 def cosines_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
+    """Each pair of different ids once, if their greatest cosine reaches a threshold."""
+    return best_per_pair(links_at_least(left, right, threshold))
+
+
+def links_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
     """The ``cosines`` that reach a threshold when compared to nine decimals; some may repeat."""
     floor = max(threshold - TIE_MARGIN, ANY_POSITIVE)
     if _tiles_pay(left, right):

@@ -69,13 +69,13 @@ class Tiles:
 
 
 def tile_by_key(
-    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int, costly_keys: int = 0
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int, min_tasks: int = 0
 ) -> Tiles:
     """Bring together the rows with equal keys, without any key's work landing in one task.
 
     Each side of a large key is cut into parts of about ``tile_rows`` rows, and every part goes to
     every part of the other side. Small keys are neither cut nor copied. The number of tasks
-    follows from those tiles, and from the ``costly_keys`` that are known to fill a tile each.
+    follows from those tiles; ``min_tasks`` raises it where small keys are costly too.
     """
     spark = left.sparkSession
     large = _parts_of_large_keys(left, right, keys, tile_rows)
@@ -85,7 +85,7 @@ def tile_by_key(
         right = _copy_to_parts(right.join(parts, keys, "left"), own="right", opposite="left")
         keys = [*keys, "left_part", "right_part"]
     tiles = large["left_parts"].to_numpy() @ large["right_parts"].to_numpy()
-    tasks = task_count(spark, max(tiles, costly_keys) / TILES_PER_TASK)
+    tasks = task_count(spark, max(tiles / TILES_PER_TASK, min_tasks))
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 

@@ -10,12 +10,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple, Protocol, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.sources.folders import make_folder
+from reelwright.sources.folders import make_folder, open_path
 from reelwright.sources.ledger import Ledger
 from reelwright.sources.workspace import scratch_folder
 
@@ -52,6 +53,9 @@ class Warehouse:
         self.database = database
         location = _text(self.folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+        home = spark.catalog.getDatabase(_identifier(database)).locationUri
+        if open_path(spark, unquote(home))[0] != open_path(spark, unquote(self.folder))[0]:
+            raise ValueError(f"The database {database} belongs to {home}; choose another name")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -148,7 +152,10 @@ class DayTable:
         rows.select(self.read().columns).write.insertInto(self._table, overwrite=True)
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
-        """Replace one day, even by no rows at all. The rows need no ``day`` column."""
+        """Clear one day and write it anew, even with no rows. The rows need no ``day`` column.
+
+        If this fails, the day stays empty until it is run again.
+        """
         columns = rows.to(self.read().drop("day").schema)
         columns.write.save(f"{self._folder}/day={day}", self._format, mode="overwrite")
         self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS PARTITION (day = '{day}')")

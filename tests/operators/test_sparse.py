@@ -76,8 +76,9 @@ def test_cosines_by_id_keep_the_greatest(vectors):
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.7, 1.0])
-def test_thresholds(vectors, threshold):
-    expected = [pair for pair in brute_force() if round(pair[2], 9) >= threshold]
+def test_thresholds_give_each_pair_of_ids_once(vectors, threshold):
+    greatest = top_lists(brute_force(), len(VECTORS))
+    expected = [pair[:3] for pair in greatest if round(pair[2], 9) >= threshold]
     assert_same_rows(rows_of(sparse.cosines_at_least(vectors, vectors, threshold)), expected)
 
 

@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from itertools import permutations, product
 from typing import NamedTuple
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from reelwright.plans.defaults import RUN_DATE
+from reelwright.operators.sizing import side_by_side
 from reelwright.plans.ingest.sql import START_OF_YESTERDAY
 from reelwright.plans.ratings import evaluation, factors, sql
 from reelwright.sources.warehouse import Warehouse
@@ -23,13 +25,17 @@ from tests.support import (
 )
 
 
-class Fit(NamedTuple):
+class Runs(NamedTuple):
+    """What each job has returned and stored for one folder."""
+
     folder: str
     warehouse: Warehouse
-    rows: list[tuple]
+    chosen_media: list[int]
+    rows: dict[Callable, list[Row]]
 
     def side(self, name: str) -> dict[int, np.ndarray]:
-        return {key: np.array(vector) for side, key, _, vector in self.rows if side == name}
+        rows = self.rows[factors.als_factors]
+        return {row.id: np.array(row.features) for row in rows if row.side == name}
 
     def predictions(self) -> list[tuple]:
         pairs = product(self.side("user").items(), self.side("media").items())
@@ -44,76 +50,87 @@ def root_mean_square(errors) -> float:
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
-def assert_top_ten(listed, pairs):
-    reordered = [(own, other, score, rank) for own, rank, other, score in rows_of(listed)]
+def assert_top_ten(listed: list[Row], pairs: list[tuple]) -> None:
+    reordered = [(own, other, score, rank) for own, rank, other, score in listed]
     assert_same_rows(reordered, top_lists(pairs, 10, decimals=13))
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def fit(request, spark):
+def runs(request, spark):
     folder, warehouse = request.getfixturevalue(request.param), Warehouse.scratch(spark)
-    return Fit(folder, warehouse, rows_of(factors.als_factors(spark, folder, warehouse=warehouse)))
-
-
-def test_factors_explain_the_ratings(fit):
-    ratings = select("FROM ratings", fit.folder)
+    chosen = sorted({media for media, *_ in select("FROM ratings", folder)})[::2]
+    options = {
+        evaluation.recommendation_hit_rate: {},
+        evaluation.als_holdout_predictions: {"serving": warehouse},
+        factors.als_recommend_for_active_users: {},
+        factors.similar_media_als: {"serving": warehouse},
+        factors.similar_media_als_top_k: {},
+        factors.als_top_media_per_user: {},
+        factors.als_top_users_per_media: {"media_ids": [*chosen, -99]},
+        factors.als_factors: {"warehouse": warehouse},
+    }
+    rows = side_by_side(lambda job: job(spark, folder, **options[job]).collect(), options)
+    return Runs(folder, warehouse, chosen, rows)
+
+
+def test_factors_explain_the_ratings(runs):
+    ratings = select("FROM ratings", runs.folder)
     counts = Counter(key for rating in ratings for key in zip(("media", "user"), rating))
-    assert_same_rows([row[:3] for row in fit.rows], [(*key, n) for key, n in counts.items()])
-    users, media = fit.side("user"), fit.side("media")
+    exported = [row[:3] for row in runs.rows[factors.als_factors]]
+    assert_same_rows(exported, [(*key, count) for key, count in counts.items()])
+    users, media = runs.side("user"), runs.side("media")
     error = root_mean_square(score - users[user] @ media[key] for key, user, score in ratings)
     assert error < 0.75 * np.std([score for *_, score in ratings])
 
 
-def test_similar_media(spark, fit, warehouse):
-    units = {key: v / np.linalg.norm(v) for key, v in fit.side("media").items() if v.any()}
+def test_similar_media(runs):
+    units = {key: v / np.linalg.norm(v) for key, v in runs.side("media").items() if v.any()}
     cosines = [(a, b, float(units[a] @ units[b])) for a, b in permutations(units, 2)]
     positive = [pair for pair in cosines if pair[2] > 0]
-    found = rows_of(factors.similar_media_als(spark, fit.folder, serving=warehouse))
-    assert_same_rows(found, positive)
-    assert_symmetric(found)
-    [(spread,)] = select("SELECT stddev_pop(score) FROM ratings", fit.folder)
-    assert 0 < warehouse.read("als_training_error").first().rmse < spread
-    assert_top_ten(factors.similar_media_als_top_k(spark, fit.folder), positive)
+    assert_same_rows(runs.rows[factors.similar_media_als], positive)
+    assert_symmetric(runs.rows[factors.similar_media_als])
+    assert_top_ten(runs.rows[factors.similar_media_als_top_k], positive)
+    [(spread,)] = select("SELECT stddev_pop(score) FROM ratings", runs.folder)
+    assert 0 < runs.warehouse.read("als_training_error").first().rmse < spread
 
 
-def test_top_media_per_user(spark, fit):
-    assert_top_ten(factors.als_top_media_per_user(spark, fit.folder), fit.predictions())
+def test_top_media_per_user(runs):
+    assert_top_ten(runs.rows[factors.als_top_media_per_user], runs.predictions())
 
 
-def test_top_users_of_chosen_media(spark, fit):
-    chosen = sorted(fit.side("media"))[::2]
-    listed = factors.als_top_users_per_media(spark, fit.folder, media_ids=[*chosen, -99])
-    pairs = [(media, user, score) for user, media, score in fit.predictions() if media in chosen]
-    assert_top_ten(listed, pairs)
+def test_top_users_of_chosen_media(runs):
+    turned = [(media, user, score) for user, media, score in runs.predictions()]
+    pairs = [pair for pair in turned if pair[0] in runs.chosen_media]
+    assert_top_ten(runs.rows[factors.als_top_users_per_media], pairs)
 
 
-def test_the_saved_model_recommends_unrated_media_to_active_users(spark, fit):
+def test_active_users_get_unrated_media(runs):
     recent = f"SELECT mid FROM rating_rows WHERE ctime >= {START_OF_YESTERDAY}"
-    active = set(select(recent, fit.folder))
-    rated = set(select("SELECT mid, media_id FROM ratings", fit.folder))
-    pairs = [pair for pair in fit.predictions() if pair[:1] in active and pair[:2] not in rated]
-    options = {"run_date": RUN_DATE, "warehouse": reopened(fit.warehouse)}
-    assert_top_ten(factors.recommend_from_saved_model(spark, fit.folder, **options), pairs)
+    active = set(select(recent, runs.folder))
+    rated = set(select("SELECT mid, media_id FROM ratings", runs.folder))
+    pairs = [pair for pair in runs.predictions() if pair[:1] in active and pair[:2] not in rated]
+    assert_top_ten(runs.rows[factors.als_recommend_for_active_users], pairs)
 
 
-def test_new_users_are_served_like_known_users_with_the_same_ratings(spark, fit):
-    ratings, shift = select("FROM ratings", fit.folder), 2**55
+def test_new_users_are_served_like_known_users_with_the_same_ratings(spark, runs):
+    ratings, shift = select("FROM ratings", runs.folder), 2**55
     source = source_of(
         spark,
         long_ratings=[(None, *rating) for rating in ratings],
         short_ratings=[(None, media, user + shift, score) for media, user, score in ratings],
     )
-    listed = rows_of(factors.recommend_to_new_users(spark, source, warehouse=fit.warehouse))
+    saved = reopened(runs.warehouse)
+    listed = rows_of(factors.recommend_to_new_users(spark, source, warehouse=saved))
     rated = {(user, media) for media, user, _ in ratings}
-    expected = top_lists([pair for pair in fit.predictions() if pair[:2] not in rated], 10)
+    expected = top_lists([pair for pair in runs.predictions() if pair[:2] not in rated], 10)
     assert {(user - shift, rank): score for user, rank, _, score in listed} == pytest.approx(
         {(user, rank): score for user, _, score, rank in expected}, abs=1e-4
     )
 
 
-def test_holdout_predictions(spark, folder, warehouse):
-    rows = evaluation.als_holdout_predictions(spark, folder, serving=warehouse).collect()
-    assert_same_rows([row[:3] for row in rows], select("FROM ratings", folder))
+def test_holdout_predictions(runs):
+    rows = runs.rows[evaluation.als_holdout_predictions]
+    assert_same_rows([row[:3] for row in rows], select("FROM ratings", runs.folder))
     train = [row for row in rows if row.subset == "train"]
     users, media = {row.mid for row in train}, {row.media_id for row in train}
     known = [row for row in rows if row.mid in users and row.media_id in media]
@@ -123,7 +140,13 @@ def test_holdout_predictions(spark, folder, warehouse):
         for subset in ("train", "test")
     )
     assert train_error < min(test_error, 0.75 * np.std([row.score for row in rows]))
-    assert warehouse.read("als_holdout_error").first().rmse == pytest.approx(test_error)
+    assert runs.warehouse.read("als_holdout_error").first().rmse == pytest.approx(test_error)
+
+
+def test_hit_rate(runs):
+    [(*counts, als_hits)] = runs.rows[evaluation.recommendation_hit_rate]
+    assert [tuple(counts)] == rows_of(run_sql(sql.POPULARITY_HITS, runs.folder))
+    assert 0 < als_hits <= counts[1]
 
 
 def test_tuning_marks_the_least_test_error(spark, sample):
@@ -136,9 +159,3 @@ def test_tuning_marks_the_least_test_error(spark, sample):
     for factor_count in (5, 10):
         loose, tight = settings[factor_count, 1], settings[factor_count, 100]
         assert loose.train_rmse < min(tight.train_rmse, loose.test_rmse)
-
-
-def test_hit_rate(spark, folder):
-    [(*counts, als_hits)] = rows_of(evaluation.recommendation_hit_rate(spark, folder))
-    assert [tuple(counts)] == rows_of(run_sql(sql.POPULARITY_HITS, folder))
-    assert 0 < als_hits <= counts[1]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelwright.sources.warehouse import KEPT_VERSIONS, DayTable, KeyedTable
+from reelwright.sources.warehouse import KEPT_VERSIONS, DayTable, KeyedTable, Warehouse
 from tests.support import assert_same_rows, frame, plan_of, reopened, rows_of
 
 MONDAY, TUESDAY = date(2018, 12, 17), date(2018, 12, 18)
@@ -35,6 +35,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(rows_of(reopened(warehouse).read("numbers")), [(0,), (1,)])
 
 
+def test_two_folders_cannot_share_a_database(spark, warehouse, tmp_path):
+    assert Warehouse(spark, f"{warehouse.folder}/", warehouse.database).folder == warehouse.folder
+    Warehouse(spark, tmp_path / "a b", "spaced")
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, tmp_path, "spaced")
+
+
 def test_days_are_appended_and_replaced_separately(spark, warehouse):
     table, schema = DayTable(warehouse, "days", "n int"), "n int, day date"
     table.append(frame(spark, [(1, MONDAY), (2, TUESDAY)], schema))

@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,11 @@ def test_help_lists_every_job(capsys):
     assert all(job.__name__ in listed for job in (*BATCH_JOBS, *STREAMS))
 
 
+def test_the_documentation_lists_every_job():
+    listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert all(f"`{job.__name__}`" in listed for job in (*BATCH_JOBS, *STREAMS))
+
+
 def test_options_follow_the_jobs_signature():
     words = ["ingest_reviews_daily", *PLACES, "--cutoff-ms", "5", "--replace-day"]
     daily = cli.parse_arguments(words)
