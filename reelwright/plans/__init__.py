@@ -3,4 +3,7 @@
 A job is called as ``job(spark, source, **options)`` and returns its result as a DataFrame. Jobs
 that store tables take a ``warehouse`` or a ``serving`` store; without one they work in a scratch
 warehouse. Each subject's ``sql`` module states the same results in DuckDB's SQL, for the tests.
+
+A few jobs rehearse an incremental one from scratch, with a stop or a repeated batch on the way.
+Their docstrings name the job to schedule instead.
 """

@@ -1,5 +1,6 @@
 """A daily load that selects reviews by arrival, so that late documents are not lost."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
@@ -20,6 +21,8 @@ from reelwright.sources.inputs import Source, read_table
 from reelwright.sources.warehouse import DayTable, Warehouse
 from reelwright.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # The site's local time at which the daily load starts.
 LOAD_TIME = time(3, tzinfo=SITE_ZONE)
 
@@ -48,6 +51,7 @@ def load_arrived_reviews(
     for kind in kinds:
         finished = [datetime.fromisoformat(run) for _, run in progress.entries(kind, None)]
         if any(run >= run_time for run in finished):
+            logger.info("The %s reviews up to %s are already loaded", kind, run_time)
             continue
         since = max((run for run in finished if run.date() < run_time.date()), default=None)
         loaded = tables[kind].read().where(F.col("day") < day)

@@ -81,6 +81,8 @@ def test_running_clouds_take_each_day_once(spark, warehouse):
 
     assert cloud_after(17) == [(7, "剧情", 2, 2)]
     assert cloud_after(18) == cloud_after(18) == [(7, "好看", 3, 2)]
+    with pytest.raises(ValueError, match="No short reviews"):
+        cloud_after(19)
 
 
 def test_stop_words_from_a_given_file(spark, tmp_path):
