@@ -43,6 +43,18 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def hash_ranges(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, lane: int = 0
+) -> np.ndarray:
+    """A hash of each short range of hashed ``values``; lanes 0 and 1 are independent."""
+    base = int(MULTIPLIERS[lane])
+    powers, inverses = (
+        np.full(len(values), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64))
+    )
+    sums = np.append(np.uint64(0), (values * powers).cumsum())
+    return mix((sums[starts + lengths] - sums[starts]) * inverses[starts])
+
+
 def changes(*keys: np.ndarray) -> np.ndarray:
     """Whether each position starts a run of equal keys."""
     starts = np.zeros(len(keys[0]), bool)

@@ -4,14 +4,17 @@ The operators return texts, ids and spans. These reports reduce the bulky ones t
 two runs or two releases of a corpus can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.llm.dedup import exact, jaccard, substrings
+from reelwright.llm.filters import language, toxicity
 from reelwright.llm.tokens import attribution, bpe, packing
 from reelwright.llm.tokens.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +22,51 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is in the fixed quarter that models are measured on and never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and locate its offending sentences."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(documents.where(~held_out()).join(labels, "doc_id"))
+    return toxicity.score(documents, model, sentence_threshold=TOXIC_FROM).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document."""
+    documents = read_corpus_table(spark, folder, "documents")
+    identified = language.identify(documents, language.train(documents.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document which of the documents with the same text stays."""
+    return exact.deduplicate(read_corpus_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that chains of 80% similar five-word shingle sets connect."""
+    return jaccard.near_copy_groups(read_corpus_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeats of twenty words or more, with a digest of the words that each document keeps."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return substrings.remove_repeats(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed_words"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the text."""
     vocabulary = Vocabulary.load(tokenizer)

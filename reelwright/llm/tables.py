@@ -80,3 +80,15 @@ def number_rows(rows: DataFrame, *order: str) -> DataFrame:
         .withColumn("position", F.col("position") + F.col("shift"))
         .drop("range_no", "shift")
     )
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that none ends within a (bounded) group."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_group = rows[key].index(rows[key][-1]).as_py()
+        if last_group:
+            yield rows[:last_group]
+        unfinished = [rows[last_group:]]
+    yield from unfinished
