@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.dedup import exact, jaccard, substrings
 from reelwright.llm.filters import language, toxicity
+from reelwright.llm.pages.differencing import extract_main_text
+from reelwright.llm.search.posting_lists import nearest_neighbors
 from reelwright.llm.tokens import attribution, bpe, packing
 from reelwright.llm.tokens.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.3
+QUERY_EVERY = 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,6 +70,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every crawled page."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the twenty largest inner products of every twentieth embedding among all others."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbors(embeddings, is_query=F.col("vec_id") % QUERY_EVERY == 0)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the text."""
     vocabulary = Vocabulary.load(tokenizer)
