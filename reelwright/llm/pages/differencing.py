@@ -6,6 +6,7 @@ to meet the list of its shared lines.
 """
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 import zstandard
@@ -35,62 +36,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
     pages = one_row_per_id(pages.select("page_id", "url", html), "page_id")
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        codec = zstandard.ZstdCompressor(level=1)
-        for rows in _chunked(batches):
-            packed = [codec.compress(page.as_buffer()) for page in rows["html"]]
-            yield struct_array(html=pa.array(packed, pa.binary()))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        codec = zstandard.ZstdDecompressor()
-        for rows in _chunked(batches):
-            texts = []
-            for packed, shared in zip(rows["html"].to_pylist(), rows["shared"].to_pylist()):
-                lines = article_lines(read_lines(codec.decompress(packed).decode()), set(shared or ()))
-                texts.append(" ".join(line.text for line in lines))
-            yield struct_array(text=pa.array(texts, pa.string()))
-
-    packed = annotate(pages, compress, "html binary", html=F.col("html"))
+    packed = annotate(pages, _compress, "html binary", html=F.col("html"))
     compared = packed.join(store(shared_lines(pages)), "page_id", "left")
-    return annotate(compared, extract, "text string", html=F.col("html"), shared=F.col("shared")).select(
+    extracted = annotate(compared, _extract, "text string", html=F.col("html"), shared=F.col("shared"))
+    return extracted.select(
         "page_id",
         "url",
         "text",
         F.length("text").cast("bigint").alias("n_chars"),
-        F.coalesce(F.array_size("shared"), F.lit(0)).alias("n_shared_lines"),
+        F.zeroifnull(F.array_size("shared")).alias("n_shared_lines"),
     )
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """``page_id, shared``: the positions of the lines that align with those of every neighbor.
+    """``page_id, shared``: the positions of the lines that align with those of the nearest page.
 
-    A page's neighbors are the first pages of the nearest other path on either side, in the sorted
-    paths of its host. Asking both keeps a copy of the article at one of them from deleting it.
+    Among the sorted paths of a host, a page lies between two other paths, each represented by its
+    first page. The nearer one has more folders in common with it. If they are equally near, a line
+    must be in both, so that a copy of the article at one of them deletes nothing.
     """
-
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        for rows in _chunked(batches):
-            keys = [[line.key() for line in read_lines(html)] for html in rows["html"].to_pylist()]
-            yield struct_array(keys=pa.array(keys, pa.list_(pa.int64())))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        for batch in batches:
-            shared = []
-            for keys, neighbors in zip(batch["keys"], batch["neighbors"]):
-                own = keys.values.to_numpy().tolist()
-                others = (neighbor.values.to_numpy().tolist() for neighbor in neighbors)
-                shared.append(sorted(set.intersection(*(set(common_subsequence(own, other)) for other in others))))
-            yield struct_array(shared=pa.array(shared, pa.list_(pa.int32())))
-
-    outlines = store(
-        annotate(pages.where("url IS NOT NULL"), outline, "keys array<bigint>", html=F.col("html")).select(
-            "page_id",
-            F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
-            F.regexp_extract("url", _URL, 2).alias("path"),
-            "keys",
-        )
-    ).where(F.size("keys") > 0)
+    outlined = annotate(pages.where("url IS NOT NULL"), _outline, "keys array<bigint>", html=F.col("html"))
+    host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
+    outlines = store(outlined.select("page_id", F.lower(host).alias("host"), path.alias("path"), "keys"))
+    outlines = outlines.where(F.size("keys") > 0)
     paths = outlines.groupBy("host", "path").agg(F.min_by("keys", "page_id").alias("keys"))
     # Numbering all paths in one order spreads a large host over many tasks, unlike a window by host.
     offers = number_rows(paths, "host", "path").withColumn("step", F.explode(F.lit([-1, 0, 1])))
@@ -99,14 +67,51 @@ def shared_lines(pages: DataFrame) -> DataFrame:
         offers.groupBy("host", (F.col("position") + F.col("step")).alias("position"))
         .agg(
             F.max(F.when(itself, F.col("path"))).alias("path"),
-            F.collect_list(F.when(~itself, F.col("keys"))).alias("neighbors"),
+            F.collect_list(F.when(~itself, F.struct("path", "keys"))).alias("neighbors"),
         )
         .where(F.size("neighbors") > 0)
     )
-    paired = outlines.join(neighbors, ["host", "path"])
-    aligned = annotate(paired, align, "shared array<int>", keys=F.col("keys"), neighbors=F.col("neighbors"))
+    inputs = {name: F.col(name) for name in ("path", "keys", "neighbors")}
+    aligned = annotate(outlines.join(neighbors, ["host", "path"]), _align, "shared array<int>", **inputs)
     return aligned.where(F.size("shared") > 0).select("page_id", "shared")
 
 
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+    for rows in _chunked(batches):
+        keys = [[line.key() for line in read_lines(html)] for html in rows["html"].to_pylist()]
+        yield struct_array(keys=pa.array(keys, pa.list_(pa.int64())))
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+    def shared(path: str, keys: list[int], neighbors: list[dict]) -> list[int]:
+        folders = [commonprefix([path, other["path"]]).count("/") for other in neighbors]
+        nearest = (other for other, count in zip(neighbors, folders) if count == max(folders))
+        alignments = (set(common_subsequence(keys, other["keys"])) for other in nearest)
+        return sorted(set.intersection(*alignments))
+
+    for batch in batches:
+        positions = [shared(**page.as_py()) for page in batch.to_struct_array()]
+        yield struct_array(shared=pa.array(positions, pa.list_(pa.int32())))
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+    codec = zstandard.ZstdCompressor(level=1)
+    for rows in _chunked(batches):
+        packed = [codec.compress(page.as_buffer()) for page in rows["html"]]
+        yield struct_array(html=pa.array(packed, pa.binary()))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+    codec = zstandard.ZstdDecompressor()
+
+    def article(packed: bytes, shared: list[int] | None) -> str:
+        lines = read_lines(codec.decompress(packed).decode())
+        return " ".join(line.text for line in article_lines(lines, set(shared or ())))
+
+    for rows in _chunked(batches):
+        texts = map(article, rows["html"].to_pylist(), rows["shared"].to_pylist())
+        yield struct_array(text=pa.array(texts, pa.string()))
+
+
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in chunks(batch["html"]))

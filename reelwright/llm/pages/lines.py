@@ -11,7 +11,7 @@ import xxhash
 # Elements within a line of text.
 INLINE = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr
-    picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+    picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
 )
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,7 +21,7 @@ PROSE = frozenset(
     tfoot th thead tr ul""".split()
 )
 # Elements that the next one of their kind ends.
-SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 # Elements, and words of a class, id or role, that mark what is not part of an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 FURNITURE_WORDS = frozenset(
@@ -102,11 +102,15 @@ def read_lines(html: str) -> list[Line]:
             pieces.append((_decode(text), stack[-1]))
         if not tag or (tag := tag.lower()) in ("html", "head", "body"):
             continue
-        if pieces and tag not in INLINE:
+        if pieces and tag not in INLINE and not open_tags["svg"]:
             end_line()
-        if closing or (tag in SELF_ENDING and (tag == "p" or stack[-1].tag == tag)):
+        if closing:
             close(tag)
-        if not closing and tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
+        elif tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
+            if tag not in INLINE and not open_tags["svg"]:
+                close("p")
+            if tag in SELF_ENDING and stack[-1].tag == tag:
+                close(tag)
             stack.append(_enter(stack[-1], tag, attributes))
             open_tags[tag] += 1
     end_line()

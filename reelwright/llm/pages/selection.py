@@ -109,9 +109,11 @@ def _around_headline(own: dict[int, Line], body: Container) -> dict[int, Line]:
         return meeting_depth[trail[0]]
 
     reach = max((closeness(line) for line in own.values() if line.place.headline), default=0)
-    return {
-        place: line
-        for place, line in own.items()
-        if line.place.container.path == body.path
-        or (closeness(line) >= reach and (line.place.headline or 2 * line.link_chars <= len(line.text)))
-    }
+
+    def belongs(line: Line) -> bool:
+        container = line.place.container
+        is_link_list = 2 * line.link_chars > len(line.text) and not line.place.headline
+        is_near = container.path == body.path or closeness(line) >= reach
+        return container is body or (is_near and not is_link_list)
+
+    return {place: line for place, line in own.items() if belongs(line)}
