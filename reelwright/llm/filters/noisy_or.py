@@ -13,39 +13,40 @@ from reelwright.llm.arrays import changes, list_offsets, owners
 STEPS = 400
 LEARNING_RATE = 0.2
 # The L1 penalty that removes a cue whose documents other cues explain as well.
-PENALTY = 0.3
-_FIRST_BIAS, _FIRST_LEAK = -9.0, -5.0
+PENALTY = 0.1
+# The log-odds that a sentence starts from. Hazards are counted from here, so that no number of
+# sentences without a cue adds up to a toxic document.
+BIAS = -9.0
+_FIRST_LEAK = -5.0
 
 
 class Bags(NamedTuple):
     """Labelled documents as bags of sentences. Only the sentences that hold a cue are listed."""
 
     label: np.ndarray
-    n_sentences: np.ndarray
     bag_of_sentence: np.ndarray
     sentence: np.ndarray
     cue: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Bags":
-        """From rows of ``y, n_sentences`` and the parallel lists ``sentence`` and ``cue``."""
+        """From rows of ``y`` and the parallel lists ``sentence`` and ``cue``."""
         sentences, cues = rows["sentence"].combine_chunks(), rows["cue"].combine_chunks()
         bag = owners(list_offsets(cues))
         new = changes(bag, sentences.flatten().to_numpy())
-        label, n_sentences = rows["y"].to_numpy(), rows["n_sentences"].to_numpy()
-        return cls(label, n_sentences, bag[new], new.cumsum() - 1, cues.flatten().to_numpy())
+        return cls(rows["y"].to_numpy(), bag[new], new.cumsum() - 1, cues.flatten().to_numpy())
 
 
 class Fit(NamedTuple):
-    """Log-odds: for each cue, for a sentence without cues, and for a label without a cause."""
+    """What each cue adds to a sentence's log-odds, and the log-odds of a label without a cause."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
     def hazards(self, sentence: np.ndarray, cue: np.ndarray, n_sentences: int) -> np.ndarray:
         """The hazard of each sentence, from the pairs of a sentence and a cue in it."""
-        return np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[cue], n_sentences))
+        log_odds = BIAS + np.bincount(sentence, self.weights[cue], n_sentences)
+        return np.logaddexp(0, log_odds) - np.logaddexp(0, BIAS)
 
     def noisy_or(self, hazard: np.ndarray) -> np.ndarray:
         """The scores of documents whose sentences have these total hazards."""
@@ -69,28 +70,24 @@ def rate_cues(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def fit(bags: Bags, strength: np.ndarray) -> Fit:
     """Minimize the penalized log loss with Adam, starting from each cue's guessed ``strength``."""
-    weights = np.log(strength / (1 - strength)) - _FIRST_BIAS
-    point = np.append(weights.clip(0), [_FIRST_BIAS, _FIRST_LEAK])
+    weights = np.log(strength / (1 - strength)) - BIAS
+    point = np.append(weights.clip(0), _FIRST_LEAK)
     momentum, scale = np.zeros_like(point), np.zeros_like(point)
     for step in range(STEPS):
-        slope = gradient(Fit(point[:-2], *point[-2:]), bags)
-        slope[:-2] += PENALTY
+        slope = gradient(Fit(point[:-1], point[-1]), bags)
+        slope[:-1] += PENALTY
         momentum += 0.1 * (slope - momentum)
         scale += 0.1 * (slope**2 - scale)
         point -= LEARNING_RATE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-3)
-        point[:-2] = point[:-2].clip(0)
-    return Fit(point[:-2], *point[-2:].tolist())
+        point[:-1] = point[:-1].clip(0)
+    return Fit(point[:-1], float(point[-1]))
 
 
 def gradient(model: Fit, bags: Bags) -> np.ndarray:
-    """The slope of the summed log loss in the weights, the bias and the leak."""
-    n_bags = len(bags.label)
+    """The slope of the summed log loss in the weights and the leak."""
     hazards = model.hazards(bags.sentence, bags.cue, len(bags.bag_of_sentence))
-    plain = bags.n_sentences - np.bincount(bags.bag_of_sentence, minlength=n_bags)
-    plain_hazard, leak_hazard = np.logaddexp(0, [model.bias, model.leak])
-    total = np.bincount(bags.bag_of_sentence, hazards, n_bags) + plain * plain_hazard
+    total = np.bincount(bags.bag_of_sentence, hazards, len(bags.label))
     by_bag = 1 - bags.label / model.noisy_or(total)
-    by_sentence = by_bag[bags.bag_of_sentence] * -np.expm1(-hazards)
+    by_sentence = by_bag[bags.bag_of_sentence] * -np.expm1(-hazards - np.logaddexp(0, BIAS))
     by_weight = np.bincount(bags.cue, by_sentence[bags.sentence], len(model.weights))
-    by_bias = by_sentence.sum() - (by_bag * plain).sum() * np.expm1(-plain_hazard)
-    return np.append(by_weight, [by_bias, -by_bag.sum() * np.expm1(-leak_hazard)])
+    return np.append(by_weight, by_bag.sum() / (1 + np.exp(-model.leak)))

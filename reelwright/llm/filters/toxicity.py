@@ -174,13 +174,9 @@ def _sample_bags(labelled: DataFrame, cues: np.ndarray, max_size: int) -> noisy_
                 sentences = Sentences(batch["text"][chunk], classes)
                 sentence, cue = sentences.find(known)
                 offsets = np.searchsorted(sentence, sentences.offsets)
-                yield struct_array(
-                    n_sentences=np.diff(sentences.offsets),
-                    sentence=list_array(offsets, sentence),
-                    cue=list_array(offsets, cue),
-                )
+                yield struct_array(sentence=list_array(offsets, sentence), cue=list_array(offsets, cue))
 
-    schema = "n_sentences bigint, sentence array<bigint>, cue array<bigint>"
+    schema = "sentence array<bigint>, cue array<bigint>"
     bags = annotate(labelled, kernel, schema, text=F.col("text"))
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     sample, share = store(bags.withColumn("lot", lot).drop("text")), 1.0
