@@ -66,7 +66,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return substrings.remove_repeats(documents).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed_words"
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
