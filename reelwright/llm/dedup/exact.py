@@ -55,7 +55,9 @@ def build_index(history: DataFrame) -> DataFrame:
     return store(entries.groupBy("shard").applyInArrow(build_shard, _INDEX_SCHEMA))
 
 
-def find_copies(documents: DataFrame, index: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+def find_copies(
+    documents: DataFrame, index: DataFrame, archive: DataFrame | None = None
+) -> DataFrame:
     """Group equal texts: ``doc_id, keep_id, group_size, kept, text_sha256, historical_id``.
 
     ``keep_id`` is the largest id among the equal ``documents``, and ``historical_id`` the winner
@@ -140,7 +142,8 @@ def _look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
     shards = index.agg(F.max("shards")).first()[0] or 1
     # Where the requests outnumber the history, each shard serves them in several parts.
     parts = max(1, math.ceil(digests.count() / shards / SHARD_DIGESTS))
-    requests = _distinct_digests(digests, shards).withColumn("part", F.pmod(F.hash("digest"), parts))
+    requests = _distinct_digests(digests, shards)
+    requests = requests.withColumn("part", F.pmod(F.hash("digest"), parts))
     copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     together = requests.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
     return together.applyInArrow(probe, "digest binary, indexed boolean, winner bigint")

@@ -1,9 +1,9 @@
 """Groups of near copies by an exact Jaccard join on word shingles, with count-vector R-trees.
 
 1. One scan reduces each document to a count vector and a digest. Equal sets join as one.
-2. Similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik 2006). The sets that
-   share such a shingle meet at the one with the least id, their hub. This deals the work out over
-   the cluster, so that no tree has to hold the corpus.
+2. Similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik 2006). The sets
+   that share such a shingle meet at the one with the least id, their hub. This deals the work out
+   over the cluster, so that no tree has to hold the corpus.
 3. Within each hub's neighborhood, an R-tree over the vectors rules out most pairs.
 4. Only documents with a surviving pair fetch their text, and those pairs are verified.
 
@@ -128,7 +128,11 @@ class _Join:
         sharing = Window.partitionBy("token", "salt")
         shared = store(
             postings.withColumn("salt", F.when(common, F.col("doc_id")))
-            .select("*", F.min("doc_id").over(sharing).alias("hub"), F.count("*").over(sharing).alias("n"))
+            .select(
+                "*",
+                F.min("doc_id").over(sharing).alias("hub"),
+                F.count("*").over(sharing).alias("n"),
+            )
             .where(common | (F.col("n") > 1))
             .groupBy(
                 F.when(common, F.col("token")).alias("token"),
@@ -236,10 +240,11 @@ def _across_cells(crowded: DataFrame, labels: DataFrame) -> DataFrame:
     )
     stray, lot = F.col("label") != F.col("largest"), F.xxhash64("hub", "doc_id")
     strays, cell, other = F.col("stray_cells"), F.col("cell"), F.col("other")
+    own_cell = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "main_cells"))
     met_cells = strays + F.when(stray, F.col("main_cells")).otherwise(0)
     return (
         labelled.join(layout, "hub")
-        .withColumn("cell", F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "main_cells")))
+        .withColumn("cell", own_cell)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met_cells - 1)))
         .select(
             F.xxhash64("hub", F.least(cell, other), F.greatest(cell, other)).alias("tile"),

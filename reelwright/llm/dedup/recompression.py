@@ -118,7 +118,9 @@ def _name_pairs(level: Symbols, round_no: int) -> tuple[Symbols, np.ndarray]:
     return pairs, new
 
 
-def _least_covering(first: np.ndarray, last: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+def _least_covering(
+    first: np.ndarray, last: np.ndarray, values: np.ndarray, size: int
+) -> np.ndarray:
     """For each position, the least value of the ranges that cover it.
 
     A range is written as two blocks of a power of two, and blocks hand their value to their halves.

@@ -185,7 +185,7 @@ class _Words:
         keys, digests, doc_ids, first, windows = (column[order] for column in (*columns, windows))
         original, groups = changes(keys, digests), run_offsets(keys)
         contested = row_sums(original.astype(np.int64), groups) > 1
-        verdicts = np.where(original, np.where(contested, _CONTESTED, _OPEN)[owners(groups)], _REPEAT)
+        verdicts = np.select([~original, contested[owners(groups)]], [_REPEAT, _CONTESTED], _OPEN)
         own_keys = mix(mix(doc_ids.view(np.uint64)) + first.view(np.uint64))
         witnesses = keys[groups[:-1][contested]]
         keys = np.append(np.where(verdicts == _OPEN, keys, own_keys), witnesses)

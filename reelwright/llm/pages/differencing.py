@@ -38,8 +38,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = one_row_per_id(pages.select("page_id", "url", html), "page_id")
     packed = annotate(pages, _compress, "html binary", html=F.col("html"))
     compared = packed.join(store(shared_lines(pages)), "page_id", "left")
-    extracted = annotate(compared, _extract, "text string", html=F.col("html"), shared=F.col("shared"))
-    return extracted.select(
+    inputs = {name: F.col(name) for name in ("html", "shared")}
+    return annotate(compared, _extract, "text string", **inputs).select(
         "page_id",
         "url",
         "text",
@@ -55,12 +55,12 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     first page. The nearer one has more folders in common with it. If they are equally near, a line
     must be in both, so that a copy of the article at one of them deletes nothing.
     """
-    outlined = annotate(pages.where("url IS NOT NULL"), _outline, "keys array<bigint>", html=F.col("html"))
     host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
-    outlines = store(outlined.select("page_id", F.lower(host).alias("host"), path.alias("path"), "keys"))
-    outlines = outlines.where(F.size("keys") > 0)
+    located = pages.where("url IS NOT NULL").withColumns({"host": F.lower(host), "path": path})
+    outlined = annotate(located, _outline, "keys array<bigint>", html=F.col("html"))
+    outlines = store(outlined.select("page_id", "host", "path", "keys")).where(F.size("keys") > 0)
     paths = outlines.groupBy("host", "path").agg(F.min_by("keys", "page_id").alias("keys"))
-    # Numbering all paths in one order spreads a large host over many tasks, unlike a window by host.
+    # Unlike a window by host, numbering all paths in one order spreads a large host over tasks.
     offers = number_rows(paths, "host", "path").withColumn("step", F.explode(F.lit([-1, 0, 1])))
     itself = F.col("step") == 0
     neighbors = (
@@ -72,7 +72,8 @@ def shared_lines(pages: DataFrame) -> DataFrame:
         .where(F.size("neighbors") > 0)
     )
     inputs = {name: F.col(name) for name in ("path", "keys", "neighbors")}
-    aligned = annotate(outlines.join(neighbors, ["host", "path"]), _align, "shared array<int>", **inputs)
+    paired = outlines.join(neighbors, ["host", "path"])
+    aligned = annotate(paired, _align, "shared array<int>", **inputs)
     return aligned.where(F.size("shared") > 0).select("page_id", "shared")
 
 

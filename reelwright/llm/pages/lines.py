@@ -10,8 +10,9 @@ import xxhash
 
 # Elements within a line of text.
 INLINE = frozenset(
-    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr
-    picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
+    nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var
+    wbr""".split()
 )
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -141,4 +142,5 @@ def _enter(outer: Place, tag: str, attributes: str) -> Place:
             article = article or container
         elif tag == "main" or "main" in given.get("role", ""):
             main = main or container
-    return Place(tag, container, furniture, link or tag == "a", headline or tag == "h1", article, main)
+    link, headline = link or tag == "a", headline or tag == "h1"
+    return Place(tag, container, furniture, link, headline, article, main)

@@ -87,7 +87,7 @@ def article_lines(lines: list[Line], shared: Collection[int]) -> list[Line]:
 
 
 def _heaviest(lines: Collection[Line], kind: str) -> Container | None:
-    """The article, main element or container with the most text outside links; the first on a tie."""
+    """The first article, main element or container with the most text outside links."""
     weights = Counter()
     for line in lines:
         if holder := getattr(line.place, kind):
@@ -96,7 +96,7 @@ def _heaviest(lines: Collection[Line], kind: str) -> Container | None:
 
 
 def _around_headline(own: dict[int, Line], body: Container) -> dict[int, Line]:
-    """Keep to the block that joins the body with the headline, and drop lists of links beside it."""
+    """Keep to the block that joins the body with the headline, less its lists of links."""
     meeting_depth, container = {}, body
     while container:
         meeting_depth[container], container = container.depth, container.parent

@@ -25,7 +25,8 @@ class CentroidGraph:
         points = points[np.unique(nearest(sample, points, 1)[0])]
         # The ring keeps every centroid within reach, however the data is clustered.
         ring = np.roll(np.arange(len(points)), -1)
-        return cls(points, np.column_stack([nearest(points, points, GRAPH_DEGREE + 1)[0][:, 1:], ring]))
+        neighbors = nearest(points, points, GRAPH_DEGREE + 1)[0][:, 1:]
+        return cls(points, np.column_stack([neighbors, ring]))
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and distances of about the ``width`` nearest centroids, nearest first."""
@@ -35,8 +36,8 @@ class CentroidGraph:
 
     def _walk(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search, in which all queries expand their nearest open centroid together."""
-        shape = len(queries), width
-        beam, distances, is_open = np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape, bool)
+        beam = np.zeros((len(queries), width), int)
+        distances, is_open = np.full(beam.shape, np.inf), np.zeros(beam.shape, bool)
         seen = np.zeros((len(queries), len(self.points)), bool)
         entries = np.linspace(0, len(self.points) - 1, ENTRY_POINTS).astype(int)
         rows, reached = np.arange(len(queries)), np.tile(entries, (len(queries), 1))
@@ -74,8 +75,9 @@ def nearest(
 
 
 def _balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
-    """Split the sample evenly, then refine by k-means in which crowded centroids are handicapped."""
-    points = np.array([cell.mean(axis=0) for cell in _even_cells(sample, min(n_lists, len(sample)))])
+    """Split the sample evenly, then refine by k-means with a handicap on crowded centroids."""
+    cells = _even_cells(sample, min(n_lists, len(sample)))
+    points = np.array([cell.mean(axis=0) for cell in cells])
     handicap = np.zeros(len(points))
     for _ in range(REFINE_ITERATIONS):
         numbers, distances = nearest(sample, points, 2, handicap)

@@ -49,7 +49,8 @@ class Router:
 
     def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest lists of each vector, and which of them it is filed in."""
-        lists, distances = nearest(_lift(vectors, self.max_norm), self.graph.points, self.max_replicas)
+        lifted = _lift(vectors, self.max_norm)
+        lists, distances = nearest(lifted, self.graph.points, self.max_replicas)
         return lists, distances <= self.replica_ratio * distances[:, :1]
 
     def candidates(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +133,8 @@ def calibrate(index: PostingIndex, queries: DataFrame, k: int, recall: float) ->
     while True:
         lists, ratios = index.router.candidates(matrix(sample), width)
         ratio_of = np.full((sample.num_rows, n_lists), np.inf)
-        np.put_along_axis(ratio_of, lists, np.where(_needed(index.residents, lists, k), 0, ratios), 1)
+        ratios[_needed(index.residents, lists, k)] = 0
+        np.put_along_axis(ratio_of, lists, ratios, axis=1)
         found_from = np.where(filed, ratio_of[query[:, None], homes], np.inf).min(axis=1)
         if width >= n_lists or np.isfinite(found_from[tuning]).mean() >= (1 + recall) / 2:
             ratio = float(np.quantile(found_from[tuning], recall, method="higher"))
@@ -176,7 +178,8 @@ def nearest_neighbors(
     index = build_index(vectors)
     queries = index.vectors.where(is_query).drop("lists")
     pruning = calibrate(index, queries, k, recall)
-    return search(index, queries, k, pruning).withColumn("sampled_recall", F.lit(pruning.sampled_recall))
+    found = search(index, queries, k, pruning)
+    return found.withColumn("sampled_recall", F.lit(pruning.sampled_recall))
 
 
 def _squared_norm() -> Column:
@@ -201,7 +204,9 @@ def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
     return likely.orderBy(lot).limit(size).select("vec_id", "embedding").toArrow()
 
 
-def _with_lists(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _with_lists(
+    rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         for batch in batches:
             for block in pa.table(batch).to_batches(BLOCK_ROWS):

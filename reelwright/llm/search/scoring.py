@@ -40,7 +40,8 @@ def best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     rough = left @ right.T
     place = max(0, len(ids) - k - 1)
     slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
-    row, column = np.nonzero(rough >= (np.partition(rough, place, axis=1)[:, place] - slack)[:, None])
+    least = np.partition(rough, place, axis=1)[:, place] - slack
+    row, column = np.nonzero(rough >= least[:, None])
     other = query_ids[row] != ids[column]
     row, column = row[other], column[other]
     scores = sum(a[row] * b[column] for a, b in zip(left.T, right.T))

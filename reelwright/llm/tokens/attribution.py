@@ -32,6 +32,7 @@ from reelwright.llm.tokens.vocabulary import Vocabulary
 Rule = Literal["largest", "first", "last"]
 Spans = tuple[np.ndarray, np.ndarray]
 
+_SECTION = "struct<name: string, start: int, end: int>"
 _SCHEMA = """
     n_tokens bigint, n_unattributed bigint,
     section_tokens array<struct<
@@ -48,9 +49,10 @@ def join_fields(rows: DataFrame, fields: list[str], separator: str = "\n") -> Da
     start = F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(F.struct(F.lit(field), start, end).cast(_SECTION))
         start = end + len(separator)
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(sections)})
+    text = F.concat_ws(separator, *values)
+    return rows.withColumns({"text": text, "sections": F.array(sections)})
 
 
 def count_tokens(
@@ -85,17 +87,18 @@ def count_tokens(
                 ids, token_offsets = encoder.encode(texts)
                 tokens = _character_spans(texts, offsets_of(token_bytes[ids]))
                 origins = texts.characters_before(texts.offsets)
-                names, spans, offsets = (
-                    _given_sections(batch["sections"][chunk], origins) if sections else _lines(texts)
-                )
-                inside, crossing = _attribute(tokens, spans, rule)
+                if sections:
+                    names, spans, offsets = _given_sections(batch["sections"][chunk], origins)
+                else:
+                    names, spans, offsets = _lines(texts)
+                attributed, crossing = _attribute(tokens, spans, rule)
                 start, end = (bound - origins[owners(offsets)] for bound in spans)
                 counts = struct_array(
-                    name=names, start=start, end=end, n_tokens=inside + crossing, n_crossing=crossing
+                    name=names, start=start, end=end, n_tokens=attributed, n_crossing=crossing
                 )
                 yield struct_array(
                     n_tokens=np.diff(token_offsets),
-                    n_unattributed=np.diff(token_offsets) - row_sums(inside + crossing, offsets),
+                    n_unattributed=np.diff(token_offsets) - row_sums(attributed, offsets),
                     section_tokens=list_array(offsets, counts),
                 )
 
@@ -132,7 +135,7 @@ def _given_sections(lists: pa.Array, origins: np.ndarray) -> tuple[pa.Array, Spa
 
 
 def _attribute(tokens: Spans, sections: Spans, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """For each section, the tokens that lie within it and the crossing ones that it is given."""
+    """For each section, the tokens that it is given and the crossing ones among them."""
     (token_start, token_end), (start, end) = tokens, sections
     first = np.searchsorted(token_end, start, "right")
     stop = np.where(end > start, np.searchsorted(token_start, end), first)
@@ -147,4 +150,5 @@ def _attribute(tokens: Spans, sections: Spans, rule: Rule) -> tuple[np.ndarray,
     preference = {"largest": low - high, "first": section, "last": -section}[rule]
     order = np.lexsort((section, preference, token))
     winners = section[order][changes(token[order])]
-    return inner_stop - inner_first, np.bincount(winners, minlength=len(start))
+    crossing = np.bincount(winners, minlength=len(start))
+    return inner_stop - inner_first + crossing, crossing

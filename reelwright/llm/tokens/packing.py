@@ -20,7 +20,9 @@ from reelwright.llm.tokens.patterns import Pattern, best_fit, reduce_by_dominanc
 from reelwright.llm.tokens.vocabulary import Vocabulary
 
 
-def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int
+) -> DataFrame:
     """``doc_id, piece, start, length, token_ids`` (packed) for documents of ``doc_id, text``.
 
     A document is its tokens followed by ``end_id``, so a null or empty text is one token long.
@@ -61,7 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     fixed, rest = reduce_by_dominance(histogram, capacity)
-    length, first_sequence, first_offset, seats, sequences = _benches(fixed + best_fit(rest, capacity))
+    patterns = fixed + best_fit(rest, capacity)
+    length, first_sequence, first_offset, seats, sequences = _benches(patterns)
     first_position = offsets_of(seats * sequences)
     dominant_sequences = sum(pattern.sequences for pattern in fixed)
 
@@ -90,6 +93,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     A sequence has no more pieces than tokens, which bounds each group.
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -97,7 +101,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
         )
     )
 

@@ -54,7 +54,9 @@ def test_random_sections_with_gaps(spark, rule):
 
 def test_unordered_overlapping_and_null_sections(spark):
     parts = [("late", 6, 99), ("early", -4, 8), ("backward", 3, 1), (None, None, None), None]
-    rows = frame(spark, [("hello there world", parts), ("hello", None), (None, parts[:1])], SECTIONED)
+    rows = frame(
+        spark, [("hello there world", parts), ("hello", None), (None, parts[:1])], SECTIONED
+    )
     first, second, third = count_tokens(rows, vocabulary(), sections="parts").collect()
     counted = [part[:4] for part in first.section_tokens if part.n_tokens]
     assert counted == [("early", 0, 8, 2), ("late", 8, 17, 1)] and len(first.section_tokens) == 5

@@ -21,7 +21,9 @@ def test_key_index(keys, strangers):
 
 @given(st.lists(st.integers(0, 9)), st.integers(1, 12))
 def test_slices_cover_all_rows_within_their_size(lengths, size):
-    parts = [lengths[part] for part in arrays.slices(arrays.offsets_of(np.array(lengths, int)), size)]
+    parts = [
+        lengths[part] for part in arrays.slices(arrays.offsets_of(np.array(lengths, int)), size)
+    ]
     assert sum(parts, []) == lengths
     assert all(sum(part) <= size or len(part) == 1 for part in parts)
 

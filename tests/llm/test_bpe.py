@@ -95,4 +95,6 @@ def test_digests_of_the_sample(spark, sample):
         return doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
 
     texts = rows_of(run_sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1", sample))
-    assert sorted(rows_of(queries.bpe_round_trip(spark, sample))) == [digests(*row) for row in texts]
+    assert sorted(
+        rows_of(queries.bpe_round_trip(spark, sample))
+    ) == [digests(*row) for row in texts]

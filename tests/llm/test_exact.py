@@ -37,7 +37,9 @@ def test_odd_rows_and_a_large_group(spark):
     rows = with_clashing_columns(id_rows(spark, [*enumerate(texts), (3, "word"), (None, "word")]))
     result = sorted(rows_of(exact.deduplicate(rows)))
     assert [row[:4] for row in result] == plain_groups(texts)
-    assert [row[4] for row in result] == [sha256((text or "").encode()).hexdigest() for text in texts]
+    assert [row[4] for row in result] == [
+        sha256((text or "").encode()).hexdigest() for text in texts
+    ]
 
 
 def test_a_saved_index_serves_a_later_crawl(spark, tmp_path, monkeypatch):
@@ -53,7 +55,9 @@ def test_a_saved_index_serves_a_later_crawl(spark, tmp_path, monkeypatch):
 
 
 def test_colliding_digests_are_told_apart_by_their_bytes(spark, monkeypatch):
-    monkeypatch.setattr(exact, "text_digest", lambda text: F.unhex(F.sha2(F.left(text, F.lit(1)), 256)))
+    monkeypatch.setattr(
+        exact, "text_digest", lambda text: F.unhex(F.sha2(F.left(text, F.lit(1)), 256))
+    )
     texts = ["ab", "ac", "ab", "ad", "ac", "bx", "by", "bx", "ad", "a"]
     result = sorted(rows_of(exact.deduplicate(documents(spark, texts))))
     assert [row[:4] for row in result] == plain_groups(texts)

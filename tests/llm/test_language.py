@@ -79,7 +79,9 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 
 
 def test_ties_a_bounded_model_and_empty_tables(spark):
-    twins = frame(spark, [("abab abab abc", "zz"), ("abab abab abc", "aa")], "text string, lang string")
+    twins = frame(
+        spark, [("abab abab abc", "zz"), ("abab abab abc", "aa")], "text string, lang string"
+    )
     model = language.train(twins, max_nodes=12)
     assert all(0 < len(nodes) <= 6 for nodes, _ in model.trees.values())
     assert {row[2:4] for row in rows_of(language.identify(twins, model))} == {("aa", 0.5)}

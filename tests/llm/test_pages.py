@@ -49,12 +49,30 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second, max_cells)
         ("<P>in<B>line</B>\n  kept<BR>apart<p>unclosed", "inline kept apart unclosed"),
         ('<script>let a = "</p>";</script><style>p{}</style><!-- <p>no</p> -->yes', "yes"),
         ('<p title="a > b">1 < 2</p></div></span><p>on', "1 < 2 on"),
-        ("<nav>menu</nav><div class='top ad'>buy</div><p>text<form><label>mail</label></form>", "text"),
-        ("<div class='page has-sidebar'><p>text <span hidden>no</span></p><aside>no</aside>", "text"),
-        ("<header>site</header><article><header><h1>Title</h1></header><p>text</article>x", "Title text"),
-        ("<article><p>the long story<div id=comments><p>first!</div></article><article>teaser", "the long story"),
-        ("<div>hello</div><div><h1>Title</h1><div><p>the story</div></div><div>bye</div>", "Title the story"),
-        ("<div><a href=/a>one</a> <a href=/b>two</a></div><div>see <a href=/c>this</a></div>", "see this"),
+        (
+            "<nav>menu</nav><div class='top ad'>buy</div><p>text<form><label>mail</label></form>",
+            "text",
+        ),
+        (
+            "<div class='page has-sidebar'><p>text <span hidden>no</span></p><aside>no</aside>",
+            "text",
+        ),
+        (
+            "<header>site</header><article><header><h1>Title</h1></header><p>text</article>x",
+            "Title text",
+        ),
+        (
+            "<article><p>the long story<div id=comments><p>first!</div></article><article>teaser",
+            "the long story",
+        ),
+        (
+            "<div>hello</div><div><h1>Title</h1><div><p>the story</div></div><div>bye</div>",
+            "Title the story",
+        ),
+        (
+            "<div><a href=/a>one</a> <a href=/b>two</a></div><div>see <a href=/c>this</a></div>",
+            "see this",
+        ),
         ("<p>cut off<script>never closed", "cut off"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
@@ -110,7 +128,8 @@ def test_odd_rows(spark):
         (2, "", None),
         (3, "not a\nurl", ""),
         (None, "http://example.org/", "<p>no id"),
-        *((page_id, f"//example.org/{name}", template + "<p>".join(long(name))) for page_id, name in ((4, "a"), (5, "b"))),
+        (4, "//example.org/a", template + "<p>".join(long("a"))),
+        (5, "//example.org/b", template + "<p>".join(long("b"))),
     ]
     result = sorted(rows_of(extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)))))
     texts = ["no address é👩", "", "", " ".join(long("a")), " ".join(long("b"))]

@@ -52,7 +52,8 @@ def test_each_stage_acts_on_its_case_and_spares_the_rest(spark):
 
 def test_without_labels_only_letterless_documents_go(spark):
     docs = frame(spark, [(1, "words"), (2, "42"), (3, None)], DOCUMENTS)
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
 def test_empty_table(spark, tmp_path):
