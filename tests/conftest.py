@@ -3,11 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelwright.session import build_session
 from reelwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, data_folder, write_tables
+from tests.support import assert_matches_sql, assert_scalable, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,28 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def every_plan_is_checked():
+    """Inspect whatever is written or fetched, so that no step hides behind a stored table."""
+
+    def checked(action):
+        def run(target, *arguments, **options):
+            assert_scalable(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {
+        DataFrameWriter: ("insertInto", "jdbc", "orc", "parquet", "save", "saveAsTable", "text"),
+        DataFrame: ("collect", "toArrow"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, checked(getattr(owner, name)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample tables."""

@@ -122,10 +122,16 @@ def assert_symmetric(pairs: list[tuple]) -> None:
     assert sorted(pairs) == sorted((b, a, *values) for a, b, *values in pairs)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan neither pairs all rows nor runs Python one row at a time."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    unscalable = [name for name in UNSCALABLE_OPERATORS if name in plan]
+    assert not unscalable, f"the plan has {unscalable}"
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns and the rows of the SQL, some rows, and a plan that scales."""
-    expected, plan = run_sql(sql, folder), plan_of(result)
+    """The result has the columns and the rows of the SQL, and some rows."""
+    expected = run_sql(sql, folder)
     assert expected.num_rows > 0, "the comparison would prove nothing"
     assert result.columns == expected.column_names
-    assert not [name for name in UNSCALABLE_OPERATORS if name in plan]
     assert_same_rows(rows_of(result), rows_of(expected))
