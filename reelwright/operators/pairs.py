@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.scores import comparable
 from reelwright.operators.ranking import top_k
+from reelwright.operators.sizing import task_count
+from reelwright.operators.skew import join_summary
+
+MEMBERS_PER_LIST = 1024
 
 
 def as_other(rows: DataFrame, shared: Collection[str] = ()) -> DataFrame:
@@ -31,11 +35,28 @@ def in_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(ends)
 
 
-def repeat_pairs(pairs: DataFrame) -> DataFrame:
-    """``id, other_id, score`` once for each combination of ``repeats`` and ``other_repeats``."""
-    for repeats in ("repeats", "other_repeats"):
-        pairs = pairs.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats)))
-    return pairs.select("id", "other_id", "score")
+def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn ``id, other_id, score`` of groups into the same of all their members.
+
+    ``members`` has ``group, id`` and a distinct ``row_no``. They travel in lists of bounded length,
+    and the pairs of lists are dealt out over all tasks before they are multiplied.
+    """
+    parts = F.ceil(F.count("*") / MEMBERS_PER_LIST).alias("parts")
+    lists = (
+        join_summary(members, members.groupBy("group").agg(parts), "group")
+        .withColumn("part", F.pmod(F.xxhash64("row_no"), "parts"))
+        .groupBy("group", "part")
+        .agg(F.collect_list("id").alias("members"))
+        .withColumnRenamed("group", "id")
+    )
+    tasks = task_count(members.sparkSession)
+    return (
+        group_pairs.join(lists, "id")
+        .join(as_other(lists), "other_id")
+        .repartition(tasks, "id", "part", "other_id", "other_part")
+        .select(F.explode("members").alias("id"), "other_members", "score")
+        .select("id", F.explode("other_members").alias("other_id"), "score")
+    )
 
 
 def best_per_pair(pairs: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ MAX_SPLIT_KEYS = 100_000
 TILES_PER_TASK = 16
 # Idle cores are no reason to cut a side into parts smaller than this.
 MIN_PART_ROWS = 256
+COPIES_AT_ONCE = 100_000
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -43,6 +44,21 @@ def semi_join(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return join_summary(rows, others.select(on).distinct(), on, "left_semi")
 
 
+def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:
+    """Each row as often as its column ``copies`` says, told apart by ``copy_no`` from 0.
+
+    If ``most_copies``, the greatest of these, is large, blocks of copies are dealt out first.
+    """
+    last = F.col(copies) - 1
+    block_starts = F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))
+    blocks = rows.withColumn("copy_no", F.explode(block_starts))
+    if most_copies > COPIES_AT_ONCE:
+        tasks = task_count(rows.sparkSession, most_copies / COPIES_AT_ONCE)
+        blocks = blocks.repartition(tasks, *blocks.columns)
+    block = F.sequence("copy_no", F.least(F.col("copy_no") + COPIES_AT_ONCE - 1, last))
+    return blocks.withColumn("copy_no", F.explode(block))
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two inputs laid out so that each pair of matching rows meets in exactly one tile."""

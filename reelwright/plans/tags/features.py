@@ -10,6 +10,7 @@ from reelwright.operators.skew import join_summary
 from reelwright.operators.terms import FEATURE_COUNT, count_terms, idf, with_feature_index
 from reelwright.sources.inputs import Source, read_table
 from reelwright.sources.warehouse import TableStore, publish
+from reelwright.sources.workspace import materialize
 
 
 def tag_lists(spark: SparkSession, source: Source, keep_trailing: bool = True) -> DataFrame:
@@ -21,17 +22,16 @@ def tag_lists(spark: SparkSession, source: Source, keep_trailing: bool = True) -
 def distinct_lists(lists: DataFrame) -> DataFrame:
     """One row per id and sorted list, with a ``variant`` to tell an id's lists apart.
 
-    Identical rows are counted in ``repeats``, so they are compared only once.
+    Identical rows are thus compared only once.
     """
     bags = lists.where(F.col("id").isNotNull()).withColumn("terms", F.sort_array("terms"))
-    counted = bags.groupBy(bags.columns).agg(F.count("*").alias("repeats"))
-    return counted.withColumn("variant", F.xxhash64("terms"))
+    return bags.distinct().withColumn("variant", F.xxhash64("terms"))
 
 
 def numbered_rows(lists: DataFrame) -> DataFrame:
-    """``distinct_lists`` with one row per input row again, told apart by ``copy_no``."""
-    copy_no = F.explode(F.sequence(F.lit(1), "repeats"))
-    return distinct_lists(lists).withColumn("copy_no", copy_no).drop("repeats")
+    """The rows that have an id, with sorted lists and a ``row_no`` that tells copies apart."""
+    bags = lists.where(F.col("id").isNotNull()).withColumn("terms", F.sort_array("terms"))
+    return materialize(bags.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def tag_vectors(rows: DataFrame, corpus: DataFrame) -> SparseVectors:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelwright.operators import skew
 from reelwright.operators.sizing import side_by_side
 from reelwright.operators.skew import join_summary, tile_by_key, tile_evenly
 from tests.support import plan_of, rows_of
@@ -59,3 +60,12 @@ def test_steps_side_by_side_return_results_and_raise_failures(spark):
     assert side_by_side(lambda count: spark.range(count).count(), [3, 5]) == {3: 3, 5: 5}
     with pytest.raises(ZeroDivisionError):
         side_by_side(lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "COPIES_AT_ONCE", 10)
+    rows = spark.range(1, 3, numPartitions=1).withColumn("copies", F.expr("if(id = 1, 1, 205)"))
+    repeated = skew.repeat_rows(rows, "copies", 205)
+    copies = rows_of(repeated.select("id", "copy_no", F.spark_partition_id()))
+    assert sorted(row[:2] for row in copies) == [(1, 0), *((2, number) for number in range(205))]
+    assert len({task for key, _, task in copies if key == 2}) > 4
