@@ -1,7 +1,7 @@
 """Approximate searches over the ``embeddings`` table.
 
 The caller states the recall, and the number of cells to visit is measured on the data itself.
-Every distance that is returned is exact, and a table too small for cells is searched in full.
+The index is built and probed at every size, and every distance that is returned is exact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def vector_distance_pairs_approx(
     ``recall`` is the chance of finding a pair from one of its ends; both ends are tried. Returns
     ``vec_id, compare_vec_id, euclidean_distance`` in both orders.
     """
-    index = CellIndex.build(item_vectors(spark, source), seed)
+    index = CellIndex.build(item_vectors(spark, source), seed, divided=True)
     return distance_pairs(index, threshold, probes_for_pairs(index, threshold, recall))
 
 
@@ -58,7 +58,7 @@ def save_vector_index(
     vectors: DataFrame, warehouse: Warehouse, k: int, recall: float, seed: int
 ) -> None:
     """Index ``id, vector`` rows so that lookups find the share ``recall`` of ``k`` neighbors."""
-    index = CellIndex.build(vectors, seed)
+    index = CellIndex.build(vectors, seed, divided=True)
     max_probes = F.lit(probes_for_neighbors(index, k, recall)).cast("int")
     pivots = index.pivot_table().withColumn("max_probes", max_probes)
     warehouse.replace("vector_index_cells", index.vectors)

@@ -1,19 +1,17 @@
 """The jobs on dense vectors."""
 
+import math
+
 import numpy as np
 import pytest
 
-from reelwright.operators.similarity import cells
 from reelwright.plans.vectors import approximate, exact, sql
-from tests.support import reopened, rows_of, run_sql
+from tests.support import assert_same_rows, assert_symmetric, reopened, rows_of, run_sql
 
-# Tables as small as these are searched in full by the approximate jobs too.
 EXPECTED = {
     exact.vector_cosine_pairs: sql.POSITIVE_COSINES,
     exact.vector_distance_pairs: sql.CLOSE_PAIRS,
     exact.vector_nearest_neighbors: sql.COSINE_NEIGHBORS,
-    approximate.vector_distance_pairs_approx: sql.CLOSE_PAIRS,
-    approximate.vector_nearest_neighbors_approx: sql.DISTANCE_NEIGHBORS,
 }
 
 
@@ -22,13 +20,24 @@ def test_job_matches_its_sql(check_job, job):
     check_job(job)
 
 
-def test_a_saved_index_of_cells_finds_most_neighbors(spark, sample, warehouse, monkeypatch):
-    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
-    monkeypatch.setattr(cells, "MIN_CELLS", 2)
-    approximate.save_vector_index(exact.item_vectors(spark, sample), warehouse, 10, 0.85, seed=1)
-    found = {row[:2] for row in rows_of(approximate.look_up_neighbors(reopened(warehouse), 10))}
-    expected = {row[:2] for row in rows_of(run_sql(sql.DISTANCE_NEIGHBORS, sample))}
-    assert 0.8 * len(expected) <= len(found & expected) < len(expected)
+def test_approximate_pairs_are_true_and_nearly_all(spark, folder):
+    true = {row[:2]: row[2] for row in rows_of(run_sql(sql.CLOSE_PAIRS, folder))}
+    found = rows_of(approximate.vector_distance_pairs_approx(spark, folder))
+    assert_same_rows(found, {(a, b, true[a, b]) for a, b, _ in found})
+    assert_symmetric(found)
+    missed = true.keys() - {row[:2] for row in found}
+    assert len(missed) <= 0.05 * len(true) and all(true[pair] > 0 for pair in missed)
+
+
+def test_a_saved_index_of_cells_finds_most_neighbors(spark, folder, sample, warehouse):
+    found = rows_of(approximate.vector_nearest_neighbors_approx(spark, folder, warehouse=warehouse))
+    assert_same_rows(rows_of(approximate.look_up_neighbors(reopened(warehouse), 10)), found)
+    assert warehouse.read("vector_index_cells").select("cell").distinct().count() > 10
+    vectors = dict(rows_of(exact.item_vectors(spark, folder)))
+    assert_same_rows(found, [(a, b, math.dist(vectors[a], vectors[b]), n) for a, b, _, n in found])
+    expected = {row[:2] for row in rows_of(run_sql(sql.DISTANCE_NEIGHBORS, folder))}
+    recall = len({row[:2] for row in found} & expected) / len(expected)
+    assert recall >= 0.8 and (recall < 1 or folder != sample)
 
 
 def test_each_table_projects_on_one_unit_direction(spark, folder):
