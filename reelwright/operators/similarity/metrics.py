@@ -72,12 +72,11 @@ def all_cosines(left: pa.Table, right: pa.Table) -> Iterator[Strip]:
             yield Strip(queries[strip], targets, scores, _floors(queries[strip]))
 
 
-def sparse_cosines(
-    left: pa.Table, right: pa.Table, dense_share: float = DENSE_TERM_SHARE
-) -> Iterator[Strip]:
+def sparse_cosines(left: pa.Table, right: pa.Table) -> Iterator[Strip]:
     """Cosines through an inverted index, and by a matrix product over the commonest terms."""
     a, b = _entries(left, right)
-    is_dense = np.minimum(a.doc_freqs / left.num_rows, b.doc_freqs / right.num_rows) > dense_share
+    shares = np.minimum(a.doc_freqs / left.num_rows, b.doc_freqs / right.num_rows)
+    is_dense = shares > DENSE_TERM_SHARE
     dense_a, dense_b = a.matrix(left.num_rows, is_dense), b.matrix(right.num_rows, is_dense)
     by_term = np.argsort(b.terms, kind="stable")
     posted_rows, posted_weights = b.rows[by_term], b.weights[by_term]
@@ -94,11 +93,6 @@ def sparse_cosines(
         yield Strip(left[strip], right, scores, _floors(left[strip]))
 
 
-def all_sparse_cosines(left: pa.Table, right: pa.Table) -> Iterator[Strip]:
-    """Cosines summed in term order, so that both orders of a pair agree to the last bit."""
-    return sparse_cosines(left, right, dense_share=1)
-
-
 def matrices_by_length(
     vectors: pa.Array, unit: bool = False
 ) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -1,9 +1,9 @@
 """Exact cosine search over sparse vectors with non-negative weights.
 
-Two vectors are only ever compared through a term that they share. Large inputs are partitioned
-by term; see ``routing``. The alternative is equal tiles of the score matrix, each with its own
-inverted index. Their number is quadratic, so they are used only where the result is too, or where
-the input is too small to repay the routing.
+All cosines come from a join of postings with the inverted lists of their terms, so the work is in
+proportion to the pairs that share a term. Top lists and thresholds prune that work by a bound; see
+``routing``. They use equal tiles of the score matrix only where those cost less: on an input too
+small to repay the routing, or one in which nearly all pairs share many terms.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.scores import TIE_MARGIN, comparable, from_fixed_point, to_fixed_point
 from reelwright.functions.vectors import unit
+from reelwright.operators.combine import union_all
 from reelwright.operators.pairs import as_other, best_partners, best_per_pair, both_orders, in_order
 from reelwright.operators.ranking import first_of_equals
 from reelwright.operators.similarity import metrics, routing
@@ -28,23 +29,26 @@ from reelwright.sources.workspace import materialize
 TILE_ROWS = 4096
 TOP_LIST_TILE_ROWS = 32_768
 TILE_POSTINGS = 1_000_000
+# Routing copies a vector once per term, so longer vectors than this are joined by postings.
+MAX_ROUTED_TERMS = 32
 # Measured costs, in cells of a tile: routing one term of one copy of a vector, and joining two
 # postings.
 CELLS_PER_ROUTED_TERM = 400
-CELLS_PER_MATCH = 500
+CELLS_PER_MATCH = 100
 
 
 class Size(NamedTuple):
     """The size of a set of vectors, and of the work that it would cause.
 
-    ``routed_terms`` are the terms in one copy of each vector per term, and ``matches`` the
-    postings that share a term with its postings.
+    ``routed_terms`` are the terms in one copy of each short vector per term, and ``long_matches``
+    the postings that share a term with those of the long vectors.
     """
 
     vectors: int
     postings: int
     routed_terms: float
-    matches: float
+    long_vectors: int
+    long_matches: float
 
 
 @dataclass(frozen=True)
@@ -84,20 +88,40 @@ class SparseVectors:
     def size(self) -> Size:
         """The measured size, by which a layout is chosen."""
         length = F.size("weights")
-        totals = self.rows.agg(F.count("*"), F.sum(length), F.sum(length**2), F.sum("matches"))
+        totals = self.rows.agg(
+            F.count("*"),
+            F.sum(length),
+            F.sum(F.when(~_is_long(), length**2)),
+            F.count_if(_is_long()),
+            F.sum(F.when(_is_long(), F.col("matches"))),
+        )
         return Size(*(total or 0 for total in totals.first()))
 
 
 def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -> DataFrame:
     """``id, other_id, score`` for all vectors of different ids that share a term.
 
-    With ``together`` the pairs of an id follow each other.
+    Each posting fetches its term's inverted list, in parts of bounded length. The lists of a vector
+    then meet, still packed, and are summed without another shuffle. With ``together`` the pairs of
+    an id follow each other.
     """
-    if _tiles_pay(left, right, returned_matches=left.size.matches):
-        tiles = _tiles(left, right, ANY_POSITIVE)
-        return _of_different_ids(unpack(search(tiles, metrics.all_sparse_cosines), together))
-    pairs = _of_different_ids(_joined_by_term(left, right))
-    return pairs.repartition("id").sortWithinPartitions("id") if together else pairs
+    entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
+    own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
+    tiles = tile_by_key(own, as_other(other, shared=["term"]), ["term"], TILE_ROWS // 4)
+    listed = "other_id", "other_vector_no", "other_weight"
+    lists = tiles.right.groupBy(tiles.keys).agg(F.collect_list(F.struct(*listed)).alias("list"))
+    packed = lists.select(*tiles.keys, *(F.col("list")[name].alias(name) for name in listed))
+    total = F.sum(to_fixed_point(F.col("weight") * F.col("other_weight")))
+    pairs = (
+        tiles.left.join(packed.hint("merge"), tiles.keys)
+        .repartition("id" if together else "vector_no")
+        .select("id", "vector_no", "weight", F.inline(F.arrays_zip(*listed)))
+        .transform(_of_different_ids)
+        .groupBy("id", "other_id", "vector_no", "other_vector_no")
+        .agg(from_fixed_point(total).alias("score"))
+        .select("id", "other_id", "score")
+    )
+    return pairs.sortWithinPartitions("id") if together else pairs
 
 
 def cosines_by_id(vectors: SparseVectors) -> DataFrame:
@@ -123,7 +147,9 @@ def links_at_least(left: SparseVectors, right: SparseVectors, threshold: float)
     if _tiles_pay(left, right):
         pairs = unpack(search(_tiles(left, right, floor), metrics.sparse_cosines))
     else:
-        pairs = routing.cosines_from(left.rows, right.rows, floor, right.size.postings)
+        short = (side.rows.where(~_is_long()) for side in (left, right))
+        pairs = routing.cosines_from(*short, floor, right.size.postings)
+        pairs = union_all([pairs, *_cosines_of_long(left, right)])
     reaches = comparable(F.col("score")) >= comparable(F.lit(threshold))
     return _of_different_ids(pairs.where(reaches))
 
@@ -134,15 +160,31 @@ def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
     Two ids are as similar as their most similar vectors, compared to nine decimals.
     """
     if not _tiles_pay(left, right):
-        return routing.nearest(left.rows, right.rows, k, right.size.postings)
+        short = (side.rows.where(~_is_long()) for side in (left, right))
+        among_short = routing.nearest(*short, k, right.size.postings)
+        of_long = _cosines_of_long(left, right)
+        return best_partners(union_all([among_short, *of_long]), k) if of_long else among_short
     # One place more than needed, because the id that is asking may take one.
     tiles = _tiles(left, right, ANY_POSITIVE, wanted=k + 1)
     return best_partners(unpack(search(tiles, metrics.sparse_cosines, near_ties=True)), k)
 
 
-def _tiles_pay(left: SparseVectors, right: SparseVectors, returned_matches: float = 0) -> bool:
+def _is_long() -> Column:
+    return F.size("weights") > MAX_ROUTED_TERMS
+
+
+def _cosines_of_long(left: SparseVectors, right: SparseVectors) -> list[DataFrame]:
+    """All cosines in which a long vector takes part."""
+    if not left.size.long_vectors and not right.size.long_vectors:
+        return []
+    long = _is_long()
+    return [cosines(left.where(long), right), cosines(left.where(~long), right.where(long))]
+
+
+def _tiles_pay(left: SparseVectors, right: SparseVectors) -> bool:
     routed_terms = max(left.size.routed_terms, right.size.routed_terms)
-    cost_by_term = CELLS_PER_ROUTED_TERM * routed_terms + CELLS_PER_MATCH * returned_matches
+    matches = left.size.long_matches + right.size.long_matches
+    cost_by_term = CELLS_PER_ROUTED_TERM * routed_terms + CELLS_PER_MATCH * matches
     return left.size.vectors * right.size.vectors <= cost_by_term
 
 
@@ -159,19 +201,5 @@ def _tiles(
     return tile_evenly(queries, targets, (left.size.vectors, right.size.vectors), tile_rows)
 
 
-def _joined_by_term(left: SparseVectors, right: SparseVectors) -> DataFrame:
-    """All cosines as sums over a join of postings, for vectors that seldom share a term."""
-    entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
-    own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
-    total = F.sum(to_fixed_point(F.col("weight") * F.col("other_weight")))
-    return (
-        tile_by_key(own, as_other(other, shared=["term"]), ["term"], TILE_ROWS // 4)
-        .join()
-        .groupBy("id", "other_id", "vector_no", "other_vector_no")
-        .agg(from_fixed_point(total).alias("score"))
-        .select("id", "other_id", "score")
-    )
-
-
 def _of_different_ids(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("id") != F.col("other_id"))

@@ -4,44 +4,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.scores import TIE_DECIMALS, comparable
-from reelwright.operators.pairs import best_per_pair
+from reelwright.operators.pairs import as_other, in_order
 from reelwright.operators.similarity.cooccurrence import co_occurrences
-from reelwright.operators.similarity.sparse import cosines
-from reelwright.operators.skew import semi_join
-from reelwright.plans.recommend.shelves import season_scores
+from reelwright.operators.similarity.sparse import cosines_by_id
+from reelwright.operators.skew import join_summary, semi_join, tile_by_key
+from reelwright.plans.catalog.listings import media_seasons
+from reelwright.plans.ratings.prepare import read_ratings
+from reelwright.plans.recommend.shelves import RATING_TILE_ROWS
 from reelwright.plans.tags.features import distinct_lists, tag_lists, tag_vectors
 from reelwright.sources.inputs import Source
 from reelwright.sources.workspace import materialize
 
+# Tags are hashed to the bits of these columns. Without a common bit there is no common tag.
+_TAG_MASKS = [f"mask_{number}" for number in range(16)]
+
 
 def tag_similarity_vs_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per tenth of tag similarity, how far apart the same users score two seasons.
 
     If tags say anything about taste, the gap narrows as the band rises. Returns ``band, pair_count,
     co_rating_count, mean_gap`` over the pairs of rated seasons that share a tag.
+
+    Seasons that are listed under the same rated media have the same scores from the same users.
+    They form one *audience*, and gaps are worked out once for each pair of audiences.
     """
-    scores = season_scores(spark, source).distinct()
-    means = scores.groupBy("season_id", "mid").agg(F.avg("score"))
-    values = materialize(means.toDF("id", "basket", "value"))
-    gaps = (
-        co_occurrences(values)
-        .groupBy("id", "other_id")
-        .agg(
-            F.count("*").alias("co_ratings"),
-            F.sum(F.abs(F.col("value") - F.col("other_value"))).alias("gap"),
-        )
-    )
+    ratings = materialize(read_ratings(spark, source))
+    listings = materialize(semi_join(media_seasons(spark, source), ratings, "media_id"))
+    audiences = materialize(_audiences(listings))
+    first_seasons = audiences.where("id = audience").select(F.col("id").alias("season_id"))
+    media = materialize(listings.join(first_seasons, "season_id"))
+    scores = tile_by_key(ratings, media, ["media_id"], RATING_TILE_ROWS).join()
+    means = scores.groupBy("season_id", "mid").agg(F.expr("avg(DISTINCT score)"))
+
     lists = tag_lists(spark, source)
-    rated = semi_join(lists, values, "id")
-    vectors = tag_vectors(distinct_lists(rated), corpus=lists)
+    rated = distinct_lists(lists).join(audiences, "id")
+    values = join_summary(means.toDF("id", "basket", "value"), _tag_masks(rated), "id")
     tenth = F.floor(comparable(F.col("score")) / 10 ** (TIE_DECIMALS - 1))
+    bands = (
+        cosines_by_id(tag_vectors(rated, corpus=lists))
+        .where(F.col("id") < F.col("other_id"))
+        .join(audiences, "id")
+        .join(as_other(audiences), "other_id")
+        .select("audience", "other_audience", F.least(tenth, F.lit(9)).cast("int"))
+        .toDF("id", "other_id", "band")
+    )
+    pairs = F.col("count")
+    co_ratings = F.sum(pairs * F.col("co_ratings"))
     return (
-        best_per_pair(cosines(vectors, vectors).where(F.col("id") < F.col("other_id")))
-        .join(gaps, ["id", "other_id"], "left")
-        .groupBy(F.least(tenth, F.lit(9)).cast("int").alias("band"))
+        in_order(bands)
+        .groupBy("id", "other_id", "band")
+        .count()
+        .join(_gaps(materialize(values)), ["id", "other_id"], "left")
+        .groupBy("band")
         .agg(
-            F.count("*").alias("pair_count"),
-            F.zeroifnull(F.sum("co_ratings")).alias("co_rating_count"),
-            (F.sum("gap") / F.sum("co_ratings")).alias("mean_gap"),
+            F.sum(pairs).alias("pair_count"),
+            F.zeroifnull(co_ratings).alias("co_rating_count"),
+            (F.sum(pairs * F.col("gap")) / co_ratings).alias("mean_gap"),
         )
     )
+
+
+def _audiences(listings: DataFrame) -> DataFrame:
+    """``id, audience``: for each season, the first one with the same set of media."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "media_id")).alias(half) for half in ("a", "b")]
+    seasons = listings.groupBy(F.col("season_id").alias("id")).agg(*digests)
+    first = seasons.groupBy("a", "b").agg(F.min("id").alias("audience"))
+    return join_summary(seasons, first, ["a", "b"]).select("id", "audience")
+
+
+def _tag_masks(lists: DataFrame) -> DataFrame:
+    """``id`` and the masks of all tags of each audience."""
+    tags = lists.select(F.col("audience").alias("id"), F.explode("terms").alias("term"))
+    bits = tags.withColumn("bit", F.pmod(F.hash("term"), F.lit(64 * len(_TAG_MASKS))))
+    masks = (
+        F.expr(f"bit_or(if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L))").alias(name)
+        for number, name in enumerate(_TAG_MASKS)
+    )
+    return bits.groupBy("id").agg(*masks)
+
+
+def _gaps(values: DataFrame) -> DataFrame:
+    """``id <= other_id, co_ratings, gap`` for the audiences that may share a tag.
+
+    The others, by far the most, are dropped as they leave the join, before any shuffle.
+    """
+    may_share_a_tag = " OR ".join(f"({name} & other_{name}) != 0" for name in _TAG_MASKS)
+    co_ratings = F.count("*").alias("co_ratings")
+    gap = F.sum(F.abs(F.col("value") - F.col("other_value"))).alias("gap")
+    across = co_occurrences(values).where(may_share_a_tag).groupBy("id", "other_id")
+    within = values.groupBy("id", F.col("id").alias("other_id"))
+    return across.agg(co_ratings, gap).union(within.agg(co_ratings, F.lit(0.0)))

@@ -36,8 +36,14 @@ def brute_force(left=VECTORS, right=VECTORS) -> list[tuple]:
     return [(own, other, score) for own, other, score in pairs if own != other and score > 0]
 
 
+@pytest.fixture
+def vectors(stored):
+    """The stored vectors, to be measured anew under each test's limits."""
+    return sparse.SparseVectors(stored.rows)
+
+
 @pytest.fixture(scope="module")
-def vectors(spark):
+def stored(spark):
     doc_freqs = Counter(term for _, weights in VECTORS for term in weights)
     rows = [
         (key, row_no, term, weight, doc_freqs[term])
@@ -60,6 +66,7 @@ def layout(request, monkeypatch):
     if request.param == "by term":
         monkeypatch.setattr(sparse, "CELLS_PER_ROUTED_TERM", 0)
         monkeypatch.setattr(sparse, "CELLS_PER_MATCH", 0)
+        monkeypatch.setattr(sparse, "MAX_ROUTED_TERMS", 6)
 
 
 def test_all_cosines_are_symmetric_and_grouped_by_id(vectors):
