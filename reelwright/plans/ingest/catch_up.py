@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 # The site's local time at which the daily load starts.
 LOAD_TIME = time(3, tzinfo=SITE_ZONE)
+_COLUMNS = f"_id string, {REVIEW_COLUMNS}, undated boolean"
 
 
 def load_arrived_reviews(
@@ -39,15 +40,13 @@ def load_arrived_reviews(
 
     Each kind replaces its partition of the day before the run and is then entered in a ledger.
     A stopped run can simply be started again: finished kinds are skipped and an unfinished one
-    is written anew. Returns the rows of both tables.
+    is written anew. Crawl times tell which reviews are new; only those marked ``undated`` for lack
+    of one are looked up among the loaded ones. Returns the rows of both tables.
     """
     run_time = run_time.replace(tzinfo=run_time.tzinfo or SITE_ZONE).astimezone(SITE_ZONE)
     day = day_before(run_time.date())
     progress = warehouse.ledger("review_loads")
-    tables = {
-        kind: DayTable(warehouse, f"{kind}_comments_by_arrival", f"_id string, {REVIEW_COLUMNS}")
-        for kind in KINDS
-    }
+    tables = {kind: DayTable(warehouse, f"{kind}_comments_by_arrival", _COLUMNS) for kind in KINDS}
     for kind in kinds:
         finished = [datetime.fromisoformat(run) for _, run in progress.entries(kind, None)]
         if any(run >= run_time for run in finished):
@@ -55,10 +54,14 @@ def load_arrived_reviews(
             continue
         since = max((run for run in finished if run.date() < run_time.date()), default=None)
         loaded = tables[kind].read().where(F.col("day") < day)
-        pending = _arrivals(spark, source, kind, since, run_time).join(loaded, "_id", "left_anti")
-        tables[kind].replace_days(pending.withColumn("day", F.lit(day)))
+        # A run that was stopped and never restarted has left a partition that no entry covers.
+        unrecorded = F.col("day") >= since.date() if since else F.lit(True)
+        doubtful = materialize(loaded.where(F.col("undated") | unrecorded).select("_id"))
+        pending = _arrivals(spark, source, kind, since, run_time).join(doubtful, "_id", "left_anti")
+        tables[kind].replace_partitions(pending.withColumn("day", F.lit(day)))
         progress.record(kind, run_time.isoformat())
-    return union_labelled({kind: table.read() for kind, table in tables.items()}, "kind")
+    stored = {kind: table.read().drop("undated") for kind, table in tables.items()}
+    return union_labelled(stored, "kind")
 
 
 def ingest_reviews_with_restart(
@@ -86,7 +89,7 @@ def ingest_reviews_with_restart(
 def _arrivals(
     spark: SparkSession, source: Source, kind: str, since: datetime | None, until: datetime
 ) -> DataFrame:
-    """The complete reviews of which some document arrived in the period, or at an unknown time."""
+    """The reviews that became complete in the period, and the ``undated`` ones that may have."""
 
     def crawled(condition: Column) -> Column:
         return condition | F.col("crawled_at").isNull()
@@ -95,15 +98,18 @@ def _arrivals(
         documents = read_table(spark, source, collection)
         return documents.where(crawled(F.col("crawled_at") < utc_timestamp(until)))
 
+    undated = F.col("crawled_at").isNull()
     recent = crawled(F.col("crawled_at") >= utc_timestamp(since)) if since else F.lit(True)
     if kind == "short":
-        return short_reviews(seen("short_reviews").where(recent))
-    summaries = with_number(seen("review_summaries")).select("number", recent.alias("recent"))
-    details = long_reviews(seen("review_details")).withColumn("recent", recent)
+        return short_reviews(seen("short_reviews").where(recent)).withColumn("undated", undated)
+    # Of repeated summaries the first one counts.
+    summaries = with_number(seen("review_summaries")).groupBy("number")
+    summaries = summaries.agg(F.min(recent).alias("late"), F.max(undated).alias("unknown"))
+    details = long_reviews(seen("review_details"))
     # The review is picked on ids alone, so the texts of earlier days never enter a shuffle.
     completed = (
-        details.select("_id", "number", "recent")
-        .join(summaries.toDF("number", "summary_recent"), "number")
-        .where(F.col("recent") | F.col("summary_recent"))
+        details.join(summaries, "number")
+        .where(recent | F.col("late"))
+        .select("_id", (undated | F.col("unknown")).alias("undated"))
     )
-    return details.join(materialize(completed.select("_id")), "_id", "left_semi")
+    return details.join(materialize(completed), "_id")

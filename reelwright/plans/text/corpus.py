@@ -31,6 +31,11 @@ def word_counts(texts: DataFrame, lexicon: Lexicon, key: str) -> DataFrame:
     return lexicon.content_words(keyed).groupBy(key, "word").agg(F.count("*").alias("word_num"))
 
 
+def ranked_words(counts: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` most frequent words of each key with their ``rank``, ties to the smaller word."""
+    return top_k(counts, key, [F.desc("word_num"), "word"], k)
+
+
 def top_words(counts: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` most frequent words of each key, ties to the smaller word."""
-    return top_k(counts, key, [F.desc("word_num"), "word"], k).drop("rank")
+    """``ranked_words`` without the rank."""
+    return ranked_words(counts, key, k).drop("rank")

@@ -18,10 +18,15 @@ from pyspark.sql.types import StructType
 
 from reelwright.sources.folders import make_folder, open_path
 from reelwright.sources.ledger import Ledger
-from reelwright.sources.workspace import scratch_folder
+from reelwright.sources.workspace import materialize, scratch_folder
 
 # A replaced table keeps this many versions, so that running readers can finish.
 KEPT_VERSIONS = 3
+# A keyed table is compacted when it has this many deltas, or they reach this share of its rows.
+MAX_DELTAS = 256
+MAX_DELTA_SHARE = 0.5
+
+Combine = Callable[[Column, Column], Column]
 
 
 class Table(NamedTuple):
@@ -85,6 +90,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, also of one that another process has replaced."""
         table = self.qualified(name)
+        if keyed := KeyedTable.find(self, name):
+            return keyed.read()
         if version := self.ledger(name).last(None, None):
             folder = self.version_folder(name, int(version[0]))
             is_declared = self.spark.catalog.tableExists(table)
@@ -124,32 +131,51 @@ class Warehouse:
         return self.read(name)
 
 
-class DayTable:
-    """A table partitioned by ``day``, created if it is missing."""
+class PartitionedTable:
+    """A table with some of its columns as partitions, created if it is missing."""
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, format: str = "orc"):
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, partitions: str, format: str = "orc"
+    ):
         self._spark = warehouse.spark
         self._table = warehouse.qualified(name)
         self._folder = f"{warehouse.folder}/{name}"
         self._format = format
         if not self._spark.catalog.tableExists(self._table):
             options = "OPTIONS (partitionOverwriteMode 'dynamic')"
-            layout = f"USING {format} {options} PARTITIONED BY (day)"
-            warehouse.declare(name, f"{columns}, day date", self._folder, layout)
-            self._spark.catalog.recoverPartitions(self._table)
+            layout = f"USING {format} {options} PARTITIONED BY ({partitions})"
+            warehouse.declare(name, schema, self._folder, layout)
+            self.find_partitions()
 
-    def read(self, day: date | None = None) -> DataFrame:
-        """All rows, or those of one day without opening the other partitions."""
-        rows = self._spark.table(self._table)
-        return rows if day is None else rows.where(F.col("day") == day)
+    def find_partitions(self) -> None:
+        """Tell the catalog about the partitions that were written without it."""
+        self._spark.catalog.recoverPartitions(self._table)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._spark.table(self._table)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, each to the partition of its ``day``."""
+        """Add rows, each to its partition."""
         rows.select(self.read().columns).write.insertInto(self._table)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and leave all other days untouched."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others untouched."""
         rows.select(self.read().columns).write.insertInto(self._table, overwrite=True)
+        # A stream's rows belong to a session of their own, which refreshes only its own caches.
+        self._spark.catalog.refreshTable(self._table)
+
+
+class DayTable(PartitionedTable):
+    """A table partitioned by ``day``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, format: str = "orc"):
+        super().__init__(warehouse, name, f"{columns}, day date", "day", format)
+
+    def read(self, day: date | None = None) -> DataFrame:
+        """All rows, or those of one day without opening the other partitions."""
+        rows = super().read()
+        return rows if day is None else rows.where(F.col("day") == day)
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Clear one day and write it anew, even with no rows. The rows need no ``day`` column.
@@ -169,17 +195,16 @@ class SnapshotTable:
     a failed run leaves the table as it was, and a job may read the table that it replaces.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, layout: str = "USING parquet"):
+    def __init__(self, warehouse: Warehouse, name: str, schema: str):
         self._warehouse = warehouse
         self._name = name
         self._schema = StructType.fromDDL(schema)
-        self._layout = layout
         self._versions = warehouse.ledger(name)
 
     def declare(self) -> Self:
         """Offer the current version to SQL; before the first one, the table is empty."""
         folder = self._warehouse.version_folder(self._name, self._version())
-        self._warehouse.declare(self._name, self._schema.toDDL(), folder, self._layout)
+        self._warehouse.declare(self._name, self._schema.toDDL(), folder)
         return self
 
     def read(self) -> DataFrame:
@@ -195,60 +220,158 @@ class SnapshotTable:
         """Make ``rows`` the current version; ``batch`` is recorded in the same step."""
         version = self._version() + 1
         folder = self._warehouse.version_folder(self._name, version)
-        self._write(rows.to(self._schema), folder)
+        rows.to(self._schema).write.parquet(folder, mode="overwrite")
         self._versions.record(f"{version:012d}", batch)
         self.declare()
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, mode="overwrite")
-
     def _version(self) -> int:
         latest = self._versions.last(None, None)
         return int(latest[0]) if latest else 0
 
 
-class KeyedTable(SnapshotTable):
+class _Merges(NamedTuple):
+    """The state of a keyed table: its latest ``deltas`` merges are not yet in the base."""
+
+    count: int = 0
+    base_version: int = 0
+    base_rows: int = 0
+    deltas: int = 0
+    delta_rows: int = 0
+
+    def with_delta(self, rows: int) -> _Merges:
+        """The state after one more merge that is kept as a delta."""
+        grown = {"deltas": self.deltas + 1, "delta_rows": self.delta_rows + rows}
+        return self._replace(count=self.count + 1, **grown)
+
+    @property
+    def slots(self) -> list[int]:
+        """The partitions of those deltas. There are enough in the ring for readers to finish."""
+        return [(self.count - age) % (2 * MAX_DELTAS) for age in range(self.deltas)]
+
+
+class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    It is bucketed by its keys, so a merge shuffles only the changes. The number of buckets is
-    the session's number of shuffle partitions when the table is first created.
+    An upsert writes only the rows that it changes, as a delta, and a view lays the deltas over a
+    bucketed base. The base is written anew only once the deltas have grown to a share of it. Either
+    write counts from the moment it is in the ledger, so a failed one leaves the table as it was.
+    The number of buckets is the session's number of shuffle partitions when the table is created.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]):
-        buckets = warehouse.ledger(f"{name}.buckets")
-        if buckets.last(None) is None:
-            buckets.record(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-        self._buckets = int(buckets.last(None)[0])
-        self._keys = list(keys)
-        columns = ", ".join(map(_identifier, keys))
-        layout = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self._buckets} BUCKETS"
-        super().__init__(warehouse, name, schema, f"USING parquet {layout}")
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[Column, Column], Column] = lambda old, new: new,
-        batch: str = "",
-    ) -> None:
+        self._warehouse, self._name, self._keys = warehouse, name, list(keys)
+        self._schema = StructType.fromDDL(schema)
+        self._values = [name for name in self._schema.names if name not in keys]
+        self._log = warehouse.ledger(f"{name}.merges")
+        layout = warehouse.ledger(f"{name}.layout")
+        if layout.last(None, None) is None:
+            layout.record(warehouse.spark.conf.get("spark.sql.shuffle.partitions"), " ".join(keys))
+        self._buckets = int(layout.last(None, None)[0])
+        self._declared: _Merges | None = None
+
+    @classmethod
+    def find(cls, warehouse: Warehouse, name: str) -> KeyedTable | None:
+        """The keyed table of this name, if one has been filled in the warehouse's folder."""
+        layout = warehouse.ledger(f"{name}.layout").last(None, None)
+        if not layout or not (merges := _last_merges(warehouse.ledger(f"{name}.merges"))).count:
+            return None
+        base = warehouse.spark.read.parquet(warehouse.version_folder(name, merges.base_version))
+        return cls(warehouse, name, base.schema.toDDL(), layout[1].split())
+
+    def declare(self) -> Self:
+        """Offer the current rows to SQL; before the first merge, there are none."""
+        merges = _last_merges(self._log)
+        if merges == self._declared:
+            return self
+        keys, values = (", ".join(map(_identifier, names)) for names in (self._keys, self._values))
+        columns = ", ".join(map(_identifier, self._schema.names))
+        buckets = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets} BUCKETS"
+        layout = f"USING parquet {buckets}"
+        folder = self._warehouse.version_folder(self._name, merges.base_version)
+        self._warehouse.declare(f"{self._name}_base", self._schema.toDDL(), folder, layout)
+        view, base, recent, deltas = map(self._qualified, ("", "_base", "_recent", "_deltas"))
+        current = f"SELECT {columns} FROM {base}"
+        if merges.deltas:
+            self._deltas().find_partitions()
+            self._warehouse.spark.sql(
+                f"""CREATE OR REPLACE VIEW {recent} AS SELECT {keys}, latest.* FROM (
+                    SELECT {keys}, max_by(struct({values}), merge_no) AS latest FROM {deltas}
+                    WHERE slot IN ({", ".join(map(str, merges.slots))}) GROUP BY {keys})"""
+            )
+            current += f" ANTI JOIN {recent} USING ({keys})"
+            current += f" UNION ALL SELECT {columns} FROM {recent}"
+        self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {current}")
+        self._declared = merges
+        return self
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._warehouse.spark.table(self.declare()._qualified())
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether some merge was made under this batch name."""
+        return self._log.last(None, batch) is not None
+
+    def merge(self, changes: DataFrame, combine: Combine | None = None, batch: str = "") -> None:
         """Upsert ``changes``, which hold one row per key and no null keys.
 
-        For a key that is already stored, ``combine`` gets the stored and the new values as
-        structs of the other columns and returns the struct to keep.
+        For a key that is already stored, ``combine`` gets the stored and the new values as structs
+        of the other columns and returns the struct to keep. Without it the new values win, and the
+        table is not even read.
         """
-        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
-        stored = self.read().select(*self._keys, values.alias("old"))
-        arriving = changes.to(self._schema).select(*self._keys, values.alias("new"))
-        old, new = F.col("old"), F.col("new")
-        kept = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(combine(old, new))
-        merged = stored.join(arriving, self._keys, "full").select(*self._keys, kept.alias("kept"))
-        self.replace(merged.select(*self._keys, "kept.*"), batch)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
+        before = _last_merges(self._log)
+        changes = changes.to(self._schema)
+        # Read through the warehouse's session, because that of a stream may know an older base.
+        changes = materialize(changes, self._warehouse.spark)
+        after = before.with_delta(changed := changes.count())
+        merged = self._combined(changes, combine) if combine and before.count else changes
+        if before.count and not changed:
+            after = before
+        elif after.deltas <= MAX_DELTAS and after.delta_rows < MAX_DELTA_SHARE * after.base_rows:
+            place = {"merge_no": F.lit(after.count), "slot": F.lit(after.slots[0])}
+            self._deltas().replace_partitions(merged.withColumns(place).hint("rebalance"))
+        else:
+            version = before.base_version + 1
+            rows = self.read().join(changes, self._keys, "left_anti").unionByName(merged)
+            after = _Merges(before.count + 1, version, self._write_base(rows, version))
+        self._log.record(" ".join(f"{number:012d}" for number in after), batch)
+        self.declare()
+
+    def _combined(self, changes: DataFrame, combine: Combine) -> DataFrame:
+        """Look the keys up in the base, which its buckets spare a shuffle, and in the deltas."""
+        self.declare()
+        layers = ["_recent", "_base"] if self._declared.deltas else ["_base"]
+        values = F.struct(*self._values)
+        rows = changes.select(*self._keys, values.alias("new"))
+        for layer in layers:
+            stored = self._warehouse.spark.table(self._qualified(layer))
+            rows = rows.join(stored.select(*self._keys, values.alias(layer)), self._keys, "left")
+        old, new = F.coalesce(*layers), F.col("new")
+        kept = F.when(old.isNull(), new).otherwise(combine(old, new))
+        return rows.select(*self._keys, kept.alias("kept")).select(*self._keys, "kept.*")
+
+    def _write_base(self, rows: DataFrame, version: int) -> int:
+        """Write a version of the base, and count its rows."""
+        spark, folder = self._warehouse.spark, self._warehouse.version_folder(self._name, version)
         # Spark writes buckets only through the catalog. The entry is external: its files stay.
-        staging = self._warehouse.qualified(f"staging_{uuid.uuid4().hex}")
-        writer = rows.write.bucketBy(self._buckets, self._keys).sortBy(self._keys)
+        staging = self._qualified(f"_staging_{uuid.uuid4().hex}")
+        bucketed = rows.select(self._schema.names).repartition(self._buckets, *self._keys)
+        writer = bucketed.write.bucketBy(self._buckets, self._keys).sortBy(self._keys)
         writer.saveAsTable(staging, format="parquet", mode="overwrite", path=folder)
-        self._warehouse.spark.sql(f"DROP TABLE {staging}")
+        spark.sql(f"DROP TABLE {staging}")
+        return spark.read.schema(self._schema).parquet(folder).count()
+
+    def _deltas(self) -> PartitionedTable:
+        schema = f"{self._schema.toDDL()}, merge_no bigint, slot int"
+        return PartitionedTable(self._warehouse, f"{self._name}_deltas", schema, "slot", "parquet")
+
+    def _qualified(self, suffix: str = "") -> str:
+        return self._warehouse.qualified(self._name + suffix)
+
+
+def _last_merges(log: Ledger) -> _Merges:
+    entry = log.last(None, None)
+    return _Merges(*map(int, entry[0].split())) if entry else _Merges()
 
 
 def publish(rows: DataFrame, name: str, serving: TableStore | None) -> DataFrame:

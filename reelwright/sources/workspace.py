@@ -45,13 +45,13 @@ def discard_scratch(spark: SparkSession) -> None:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
     This cuts the lineage and pins generated ids. It also tells Spark the true size of the rows,
-    so that it broadcasts them only while they are small.
+    so that it broadcasts them only while they are small. Another session may be its ``reader``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (reader or spark).read.schema(rows.schema).parquet(folder)

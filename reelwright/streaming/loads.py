@@ -1,4 +1,8 @@
-"""Streams that append crawled reviews to the warehouse, each document exactly once."""
+"""Streams that append crawled reviews to the warehouse, each document exactly once.
+
+They fill ordinary ORC tables of the catalog. Each batch has partitions of its own, so a batch that
+runs again after a failure replaces its rows instead of repeating them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelwright.functions.dates import at_or_after, local_day
 from reelwright.operators.combine import union_all
 from reelwright.plans.ingest.reviews import REVIEW_COLUMNS, long_reviews, short_reviews, with_number
-from reelwright.sources.folders import make_folder
-from reelwright.sources.warehouse import SnapshotTable, Table, Warehouse
+from reelwright.sources.warehouse import PartitionedTable, SnapshotTable, Table, Warehouse
 from reelwright.streaming.inbox import Inbox
 
 SHORT_REVIEWS = Table("streamed_short_comments", f"_id string, {REVIEW_COLUMNS}, day date")
@@ -18,11 +21,14 @@ WAITING_TEXTS = Table("waiting_long_comments", f"number bigint, {LONG_REVIEWS.sc
 
 def start_short_review_load(inbox: Inbox) -> StreamingQuery:
     """Append each short review to the ORC partition of the day on which it was written."""
-    reviews = short_reviews(inbox.read("short_reviews"))
-    dated = reviews.withColumn("day", local_day(F.col("ctime"))).select(SHORT_REVIEWS.columns)
-    writer = dated.writeStream.format("orc").partitionBy("day")
-    folder = _folder(inbox.warehouse, SHORT_REVIEWS)
-    return inbox.start(writer.option("path", folder), SHORT_REVIEWS.name)
+    table = _open(inbox.warehouse, SHORT_REVIEWS)
+    dated = short_reviews(inbox.read("short_reviews")).withColumn("day", local_day(F.col("ctime")))
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        by_day = batch.hint("rebalance", "day")
+        table.replace_partitions(by_day.withColumn("batch_no", F.lit(batch_no)))
+
+    return inbox.start(dated.writeStream.foreachBatch(load), SHORT_REVIEWS.name)
 
 
 def start_long_review_load(inbox: Inbox, *, cutoff_ms: int = 0) -> StreamingQuery:
@@ -33,7 +39,7 @@ def start_long_review_load(inbox: Inbox, *, cutoff_ms: int = 0) -> StreamingQuer
     stream-to-stream join without a watermark would instead keep every text for ever.
     """
     waiting = SnapshotTable(inbox.warehouse, *WAITING_TEXTS)
-    folder = _folder(inbox.warehouse, LONG_REVIEWS)
+    table = _open(inbox.warehouse, LONG_REVIEWS)
     summaries = inbox.read("review_summaries").where(at_or_after(F.col("ctime"), cutoff_ms))
     texts = long_reviews(inbox.read("review_details")).select(WAITING_TEXTS.columns)
     announced = with_number(summaries).select("number", F.lit(True).alias("summarized"))
@@ -47,8 +53,8 @@ def start_long_review_load(inbox: Inbox, *, cutoff_ms: int = 0) -> StreamingQuer
         ready = batch.where("summarized").select("number")
         arrived = batch.where(F.col("_id").isNotNull()).drop("summarized")
         pending = arrived.unionByName(waiting.read())
-        complete = pending.join(ready, "number", "left_semi").select(LONG_REVIEWS.columns)
-        complete.write.orc(f"{folder}/batch_no={batch_no}", mode="overwrite")
+        complete = pending.join(ready, "number", "left_semi")
+        table.replace_partitions(complete.withColumn("batch_no", F.lit(batch_no)))
         waiting.replace(pending.join(ready, "number", "left_anti").hint("rebalance"), str(batch_no))
 
     arrivals = union_all([texts, flags]).where(F.col("number").isNotNull())
@@ -57,9 +63,9 @@ def start_long_review_load(inbox: Inbox, *, cutoff_ms: int = 0) -> StreamingQuer
 
 def read_loaded(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that a stream has appended to a table so far."""
-    stored = warehouse.spark.read.schema(table.schema).orc(_folder(warehouse, table))
-    return stored.select(table.columns)
+    return _open(warehouse, table).read().select(table.columns)
 
 
-def _folder(warehouse: Warehouse, table: Table) -> str:
-    return make_folder(warehouse.spark, f"{warehouse.folder}/{table.name}")
+def _open(warehouse: Warehouse, table: Table) -> PartitionedTable:
+    partitions = "day, batch_no" if "day" in table.columns else "batch_no"
+    return PartitionedTable(warehouse, table.name, f"{table.schema}, batch_no bigint", partitions)

@@ -73,7 +73,8 @@ def stream_word_cloud(spark: SparkSession, source: Source, *, k: int = TOP_K) ->
     Returns ``media_id, word, word_num`` as served after the last batch.
     """
     start = partial(summaries.start_word_cloud, lexicon=load_lexicon(spark, source), k=k)
-    return replay(spark, source, ["review_details"], start).read(summaries.WORD_CLOUD.name)
+    warehouse = replay(spark, source, ["review_details"], start)
+    return warehouse.read(summaries.WORD_CLOUD.name).drop("rank")
 
 
 def stream_daily_review_counts(spark: SparkSession, source: Source) -> DataFrame:

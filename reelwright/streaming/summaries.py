@@ -17,11 +17,12 @@ from reelwright.plans.catalog.listings import is_complete_portal_row
 from reelwright.plans.defaults import TOP_K
 from reelwright.plans.ingest.reviews import long_reviews, short_reviews
 from reelwright.plans.ratings.prepare import RATING_TABLES, distinct_ratings, media_scores
-from reelwright.plans.text.corpus import top_words, word_counts
-from reelwright.sources.warehouse import KeyedTable, SnapshotTable, Table
+from reelwright.plans.text.corpus import ranked_words, top_words, word_counts
+from reelwright.sources.warehouse import KeyedTable, Table
+from reelwright.sources.workspace import materialize
 from reelwright.streaming.inbox import Inbox
 
-WORD_CLOUD = Table("streamed_word_cloud", "media_id bigint, word string, word_num bigint")
+WORD_CLOUD = Table("streamed_word_cloud", "media_id bigint, word string, word_num bigint, rank int")
 REVIEW_COUNTS = Table(
     "daily_review_counts", "media_id bigint, day date, review_count bigint, late_count bigint"
 )
@@ -37,14 +38,17 @@ def start_word_cloud(inbox: Inbox, *, lexicon: Lexicon, k: int = TOP_K) -> Strea
     """Keep each media's most frequent long review words current.
 
     Counts only grow, so a new cloud comes from the old one and the words that a batch touched.
+    Only the clouds of the media in a batch are written.
     """
-    cloud = SnapshotTable(inbox.warehouse, *WORD_CLOUD).declare()
+    cloud = KeyedTable(inbox.warehouse, *WORD_CLOUD, keys=["media_id", "rank"]).declare()
     texts = long_reviews(inbox.read("review_details")).withColumnRenamed("comment_detail", "text")
 
     def refresh(changed: DataFrame) -> None:
-        contenders = top_words(changed, "media_id", k).unionByName(cloud.read())
+        risen = materialize(top_words(changed, "media_id", k), inbox.warehouse.spark)
+        served = cloud.read().join(risen, "media_id", "left_semi").drop("rank")
+        contenders = risen.unionByName(served)
         latest = contenders.groupBy("media_id", "word").agg(F.max("word_num").alias("word_num"))
-        cloud.replace(top_words(latest, "media_id", k))
+        cloud.merge(ranked_words(latest, "media_id", k))
 
     return _on_changes(word_counts(texts, lexicon, "media_id"), refresh, inbox, WORD_CLOUD)
 

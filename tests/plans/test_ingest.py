@@ -62,6 +62,18 @@ def test_a_crash_between_a_write_and_its_record_repeats_nothing(spark, awkward,
     assert_matches_sql(load(18), sql.LOADS_BY_ARRIVAL, awkward)
 
 
+def test_a_stopped_run_that_is_never_restarted_repeats_nothing(spark, awkward, warehouse):
+    def load(day: int):
+        options = {"run_time": datetime(2018, 12, day, 3), "warehouse": warehouse}
+        return catch_up.load_arrived_reviews(spark, awkward, **options)
+
+    load(16)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Ledger, "record", lambda *fields: None)
+        load(17)
+    assert_matches_sql(load(18), sql.LOADS_BY_ARRIVAL, awkward)
+
+
 def test_accepted_and_rejected_documents_add_up(spark, awkward, warehouse):
     problems = rows_of(quality.validate_review_documents(spark, awkward, warehouse=warehouse))
     rejected = {(collection, key) for collection, key, _ in problems}

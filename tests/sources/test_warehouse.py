@@ -1,11 +1,16 @@
 """Warehouse tables survive failures and restarts."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelwright.sources.ledger import Ledger
 from reelwright.sources.warehouse import KEPT_VERSIONS, DayTable, KeyedTable, Warehouse
 from tests.support import assert_same_rows, frame, plan_of, reopened, rows_of
 
@@ -46,7 +51,7 @@ def test_days_are_appended_and_replaced_separately(spark, warehouse):
     table, schema = DayTable(warehouse, "days", "n int"), "n int, day date"
     table.append(frame(spark, [(1, MONDAY), (2, TUESDAY)], schema))
     table.append(frame(spark, [(3, MONDAY)], schema))
-    table.replace_days(frame(spark, [(4, TUESDAY)], schema))
+    table.replace_partitions(frame(spark, [(4, TUESDAY)], schema))
     table = DayTable(reopened(warehouse), "days", "n int")
     assert_same_rows(rows_of(table.read()), [(1, MONDAY), (3, MONDAY), (4, TUESDAY)])
     assert all(path.endswith(".orc") for path in table.read(MONDAY).inputFiles())
@@ -69,6 +74,48 @@ def test_upserts_combine_rows_and_remember_batches(spark, warehouse):
     assert "Exchange" not in plan_of(table.read().groupBy("key").count())
 
 
+def data_files(warehouse: Warehouse) -> dict[Path, int]:
+    folder = Path(urlparse(warehouse.folder).path)
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def test_a_small_upsert_writes_only_its_own_row(spark, warehouse):
+    table = KeyedTable(warehouse, "totals", "id bigint, n int", ["id"])
+    table.merge(spark.range(1000).withColumn("n", F.lit(1)))
+    before = data_files(warehouse)
+    table.merge(frame(spark, [(7, 5)], "id bigint, n int"))
+    after = data_files(warehouse)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 1
+    totals = f"SELECT count(*), sum(n) FROM {warehouse.qualified('totals')}"
+    assert rows_of(spark.sql(totals)) == [(1000, 1004)]
+
+
+def test_deltas_survive_restarts_crashes_and_compactions(spark, warehouse, monkeypatch):
+    def add(old, new):
+        return new.withField("n", old["n"] + new["n"])
+
+    def merge(changes: dict) -> None:
+        table = KeyedTable(reopened(warehouse), "totals", "n int, id bigint", ["id"])
+        table.merge(frame(spark, changes.items(), "id bigint, n int"), add)
+
+    def crash(*fields):
+        raise InterruptedError
+
+    monkeypatch.setattr("reelwright.sources.warehouse.MAX_DELTAS", 2)
+    expected = Counter(dict.fromkeys(range(100), 1))
+    merge(expected)
+    for changes in ({1: 1, 200: 1}, {1: 2}, {}, {200: 3}, {2: 4}, {1: 5, 2: 6}):
+        if 2 in changes:
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(Ledger, "record", crash)
+                merge({3: 1000})
+        merge(changes)
+        expected.update(changes)
+        stored = reopened(warehouse).read("totals").select("id", "n")
+        assert_same_rows(rows_of(stored), expected.items())
+
+
 def test_a_lookup_opens_one_bucket(spark, warehouse):
     warehouse.replace_bucketed("lookups", spark.range(99), "id", 4)
     assert warehouse.replace_bucketed("lookups", spark.range(50), "id", 4).count() == 50

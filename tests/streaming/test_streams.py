@@ -1,6 +1,7 @@
 """Streams end with the tables that a batch would compute, whatever happens on the way."""
 
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +12,10 @@ from reelwright.operators.text.segmentation import Lexicon
 from reelwright.plans.ratings.sql import MEDIA_SCORES
 from reelwright.plans.text.sql import LONG_REVIEW_WORD_CLOUDS
 from reelwright.sources.schemas import SCHEMAS
-from reelwright.sources.warehouse import SnapshotTable
+from reelwright.sources.warehouse import KeyedTable, PartitionedTable, SnapshotTable
 from reelwright.streaming import loads, replay, sql, summaries
 from reelwright.streaming.inbox import Inbox
-from tests.awkward import LEXICON
+from tests.awkward import LEXICON, YESTERDAY
 from tests.support import arrow_table, reopened, rows_of, source_of
 
 EXPECTED = {
@@ -40,37 +41,54 @@ def deliver(tmp_path: Path, warehouse):
         for name, rows in tables.items():
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(rows, SCHEMAS[name]), tmp_path / name / uuid.uuid4().hex)
-        start(Inbox(str(tmp_path), reopened(warehouse))).awaitTermination()
+        inbox = Inbox(str(tmp_path), reopened(warehouse))
+        start(inbox).awaitTermination()
+        return inbox.warehouse
 
     return deliver
 
 
-def crash_once(monkeypatch, after_writing: bool):
-    """Make the next replacement of a table fail, before or after it takes effect."""
-    replace = SnapshotTable.replace
+def crash_once(monkeypatch, table: type, method: str, after_writing: bool):
+    """Make the next write to a kind of table fail, before or after it takes effect."""
+    write = getattr(table, method)
 
     def crash(*arguments):
         monkeypatch.undo()
         if after_writing:
-            replace(*arguments)
+            write(*arguments)
         raise RuntimeError("made-up crash")
 
-    monkeypatch.setattr(SnapshotTable, "replace", crash)
+    monkeypatch.setattr(table, method, crash)
     return pytest.raises(StreamingQueryException, match="made-up crash")
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_sql_sees_each_short_review_once_despite_a_crash(
+    spark, deliver, monkeypatch, after_writing
+):
+    start = loads.start_short_review_load
+    deliver(start, short_reviews=[("71", 1, "a", YESTERDAY)])
+    with crash_once(monkeypatch, PartitionedTable, "replace_partitions", after_writing):
+        deliver(start, short_reviews=[("72", 2, "b", YESTERDAY), ("73", 3, "c", None)])
+    table = deliver(start, short_reviews=[("74", 4, "d", 0)]).qualified(loads.SHORT_REVIEWS.name)
+    days = [date(2018, 12, 17), date(2018, 12, 17), None, date(1970, 1, 1)]
+    assert rows_of(
+        spark.sql(f"SELECT review_id, day FROM {table} ORDER BY 1")
+    ) == [*enumerate(days, 1)]
+    assert spark.sql(f"SHOW PARTITIONS {table} PARTITION (day = '2018-12-17')").count() == 2
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_either_document_may_come_first_despite_a_crash(
-    deliver, warehouse, monkeypatch, after_writing
+    spark, deliver, warehouse, monkeypatch, after_writing
 ):
     start = loads.start_long_review_load
     deliver(start, review_summaries=[("1", 5)], review_details=[("2",), ("3",), ("x",)])
     assert loads.read_loaded(warehouse, loads.LONG_REVIEWS).isEmpty()
-    with crash_once(monkeypatch, after_writing):
+    with crash_once(monkeypatch, SnapshotTable, "replace", after_writing):
         deliver(start, review_summaries=[("02", 5), ("3", None)], review_details=[("01",)])
-    deliver(start, review_summaries=[("2", 6)])
-    loaded = loads.read_loaded(warehouse, loads.LONG_REVIEWS)
-    assert sorted(rows_of(loaded.select("_id"))) == [("01",), ("2",)]
+    table = deliver(start, review_summaries=[("2", 6)]).qualified(loads.LONG_REVIEWS.name)
+    assert rows_of(spark.sql(f"SELECT _id FROM {table} ORDER BY 1")) == [("01",), ("2",)]
     assert rows_of(warehouse.read(loads.WAITING_TEXTS.name).select("_id")) == [("3",)]
 
 
@@ -83,7 +101,7 @@ def test_a_repeated_batch_counts_once_and_overtaken_words_leave(
         return summaries.start_word_cloud(inbox, lexicon=lexicon, k=1)
 
     deliver(start, review_details=[("1", 1, "7", "剧情剧情好看")])
-    with crash_once(monkeypatch, after_writing=True):
+    with crash_once(monkeypatch, KeyedTable, "merge", after_writing=True):
         deliver(start, review_details=[("2", 2, "7", "好看好看")])
     deliver(start)
-    assert rows_of(warehouse.read(summaries.WORD_CLOUD.name)) == [(7, "好看", 3)]
+    assert rows_of(warehouse.read(summaries.WORD_CLOUD.name)) == [(7, "好看", 3, 1)]
