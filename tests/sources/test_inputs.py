@@ -1,9 +1,12 @@
 """Every kind of source serves the same rows, and intermediates go to the shared folder."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from reelwright.operators.sizing import split_count
 from reelwright.sources import jdbc, workspace
@@ -44,9 +47,60 @@ def test_a_large_table_is_read_in_ranges_that_lose_no_row(spark, monkeypatch):
         assert_same_rows(rows_of(stored), rows)
 
 
+@pytest.mark.parametrize("table", ["short_ratings", "catalog_video"])
+def test_ranges_are_even_with_clustered_ids_or_none(spark, sample, monkeypatch, table):
+    monkeypatch.setattr(jdbc, "ROWS_PER_RANGE", 10)
+    rows = read_table(spark, sample, table)
+    with embedded_database(spark) as database:
+        stored = replace(database, readers=7).replace(table, rows)
+        sizes = [size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())]
+        assert len(sizes) == 7 and max(sizes) < 1.5 * rows.count() / 7
+        assert_same_rows(rows_of(stored), rows_of(rows))
+
+
+def test_a_key_with_a_hot_value_is_passed_over(spark, monkeypatch):
+    monkeypatch.setattr(jdbc, "ROWS_PER_RANGE", 50)
+    rows = spark.range(400).select(F.expr("if(id % 3 = 0, 7, id)").alias("hot"), "id")
+    with embedded_database(spark) as database:
+        sizes = rows_of(database.replace("skewed", rows).groupBy(F.spark_partition_id()).count())
+        assert max(size for _, size in sizes) <= 75
+
+
+def test_several_tasks_write_a_table(spark, monkeypatch):
+    tasks, write = [], DataFrameWriter.jdbc
+
+    def counted_write(writer, *arguments):
+        tasks.append(split_count(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", counted_write)
+    with embedded_database(spark) as database:
+        assert database.replace("numbers", spark.range(2000, numPartitions=1)).count() == 2000
+        assert tasks == [database.writers] and database.writers > 1
+
+
+@pytest.mark.parametrize("truncate", [False, True])
+def test_a_failed_write_leaves_the_old_rows(spark, monkeypatch, truncate):
+    write = DataFrameWriter.jdbc
+
+    def write_and_fail(*arguments):
+        write(*arguments)
+        raise ConnectionError("made-up failure")
+
+    with embedded_database(spark) as database:
+        database = replace(database, truncate=truncate)
+        database.replace("numbers", spark.range(2))
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(DataFrameWriter, "jdbc", write_and_fail)
+            database.replace("numbers", spark.range(9))
+        assert_same_rows(rows_of(database.read("numbers")), [(0,), (1,)])
+        assert rows_of(database.replace("numbers", spark.range(5, 6))) == [(5,)]
+        assert database.count("sys.systables WHERE tabletype = 'T'") == 1
+
+
 def test_a_copy_with_surplus_rows_is_written_again(spark, monkeypatch):
     counts = iter([6, 5, 6, 6, 6])
-    monkeypatch.setattr(Database, "count", lambda database, name: next(counts))
+    monkeypatch.setattr(Database, "count", lambda _, name: 5 if name == "numbers" else next(counts))
     with embedded_database(spark) as database:
         assert database.replace("numbers", spark.range(5)).count() == 5
         with pytest.raises(RuntimeError, match="does not hold"):
