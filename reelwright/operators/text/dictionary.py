@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Follows every text. It lies beyond Unicode, so no word reaches from one text into the next.
-_END_OF_TEXT = 0x110000
-_ALPHABET = _END_OF_TEXT + 1
+END_OF_TEXT = 0x110000
+_ALPHABET = END_OF_TEXT + 1
 _NO_ENTRY = -1
 _ALPHANUMERIC = [code for code in range(128) if chr(code).isalnum()]
 
@@ -43,10 +43,14 @@ class Dictionary(NamedTuple):
 
     def all_matches(self, texts: list[str]) -> pa.Table:
         """Every word at every position where it starts."""
-        joined, codes = _concatenate(texts)
-        matches = np.hstack(self._matches_by_length(codes))
+        joined, codes, matches = self.match_spans(texts)
         return self._tokens(joined, codes, *matches[:, np.argsort(matches[0], kind="stable")])
 
+    def match_spans(self, texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+        """The texts joined, their code points, and the start, stop and entry of every match."""
+        joined, codes = _concatenate(texts)
+        return joined, codes, np.hstack(self._matches_by_length(codes))
+
     def longest_cut(self, texts: list[str]) -> pa.Table:
         """Cut left to right, always taking the longest word, else one character."""
         joined, codes = _concatenate(texts)
@@ -89,7 +93,7 @@ class Dictionary(NamedTuple):
     def _tokens(
         self, joined: str, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, at: np.ndarray
     ) -> pa.Table:
-        is_end = codes == _END_OF_TEXT
+        is_end = codes == END_OF_TEXT
         kept = np.flatnonzero(~is_end[starts])
         starts, stops, at = starts[kept], stops[kept], at[kept]
         unknown = at == _NO_ENTRY
@@ -105,7 +109,7 @@ def _concatenate(texts: list[str]) -> tuple[str, np.ndarray]:
     """The texts as one string with a spare place after each, and as code points."""
     joined = " ".join(texts) + " "
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
-    codes[np.cumsum([len(text) + 1 for text in texts]) - 1] = _END_OF_TEXT
+    codes[np.cumsum([len(text) + 1 for text in texts]) - 1] = END_OF_TEXT
     return joined, codes
 
 

@@ -1,9 +1,10 @@
 """Adapting a lexicon to a corpus: its missing words, their frequencies and their word classes.
 
-A word that the lexicon lacks falls apart into single characters. Runs of such characters that
-recur far more often than chance would have it become new words. The corpus is then cut again to
-count all words, and a naive Bayes model gives each word without a class the one that best
-explains its spelling and the classes of its neighbors. Names are recognized in this way too.
+A word that the lexicon lacks falls apart into single characters or shorter words. Runs of such
+characters, and pairs of neighbors, that recur far more often than chance would have it become new
+words, and so do the words of a hand-tagged corpus. The texts are then cut again to count all words.
+A word without a class gets the one that it is tagged with most, or else the one that best explains
+its spelling and the classes of its neighbors in a naive Bayes model.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,26 +23,35 @@ MAX_WORD_LENGTH = 6
 FUNCTION_CLASSES = ("u", "e", "p", "c")
 # A new word occurs at least this many times as often as independent characters would form it.
 MIN_LIFT = 20
+# Two neighbors are one word if that is this share of the rarer one's uses, and if chance would
+# bring them together so often with a probability of about e to the minus this.
+MIN_PAIRED_SHARE = 0.25
+MIN_SURPRISE = 12
 
 
-def adapt_lexicon(words: DataFrame, texts: DataFrame, min_count: int = 3) -> DataFrame:
+def adapt_lexicon(
+    words: DataFrame, texts: DataFrame, min_count: int = 3, tagged: DataFrame | None = None
+) -> DataFrame:
     """Train a ``word, pos, freq`` lexicon on the column ``text``; ``is_new`` marks added words.
 
-    Copied texts count once, and a new word must stand alone ``min_count`` times.
+    ``tagged`` has the ``word, pos, uses`` of a hand-tagged corpus. Copied texts count once, and a
+    new word must be used ``min_count`` times in them.
     """
     corpus = across_cores(materialize(texts.select("text").distinct()))
-    new_words = _new_words(Lexicon(words).segment_by_probability(corpus), min_count)
-    flagged = [
-        words.withColumn("is_new", F.lit(False)),
-        new_words.join(words, "word", "left_anti").withColumn("is_new", F.lit(True)),
-    ]
-    extended = materialize(union_all(flagged))
+    extended = words.withColumn("is_new", F.lit(False))
+    if tagged is not None:
+        extended = materialize(_with_tagged_words(extended, tagged))
+    cuts = materialize(Lexicon(extended).segment_by_probability(corpus))
+    found = _new_words(cuts, min_count).union(_compounds(cuts, min_count))
+    found = found.groupBy("word").agg(F.max("freq").alias("freq"), F.lit(True).alias("is_new"))
+    extended = materialize(union_all([extended, found.join(extended, "word", "left_anti")]))
     uses = materialize(_uses(Lexicon(extended).segment_by_probability(corpus, whole_runs=True)))
     counts = uses.where(F.col("side") == "after").groupBy("word").agg(F.sum("uses").alias("uses"))
     listed_freq = F.zeroifnull(F.when(~F.col("is_new"), F.col("freq")))
     return (
         extended.join(_guess_classes(extended, uses), "word", "left")
         .join(counts, "word", "left")
+        .where(~F.col("is_new") | (F.col("uses") >= min_count))
         .select(
             "word",
             F.coalesce("pos", "guess").alias("pos"),
@@ -51,6 +61,43 @@ def adapt_lexicon(words: DataFrame, texts: DataFrame, min_count: int = 3) -> Dat
     )
 
 
+def _with_tagged_words(words: DataFrame, tagged: DataFrame) -> DataFrame:
+    usual = tagged.groupBy("word").agg(
+        F.nullif(F.max_by("pos", F.struct("uses", "pos")), F.lit("")).alias("usual"),
+        F.sum("uses").alias("uses"),
+    )
+    return words.join(usual.dropna(), "word", "full").select(
+        "word",
+        F.coalesce("pos", "usual").alias("pos"),
+        F.when(F.col("is_new").isNull(), F.col("uses")).otherwise(F.col("freq")).alias("freq"),
+        F.col("is_new").isNull().alias("is_new"),
+    )
+
+
+def _compounds(cuts: DataFrame, min_count: int) -> DataFrame:
+    """``word, freq`` of the pairs of Chinese tokens that behave like one word."""
+
+    def part(token: Column, pos: Column) -> Column:
+        return F.when(token.rlike(f"^{HAN}+\\z") & ~pos.isin(*FUNCTION_CLASSES), token)
+
+    parts = cuts.select(F.zip_with("tokens", "pos_tags", part).alias("parts"))
+    neighbors = parts.select(F.inline(F.arrays_zip("parts", F.slice("parts", 2, F.size("parts")))))
+    pairs = materialize(neighbors.toDF("head", "tail").groupBy("head", "tail").count())
+    singles = pairs.groupBy("head").agg(F.sum("count"))
+    (total,) = pairs.agg(F.sum("count")).first()
+    freq = F.col("count")
+    expected = F.col("head_uses") * (F.col("tail_uses") / (total or 1))
+    frequent = pairs.where(freq >= min_count)
+    for end in ("head", "tail"):
+        frequent = join_summary(frequent, singles.toDF(end, f"{end}_uses"), end)
+    return (
+        frequent.where(freq >= MIN_PAIRED_SHARE * F.least("head_uses", "tail_uses"))
+        .where(freq * (F.log(freq / expected) - 1) >= MIN_SURPRISE)
+        .select(F.concat("head", "tail").alias("word"), freq.alias("freq"))
+        .where(F.length("word") <= MAX_WORD_LENGTH)
+    )
+
+
 def _new_words(cuts: DataFrame, min_count: int) -> DataFrame:
     """``word, freq`` of the runs of single Chinese characters that behave like words."""
 

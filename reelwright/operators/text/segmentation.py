@@ -5,7 +5,7 @@ table: a join finds the entries that occur in each text, and the same cutting ru
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -34,12 +34,17 @@ class Lexicon:
     """A ``word, pos, freq`` table with optional stop words, applied to the column ``text``.
 
     Content words are the usable words that are no stop words and have a class outside
-    ``STOP_CLASSES``. Matching is exact, and a null text is treated as empty.
+    ``STOP_CLASSES``. Matching is exact, and a null text is treated as empty. ``extras`` name
+    further array columns of ``words`` for a cut to use.
     """
 
-    def __init__(self, words: DataFrame, stop_words: DataFrame | None = None):
+    def __init__(
+        self, words: DataFrame, stop_words: DataFrame | None = None, extras: Sequence[str] = ()
+    ):
         frequency, pos = F.greatest("freq", F.lit(1)).cast("double"), F.coalesce("pos", F.lit(""))
-        size, total = words.agg(F.sum(F.length("word") + F.length(pos)), F.sum(frequency)).first()
+        # A character in the trie takes about as much memory as eight numbers.
+        length = sum((F.size(name) / 8 for name in extras), F.length("word") + F.length(pos))
+        size, total = words.agg(F.sum(length), F.sum(frequency)).first()
         self._log_total = math.log(total or 1)
 
         is_content = is_usable_word(F.col("word")) & ~F.col("pos").isin(*STOP_CLASSES)
@@ -52,12 +57,13 @@ class Lexicon:
             pos.alias("pos"),
             F.log(frequency).alias("log_freq"),
             is_content.alias("content"),
+            *extras,
         )
 
+        # Spark broadcasts this with the function that uses it, and frees it with the query.
         self._shared = None
         if (size or 0) <= MAX_BROADCAST_CHARACTERS:
-            dictionary = Dictionary.of(self._entries.toArrow())
-            self._shared = words.sparkSession.sparkContext.broadcast(tuple(dictionary))
+            self._shared = Dictionary.of(self._entries.toArrow())
 
     def segment(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by longest-match ``tokens``, ``pos_tags`` and content ``words``."""
@@ -68,7 +74,7 @@ class Lexicon:
             return _per_text(tokens, batch, "word", "pos") + _per_text(words, batch, "word")
 
         fields = "tokens array<string>, pos_tags array<string>, words array<string>"
-        return self._apply(texts, cut, fields)
+        return self.apply(texts, cut, fields)
 
     def segment_by_probability(self, texts: DataFrame, whole_runs: bool = False) -> DataFrame:
         """Replace ``text`` by its most probable ``tokens``, their ``pos_tags`` and ``log_prob``.
@@ -85,7 +91,7 @@ class Lexicon:
             return [*_per_text(tokens, batch, "word", "pos"), pa.array(log_probs, pa.float64())]
 
         fields = "tokens array<string>, pos_tags array<string>, log_prob double"
-        return self._apply(texts, cut, fields)
+        return self.apply(texts, cut, fields)
 
     def longest_matches(self, texts: DataFrame, content_only: bool = True) -> DataFrame:
         """Replace ``text`` by ``terms``, the content words or all words of its longest cut."""
@@ -95,7 +101,7 @@ class Lexicon:
             wanted = tokens["content"] if content_only else tokens["pos"].is_valid()
             return _per_text(tokens.select(["text_no", "word"]).filter(wanted), batch, "word")
 
-        return self._apply(texts, cut, "terms array<string>")
+        return self.apply(texts, cut, "terms array<string>")
 
     def all_matches(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``terms``, every word at every position where it starts."""
@@ -103,13 +109,13 @@ class Lexicon:
         def cut(dictionary: Dictionary, batch: list[str]) -> list[pa.Array]:
             return _per_text(dictionary.all_matches(batch), batch, "word")
 
-        return self._apply(texts, cut, "terms array<string>")
+        return self.apply(texts, cut, "terms array<string>")
 
     def content_words(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``word``, one row for each occurrence of a content word."""
         return self.longest_matches(texts).withColumn("word", F.explode("terms")).drop("terms")
 
-    def _apply(self, texts: DataFrame, cut: Cut, fields: str) -> DataFrame:
+    def apply(self, texts: DataFrame, cut: Cut, fields: str) -> DataFrame:
         """Replace ``text`` by the columns ``fields``, which ``cut`` returns for some texts."""
         result_type, shared = StructType.fromDDL(fields), self._shared
 
@@ -119,7 +125,7 @@ class Lexicon:
             return pa.concat_arrays(pieces)
 
         def with_whole_lexicon(batch: pa.Array) -> pa.Array:
-            return cut_batch(batch, Dictionary(*shared.value))
+            return cut_batch(batch, shared)
 
         def with_own_entries(batch: pa.Array, entries: pa.Array) -> pa.Array:
             return cut_batch(batch, Dictionary.of(pa.Table.from_struct_array(entries.flatten())))

@@ -1,13 +1,17 @@
 """Segmented reviews, and the reports by which the dictionary is maintained."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN, character_grams, class_by_shape, letter_runs
 from reelwright.operators.combine import union_all, union_labelled
+from reelwright.operators.sizing import across_cores
+from reelwright.operators.skew import join_summary
 from reelwright.operators.terms import count_terms
 from reelwright.operators.text.learning import adapt_lexicon
-from reelwright.operators.text.segmentation import Lexicon
+from reelwright.operators.text.tagging import Tagger, count_uses, true_tokens
 from reelwright.plans.ingest.reviews import KINDS
 from reelwright.plans.text.corpus import load_lexicon, review_texts
 from reelwright.sources.inputs import Source, read_table
@@ -45,22 +49,27 @@ def train_review_lexicon(
     """Adapt the dictionary to all reviews and publish it as the table ``trained_lexicon``.
 
     Returns ``word, pos, freq, is_new``: the dictionary's words with their uses added to their
-    frequencies, and the words that it lacks. A missing word class is inferred from context.
+    frequencies, and the words that it lacks. A missing word class is the commonest in the training
+    part of ``tagged_sentences``, or else inferred from spelling and context.
     """
-    texts = union_all(review_texts(spark, source, kind).select("text") for kind in KINDS)
-    trained = adapt_lexicon(read_table(spark, source, "lexicon"), texts, min_count)
-    return publish(trained, "trained_lexicon", serving)
+    return publish(_adapted_lexicon(spark, source, min_count), "trained_lexicon", serving)
 
 
-def segment_reviews_statistical(
-    spark: SparkSession, source: Source, *, serving: TableStore | None = None
-) -> DataFrame:
-    """Cut and tag all reviews with a lexicon trained on them, so that unknown words stay whole.
+def train_tagger(spark: SparkSession, source: Source) -> Tagger:
+    """The model of the dictionary, the words that only the reviews show, and the tagged corpus."""
+    sentences = _tagged_sentences(spark, source, "train")
+    found = _adapted_lexicon(spark, source).where("is_new").drop("is_new")
+    only_in_reviews = found.join(count_uses(sentences), "word", "left_anti")
+    return Tagger(read_table(spark, source, "lexicon").unionByName(only_in_reviews), sentences)
 
-    Returns ``kind, _id, tokens, pos_tags, names``, where every token has a class and ``names``
-    are the distinct personal names. Latin words and numbers are single tokens.
+
+def segment_reviews_statistical(spark: SparkSession, source: Source) -> DataFrame:
+    """Cut and tag all reviews with a trained model that keeps new words and names whole.
+
+    Returns ``kind, _id, tokens, pos_tags, names``. Each token has the class that fits its place in
+    the text, and ``names`` are the distinct personal names. Latin words and numbers are single
+    tokens.
     """
-    lexicon = Lexicon(train_review_lexicon(spark, source, serving=serving))
     texts = {kind: review_texts(spark, source, kind).select("_id", "text") for kind in KINDS}
 
     def complete(token: Column, pos: Column) -> Column:
@@ -68,13 +77,82 @@ def segment_reviews_statistical(
 
     names = F.zip_with("tokens", "pos_tags", lambda token, pos: F.when(pos == NAME_CLASS, token))
     return (
-        lexicon.segment_by_probability(union_labelled(texts, "kind"), whole_runs=True)
+        train_tagger(spark, source)
+        .tag(union_labelled(texts, "kind"))
         .withColumn("names", F.array_distinct(F.array_compact(names)))
         .withColumn("pos_tags", F.zip_with("tokens", "pos_tags", complete))
-        .drop("log_prob")
     )
 
 
+def segmentation_accuracy(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure on unseen tagged sentences how well the model and the plain dictionary cut and tag.
+
+    Returns ``token_group, token_count, longest_cut, longest_tagged, model_cut, model_tagged``: how
+    many true tokens each method finds in the same place, and how many of those with their class.
+    The groups are all tokens, words that the dictionary lacks, names that no training sentence has
+    either, and words that are used in another class than the dictionary's.
+    """
+    methods = {
+        "longest": load_lexicon(spark, source, with_stop_words=False).segment,
+        "model": train_tagger(spark, source).tag,
+    }
+    tokens = _compare_cuts(across_cores(_tagged_sentences(spark, source, "test")), methods)
+    hits = [f"{method}_{outcome}" for method in methods for outcome in ("cut", "tagged")]
+    listed = read_table(spark, source, "lexicon").select("word", F.struct("pos").alias("listed"))
+    taught = count_uses(_tagged_sentences(spark, source, "train")).groupBy("word").count()
+    tokens = join_summary(tokens.join(listed, "word", "left"), taught, "word", "left")
+    unlisted = F.col("listed").isNull()
+    groups = {
+        "all": F.lit(True),
+        "unlisted": unlisted,
+        "new_name": unlisted & (F.col("pos") == NAME_CLASS) & F.col("count").isNull(),
+        "other_class": (F.col("pos") != "") & (F.col("pos") != F.col("listed.pos")),
+    }
+    figures = [
+        F.struct(
+            F.lit(group).alias("token_group"),
+            F.count_if(member).alias("token_count"),
+            *(F.count_if(member & F.col(hit)).alias(hit) for hit in hits),
+        )
+        for group, member in groups.items()
+    ]
+    return tokens.agg(F.array(*figures).alias("groups")).select(F.inline("groups"))
+
+
+def _tagged_sentences(spark: SparkSession, source: Source, subset: str) -> DataFrame:
+    return read_table(spark, source, "tagged_sentences").where(F.col("subset") == subset)
+
+
+def _adapted_lexicon(spark: SparkSession, source: Source, min_count: int = 3) -> DataFrame:
+    texts = union_all(review_texts(spark, source, kind).select("text") for kind in KINDS)
+    tagged = count_uses(_tagged_sentences(spark, source, "train"))
+    return adapt_lexicon(read_table(spark, source, "lexicon"), texts, min_count, tagged)
+
+
+def _compare_cuts(sentences: DataFrame, methods: Mapping[str, Callable]) -> DataFrame:
+    """Each true ``word, pos``, with whether each method has it ``_cut`` and ``_tagged`` alike."""
+    rows = sentences.select(true_tokens(F.col("tokens")).alias("truth"))
+    found = F.arrays_zip(F.col("tokens").alias("word"), F.col("pos_tags").alias("pos"))
+    hits = {}
+    for method, cut in methods.items():
+        bare = rows.withColumn("text", F.array_join("truth.word", ""))
+        rows = cut(bare).select(*rows.columns, _per_character(found).alias(method))
+        hits[f"{method}_cut"] = same_word = F.col(f"{method}.word") == F.col("word")
+        hits[f"{method}_tagged"] = same_word & (F.col(f"{method}.pos") == F.col("pos"))
+    places = F.arrays_zip(_per_character(F.col("truth")).alias("truth"), *methods)
+    tokens = rows.select(F.inline(places)).dropna(subset="truth").select("truth.*", *methods)
+    return tokens.withColumns(hits).drop(*methods)
+
+
+def _per_character(tokens: Column) -> Column:
+    """For each character of a sentence the token that starts there, or null."""
+
+    def padded(token: Column) -> Column:
+        return F.concat(F.array(token), F.array_repeat(F.lit(None), F.length(token["word"]) - 1))
+
+    return F.flatten(F.transform(tokens, padded))
+
+
 def lexicon_word_occurrences(spark: SparkSession, source: Source) -> DataFrame:
     """Count every dictionary word in the long reviews, nested and overlapping ones included.
 

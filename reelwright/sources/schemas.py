@@ -28,6 +28,8 @@ SCHEMAS = {
         types string, create_date date""",
     "lexicon": "word string, pos string, freq bigint",
     "stop_words": "word string",
+    "tagged_sentences": """
+        sentence_id bigint, subset string, tokens array<struct<word: string, pos: string>>""",
     "embeddings": "vec_id bigint, embedding array<float>",
     "documents": "doc_id bigint, text string, source string",
 }

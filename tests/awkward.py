@@ -61,6 +61,7 @@ def awkward_tables() -> dict[str, list]:
         "documents": _documents(random),
         **_reviews(random),
         **_catalogues(random),
+        "tagged_sentences": _tagged_sentences(random),
     }
 
 
@@ -157,3 +158,11 @@ def _documents(random: Random) -> list[tuple]:
     words = ["The", "the", "Straße", "l'été", "ÉTÉ", "a", "b2b", "naïve", "café", "汉字", "--"]
     texts = [None, "", *(" ".join(random.choices(words, k=12)) for _ in range(20))]
     return [(key, random.choice([None, "", "web", "web"]), text) for key, text in enumerate(texts)]
+
+
+def _tagged_sentences(random: Random) -> list[tuple]:
+    tokens = [(word, pos) for word, pos, _ in LEXICON]
+    tokens += [None, (None, "n"), ("研究", "n"), ("神作", "n"), ("王小", "nr"), ("\n", None)]
+    lists = [None, [], *(random.choices(tokens, k=random.randint(1, 9)) for _ in range(60))]
+    subsets = [None, "test", "train", "train"]
+    return [(key, random.choice(subsets), tokens) for key, tokens in enumerate(lists + lists[:9])]

@@ -1,12 +1,19 @@
 """The jobs on review texts."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelwright.operators.combine import union_all
 from reelwright.plans.ingest.daily import backfill_reviews
-from reelwright.plans.text import clouds, insights, segmenting, sql
+from reelwright.plans.ingest.reviews import KINDS
+from reelwright.plans.text import clouds, corpus, insights, segmenting, sql
+from reelwright.sources.inputs import read_table
 from tests.awkward import DAY, LEXICON, YESTERDAY
 from tests.support import assert_same_rows, rows_of, run_sql, source_of
 
@@ -67,6 +74,73 @@ def test_the_trained_cut_keeps_the_text_and_tags_every_token(spark, folder):
     for _, _, tokens, tags, names in cuts:
         assert all(tags)
         assert set(names) == {token for token, tag in zip(tokens, tags, strict=True) if tag == "nr"}
+    tagged = {pair for _, _, tokens, tags, _ in cuts for pair in zip(tokens, tags)}
+    assert len(tagged) > len(dict(tagged))
+
+
+def test_the_model_reaches_its_accuracy_on_unseen_sentences(spark, sample):
+    def tokens(subset: str) -> list[list[tuple]]:
+        lists = run_sql(f"SELECT tokens FROM tagged_sentences WHERE subset = '{subset}'", sample)
+        return [
+            [(token["word"], token["pos"] or "") for token in sentence or [] if token["word"]]
+            for (sentence,) in rows_of(lists)
+        ]
+
+    def spans(words: list[str]) -> list[tuple]:
+        return list(pairwise(accumulate(map(len, words), initial=0)))
+
+    classes = dict(rows_of(run_sql("SELECT word, pos FROM lexicon", sample)))
+    taught = {word for sentence in tokens("train") for word, _ in sentence}
+    expected = defaultdict(lambda: np.zeros(3, int))
+    for sentence in tokens("test"):
+        rest, cut = "".join(word for word, _ in sentence), []
+        while rest:
+            cut.append(next((rest[:n] for n in range(20, 0, -1) if rest[:n] in classes), rest[0]))
+            rest = rest[len(cut[-1]) :]
+        for (word, pos), span in zip(sentence, spans([word for word, _ in sentence])):
+            found = span in spans(cut)
+            counts = np.array([1, found, found and pos == (classes.get(word) or "")])
+            expected["all"] += counts
+            expected["unlisted"] += counts * (word not in classes)
+            is_new = word not in classes and word not in taught
+            expected["new_name"] += counts * (pos == "nr" and is_new)
+            expected["other_class"] += counts * (pos != "" and classes.get(word) not in (None, pos))
+
+    floors = {"all": 0.9, "unlisted": 0.7, "new_name": 0.7, "other_class": 0.5}
+    result = segmenting.segmentation_accuracy(spark, sample).collect()
+    assert {row[0]: list(row[1:4]) for row in result} == {
+        k: v.tolist() for k, v in expected.items()
+    }
+    for row in result:
+        assert row.token_count >= row.model_cut >= row.model_tagged
+        assert row.model_tagged >= floors[row.token_group] * row.token_count
+
+
+def test_words_held_out_of_the_lexicon_come_back(spark, sample):
+    texts = union_all(corpus.review_texts(spark, sample, kind).select("text") for kind in KINDS)
+    cuts = corpus.load_lexicon(spark, sample).segment_by_probability(texts)
+    uses = Counter(dict(rows_of(cuts.select(F.explode("tokens")).groupBy("col").count())))
+    names = "lexicon", "review_details", "short_reviews", "tagged_sentences"
+    source = {name: read_table(spark, sample, name) for name in names}
+    held_out = F.col("word").rlike("^[一-龥]{2,6}$") & (F.crc32("word") % 10 == 0)
+    missing = source["lexicon"].where(held_out).collect()
+    wanted = {row.word: row.pos for row in missing if uses[row.word] >= 5}
+
+    source["lexicon"] = source["lexicon"].where(~held_out)
+    trained = dict(rows_of(segmenting.train_review_lexicon(spark, source).select("word", "pos")))
+    found = wanted.keys() & trained.keys()
+    right = Counter(wanted[word] for word in found if trained[word] == wanted[word])
+    assert len(found) > 0.8 * len(wanted) and right.total() > 0.65 * len(found)
+    assert right["nr"] >= 0.5 * Counter(wanted.values())["nr"] > 5
+
+
+def test_an_earlier_day_gets_its_own_words_alone(spark):
+    texts = {"剧情": YESTERDAY - 3 * DAY, "好看": YESTERDAY - 2 * DAY, "情节": YESTERDAY}
+    reviews = [(f"7{number}", number, *text) for number, text in enumerate(texts.items())]
+    source = source_of(spark, review_summaries=[], review_details=[], short_reviews=reviews)
+    source |= source_of(spark, lexicon=LEXICON, stop_words=[])
+    cloud = clouds.word_cloud_one_day(spark, source, day=date(2018, 12, 15))
+    assert rows_of(cloud) == [("short", 7, "好看", 1)]
 
 
 def test_running_clouds_take_each_day_once(spark, warehouse):
