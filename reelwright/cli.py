@@ -16,14 +16,15 @@ from reelwright.functions.dates import SITE_ZONE
 from reelwright.jobs import BATCH_JOBS, STREAMS
 from reelwright.plans.text.corpus import load_lexicon
 from reelwright.session import build_session
-from reelwright.sources.inputs import CatalogTables, DocumentStore, Files, TableReader
+from reelwright.sources.inputs import CatalogTables, DocumentStore, Files, MixedSources, TableReader
 from reelwright.sources.jdbc import Database
 from reelwright.sources.warehouse import Warehouse
 from reelwright.sources.workspace import discard_scratch
 from reelwright.streaming.inbox import Inbox
 
-# Arguments that are objects, built from the options that all jobs share.
-_RESOURCES = ("warehouse", "serving", "database", "lexicon")
+# Arguments that come from the options that all jobs share.
+_RESOURCES = ("warehouse", "serving", "database", "lexicon", "stop_word_file")
+_FILE_FORMATS = ("csv", "json", "orc", "parquet", "text")
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -32,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelwright").setLevel(logging.INFO)
-    with build_session(f"reelwright {arguments.job.__name__}", dict(arguments.conf)) as spark:
+    name = f"reelwright {arguments.job.__name__}"
+    with build_session(name, dict(arguments.conf), hive=arguments.hive) as spark:
         try:
             run(spark, arguments)
         finally:
@@ -53,9 +55,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
                 _add_job_option(command, parameter)
     arguments = parser.parse_args(argv)
     required = [p.name for p in _keyword_parameters(arguments.job) if p.default is p.empty]
-    for resource, option in (("database", "database"), ("lexicon", "source")):
-        if resource in required and not getattr(arguments, option):
-            parser.error(f"{arguments.job.__name__} needs --{option}")
+    if "database" in required and not arguments.database:
+        parser.error(f"{arguments.job.__name__} needs --database")
+    reads_tables = arguments.job in BATCH_JOBS or "lexicon" in required
+    if reads_tables and not (arguments.source or arguments.table_source):
+        parser.error(f"{arguments.job.__name__} needs --source or --table-source")
     return arguments
 
 
@@ -81,15 +85,32 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(arguments.show)
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> TableReader:
-    kind, _, name = arguments.source.partition(":")
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> MixedSources:
+    sources, names = dict(arguments.table_source), dict(arguments.table_name)
+    settings = {table: _read_settings(path) for table, path in arguments.table_settings}
+    if arguments.stop_word_file:
+        folder, _, name = arguments.stop_word_file.rpartition("/")
+        sources["stop_words"], names["stop_words"] = f"text:{folder or '.'}", f"./{name}"
+
+    def reader(table: str | None) -> TableReader | None:
+        source = sources.get(table, arguments.source)
+        own_settings = settings.get(table, arguments.source_settings)
+        return source and _reader(spark, source, own_settings, arguments.format)
+
+    singled_out = {*sources, *names, *settings}
+    places = {table: (reader(table), names.get(table, table)) for table in singled_out}
+    return MixedSources(places, default=reader(None))
+
+
+def _reader(spark: SparkSession, source: str, settings: dict[str, str], format: str) -> TableReader:
+    kind, _, place = source.partition(":")
     if kind == "jdbc":
-        return Database(spark, arguments.source, arguments.source_settings)
+        return Database(spark, source, settings)
     if kind == "catalog":
-        return CatalogTables(spark, name)
+        return CatalogTables(spark, place)
     if kind == "connector":
-        return DocumentStore(spark, name, arguments.source_settings)
-    return Files(spark, arguments.source, arguments.format)
+        return DocumentStore(spark, place, settings)
+    return Files(spark, place, kind) if kind in _FILE_FORMATS else Files(spark, source, format)
 
 
 def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
@@ -100,9 +121,15 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_shared_options(command: argparse.ArgumentParser, is_stream: bool) -> None:
     add = command.add_argument_group("options of all jobs").add_argument
     settings = {"type": _read_settings, "default": {}, "metavar": "FILE"}
-    sources = "a folder of tables, a JDBC URL, catalog:DATABASE or connector:FORMAT"
-    add("--source", required=not is_stream, help=sources)
+    sources = "a folder of tables, FORMAT:FOLDER, a JDBC URL, catalog:DATABASE or connector:FORMAT"
+    per_table = {"action": "append", "default": [], "type": _setting}
+    add("--source", help=sources)
     add("--source-settings", **settings, help="JSON with the source's connection settings")
+    add("--table-source", **per_table, metavar="TABLE=SOURCE", help="a table's own source")
+    add("--table-name", **per_table, metavar="TABLE=NAME", help="the name that a table has there")
+    add("--table-settings", **per_table, metavar="TABLE=FILE", help="the settings of that source")
+    add("--stop-word-file", metavar="FILE", help="one stop word per line, instead of their table")
+    add("--hive", action="store_true", help="use the Hive metastore as a persistent catalog")
     add("--format", default="parquet", help="the format of input files (default: parquet)")
     add("--warehouse", required=True, metavar="FOLDER", help="where tables and progress are kept")
     add("--warehouse-name", default="reelwright", metavar="NAME", help="its database for SQL")

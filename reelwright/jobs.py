@@ -3,7 +3,7 @@
 from reelwright.plans.catalog import audits, merge, titles
 from reelwright.plans.ingest import catch_up, daily, quality
 from reelwright.plans.ratings import co_rating, evaluation, factors, links, prepare, statistics
-from reelwright.plans.recommend import agreement, refresh, shelves
+from reelwright.plans.recommend import agreement, nightly, refresh, shelves
 from reelwright.plans.tags import embedded, features, neighbors, pairs, related
 from reelwright.plans.text import clouds, insights, segmenting
 from reelwright.plans.transfer import tables
@@ -47,6 +47,7 @@ BATCH_JOBS = (
     segmenting.segment_reviews_most_probable,
     segmenting.train_review_lexicon,
     segmenting.segment_reviews_statistical,
+    segmenting.segmentation_accuracy,
     segmenting.lexicon_word_occurrences,
     segmenting.compare_segmentation_modes,
     segmenting.new_word_candidates,
@@ -109,6 +110,7 @@ BATCH_JOBS = (
     agreement.tag_similarity_vs_ratings,
     refresh.run_similarity_jobs,
     refresh.refresh_similarity_tables,
+    nightly.run_nightly_jobs,
     # Transfers
     tables.export_table,
     tables.refill_table,

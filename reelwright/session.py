@@ -24,7 +24,13 @@ SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended ``SETTINGS``, overridden by ``settings``."""
+def build_session(
+    name: str, settings: Mapping[str, str] | None = None, hive: bool = False
+) -> SparkSession:
+    """Start a session with the recommended ``SETTINGS``, overridden by ``settings``.
+
+    With ``hive`` its catalog is the Hive metastore, which outlives it and which other tools share.
+    """
     conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(conf=conf)
+    return (builder.enableHiveSupport() if hive else builder).getOrCreate()

@@ -1,7 +1,7 @@
 """Reading the input tables by name, wherever they are kept."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from os import PathLike
 from typing import Protocol
 
@@ -22,15 +22,19 @@ Source = str | PathLike | TableReader | Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Files:
-    """A folder that holds each table as the file or folder ``<table>.<format>``."""
+    """A folder that holds each table as the file or folder ``<table>.<format>``.
+
+    A name that has an ending of its own is taken as it is.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    schemas: Mapping[str, str] = field(default_factory=SCHEMAS.copy, repr=False)
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema, or with that of its files if it has none."""
-        return self.spark.read.load(self._path(name), self.format, SCHEMAS.get(name))
+        return self.spark.read.load(self._path(name), self.format, self.schemas.get(name))
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Store a table that the folder does not hold yet."""
@@ -38,7 +42,7 @@ class Files:
         rows.write.save(self._path(name), self.format, timestampNTZFormat=microseconds)
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.{self.format}"
+        return f"{self.folder}/{name}" if "." in name else f"{self.folder}/{name}.{self.format}"
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,33 @@ class DocumentStore:
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     name_option: str = "collection"
+    schemas: Mapping[str, str] = field(default_factory=SCHEMAS.copy, repr=False)
 
     def read(self, name: str) -> DataFrame:
         """Read a collection with its declared schema, instead of sampling it for one."""
         options = {**self.options, self.name_option: name}
-        return self.spark.read.format(self.format).schema(SCHEMAS[name]).options(**options).load()
+        return self.spark.read.load(format=self.format, schema=self.schemas[name], **options)
+
+
+@dataclass(frozen=True)
+class MixedSources:
+    """Tables that are kept in different places, or under other names.
+
+    ``places`` gives such a table's reader and the name that it has there. All other tables come
+    from ``default``.
+    """
+
+    places: Mapping[str, tuple[TableReader, str]]
+    default: TableReader | None = None
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table from its own place, with the schema declared for it under its usual name."""
+        reader, stored_name = self.places.get(name, (self.default, name))
+        if reader is None:
+            raise ValueError(f"No source is given for the table {name}")
+        if isinstance(reader, Files | DocumentStore):
+            reader = replace(reader, schemas={stored_name: reader.schemas.get(name)})
+        return reader.read(stored_name)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -10,9 +10,12 @@ import pytest
 from reelwright import cli
 from reelwright.jobs import BATCH_JOBS, STREAMS
 from reelwright.plans.catalog.sql import SERIES_TOTALS
+from reelwright.plans.tags.sql import COUNTED_PAIRS
+from reelwright.sources.inputs import read_table
 from reelwright.sources.jdbc import embedded_database
+from reelwright.sources.warehouse import Warehouse
 from reelwright.streaming.sql import PORTAL_STATE
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 PLACES = ["--source", "in", "--warehouse", "out"]
 
@@ -64,6 +67,30 @@ def test_from_files_through_a_database_to_the_warehouse(spark, run, awkward, war
     assert_matches_sql(warehouse.read("series"), SERIES_TOTALS, awkward)
 
 
+def test_each_table_may_have_its_own_source_and_name(spark, run, awkward, warehouse):
+    site = Warehouse.scratch(spark)
+    site.replace("labels", read_table(spark, awkward, "item_tags"))
+    options = ["--table-source", f"item_tags=catalog:{site.database}"]
+    options += ["--table-name", "item_tags=labels"]
+    with embedded_database(spark) as database:
+        for table, name in (("long_ratings", "essays"), ("short_ratings", "comments")):
+            database.replace(name, read_table(spark, awkward, table))
+            options += ["--table-source", f"{table}={database.url}"]
+            options += ["--table-name", f"{table}={name}"]
+        run("run_similarity_jobs", *options)
+    assert_matches_sql(warehouse.read("cvidf_similarity"), COUNTED_PAIRS, awkward)
+    assert not warehouse.read("als_similarity").isEmpty()
+
+
+def test_word_clouds_take_renamed_documents_and_a_stop_word_file(run, awkward, warehouse, tmp_path):
+    (tmp_path / "comments.json").write_text('{"_id": "71", "review_id": 1, "content": "因为剧情"}')
+    (tmp_path / "ignored").write_text("剧情\n")
+    options = ["--source", awkward, "--table-source", f"short_reviews=json:{tmp_path}"]
+    options += ["--table-name", "short_reviews=comments", "--stop-word-file", tmp_path / "ignored"]
+    run("review_word_clouds", *options)
+    assert rows_of(warehouse.read("short_word_cloud")) == [(7, "因为", 1)]
+
+
 def test_a_stream_works_off_its_inbox(run, awkward, warehouse, tmp_path):
     (tmp_path / "catalog_portal").mkdir()
     shutil.copy(f"{awkward}/catalog_portal.parquet", tmp_path / "catalog_portal")
