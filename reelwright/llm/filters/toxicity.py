@@ -40,6 +40,18 @@ class ToxicityModel:
     fit: noisy_or.Fit
 
 
+def attach_labels(documents: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> DataFrame:
+    """The documents to train on: those of at most ``max_labels`` rows of ``doc_id, toxic``.
+
+    The labels are drawn by the hash of their id and broadcast, so that no text is shuffled to meet
+    them. Null labels are passed over, and a document is toxic if any of its labels says so.
+    """
+    known = labels.select("doc_id", "toxic").dropna()
+    settled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = settled.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    return documents.drop("toxic").join(F.broadcast(sample), "doc_id")
+
+
 def train(
     rows: DataFrame,
     text: str = "text",

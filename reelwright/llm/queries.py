@@ -33,8 +33,8 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, and locate its offending sentences."""
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(documents.where(~held_out()).join(labels, "doc_id"))
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out())
+    model = toxicity.train(toxicity.attach_labels(documents, labels))
     return toxicity.score(documents, model, sentence_threshold=TOXIC_FROM).select(
         "doc_id",
         held_out().alias("held_out"),
