@@ -9,11 +9,12 @@ A node is a string of up to seven bytes, kept as an integer with a 1 in front of
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import KeyIndex, row_sums, struct_array
@@ -22,6 +23,7 @@ from reelwright.llm.texts import Texts, chunks
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+_BANDS_PER_DOUBLING = 2
 
 
 @dataclass(frozen=True)
@@ -65,16 +67,7 @@ def train(
         .groupBy("lang", "node")
         .agg(F.sum("count").alias("count"))
     )
-    by_count = nodes.groupBy("lang", "count").agg(F.count("*").alias("nodes"))
-    share = max_nodes // max(1, nodes.select("lang").distinct().count())
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"))
-    least = (
-        by_count.withColumn("taken", F.sum("nodes").over(commonest_first))
-        .where(F.col("taken") <= share)
-        .groupBy("lang")
-        .agg(F.min("count").alias("least"))
-    )
-    kept = nodes.join(F.broadcast(least), "lang").where("count >= least").toArrow().sort_by("node")
+    kept = _commonest(nodes, max_nodes).toArrow().sort_by("node")
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
         tree = kept.filter(pc.field("lang") == language)
@@ -82,6 +75,23 @@ def train(
     return LanguageModel(order, trees)
 
 
+def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """Whole bands of nodes with similar counts, as many as each language's share has room for.
+
+    A node is never commoner than its endings, so it is never kept without them.
+    """
+    banded = nodes.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
+    sizes = banded.groupBy("lang", "band").count().collect()
+    languages = {row.lang for row in sizes}
+    room, lowest = dict.fromkeys(languages, max_nodes // max(1, len(languages))), {}
+    for language, band, size in sorted(sizes, reverse=True):
+        room[language] -= size
+        if room[language] >= 0:
+            lowest[language] = band
+    lowest_band = F.create_map(*map(F.lit, chain(*lowest.items()))).cast("map<string, int>")
+    return banded.where(F.col("band") >= lowest_band[F.col("lang")]).drop("band")
+
+
 def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the ``code_bits`` of the whole text in it, and its posterior ``score``.
 
