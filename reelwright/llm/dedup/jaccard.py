@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import (
@@ -123,23 +123,15 @@ class _Join:
         """
         postings = self._prefixes(profiles).join(distinct, "doc_id", "left_semi")
         postings = postings.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
-        # Common tokens are known to be shared. They pass the window salted and are aggregated.
+        # Common tokens are known to be shared. They pass the windows salted and are aggregated.
         common = F.col("token") >= 1 << TOKEN_BITS
         sharing = Window.partitionBy("token", "salt")
         shared = store(
             postings.withColumn("salt", F.when(common, F.col("doc_id")))
-            .select(
-                "*",
-                F.min("doc_id").over(sharing).alias("hub"),
-                F.count("*").over(sharing).alias("n"),
-            )
-            .where(common | (F.col("n") > 1))
-            .groupBy(
-                F.when(common, F.col("token")).alias("token"),
-                F.when(~common, F.col("hub")).alias("hub"),
-                "doc_id",
-                "size",
-            )
+            .withColumn("promising", common | self._has_partner(sharing))
+            .where("promising")
+            .withColumn("hub", F.when(~common, F.min("doc_id").over(sharing)))
+            .groupBy(F.when(common, F.col("token")).alias("token"), "hub", "doc_id", "size")
             .agg(F.min("place").alias("place"))
         )
         by_token = shared.where("token IS NOT NULL").drop("hub")
@@ -175,6 +167,19 @@ class _Join:
         with_text = _by_tile(suspects.join(self.texts, "doc_id"))
         return store(with_text.mapInArrow(verify, "a bigint, b bigint"))
 
+    def _has_partner(self, sharing: WindowSpec) -> Column:
+        """Whether sizes and places allow this token to be the first that two similar sets share.
+
+        What is left of a set from the token on limits how large a similar set can be. Most tokens
+        that two sets share by chance fail this (Xiao, Wang, Lin and Yu 2008).
+        """
+        part, whole = self.threshold.as_integer_ratio()
+        size, by_size = F.col("size"), sharing.orderBy("size", "doc_id")
+        limit = (size - F.col("place")) * (whole + part) - size * part
+        smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+        fits_a_smaller = size * part <= F.max(limit).over(smaller)
+        return fits_a_smaller | (F.lead(size).over(by_size) * part <= limit)
+
     def _prefixes(self, profiles: DataFrame) -> DataFrame:
         threshold, width = self.threshold, self.words_per_shingle
         common = (
