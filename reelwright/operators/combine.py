@@ -60,9 +60,11 @@ def _copy_to_cells(rows: DataFrame, key: str, sources: list[str]) -> DataFrame:
     cells = F.least(combinations / COMBINATIONS_PER_CELL, F.lit(MAX_CELLS))
     exponent = F.try_divide(F.log(cells), F.log(combinations))
     parts = F.array(*(F.ceil(count**exponent) for count in counts))
-    grids = rows.groupBy(key).agg(parts.alias("parts")).where(F.array_max("parts") > 1)
+    grids = materialize(rows.groupBy(key).agg(parts.alias("parts")).where(F.array_max("parts") > 1))
+    if grids.isEmpty():
+        return rows.withColumn("cell", F.lit(0))
 
-    placed = rows.join(materialize(grids), key, "left").withColumn("cell", F.lit(0))
+    placed = rows.join(grids, key, "left").withColumn("cell", F.lit(0))
     for dimension, name in enumerate(sources):
         size = F.coalesce(F.col("parts")[dimension], F.lit(1))
         own_part = F.array(F.pmod(F.xxhash64("row_no"), size))

@@ -107,13 +107,15 @@ def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -
     """
     entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
     own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
-    tiles = tile_by_key(own, as_other(other, shared=["term"]), ["term"], TILE_ROWS // 4)
+    tiles = Tiles(own, as_other(other, shared=["term"]), ["term"])
+    if max(left.size.vectors, right.size.vectors) > TILE_ROWS:
+        tiles = tile_by_key(tiles.left, tiles.right, tiles.keys, TILE_ROWS // 4)
     listed = "other_id", "other_vector_no", "other_weight"
     lists = tiles.right.groupBy(tiles.keys).agg(F.collect_list(F.struct(*listed)).alias("list"))
     packed = lists.select(*tiles.keys, *(F.col("list")[name].alias(name) for name in listed))
     total = F.sum(to_fixed_point(F.col("weight") * F.col("other_weight")))
     pairs = (
-        tiles.left.join(packed.hint("merge"), tiles.keys)
+        tiles.left.join(packed, tiles.keys)
         .repartition("id" if together else "vector_no")
         .select("id", "vector_no", "weight", F.inline(F.arrays_zip(*listed)))
         .transform(_of_different_ids)

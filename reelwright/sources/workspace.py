@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.sources.folders import open_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # For each shared folder, the randomly named subfolder that this run works in.
 _own_folders: dict[str, str] = {}
@@ -53,5 +54,5 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.option(_SUCCESS_MARKER, False).parquet(folder)
     return (reader or spark).read.schema(rows.schema).parquet(folder)
