@@ -121,18 +121,22 @@ class _Join:
         ``reach`` counts a set's shingles from the first that leads to the hub, which bounds its
         overlap with the sets that it meets there first.
         """
-        postings = self._prefixes(profiles).join(distinct, "doc_id", "left_semi")
-        postings = postings.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
+        tokens = F.posexplode("prefix").alias("place", "token")
         # Common tokens are known to be shared. They pass the windows salted and are aggregated.
         common = F.col("token") >= 1 << TOKEN_BITS
         sharing = Window.partitionBy("token", "salt")
         shared = store(
-            postings.withColumn("salt", F.when(common, F.col("doc_id")))
+            self._prefixes(profiles)
+            .select("doc_id", "size", tokens)
+            .withColumn("salt", F.when(common, F.col("doc_id")))
+            # Shuffled here, the rows do not yet carry the columns that the windows work on.
+            .repartition("token", "salt")
             .withColumn("promising", common | self._has_partner(sharing))
             .where("promising")
             .withColumn("hub", F.when(~common, F.min("doc_id").over(sharing)))
             .groupBy(F.when(common, F.col("token")).alias("token"), "hub", "doc_id", "size")
             .agg(F.min("place").alias("place"))
+            .join(distinct, "doc_id")
         )
         by_token = shared.where("token IS NOT NULL").drop("hub")
         hubs = by_token.groupBy("token").agg(F.min("doc_id").alias("hub"))
