@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import (
     KeyIndex,
-    binary_array,
     list_array,
     offsets_of,
     run_offsets,
@@ -108,8 +107,8 @@ class _Join:
                 offsets = np.append(np.zeros_like(sets.sizes), len(recurring))
                 yield struct_array(
                     size=sets.sizes,
-                    digest=_row_bytes(sets.digests()),
-                    counts=_row_bytes(sets.count_vectors()),
+                    digest=sets.digests(),
+                    counts=sets.count_vectors(),
                     recurring=list_array(offsets, recurring),
                 )
 
@@ -156,8 +155,7 @@ class _Join:
         def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for points in whole_groups(batches, "tile"):
                 paired = np.zeros(points.num_rows, bool)
-                for rows in surviving_pairs(points, threshold):
-                    paired[rows] = True
+                paired[surviving_pairs(points, threshold)] = True
                 yield points.filter(paired)
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,15 +280,11 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shingle
             yield ShingleSets.of(batch["text"][chunk], width)
 
 
-def _row_bytes(matrix: np.ndarray) -> pa.Array:
-    return binary_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _forest(points: pa.RecordBatch, threshold: Fraction, width: int) -> pa.RecordBatch:
     """Verify the surviving pairs, except those that earlier links have connected."""
     sets = ShingleSets.of(points["text"], width)
     sizes, labels = sets.sizes, points["label"].to_numpy().copy()
-    pairs, links = np.array(surviving_pairs(points, threshold)), []
+    pairs, links = surviving_pairs(points, threshold), []
     for part in np.array_split(pairs, pairs.shape[1] // CELL_DOCUMENTS + 1, axis=1):
         for a, b in part[:, labels[part[0]] != labels[part[1]]].T.tolist():
             if labels[a] == labels[b]:

@@ -3,7 +3,8 @@
 Two sets can share no more shingles in a group than the smaller of their two counts, so the summed
 minima bound their overlap. The same holds for the upper corners of two boxes, which rules out all
 pairs between two subtrees at once. The tree is packed bottom-up by sort-tile-recursive loading and
-is descended one level at a time, for all pairs of nodes together.
+is descended one level at a time, for all pairs of nodes together. It holds the vectors of large
+sets folded to the common length; pairs of those are then held to their full vectors.
 """
 
 from fractions import Fraction
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelwright.llm.arrays import changes
-from reelwright.llm.dedup.shingles import GROUPS
+from reelwright.llm.dedup.shingles import GROUPS, MAX_COUNT
 from reelwright.llm.texts import Texts
 
 FANOUT = 4
@@ -43,13 +44,16 @@ def similar_enough(overlap: np.ndarray, total_size: np.ndarray, threshold: Fract
     return overlap * threshold.denominator >= (total_size - overlap) * threshold.numerator
 
 
-def surviving_pairs(points: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that may reach ``threshold``, each once.
+def surviving_pairs(points: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
+    """The pairs of rows that may reach ``threshold``, each once, as the columns of a matrix.
 
     ``points`` has ``counts`` and ``size``; ``reach``, a known bound on any overlap; and ``tile``,
     ``label`` and ``side``. Only rows of one tile that differ in label and in side are paired.
     """
-    counts = Texts.of(points["counts"]).data.reshape(-1, GROUPS)
+    vectors = Texts.of(points["counts"])
+    folds = vectors.data.reshape(-1, GROUPS)
+    counts = np.add.reduceat(folds, vectors.offsets[:-1] // GROUPS, dtype=np.int32)
+    counts = counts.clip(max=MAX_COUNT).astype(np.uint8)
     axes = {axis: points[axis].to_numpy() for axis in ("tile", "label", "side", "size", "reach")}
     # What did not fit into the bytes of the vector is one more group.
     axes["excess"] = axes["size"] - counts.sum(axis=1, dtype=np.int64)
@@ -65,7 +69,22 @@ def surviving_pairs(points: pa.RecordBatch, threshold: Fraction) -> tuple[np.nda
     for boxes in reversed(levels):
         parts = np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1)
         pairs = np.hstack([_surviving_children(part, boxes, threshold) for part in parts])
-    return order[pairs[0]], order[pairs[1]]
+    pairs, sizes = order[pairs], axes["size"]
+    surviving = np.ones(pairs.shape[1], bool)
+    for at in np.flatnonzero(np.diff(vectors.offsets)[pairs].min(axis=0) > GROUPS):
+        rows = pairs[:, at]
+        overlap = _fine_bound(vectors, rows, sizes[rows])
+        surviving[at] = similar_enough(overlap, sizes[rows].sum(), threshold)
+    return pairs[:, surviving]
+
+
+def _fine_bound(vectors: Texts, rows: np.ndarray, sizes: np.ndarray) -> int:
+    """The summed minima of two long vectors, in as many groups as the shorter one has."""
+    own = [vectors.data[vectors.offsets[row] : vectors.offsets[row + 1]] for row in rows]
+    groups = min(map(len, own))
+    counts = np.array([vector.reshape(-1, groups).sum(axis=0, dtype=np.int64) for vector in own])
+    counts = counts.clip(max=MAX_COUNT)
+    return counts.min(axis=0).sum() + (sizes - counts.sum(axis=1)).min()
 
 
 def _surviving_children(parents: np.ndarray, boxes: _Boxes, threshold: Fraction) -> np.ndarray:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 from reelwright.llm.arrays import (
     KeyIndex,
+    binary_array,
     changes,
     hash_ranges,
     mix,
@@ -20,8 +21,10 @@ from reelwright.llm.arrays import (
 )
 from reelwright.llm.texts import Texts
 
-# A count vector has this many groups, and one byte for each.
+# A count vector has a byte for each group. It has this many groups, doubled until there are at
+# most so many shingles in each on average; fuller groups would look alike in all sets.
 GROUPS = 256
+SHINGLES_PER_GROUP = 8
 MAX_COUNT = 255
 # A token is a shingle's hash in these low bits, below the logarithm of its frequency.
 TOKEN_BITS = 57
@@ -55,16 +58,22 @@ class ShingleSets:
         """The number of shingles in each set."""
         return np.diff(self.offsets)
 
-    def digests(self) -> np.ndarray:
-        """128 bits for each set, equal for equal sets."""
-        lanes = self.hashes, mix(self.hashes)
-        return np.column_stack([row_sums(lane, self.offsets) for lane in lanes])
+    def digests(self) -> pa.Array:
+        """16 bytes for each set, equal for equal sets."""
+        sums = [row_sums(lane, self.offsets) for lane in (self.hashes, mix(self.hashes))]
+        return binary_array(2 * np.arange(len(self.offsets)), np.column_stack(sums).ravel())
 
-    def count_vectors(self) -> np.ndarray:
-        """How many shingles of each set hash into each group, up to ``MAX_COUNT``."""
-        cells = owners(self.offsets) * GROUPS + (self.hashes % GROUPS).view(np.int64)
-        counts = np.bincount(cells, minlength=len(self.sizes) * GROUPS)
-        return counts.clip(max=MAX_COUNT).astype(np.uint8).reshape(-1, GROUPS)
+    def count_vectors(self) -> pa.Array:
+        """How many shingles of each set hash into each group, up to ``MAX_COUNT``.
+
+        Adding the two halves of a vector gives the vector for half as many groups.
+        """
+        doublings = np.ceil(np.log2((self.sizes / (GROUPS * SHINGLES_PER_GROUP)).clip(1)))
+        groups = GROUPS << doublings.astype(np.int64)
+        offsets, row = offsets_of(groups), owners(self.offsets)
+        cells = offsets[row] + (self.hashes.view(np.int64) & (groups - 1)[row])
+        counts = np.bincount(cells, minlength=offsets[-1])
+        return binary_array(offsets, counts.clip(max=MAX_COUNT).astype(np.uint8))
 
     def prefixes(
         self, threshold: Fraction, common: KeyIndex, levels: np.ndarray
