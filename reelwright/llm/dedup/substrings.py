@@ -11,7 +11,7 @@ Passages are compared by 128 bits of hash. Each chunk of a task settles its own
 sends one row per key, so a passage that fills a third of the corpus makes no large group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,17 +73,13 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         return (_Words(part).cut(part["repeats"], window) for part in _chunked(batches))
 
     judged = store(
-        _judge(rows.select("doc_id", "text").mapInArrow(segments, _PASSAGE_SCHEMA))
+        _judge(rows.select("doc_id", "text"), segments)
         .groupBy("doc_id")
         .agg(_listed(_REPEAT).alias("repeats"), _listed(_CONTESTED).alias("contested"))
     )
     # Both passes below read this join, for which Spark shuffles the texts only once.
     marked = rows.join(judged, "doc_id", "left")
-    verified = (
-        _judge(marked.mapInArrow(windows, _PASSAGE_SCHEMA))
-        .groupBy("doc_id")
-        .agg(_listed(_REPEAT).alias("verified"))
-    )
+    verified = _judge(marked, windows).groupBy("doc_id").agg(_listed(_REPEAT).alias("verified"))
     repeats = F.flatten(F.array_compact(F.array("repeats", "verified")))
     complete = marked.join(verified, "doc_id", "left")
     cleaned = annotate(complete, cut, _RESULT_SCHEMA, text=F.col("text"), repeats=repeats)
@@ -93,8 +89,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     return cleaned.select(result.alias("result")).select("result.*")
 
 
-def _judge(passages: DataFrame) -> DataFrame:
+def _judge(documents: DataFrame, find_passages: Callable) -> DataFrame:
     """The passages that repeat an earlier one, or that share their key with a different one."""
+    # What a chunk settles depends on what it holds, so a task that runs again needs the same order.
+    passages = documents.sortWithinPartitions("doc_id").mapInArrow(find_passages, _PASSAGE_SCHEMA)
     in_order = Window.partitionBy("key").orderBy("digest", "doc_id", "first")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     verdict = (
