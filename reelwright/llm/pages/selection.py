@@ -67,10 +67,11 @@ def article_lines(lines: list[Line], shared: Collection[int]) -> list[Line]:
     What is not shared is the page's own, and the article is where most of that stands: in an
     ``article`` or ``main`` element if there is one, or else around the headline. Shared lines are
     template and are deleted. They are spared only among the article's own paragraphs, where they
-    are quotations, or if the page has nothing else, as when its neighbors are copies of it.
+    are quotations, or if the neighbors are evidently copies of the page.
     """
     own = {place: line for place, line in enumerate(lines) if place not in shared}
-    own = own or dict(enumerate(lines))
+    if _is_copied(lines, own.values()):
+        own = dict(enumerate(lines))
     article = _heaviest(own.values(), "article")
     scope = article or _heaviest(own.values(), "main")
     own = {place: line for place, line in own.items() if not scope or scope in line.place}
@@ -86,6 +87,13 @@ def article_lines(lines: list[Line], shared: Collection[int]) -> list[Line]:
     ]
 
 
+def _is_copied(lines: list[Line], own: Collection[Line]) -> bool:
+    """Whether nothing is left of a page, or only less than its wholly shared ``article``."""
+    marked = sum(len(line.text) for line in lines if line.place.article)
+    left = sum(len(line.text) for line in own)
+    return left <= marked and not any(line.place.article for line in own)
+
+
 def _heaviest(lines: Collection[Line], kind: str) -> Container | None:
     """The first article, main element or container with the most text outside links."""
     weights = Counter()

@@ -16,6 +16,7 @@ from tests.support import frame, rows_of, run_sql
 
 PAGES = "page_id bigint, url string, html string"
 KEYS = st.lists(st.integers(0, 4), max_size=14)
+SOUP = [*"<>/='\"&#! a", "<p>", "</p>", "<article>", "<main>", "<h1>", "<div"]
 
 
 def alone(html: str) -> str:
@@ -82,7 +83,7 @@ def test_markup_alone(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/='\"&#! a", "<p>", "</p>", "<article>", "<main>", "<h1>", "<div"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_read(pieces):
     text = alone("".join(pieces))
     assert text == " ".join(text.split())
@@ -117,6 +118,11 @@ def test_copies_and_quotations_keep_their_text(spark):
     assert extracted(spark, pages) == stories + [f"A saying Opinion {n} on it" for n in range(3)]
 
 
+def test_a_marked_article_survives_neighbors_that_all_copy_it():
+    lines = read_lines("<div>Today: 3</div><article><p>The very same story</article>")
+    assert [line.text for line in selection.article_lines(lines, {1})] == ["The very same story"]
+
+
 def test_odd_rows(spark):
     def long(name: str) -> list[str]:
         return [f"{name}{number}" for number in range(30_000)]
