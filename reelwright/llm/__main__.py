@@ -1,43 +1,6 @@
-"""Apply a corpus operator to a folder of tables and write its report as Parquet."""
-
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
-
-from reelwright.llm import queries
-from reelwright.session import build_session
-from reelwright.sources.workspace import discard_scratch
-
-JOBS = (
-    queries.page_texts,
-    queries.document_languages,
-    queries.toxicity_scores,
-    queries.exact_copies,
-    queries.near_copy_groups,
-    queries.repeated_passages,
-    queries.embedding_neighbors,
-    queries.bpe_round_trip,
-    queries.token_counts,
-    queries.packed_sequences,
-)
-
-
-def main(jobs: Sequence[Callable] = JOBS) -> None:
-    """Run the one of ``jobs`` that the command line names, in a session of its own."""
-    parser = argparse.ArgumentParser(description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0])
-        command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="a folder of <table>.parquet")
-        command.add_argument("--output", required=True, help="a folder that does not exist yet")
-    arguments = parser.parse_args()
-    with build_session(f"reelwright {arguments.job.__name__}") as spark:
-        try:
-            arguments.job(spark, arguments.source).write.parquet(arguments.output)
-        finally:
-            discard_scratch(spark)
+"""Runs the command line, by ``python -m reelwright.llm`` or by ``spark-submit``."""
 
+from reelwright.llm.cli import main
 
 if __name__ == "__main__":
     main()

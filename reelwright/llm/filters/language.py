@@ -35,7 +35,11 @@ class LanguageModel:
 
 
 def train(
-    rows: DataFrame, text: str = "text", lang: str = "lang", order: int = 3, max_nodes: int = 500_000
+    rows: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    order: int = 3,
+    max_nodes: int = 500_000,
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every whole text that has a language.
 

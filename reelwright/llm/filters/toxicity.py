@@ -67,7 +67,9 @@ def train(
     hash of the text, of at most ``max_sample_size`` documents and cue occurrences together. A
     repeated row counts again. Without toxic rows the model finds nothing toxic.
     """
-    labelled = rows.select(F.make_valid_utf8(text).alias("text"), F.col(label).cast("int").alias("y"))
+    labelled = rows.select(
+        F.make_valid_utf8(text).alias("text"), F.col(label).cast("int").alias("y")
+    )
     labelled = store(labelled.where(F.col("y").isin(0, 1)))
     totals = dict(labelled.groupBy("y").count().collect())
     in_toxic = (
@@ -186,7 +188,9 @@ def _sample_bags(labelled: DataFrame, cues: np.ndarray, max_size: int) -> noisy_
                 sentences = Sentences(batch["text"][chunk], classes)
                 sentence, cue = sentences.find(known)
                 offsets = np.searchsorted(sentence, sentences.offsets)
-                yield struct_array(sentence=list_array(offsets, sentence), cue=list_array(offsets, cue))
+                yield struct_array(
+                    sentence=list_array(offsets, sentence), cue=list_array(offsets, cue)
+                )
 
     schema = "sentence array<bigint>, cue array<bigint>"
     bags = annotate(labelled, kernel, schema, text=F.col("text"))

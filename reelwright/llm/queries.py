@@ -26,7 +26,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document is in the fixed quarter that models are measured on and never learn from."""
+    """Whether a document is in the fixed quarter that models never learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
@@ -48,7 +48,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document."""
     documents = read_corpus_table(spark, folder, "documents")
     identified = language.identify(documents, language.train(documents.where(~held_out())))
-    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "code_bits")
+    return identified.select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "code_bits"
+    )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove repeats of twenty words or more, with a digest of the words that each document keeps."""
+    """Remove repeats of twenty words or more, with a digest of the words that are kept."""
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return substrings.remove_repeats(documents).select(
@@ -102,12 +104,13 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None)
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece goes."""
-    return packing_manifest(read_corpus_table(spark, folder, "documents"), tokenizer)
+    documents = read_corpus_table(spark, folder, "documents")
+    pieces = checksummed_pieces(documents, tokenizer).drop("token_ids")
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The seat of every piece of ``documents``, with a checksum in place of its ids."""
+def checksummed_pieces(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of ``documents`` that fit into a sequence, with their ids and a checksum."""
     vocabulary = Vocabulary.load(tokenizer)
     pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))

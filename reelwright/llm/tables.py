@@ -51,13 +51,17 @@ def annotate(rows: DataFrame, kernel: RowKernel, schema: str, **inputs: Column)
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without ``key``, and keep the greatest of rows that share it.
 
-    Rows are compared column by column. Only the key is shuffled unless some key does repeat.
+    Rows are compared column by column, maps aside. Only the key is shuffled unless it repeats.
     """
     rows = rows.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("bigint"))
     repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
     if not repeated.count():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("greatest")).select("greatest.*")
+    row = F.struct("*")
+    greatest = F.max_by(
+        row, F.struct([row[name] for name, kind in rows.dtypes if "map<" not in kind])
+    )
+    return rows.groupBy(key).agg(greatest.alias("greatest")).select("greatest.*")
 
 
 def number_rows(rows: DataFrame, *order: str) -> DataFrame:

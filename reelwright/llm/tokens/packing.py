@@ -57,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     seated in order of ``doc_id, piece``, so the result does not depend on the partitioning.
     Raises ``ValueError`` if a length is null or not between 1 and ``capacity``.
     """
-    pieces = store(pieces.select("length", "doc_id", "piece", F.struct("*").alias("given")))
+    pieces = store(pieces)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -78,13 +78,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             dominant = sequence < dominant_sequences
             yield struct_array(sequence_id=sequence, offset=offset, dominant=dominant)
 
-    numbered = number_rows(pieces, "length", "doc_id", "piece")
+    order = "length", "doc_id", "piece"
+    numbered = number_rows(pieces.select(*order), *order)
     schema = "sequence_id bigint, offset bigint, dominant boolean"
-    seated = F.col("given")
-    for name in ("sequence_id", "offset", "dominant"):
-        seated = seated.withField(name, F.col(name))
-    placed = annotate(numbered, kernel, schema, position=F.col("position"))
-    return placed.select(seated.alias("seated")).select("seated.*")
+    seated = annotate(numbered, kernel, schema, position=F.col("position"))
+    unseated = pieces.drop("sequence_id", "offset", "dominant")
+    return unseated.join(seated.drop("length", "position"), ["doc_id", "piece"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def test_batches_are_recut_between_groups():
 
 def test_one_row_per_id(spark):
     rows = id_rows(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")])
-    assert sorted(rows_of(tables.one_row_per_id(rows, "doc_id"))) == [(1, "b"), (2, None)]
+    single = tables.one_row_per_id(rows.selectExpr("*", "map(1, 2) AS `a.map`"), "doc_id")
+    assert sorted(rows_of(single)) == [(1, "b", [(1, 2)]), (2, None, [(1, 2)])]
 
 
 def test_rows_are_numbered_across_ranges(spark):

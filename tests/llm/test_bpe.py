@@ -46,7 +46,7 @@ def assert_encoded_like_the_library(texts: list[str]) -> None:
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.text() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
 def test_any_batch_of_texts(texts):
     assert_encoded_like_the_library(texts)

@@ -54,7 +54,7 @@ def pieces_of(patterns: list[Pattern]) -> Counter:
     return sum((Counter(lengths * sequences) for lengths, sequences in patterns), Counter())
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.integers(4, CAPACITY) | st.integers(6, 14), max_size=10))
 def test_the_reduction_keeps_the_optimum(lengths):
     fixed, rest = reduce_by_dominance(Counter(lengths), CAPACITY)
@@ -106,7 +106,7 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(spark):
 
 
 def test_empty_table_and_impossible_pieces(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert packing.pack_pieces(queries.checksummed_pieces(documents(spark, [])), 16).collect() == []
     pieces = frame(spark, [(1, 0, 17), (2, 0, None)], "doc_id bigint, piece int, length bigint")
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(pieces, 16)
