@@ -9,10 +9,12 @@ empty table passes through every stage as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.llm.cli import main
 from reelwright.llm.dedup import exact, jaccard, substrings
 from reelwright.llm.filters import language
-from reelwright.llm.queries import packing_manifest, read_corpus_table
+from reelwright.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_corpus_table
 from reelwright.llm.tables import one_row_per_id, store
+from reelwright.llm.tokens.packing import pack_pieces
 
 # A document stays if one language is at least as likely as all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -52,8 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its seat in a training sequence."""
-    return packing_manifest(docs)
+    """List every piece of every document with its token ids and its seat in a sequence."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -75,4 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     staying = one_row_per_id(docs, "doc_id").join(kept.select("doc_id"), "doc_id", "left_semi")
-    return staying.to(docs.schema)
+    return staying.to(docs.schema.toNullable())
+
+
+if __name__ == "__main__":
+    main([run])
