@@ -16,6 +16,7 @@ from reelwright.functions.scores import TIE_DECIMALS, TIE_MARGIN
 from reelwright.operators.similarity.metrics import Metric, Strip
 from reelwright.operators.skew import Tiles
 
+ANSWER_SCHEMA = "id bigint, other_ids array<bigint>, scores array<double>"
 NO_FLOOR = float("-inf")
 ANY_POSITIVE = float_info.min
 # A query's best ids are narrowed down by the best score in each of this many groups of targets.
@@ -39,7 +40,7 @@ def search(tiles: Tiles, metric: Metric, near_ties: bool = False) -> DataFrame:
         answers = [_answer(strip, near_ties) for strip in strips]
         return pa.concat_tables(answers) if answers else pa.table({})
 
-    return tiles.apply(answer, "id bigint, other_ids array<bigint>, scores array<double>")
+    return tiles.apply(answer, ANSWER_SCHEMA)
 
 
 def unpack(answers: DataFrame, together: bool = False) -> DataFrame:

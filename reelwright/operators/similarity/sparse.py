@@ -15,13 +15,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.scores import TIE_MARGIN, comparable, from_fixed_point, to_fixed_point
+from reelwright.functions.scores import TIE_MARGIN, comparable
 from reelwright.functions.vectors import unit
 from reelwright.operators.combine import union_all
 from reelwright.operators.pairs import as_other, best_partners, best_per_pair, both_orders, in_order
 from reelwright.operators.ranking import first_of_equals
 from reelwright.operators.similarity import metrics, routing
-from reelwright.operators.similarity.search import ANY_POSITIVE, as_queries, search, unpack
+from reelwright.operators.similarity.inverted_lists import sum_lists
+from reelwright.operators.similarity.search import (
+    ANSWER_SCHEMA,
+    ANY_POSITIVE,
+    as_queries,
+    search,
+    unpack,
+)
+from reelwright.operators.sizing import task_count
 from reelwright.operators.skew import Tiles, tile_by_key, tile_evenly
 from reelwright.sources.workspace import materialize
 
@@ -35,17 +43,22 @@ MAX_ROUTED_TERMS = 32
 # postings.
 CELLS_PER_ROUTED_TERM = 400
 CELLS_PER_MATCH = 100
+# An inverted index of this many postings takes about 50 MB.
+MAX_BROADCAST_POSTINGS = 2_000_000
+MATCHES_PER_TASK = 10_000_000
+_LISTED = ("other_id", "other_vector_no", "other_weight")
 
 
 class Size(NamedTuple):
     """The size of a set of vectors, and of the work that it would cause.
 
-    ``routed_terms`` are the terms in one copy of each short vector per term, and ``long_matches``
-    the postings that share a term with those of the long vectors.
+    ``matches`` are the postings that share a term with its postings, and ``routed_terms`` the terms
+    in one copy of each short vector per term.
     """
 
     vectors: int
     postings: int
+    matches: float
     routed_terms: float
     long_vectors: int
     long_matches: float
@@ -91,6 +104,7 @@ class SparseVectors:
         totals = self.rows.agg(
             F.count("*"),
             F.sum(length),
+            F.sum("matches"),
             F.sum(F.when(~_is_long(), length**2)),
             F.count_if(_is_long()),
             F.sum(F.when(_is_long(), F.col("matches"))),
@@ -101,29 +115,27 @@ class SparseVectors:
 def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -> DataFrame:
     """``id, other_id, score`` for all vectors of different ids that share a term.
 
-    Each posting fetches its term's inverted list, in parts of bounded length. The lists of a vector
-    then meet, still packed, and are summed without another shuffle. With ``together`` the pairs of
-    an id follow each other.
+    Each posting fetches its term's inverted list, and the lists of a vector are summed. An index of
+    checked size is broadcast, so that no pair is shuffled. A larger one is joined in tiles, and the
+    lists travel to their vectors still packed. With ``together`` the pairs of an id follow each
+    other.
     """
     entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
     own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
-    tiles = Tiles(own, as_other(other, shared=["term"]), ["term"])
-    if max(left.size.vectors, right.size.vectors) > TILE_ROWS:
-        tiles = tile_by_key(tiles.left, tiles.right, tiles.keys, TILE_ROWS // 4)
-    listed = "other_id", "other_vector_no", "other_weight"
-    lists = tiles.right.groupBy(tiles.keys).agg(F.collect_list(F.struct(*listed)).alias("list"))
-    packed = lists.select(*tiles.keys, *(F.col("list")[name].alias(name) for name in listed))
-    total = F.sum(to_fixed_point(F.col("weight") * F.col("other_weight")))
-    pairs = (
-        tiles.left.join(packed, tiles.keys)
-        .repartition("id" if together else "vector_no")
-        .select("id", "vector_no", "weight", F.inline(F.arrays_zip(*listed)))
-        .transform(_of_different_ids)
-        .groupBy("id", "other_id", "vector_no", "other_vector_no")
-        .agg(from_fixed_point(total).alias("score"))
-        .select("id", "other_id", "score")
-    )
-    return pairs.sortWithinPartitions("id") if together else pairs
+    other = as_other(other, shared=["term"])
+    tasks = task_count(own.sparkSession, left.size.matches / MATCHES_PER_TASK)
+
+    def by_vector(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartition(tasks, "id" if together else "vector_no")
+        return dealt.sortWithinPartitions("id", "vector_no")
+
+    if right.size.postings <= MAX_BROADCAST_POSTINGS:
+        fetched = by_vector(own).join(F.broadcast(_inverted_lists(other, ["term"])), "term")
+    else:
+        tiles = tile_by_key(own, other, ["term"], TILE_ROWS // 4, min_tasks=tasks)
+        fetched = by_vector(tiles.left.join(_inverted_lists(tiles.right, tiles.keys), tiles.keys))
+    postings = fetched.select("id", "vector_no", "weight", *_LISTED)
+    return _of_different_ids(unpack(postings.mapInArrow(sum_lists, ANSWER_SCHEMA)))
 
 
 def cosines_by_id(vectors: SparseVectors) -> DataFrame:
@@ -171,6 +183,11 @@ def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
     return best_partners(unpack(search(tiles, metrics.sparse_cosines, near_ties=True)), k)
 
 
+def _inverted_lists(postings: DataFrame, keys: list[str]) -> DataFrame:
+    lists = postings.groupBy(keys).agg(F.collect_list(F.struct(*_LISTED)).alias("list"))
+    return lists.select(*keys, *(F.col("list")[name].alias(name) for name in _LISTED))
+
+
 def _is_long() -> Column:
     return F.size("weights") > MAX_ROUTED_TERMS
 

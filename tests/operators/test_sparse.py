@@ -67,6 +67,7 @@ def layout(request, monkeypatch):
         monkeypatch.setattr(sparse, "CELLS_PER_ROUTED_TERM", 0)
         monkeypatch.setattr(sparse, "CELLS_PER_MATCH", 0)
         monkeypatch.setattr(sparse, "MAX_ROUTED_TERMS", 6)
+        monkeypatch.setattr(sparse, "MAX_BROADCAST_POSTINGS", 0)
 
 
 def test_all_cosines_are_symmetric_and_grouped_by_id(vectors):
