@@ -128,6 +128,17 @@ def test_new_users_are_served_like_known_users_with_the_same_ratings(spark, runs
     )
 
 
+def test_without_a_saved_model_the_newest_users_are_served(spark):
+    def ratings(users: range, media: range, ctime: int) -> list[tuple]:
+        return [(None, m, u, 10 if m % 2 == u % 2 else 2, ctime) for u, m in product(users, media)]
+
+    older = ratings(range(20), range(6), START_OF_YESTERDAY - 1)
+    newest = ratings(range(100, 102), range(4), START_OF_YESTERDAY)
+    source = source_of(spark, long_ratings=older, short_ratings=newest)
+    listed = sorted(row[:3] for row in rows_of(factors.recommend_to_new_users(spark, source)))
+    assert listed == [(100, 1, 4), (100, 2, 5), (101, 1, 5), (101, 2, 4)]
+
+
 def test_holdout_predictions(runs):
     rows = runs.rows[evaluation.als_holdout_predictions]
     assert_same_rows([row[:3] for row in rows], select("FROM ratings", runs.folder))
