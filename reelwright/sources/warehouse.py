@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.sources.folders import make_folder, open_path
 from reelwright.sources.ledger import Ledger
-from reelwright.sources.workspace import materialize, scratch_folder
+from reelwright.sources.workspace import scratch_folder, temporary_table
 
 # A replaced table keeps this many versions, so that running readers can finish.
 KEPT_VERSIONS = 3
@@ -319,10 +319,14 @@ class KeyedTable:
         of the other columns and returns the struct to keep. Without it the new values win, and the
         table is not even read.
         """
+        with temporary_table(changes.to(self._schema), self._warehouse.spark) as stored:
+            merges = self._write(stored, combine)
+        self._log.record(" ".join(f"{number:012d}" for number in merges), batch)
+        self.declare()
+
+    def _write(self, changes: DataFrame, combine: Combine | None) -> _Merges:
+        """Write a delta or a new base, and return the state that makes it count."""
         before = _last_merges(self._log)
-        changes = changes.to(self._schema)
-        # Read through the warehouse's session, because that of a stream may know an older base.
-        changes = materialize(changes, self._warehouse.spark)
         after = before.with_delta(changed := changes.count())
         merged = self._combined(changes, combine) if combine and before.count else changes
         if before.count and not changed:
@@ -334,8 +338,7 @@ class KeyedTable:
             version = before.base_version + 1
             rows = self.read().join(changes, self._keys, "left_anti").unionByName(merged)
             after = _Merges(before.count + 1, version, self._write_base(rows, version))
-        self._log.record(" ".join(f"{number:012d}" for number in after), batch)
-        self.declare()
+        return after
 
     def _combined(self, changes: DataFrame, combine: Combine) -> DataFrame:
         """Look the keys up in the base, which its buckets spare a shuffle, and in the deltas."""

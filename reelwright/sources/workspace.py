@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,13 +48,30 @@ def discard_scratch(spark: SparkSession) -> None:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
     This cuts the lineage and pins generated ids. It also tells Spark the true size of the rows,
-    so that it broadcasts them only while they are small. Another session may be its ``reader``.
+    so that it broadcasts them only while they are small.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _write_and_read(rows, scratch_folder(spark), spark)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind per batch.
+
+    The table is read by ``reader``, because a stream's own session may cache outdated tables.
+    """
+    folder = scratch_folder(reader)
+    try:
+        yield _write_and_read(rows, folder, reader)
+    finally:
+        path, files = open_path(reader, folder)
+        files.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.option(_SUCCESS_MARKER, False).parquet(folder)
-    return (reader or spark).read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

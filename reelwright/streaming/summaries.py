@@ -19,7 +19,7 @@ from reelwright.plans.ingest.reviews import long_reviews, short_reviews
 from reelwright.plans.ratings.prepare import RATING_TABLES, distinct_ratings, media_scores
 from reelwright.plans.text.corpus import ranked_words, top_words, word_counts
 from reelwright.sources.warehouse import KeyedTable, Table
-from reelwright.sources.workspace import materialize
+from reelwright.sources.workspace import temporary_table
 from reelwright.streaming.inbox import Inbox
 
 WORD_CLOUD = Table("streamed_word_cloud", "media_id bigint, word string, word_num bigint, rank int")
@@ -44,11 +44,11 @@ def start_word_cloud(inbox: Inbox, *, lexicon: Lexicon, k: int = TOP_K) -> Strea
     texts = long_reviews(inbox.read("review_details")).withColumnRenamed("comment_detail", "text")
 
     def refresh(changed: DataFrame) -> None:
-        risen = materialize(top_words(changed, "media_id", k), inbox.warehouse.spark)
-        served = cloud.read().join(risen, "media_id", "left_semi").drop("rank")
-        contenders = risen.unionByName(served)
-        latest = contenders.groupBy("media_id", "word").agg(F.max("word_num").alias("word_num"))
-        cloud.merge(ranked_words(latest, "media_id", k))
+        with temporary_table(top_words(changed, "media_id", k), inbox.warehouse.spark) as risen:
+            served = cloud.read().join(risen, "media_id", "left_semi").drop("rank")
+            contenders = risen.unionByName(served).groupBy("media_id", "word")
+            latest = contenders.agg(F.max("word_num").alias("word_num"))
+            cloud.merge(ranked_words(latest, "media_id", k))
 
     return _on_changes(word_counts(texts, lexicon, "media_id"), refresh, inbox, WORD_CLOUD)
 
