@@ -1,6 +1,6 @@
 """Operators that turn a crawl into training data for language models.
 
-Operators that judge each row alone return their input with more columns, replacing columns of the
+Operators that look at each row alone return their input with more columns, replacing columns of the
 same name. Operators that relate rows to each other know a row by its integer id: they leave out
 rows without one, and take rows that share one as a single row (``tables.one_row_per_id``).
 """

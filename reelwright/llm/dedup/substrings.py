@@ -40,7 +40,7 @@ from reelwright.llm.texts import Texts, chunks
 # Recompression takes this many windows at a time, which bounds its memory on very long texts.
 SLAB_WINDOWS = 65_536
 _OPEN, _REPEAT, _CONTESTED = range(3)
-_PASSAGE_SCHEMA = "key bigint, digest bigint, doc_id bigint, first int, windows int, verdict int"
+_PASSAGE_SCHEMA = "key bigint, digest bigint, doc_id bigint, first int, windows int, status int"
 _RESULT_SCHEMA = """
     text string, n_words bigint, n_removed bigint,
     removed_words array<struct<start: bigint, end: bigint>>"""
@@ -72,14 +72,14 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         return (_Words(part).cut(part["repeats"], window) for part in _chunked(batches))
 
-    judged = store(
-        _judge(rows.select("doc_id", "text"), segments)
+    classified = store(
+        _classify(rows.select("doc_id", "text"), segments)
         .groupBy("doc_id")
         .agg(_listed(_REPEAT).alias("repeats"), _listed(_CONTESTED).alias("contested"))
     )
     # Both passes below read this join, for which Spark shuffles the texts only once.
-    marked = rows.join(judged, "doc_id", "left")
-    verified = _judge(marked, windows).groupBy("doc_id").agg(_listed(_REPEAT).alias("verified"))
+    marked = rows.join(classified, "doc_id", "left")
+    verified = _classify(marked, windows).groupBy("doc_id").agg(_listed(_REPEAT).alias("verified"))
     repeats = F.flatten(F.array_compact(F.array("repeats", "verified")))
     complete = marked.join(verified, "doc_id", "left")
     cleaned = annotate(complete, cut, _RESULT_SCHEMA, text=F.col("text"), repeats=repeats)
@@ -89,23 +89,23 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     return cleaned.select(result.alias("result")).select("result.*")
 
 
-def _judge(documents: DataFrame, find_passages: Callable) -> DataFrame:
+def _classify(documents: DataFrame, find_passages: Callable) -> DataFrame:
     """The passages that repeat an earlier one, or that share their key with a different one."""
     # What a chunk settles depends on what it holds, so a task that runs again needs the same order.
     passages = documents.sortWithinPartitions("doc_id").mapInArrow(find_passages, _PASSAGE_SCHEMA)
     in_order = Window.partitionBy("key").orderBy("digest", "doc_id", "first")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    verdict = (
-        F.when(F.col("verdict") != _OPEN, F.col("verdict"))
+    status = (
+        F.when(F.col("status") != _OPEN, F.col("status"))
         .when(F.lag("digest").over(in_order) == F.col("digest"), _REPEAT)
         .when(F.min("digest").over(whole) != F.max("digest").over(whole), _CONTESTED)
     )
-    return passages.withColumn("verdict", verdict).where("verdict IS NOT NULL AND windows > 0")
+    return passages.withColumn("status", status).where("status IS NOT NULL AND windows > 0")
 
 
-def _listed(verdict: int) -> Column:
-    """A document's passages with this verdict; there are fewer of them than it has words."""
-    return F.collect_list(F.when(F.col("verdict") == verdict, F.struct("first", "windows")))
+def _listed(status: int) -> Column:
+    """A document's passages with this status; there are fewer of them than it has words."""
+    return F.collect_list(F.when(F.col("status") == status, F.struct("first", "windows")))
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,16 +183,16 @@ class _Words:
         keys, digests, doc_ids, first, windows = (column[order] for column in (*columns, windows))
         original, groups = changes(keys, digests), run_offsets(keys)
         contested = row_sums(original.astype(np.int64), groups) > 1
-        verdicts = np.select([~original, contested[owners(groups)]], [_REPEAT, _CONTESTED], _OPEN)
+        statuses = np.select([~original, contested[owners(groups)]], [_REPEAT, _CONTESTED], _OPEN)
         own_keys = mix(mix(doc_ids.view(np.uint64)) + first.view(np.uint64))
         witnesses = keys[groups[:-1][contested]]
-        keys = np.append(np.where(verdicts == _OPEN, keys, own_keys), witnesses)
+        keys = np.append(np.where(statuses == _OPEN, keys, own_keys), witnesses)
         columns = {
-            "digest": np.where(verdicts == _OPEN, digests, 0).view(np.int64),
+            "digest": np.where(statuses == _OPEN, digests, 0).view(np.int64),
             "doc_id": doc_ids,
             "first": first.astype(np.int32),
             "windows": windows.astype(np.int32),
-            "verdict": verdicts.astype(np.int32),
+            "status": statuses.astype(np.int32),
         }
         padded = {name: np.pad(column, (0, len(witnesses))) for name, column in columns.items()}
         return pa.record_batch({"key": keys.view(np.int64), **padded})

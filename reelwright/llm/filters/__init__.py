@@ -1 +1 @@
-"""Models that judge each document: its language and its toxicity."""
+"""Models that score each document: its language and its toxicity."""
