@@ -32,7 +32,7 @@ from reelwright.llm.arrays import (
 )
 from reelwright.llm.dedup.rtree import similar_enough, surviving_pairs
 from reelwright.llm.dedup.shingles import TOKEN_BITS, ShingleSets
-from reelwright.llm.tables import annotate, one_row_per_id, store, whole_groups
+from reelwright.llm.tables import annotate, commonest_rows, one_row_per_id, store, whole_groups
 from reelwright.llm.texts import chunks
 from reelwright.operators.components import connected_groups
 from reelwright.operators.sizing import task_count
@@ -184,15 +184,13 @@ class _Join:
 
     def _prefixes(self, profiles: DataFrame) -> DataFrame:
         threshold, width = self.threshold, self.words_per_shingle
-        common = (
+        recurring = store(
             profiles.select(F.inline("recurring"))
             .groupBy("shingle")
             .agg(F.sum("documents").alias("documents"))
             .where("documents > 2")
-            .orderBy(F.desc("documents"), "shingle")
-            .limit(MAX_COMMON_SHINGLES)
-            .toArrow()
         )
+        common = commonest_rows(recurring, "shingle", "documents", MAX_COMMON_SHINGLES).toArrow()
         shingles = common["shingle"].to_numpy().view(np.uint64)
         levels = np.append(np.log2(common["documents"].to_numpy()), 0).astype(np.int64)
 

@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.sampling import uniform_draw
 from reelwright.llm.arrays import KeyIndex, list_array, owners, row_sums, struct_array
 from reelwright.llm.characters import NUMBER, SPACE, CharacterClasses
 from reelwright.llm.filters import noisy_or
-from reelwright.llm.tables import annotate, store
+from reelwright.llm.tables import annotate, commonest_rows, sample_rows, store
 from reelwright.llm.texts import Texts, chunks
 
 # Word beginnings of these many bytes are cues too, which covers inflected forms.
@@ -48,7 +49,7 @@ def attach_labels(documents: DataFrame, labels: DataFrame, max_labels: int = 100
     """
     known = labels.select("doc_id", "toxic").dropna()
     settled = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = settled.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    sample = sample_rows(settled, "doc_id", max_labels)
     return documents.drop("toxic").join(F.broadcast(sample), "doc_id")
 
 
@@ -72,13 +73,10 @@ def train(
     )
     labelled = store(labelled.where(F.col("y").isin(0, 1)))
     totals = dict(labelled.groupBy("y").count().collect())
-    in_toxic = (
-        _documents_per_cue(labelled.where("y = 1"))
-        .where(F.col("documents") >= MIN_TOXIC_DOCUMENTS)
-        .orderBy(F.desc("documents"), "cue")
-        .limit(max_candidates)
-        .toArrow()
-    )
+    counted = _documents_per_cue(labelled.where("y = 1"))
+    recurring = store(counted.where(F.col("documents") >= MIN_TOXIC_DOCUMENTS))
+    in_toxic = commonest_rows(recurring, "cue", "documents", max_candidates).toArrow()
+    in_toxic = in_toxic.sort_by("cue")
     candidates = in_toxic["cue"].to_numpy().view(np.uint64)
     in_clean = _documents_per_cue(labelled.where("y = 0"), candidates).toArrow()
     counts = np.zeros((2, len(candidates)))
@@ -194,8 +192,7 @@ def _sample_bags(labelled: DataFrame, cues: np.ndarray, max_size: int) -> noisy_
 
     schema = "sentence array<bigint>, cue array<bigint>"
     bags = annotate(labelled, kernel, schema, text=F.col("text"))
-    lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    sample, share = store(bags.withColumn("lot", lot).drop("text")), 1.0
+    sample, share = store(bags.withColumn("lot", uniform_draw(0, "text")).drop("text")), 1.0
     while (size := sample.agg(F.sum(F.size("cue") + 1)).first()[0] or 0) > max_size:
         share *= 0.9 * max_size / size
         sample = sample.where(F.col("lot") < share)

@@ -28,12 +28,13 @@ from reelwright.llm.search.scoring import (
     matrix,
     merge_hits,
 )
-from reelwright.llm.tables import annotate, one_row_per_id, store
+from reelwright.llm.tables import annotate, one_row_per_id, sample_rows, store
 from reelwright.operators.sizing import across_cores
 from reelwright.operators.skew import tile_by_key
 
 # The centroids travel with the tasks. Lists that grow long under this bound are read in blocks.
 MAX_LISTS = 8192
+SAMPLE_PER_LIST = 64
 CALIBRATION_QUERIES = 400
 _TINY = 1e-9
 
@@ -106,7 +107,8 @@ def build_index(
         F.count("*"), F.max(F.size("embedding")), F.max(_squared_norm())
     ).first()
     n_lists = min(math.ceil(2 * math.sqrt(count)), MAX_LISTS)
-    sample = _sample(vectors, count, min(64 * n_lists, max(1, max_sample_values // length)))
+    sample_size = min(SAMPLE_PER_LIST * n_lists, max(1, max_sample_values // length))
+    sample = sample_rows(vectors, "vec_id", sample_size).toArrow()
     graph = CentroidGraph.fit(_lift(matrix(sample), math.sqrt(max_square)), n_lists)
     router = Router(graph, math.sqrt(max_square), max_replicas, replica_ratio)
     filed = store(_with_lists(vectors, router.lists_of))
@@ -122,7 +124,7 @@ def calibrate(index: PostingIndex, queries: DataFrame, k: int, recall: float) ->
     It is chosen on one half of the sample, and ``sampled_recall`` is measured on the other.
     """
     n_lists = len(index.residents)
-    sample = _sample(queries, queries.count(), CALIBRATION_QUERIES).sort_by("vec_id")
+    sample = sample_rows(queries, "vec_id", CALIBRATION_QUERIES).toArrow().sort_by("vec_id")
     if sample.num_rows < 2 or index.residents.sum() < 2:
         return Pruning(n_lists, math.inf, 1.0)
     true_hits = exact_neighbors(index.vectors.drop("lists"), sample, k).select("query_id", "vec_id")
@@ -198,12 +200,6 @@ def _needed(residents: np.ndarray, lists: np.ndarray, k: int) -> np.ndarray:
     return residents[lists].cumsum(axis=1) - residents[lists] <= k
 
 
-def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
-    likely = rows.where(lot * count < 1.1 * size + 100)
-    return likely.orderBy(lot).limit(size).select("vec_id", "embedding").toArrow()
-
-
 def _with_lists(
     rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:

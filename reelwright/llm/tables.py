@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.sampling import uniform_draw
 from reelwright.sources.workspace import materialize
 
 # Makes Spark drop a query's shuffle files when it ends, instead of at some later collection.
@@ -64,6 +65,30 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(greatest.alias("greatest")).select("greatest.*")
 
 
+def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by the hash of a distinct ``key``.
+
+    The filter keeps every task from offering a whole sample of its own to the one that merges them.
+    """
+    lot = uniform_draw(0, key)
+    return rows.where(lot * rows.count() < 1.1 * size + 100).orderBy(lot).limit(size)
+
+
+def commonest_rows(rows: DataFrame, key: str, count: str, size: int) -> DataFrame:
+    """At most ``size`` stored rows with about the greatest ``count``, without sorting the table.
+
+    Counts within a factor of two form a band. The last band that has room is sampled.
+    """
+    band = F.floor(F.log2(count))
+    room = size
+    for lowest, members in sorted(rows.groupBy(band).count().collect(), reverse=True):
+        if members > room:
+            drawn = (band == lowest) & (uniform_draw(0, key) * members < room)
+            return rows.where((band > lowest) | drawn).orderBy(F.desc(count), key).limit(size)
+        room -= members
+    return rows
+
+
 def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``position``: each row's place from 0 in an ``order`` that has no ties.
 

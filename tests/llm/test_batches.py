@@ -56,3 +56,10 @@ def test_rows_are_numbered_across_ranges(spark):
     numbered = tables.number_rows(frame(session, rows, "key bigint, n bigint"), "key", "n")
     assert len(numbered.inputFiles()) > 1
     assert sorted(rows_of(numbered)) == [(*row, place) for place, row in enumerate(sorted(rows))]
+
+
+def test_samples_and_top_lists_keep_to_their_size(spark):
+    rows = spark.range(1, 5000).selectExpr("id", "id AS uses")
+    assert tables.sample_rows(rows, "id", 300).count() == 300
+    commonest = {row.id for row in tables.commonest_rows(rows, "id", "uses", 1000).collect()}
+    assert set(range(4096, 5000)) < commonest < set(range(2048, 5000)) and len(commonest) <= 1000
