@@ -59,7 +59,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that chains of 80% similar five-word shingle sets connect."""
+    """Group the documents that are connected by five-word shingle sets with a similarity of 0.8."""
     return jaccard.near_copy_groups(read_corpus_table(spark, folder, "documents"))
 
 
