@@ -14,6 +14,9 @@ STEPS = 400
 LEARNING_RATE = 0.2
 # The L1 penalty that removes a cue whose documents other cues explain as well.
 PENALTY = 0.1
+# Each step hides this share of the cues (Srivastava et al. 2014). Insults come in company, and
+# without this one of them would take the blame and leave the others harmless on their own.
+DROPOUT = 0.3
 # The log-odds that a sentence starts from. Hazards are counted from here, so that no number of
 # sentences without a cue adds up to a toxic document.
 BIAS = -9.0
@@ -73,8 +76,11 @@ def fit(bags: Bags, strength: np.ndarray) -> Fit:
     weights = np.log(strength / (1 - strength)) - BIAS
     point = np.append(weights.clip(0), _FIRST_LEAK)
     momentum, scale = np.zeros_like(point), np.zeros_like(point)
+    random = np.random.default_rng(0)
     for step in range(STEPS):
-        slope = gradient(Fit(point[:-1], point[-1]), bags)
+        shown = (random.random(len(strength)) >= DROPOUT)[bags.cue]
+        thinned = bags._replace(sentence=bags.sentence[shown], cue=bags.cue[shown])
+        slope = gradient(Fit(point[:-1], point[-1]), thinned)
         slope[:-1] += PENALTY
         momentum += 0.1 * (slope - momentum)
         scale += 0.1 * (slope**2 - scale)
