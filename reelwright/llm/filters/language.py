@@ -23,6 +23,8 @@ from reelwright.llm.texts import Texts, chunks
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+# What a byte costs in a language that the model knows nothing about.
+UNKNOWN_BITS = 8
 _BANDS_PER_DOUBLING = 2
 
 
@@ -99,9 +101,10 @@ def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
 def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the ``code_bits`` of the whole text in it, and its posterior ``score``.
 
-    Languages are equally likely beforehand, and a tie goes to the first in the alphabet. A text
-    that is null or has no letter is ``und`` with score 0 and null bits, as is every text if the
-    model knows no language. Every row is kept.
+    Languages are equally likely beforehand, and a tie goes to the first in the alphabet. An unknown
+    language competes for the score too, so a text that no tree can compress scores close to 0. A
+    text that is null or has no letter is ``und`` with score 0 and null bits, as is every text if
+    the model knows no language. Every row is kept.
     """
     languages = pa.array([*model.trees, UNDETERMINED])
 
@@ -109,12 +112,14 @@ def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         trees = [ContextTree(*tree, model.order) for tree in model.trees.values()]
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                bits = _code_lengths(Texts.of(batch["text"][chunk]), trees, model.order)
+                texts = Texts.of(batch["text"][chunk])
+                bits = _code_lengths(texts, trees, model.order)
                 judged = batch["has_letter"][chunk].to_numpy(zero_copy_only=False) & bool(trees)
                 shortest = bits.min(axis=0)
+                rivals = np.vstack([bits, UNKNOWN_BITS * np.diff(texts.offsets)])
                 yield struct_array(
                     lang_pred=languages.take(np.where(judged, bits.argmin(axis=0), len(trees))),
-                    score=judged / np.exp2(shortest - bits).sum(axis=0),
+                    score=judged * np.exp2(-np.logaddexp2.reduce(shortest - rivals)),
                     code_bits=pa.array(shortest, mask=~judged),
                 )
 

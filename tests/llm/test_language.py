@@ -63,7 +63,16 @@ def test_code_lengths_are_exact(spark, model):
         bits = {lang: plain_code_length(row.text, lang) for lang in model.trees}
         assert row.lang_pred == min(bits, key=bits.get)
         assert row.code_bits == pytest.approx(min(bits.values()))
-        assert row.score == pytest.approx(1 / (1 + 2 ** -abs(bits["de"] - bits["en"])))
+        bits["unknown"] = 8 * len(row.text.encode())
+        odds = {lang: 2 ** (min(bits.values()) - length) for lang, length in bits.items()}
+        assert row.score == pytest.approx(odds[row.lang_pred] / sum(odds.values()))
+
+
+def test_texts_in_no_known_language_score_low(spark, model):
+    texts = ["the other cat sat", "кошка сидела на коврике", "猫坐在垫子上", "QmFzZTY0/x9Kq+Zv7LwP"]
+    known, *unknown = language.identify(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert known.score > 0.99
+    assert all(row.score < 0.01 and row.lang_pred in model.trees for row in unknown)
 
 
 @pytest.mark.parametrize("context", [b"the", b"e c", b"zzt", b"zzz"])

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_its_case_and_spares_the_rest(spark):
         9: "\n".join(words(random, 30_000)),
     }
     rows = [(key, text, "en", None, len(text or "")) for key, text in texts.items()]
-    rows += [rows[0], (None, "no id", None, "web", None)]
+    without_id, foreign = " ".join(words(random, 30)), "кошка сидела на коврике"
+    rows += [rows[0], (None, without_id, None, "web", None), (10, foreign, None, "web", None)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     languages, exact, near, cut, packed = stage_results(spark, docs)
 
