@@ -52,7 +52,8 @@ def annotate(rows: DataFrame, kernel: RowKernel, schema: str, **inputs: Column)
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without ``key``, and keep the greatest of rows that share it.
 
-    Rows are compared column by column, maps aside. Only the key is shuffled unless it repeats.
+    Rows are compared column by column, maps aside. The keys that repeat are stored, so that Spark
+    broadcasts them while they are few, and then only their rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("bigint"))
     repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
@@ -62,7 +63,9 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     greatest = F.max_by(
         row, F.struct([row[name] for name, kind in rows.dtypes if "map<" not in kind])
     )
-    return rows.groupBy(key).agg(greatest.alias("greatest")).select("greatest.*")
+    keys = store(repeated.select(key))
+    single, several = (rows.join(keys, rows[key] == keys[key], how) for how in ("anti", "semi"))
+    return single.union(several.groupBy(key).agg(greatest.alias("greatest")).select("greatest.*"))
 
 
 def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
