@@ -1,4 +1,4 @@
-"""Groups of near copies by an exact Jaccard join on word shingles, with count-vector R-trees.
+"""Near copies by an exact Jaccard join on word shingles, with count-vector R-trees.
 
 1. One scan reduces each document to a count vector and a digest. Equal sets join as one.
 2. Similar sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik 2006). The sets
@@ -7,15 +7,17 @@
 3. Within each hub's neighborhood, an R-tree over the vectors rules out most pairs.
 4. Only documents with a surviving pair fetch their text, and those pairs are verified.
 
-A pair is skipped once its documents are known to be connected, and pairs never leave a task: only
-the links of a spanning forest do. A crowded neighborhood is first joined within bounded cells,
-which connects most of a large group of near copies. Then only the documents outside its largest
-component are joined with the other cells.
+``similar_sets`` lists the links. ``near_copy_groups`` needs only to know what they connect, so it
+skips a pair whose documents are connected already, and only a spanning forest leaves a task. It
+first joins a crowded neighborhood within bounded cells, which connects most of a large group of
+near copies. Then only the documents outside its largest component meet the other cells.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,21 @@ BRIDGE_RATE = 8
 _PROFILE_SCHEMA = """
     size bigint, digest binary, counts binary,
     recurring array<struct<shingle: bigint, documents: bigint>>"""
+_PAIR_SCHEMA = "set_id bigint, other_set_id bigint, n_shared bigint, similarity double"
+
+_Verifier = Callable[[pa.RecordBatch, Fraction, int], pa.RecordBatch]
+
+
+class SimilarSets(NamedTuple):
+    """The result of the join. A set is named by the least id of the documents that have it.
+
+    ``pairs`` has ``set_id, other_set_id, n_shared, similarity``, once per link between different
+    sets, the smaller id first. ``membership`` has ``doc_id, n_shingles, set_id, n_links`` for every
+    document, where ``n_links`` counts the documents that it links with, its copies included.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
 
 
 def near_copy_groups(
@@ -64,28 +81,53 @@ def near_copy_groups(
     are taken whole. Rows without an id are left out, rows that share one are one document, and
     other columns are ignored.
     """
-    if not 0 < threshold <= 1 or words_per_shingle < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
-    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
-    join = _Join(texts, Fraction(threshold).limit_denominator(10**6), words_per_shingle)
-
-    profiles = store(join.profiles())
-    equal_sets = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    equal_sets = store(equal_sets)
-    members = store(join.neighborhoods(profiles, equal_sets.select(F.col("first").alias("doc_id"))))
-    links = join.links(_cells(members), profiles)
+    join = _Join.of(documents, threshold, words_per_shingle)
+    members = store(join.neighborhoods())
+    links = join.forest(_cells(members))
     labels = _labels(links)
     crowded = members.where("cells > 1")
     if crowded.count():
-        more_links = join.links(_across_cells(crowded, labels), profiles)
+        more_links = join.forest(_across_cells(crowded, labels))
         if more_links.count():
             labels = _labels(links.union(more_links))
-    groups = equal_sets.join(labels.withColumnRenamed("doc_id", "first"), "first", "left")
-    return profiles.join(groups, "digest", "left").select(
+    groups = join.distinct_sets.join(labels.toDF("set_id", "label"), "set_id", "left")
+    return join.profiles.join(groups, "digest", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("label", "set_id", "doc_id").alias("component_id"),
+    )
+
+
+def similar_sets(
+    documents: DataFrame, threshold: float = 0.8, words_per_shingle: int = 5
+) -> SimilarSets:
+    """Every link behind ``near_copy_groups`` with its exact similarity, under the same rules.
+
+    Documents with equal sets are not expanded into pairs, and one without words is a set of its
+    own. A group of different near copies has as many links as the square of its size; they are
+    found in tiles of two bounded cells each.
+    """
+    join = _Join.of(documents, threshold, words_per_shingle)
+    own_cell = F.pmod(F.xxhash64("hub", "doc_id"), "cells")
+    members = store(join.neighborhoods()).withColumn("label", F.col("doc_id"))
+    tiles = _cell_pairs(members, own_cell, F.col("cells"))
+    pairs = store(join.verified(tiles, _pairs, _PAIR_SCHEMA).distinct())
+
+    sets = join.distinct_sets
+    partners = (
+        pairs.select("set_id", "other_set_id")
+        .union(pairs.select("other_set_id", "set_id"))
+        .join(sets.select(F.col("set_id").alias("other_set_id"), "copies"), "other_set_id")
+        .groupBy("set_id")
+        .agg(F.sum("copies").alias("partners"))
+    )
+    membership = join.profiles.join(sets.join(partners, "set_id", "left"), "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("label", "first", "doc_id").alias("component_id"),
+        F.coalesce("set_id", "doc_id").alias("set_id"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
     )
+    return SimilarSets(pairs, membership)
 
 
 @dataclass(frozen=True)
@@ -96,6 +138,15 @@ class _Join:
     threshold: Fraction
     words_per_shingle: int
 
+    @classmethod
+    def of(cls, documents: DataFrame, threshold: float, words_per_shingle: int) -> "_Join":
+        """The join of some documents, with its threshold as an exact fraction."""
+        if not 0 < threshold <= 1 or words_per_shingle < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
+        texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
+        return cls(texts, Fraction(threshold).limit_denominator(10**6), words_per_shingle)
+
+    @cached_property
     def profiles(self) -> DataFrame:
         """Each set's summary. The last row of a chunk also lists the shingles that recur in it."""
         width = self.words_per_shingle
@@ -112,9 +163,15 @@ class _Join:
                     recurring=list_array(offsets, recurring),
                 )
 
-        return annotate(self.texts, kernel, _PROFILE_SCHEMA, text=F.col("text")).drop("text")
+        return store(annotate(self.texts, kernel, _PROFILE_SCHEMA, text=F.col("text")).drop("text"))
+
+    @cached_property
+    def distinct_sets(self) -> DataFrame:
+        """``digest, set_id, copies`` of each set that is not empty."""
+        equal = self.profiles.where("size > 0").groupBy("digest")
+        return store(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
 
-    def neighborhoods(self, profiles: DataFrame, distinct: DataFrame) -> DataFrame:
+    def neighborhoods(self) -> DataFrame:
         """``hub, doc_id, size, reach, cells``: any two similar sets appear under a common hub.
 
         ``reach`` counts a set's shingles from the first that leads to the hub, which bounds its
@@ -125,7 +182,7 @@ class _Join:
         common = F.col("token") >= 1 << TOKEN_BITS
         sharing = Window.partitionBy("token", "salt")
         shared = store(
-            self._prefixes(profiles)
+            self._prefixes()
             .select("doc_id", "size", tokens)
             .withColumn("salt", F.when(common, F.col("doc_id")))
             # Shuffled here, the rows do not yet carry the columns that the windows work on.
@@ -135,7 +192,7 @@ class _Join:
             .withColumn("hub", F.when(~common, F.min("doc_id").over(sharing)))
             .groupBy(F.when(common, F.col("token")).alias("token"), "hub", "doc_id", "size")
             .agg(F.min("place").alias("place"))
-            .join(distinct, "doc_id")
+            .join(self.distinct_sets.select(F.col("set_id").alias("doc_id")), "doc_id")
         )
         by_token = shared.where("token IS NOT NULL").drop("hub")
         hubs = by_token.groupBy("token").agg(F.min("doc_id").alias("hub"))
@@ -148,8 +205,12 @@ class _Join:
         cells = members.groupBy("hub").agg(F.ceil(F.sum(_cell_share())).alias("cells"))
         return join_summary(members, cells, "hub")
 
-    def links(self, tiles: DataFrame, profiles: DataFrame) -> DataFrame:
+    def forest(self, tiles: DataFrame) -> DataFrame:
         """A spanning forest ``a, b`` of the links within each tile."""
+        return store(self.verified(tiles, _forest, "a bigint, b bigint"))
+
+    def verified(self, tiles: DataFrame, verifier: _Verifier, schema: str) -> DataFrame:
+        """What ``verifier`` makes of the texts that have a surviving pair within their tile."""
         threshold, width = self.threshold, self.words_per_shingle
 
         def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +223,11 @@ class _Join:
             for points in whole_groups(batches, "tile"):
                 bounds = run_offsets(points["tile"].to_numpy())
                 for part in slices(offsets_of(points["size"].to_numpy())[bounds], CELL_SHINGLES):
-                    yield _forest(points[bounds[part.start] : bounds[part.stop]], threshold, width)
+                    yield verifier(points[bounds[part.start] : bounds[part.stop]], threshold, width)
 
-        points = tiles.join(profiles.select("doc_id", "counts"), "doc_id")
+        points = tiles.join(self.profiles.select("doc_id", "counts"), "doc_id")
         suspects = store(_by_tile(points).mapInArrow(screen, points.schema))
-        with_text = _by_tile(suspects.join(self.texts, "doc_id"))
-        return store(with_text.mapInArrow(verify, "a bigint, b bigint"))
+        return _by_tile(suspects.join(self.texts, "doc_id")).mapInArrow(verify, schema)
 
     def _has_partner(self, sharing: WindowSpec) -> Column:
         """Whether sizes and places allow this token to be the first that two similar sets share.
@@ -182,10 +242,10 @@ class _Join:
         fits_a_smaller = size * part <= F.max(limit).over(smaller)
         return fits_a_smaller | (F.lead(size).over(by_size) * part <= limit)
 
-    def _prefixes(self, profiles: DataFrame) -> DataFrame:
+    def _prefixes(self) -> DataFrame:
         threshold, width = self.threshold, self.words_per_shingle
         recurring = store(
-            profiles.select(F.inline("recurring"))
+            self.profiles.select(F.inline("recurring"))
             .groupBy("shingle")
             .agg(F.sum("documents").alias("documents"))
             .where("documents > 2")
@@ -244,12 +304,17 @@ def _across_cells(crowded: DataFrame, labels: DataFrame) -> DataFrame:
         .where("stray_cells > 0")
     )
     stray, lot = F.col("label") != F.col("largest"), F.xxhash64("hub", "doc_id")
-    strays, cell, other = F.col("stray_cells"), F.col("cell"), F.col("other")
+    strays = F.col("stray_cells")
     own_cell = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "main_cells"))
     met_cells = strays + F.when(stray, F.col("main_cells")).otherwise(0)
+    return _cell_pairs(labelled.join(layout, "hub"), own_cell, met_cells)
+
+
+def _cell_pairs(members: DataFrame, own_cell: Column, met_cells: Column) -> DataFrame:
+    """Send each member to the tiles that its own cell shares with the first ``met_cells``."""
+    cell, other = F.col("cell"), F.col("other")
     return (
-        labelled.join(layout, "hub")
-        .withColumn("cell", own_cell)
+        members.withColumn("cell", own_cell)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met_cells - 1)))
         .select(
             F.xxhash64("hub", F.least(cell, other), F.greatest(cell, other)).alias("tile"),
@@ -278,6 +343,17 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shingle
             yield ShingleSets.of(batch["text"][chunk], width)
 
 
+def _pairs(points: pa.RecordBatch, threshold: Fraction, width: int) -> pa.RecordBatch:
+    """Verify all surviving pairs."""
+    sets, pairs = ShingleSets.of(points["text"], width), surviving_pairs(points, threshold)
+    shared = np.fromiter(map(sets.overlap, *pairs), np.int64)
+    total_size = sets.sizes[pairs].sum(axis=0)
+    first, second = np.sort(points["doc_id"].to_numpy()[pairs], axis=0)
+    similarity = shared / (total_size - shared)
+    found = {"set_id": first, "other_set_id": second, "n_shared": shared, "similarity": similarity}
+    return pa.record_batch(found).filter(similar_enough(shared, total_size, threshold))
+
+
 def _forest(points: pa.RecordBatch, threshold: Fraction, width: int) -> pa.RecordBatch:
     """Verify the surviving pairs, except those that earlier links have connected."""
     sets = ShingleSets.of(points["text"], width)
