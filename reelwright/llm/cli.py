@@ -1,10 +1,12 @@
-"""Apply a corpus operator to a folder of tables and write its report as Parquet."""
+"""Apply a corpus operator to a folder of tables and write its result as Parquet."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from reelwright.llm import queries
+from pyspark.sql import SparkSession
+
+from reelwright.llm import exports, queries
 from reelwright.session import build_session
 from reelwright.sources.workspace import discard_scratch
 
@@ -19,21 +21,45 @@ JOBS = (
     queries.bpe_round_trip,
     queries.token_counts,
     queries.packed_sequences,
+    exports.near_copy_pairs,
+    exports.texts_without_repeats,
+    exports.token_ids,
+    exports.training_sequences,
 )
 
 
 def main(jobs: Sequence[Callable] = JOBS) -> None:
     """Run the one of ``jobs`` that the command line names, in a session of its own."""
+    arguments = build_parser(jobs).parse_args()
+    with build_session(f"reelwright {arguments.job.__name__}") as spark:
+        try:
+            run(spark, arguments)
+        finally:
+            discard_scratch(spark)
+
+
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
+    """A command for each job, with an option for each of its parameters that has a default."""
     parser = argparse.ArgumentParser(description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs:
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0])
+        summary = inspect.getdoc(job).splitlines()[0]
+        command = commands.add_parser(job.__name__, help=summary, description=summary)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="a folder of <table>.parquet")
         command.add_argument("--output", required=True, help="a folder that does not exist yet")
-    arguments = parser.parse_args()
-    with build_session(f"reelwright {arguments.job.__name__}") as spark:
-        try:
-            arguments.job(spark, arguments.source).write.parquet(arguments.output)
-        finally:
-            discard_scratch(spark)
+        for name, default in _options(job).items():
+            flag, kind = f"--{name.replace('_', '-')}", str if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+    return parser
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the result of a parsed command; an output folder that exists is an error."""
+    options = {name: getattr(arguments, name) for name in _options(arguments.job)}
+    arguments.job(spark, arguments.source, **options).write.parquet(arguments.output)
+
+
+def _options(job: Callable) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {given.name: given.default for given in parameters if given.default is not given.empty}
