@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # For each shared folder, the randomly named subfolder that this run works in.
 _own_folders: dict[str, str] = {}
+# Where the innermost open ``ScratchTables`` lists its folders.
+_listed_folders: ContextVar[list[str]] = ContextVar("listed_folders")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -38,7 +42,9 @@ def scratch_folder(spark: SparkSession) -> str:
     """An unused path in this run's own part of the shared folder."""
     shared = shared_folder(spark)
     own = _own_folders.setdefault(shared, f"{shared}/reelwright-{uuid.uuid4().hex}")
-    return f"{own}/{uuid.uuid4().hex}"
+    folder = f"{own}/{uuid.uuid4().hex}"
+    _listed_folders.get([]).append(folder)
+    return folder
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -48,6 +54,30 @@ def discard_scratch(spark: SparkSession) -> None:
         files.delete(path, True)
 
 
+class ScratchTables:
+    """The intermediate tables that this thread makes within a ``with`` block.
+
+    A long job removes them once it has stored what it needs, instead of at its end.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _listed_folders.set(self._folders)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _listed_folders.reset(self._outer)
+
+    def discard(self) -> None:
+        """Remove the tables. DataFrames that read them can no longer be used."""
+        while self._folders:
+            path, files = open_path(self._spark, self._folders.pop())
+            files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
@@ -64,12 +94,26 @@ def temporary_table(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame
 
     The table is read by ``reader``, because a stream's own session may cache outdated tables.
     """
-    folder = scratch_folder(reader)
+    with ScratchTables(reader) as table:
+        folder = scratch_folder(reader)
     try:
         yield _write_and_read(rows, folder, reader)
     finally:
-        path, files = open_path(reader, folder)
-        files.delete(path, True)
+        table.discard()
+
+
+def compute_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that some run has finished under ``folder``, or else ``compute`` written there.
+
+    Each attempt writes to a subfolder of its own and counts once it has Spark's success marker, so
+    the remains of a stopped one are neither read nor overwritten.
+    """
+    markers, files = open_path(spark, f"{folder}/*/_SUCCESS")
+    if finished := files.globStatus(markers):
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    attempt = f"{folder}/{uuid.uuid4().hex}"
+    compute().write.option(_SUCCESS_MARKER, True).parquet(attempt)
+    return spark.read.parquet(attempt)
 
 
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
