@@ -6,6 +6,8 @@ no further than the second stage, and rows that share an id go on from there as
 empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from reelwright.llm.filters import language
 from reelwright.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_corpus_table
 from reelwright.llm.tables import one_row_per_id, store
 from reelwright.llm.tokens.packing import pack_pieces
+from reelwright.sources.workspace import ScratchTables, compute_once
 
-# A document stays if one language is at least as likely as all others together.
+# A document stays if one language is at least as likely as all others, known or not, together.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit no language clearly.
+    """Drop the documents that are null, have no letter, or fit no known language clearly.
 
     The model learns from the documents that have a ``lang``. If none has, there is no language to
     hold a text against, and only those without a letter go.
@@ -67,11 +70,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, stage_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table of documents, writing each result for the next to read.
+
+    Results go to the shared folder and are removed once the next stage is done, so at most two are
+    held at a time. With a ``stage_folder`` they are kept there instead, and a run that was stopped
+    resumes after its last finished stage. Take a new such folder for each new input.
+    """
+    docs, last_result = read_corpus_table(spark, sf_dir, "documents"), ScratchTables(spark)
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        steps, result = ScratchTables(spark), ScratchTables(spark)
+        with steps:
+            if stage_folder:
+                docs = compute_once(spark, f"{stage_folder}/{name}", compute)
+            else:
+                kept = compute()
+                with result:
+                    docs = store(kept)
+        steps.discard()
+        last_result.discard()
+        last_result = result
     return docs
 
 

@@ -1,11 +1,15 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from pathlib import Path
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from reelwright.llm.tables import store
+from reelwright.sources.workspace import scratch_folder
 from tests.llm.support import library_tokenizer, with_clashing_columns, words
-from tests.support import frame, rows_of
+from tests.support import data_folder, frame, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -57,6 +61,24 @@ def test_without_labels_only_letterless_documents_go(spark):
     assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
+def test_a_run_leaves_only_its_result_and_a_stopped_one_resumes(spark, tmp_path, monkeypatch):
+    folder, stages = data_folder("sf0.001"), corpus_pipeline.STAGES
+    scratch = Path(scratch_folder(spark)).parent
+    before = set(scratch.glob("*"))
+    expected = sorted(rows_of(corpus_pipeline.run(spark, folder)))
+    assert expected and len(set(scratch.glob("*")) - before) == 1
+
+    def stop(*_):
+        raise InterruptedError
+
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    assert sorted(rows_of(corpus_pipeline.run(spark, folder, str(tmp_path)))) == expected
+
+
 def test_empty_table(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
