@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelwright.operators.similarity.metrics import strips
+from reelwright.operators.similarity.search import best_cells
 
 # Products are added as integers. Their sum does not depend on the order, so both orders of a pair
 # and every rerun agree to the last bit.
@@ -14,8 +15,11 @@ _FIXED_POINT_ONE = float(1 << 62)
 _NUMBERS_PER_ENTRY = 8
 
 
-def sum_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed answers for postings with their lists, where those of a vector follow each other."""
+def sum_lists(batches: Iterator[pa.RecordBatch], wanted: int | None) -> Iterator[pa.RecordBatch]:
+    """Packed answers for postings with their lists, where those of a vector follow each other.
+
+    With ``wanted``, a vector keeps only that many of its best ids.
+    """
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         for strip in strips(batch["other_id"].value_lengths().to_numpy() * _NUMBERS_PER_ENTRY):
@@ -23,14 +27,14 @@ def sum_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last_vector = rows["vector_no"].index(rows["vector_no"][-1]).as_py()
             oldest = (unfinished[0] if unfinished else rows)["vector_no"][0]
             if oldest != rows["vector_no"][-1]:
-                yield _answers(pa.concat_batches([*unfinished, rows[:last_vector]]))
+                yield _answers(pa.concat_batches([*unfinished, rows[:last_vector]]), wanted)
                 unfinished = []
             unfinished.append(rows[last_vector:])
     if unfinished:
-        yield _answers(pa.concat_batches(unfinished))
+        yield _answers(pa.concat_batches(unfinished), wanted)
 
 
-def _answers(postings: pa.RecordBatch) -> pa.RecordBatch:
+def _answers(postings: pa.RecordBatch, wanted: int | None) -> pa.RecordBatch:
     lengths = postings["other_id"].value_lengths().to_numpy()
     is_first = np.diff(postings["vector_no"].to_numpy(), prepend=-1) != 0
     partners = postings["other_vector_no"].flatten().dictionary_encode().indices.to_numpy()
@@ -40,8 +44,11 @@ def _answers(postings: pa.RecordBatch) -> pa.RecordBatch:
     products = np.repeat(postings["weight"].to_numpy(), lengths)
     products *= postings["other_weight"].flatten().to_numpy()
     totals = np.add.reduceat(np.ceil(products * _FIXED_POINT_ONE).astype(np.int64)[order], starts)
-    offsets = np.searchsorted(pairs[order[starts]] >> 32, np.arange(is_first.sum() + 1))
-    scores = (totals / _FIXED_POINT_ONE).clip(max=1)
-    found = postings["other_id"].flatten().take(order[starts]), scores
-    lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in found]
+    rows, scores = pairs[order[starts]] >> 32, (totals / _FIXED_POINT_ONE).clip(max=1)
+    ids = postings["other_id"].flatten().to_numpy()[order[starts]]
+    if wanted is not None:
+        by_id, limits = np.lexsort((ids, rows)), np.full(is_first.sum(), wanted)
+        rows, ids, scores = best_cells(rows, ids[by_id], scores[by_id], limits, near_ties=True)
+    offsets = np.searchsorted(rows, np.arange(is_first.sum() + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids, scores)]
     return pa.record_batch([postings["id"].filter(is_first), *lists], ["id", "other_ids", "scores"])

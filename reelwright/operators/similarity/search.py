@@ -71,7 +71,7 @@ def _answer(strip: Strip, near_ties: bool) -> pa.Table:
     scores = strip.measure(rows, columns) if strip.measure else estimates.take(cells)
     kept = scores >= left["floor"].to_numpy()[rows]
     found = rows[kept], ids[columns[kept]], scores[kept]
-    rows, *partners = found if wanted is None else _best(*found, wanted, near_ties)
+    rows, *partners = found if wanted is None else best_cells(*found, wanted, near_ties)
     offsets = np.searchsorted(rows, np.arange(left.num_rows + 1)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(offsets, values) for values in partners]
     return pa.table([left["id"], *lists], ["id", "other_ids", "scores"])
@@ -85,7 +85,7 @@ def _surely_reached(estimates: np.ndarray, ids: np.ndarray, wanted: np.ndarray)
     return np.where(places >= 0, tops[np.arange(len(tops)), np.maximum(places, 0)], NO_FLOOR)
 
 
-def _best(
+def best_cells(
     rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, wanted: np.ndarray, near_ties: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of cells in order of row and id, each row's ``wanted`` best ids, ties to the smaller id."""

@@ -9,7 +9,7 @@ small to repay the routing, or one in which nearly all pairs share many terms.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -112,13 +112,15 @@ class SparseVectors:
         return Size(*(total or 0 for total in totals.first()))
 
 
-def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -> DataFrame:
+def cosines(
+    left: SparseVectors, right: SparseVectors, together: bool = False, wanted: int | None = None
+) -> DataFrame:
     """``id, other_id, score`` for all vectors of different ids that share a term.
 
     Each posting fetches its term's inverted list, and the lists of a vector are summed. An index of
     checked size is broadcast, so that no pair is shuffled. A larger one is joined in tiles, and the
     lists travel to their vectors still packed. With ``together`` the pairs of an id follow each
-    other.
+    other. With ``wanted`` only that many ids per vector leave its task, its own among them.
     """
     entries = F.inline(F.arrays_zip("terms", unit(F.col("weights")))).alias("term", "weight")
     own, other = (side.rows.select("id", "vector_no", entries) for side in (left, right))
@@ -135,7 +137,8 @@ def cosines(left: SparseVectors, right: SparseVectors, together: bool = False) -
         tiles = tile_by_key(own, other, ["term"], TILE_ROWS // 4, min_tasks=tasks)
         fetched = by_vector(tiles.left.join(_inverted_lists(tiles.right, tiles.keys), tiles.keys))
     postings = fetched.select("id", "vector_no", "weight", *_LISTED)
-    return _of_different_ids(unpack(postings.mapInArrow(sum_lists, ANSWER_SCHEMA)))
+    answers = postings.mapInArrow(partial(sum_lists, wanted=wanted), ANSWER_SCHEMA)
+    return _of_different_ids(unpack(answers))
 
 
 def cosines_by_id(vectors: SparseVectors) -> DataFrame:
@@ -173,13 +176,14 @@ def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
 
     Two ids are as similar as their most similar vectors, compared to nine decimals.
     """
+    # One place more than needed, because the id that is asking may take one.
+    wanted = k + 1
     if not _tiles_pay(left, right):
         short = (side.rows.where(~_is_long()) for side in (left, right))
         among_short = routing.nearest(*short, k, right.size.postings)
-        of_long = _cosines_of_long(left, right)
+        of_long = _cosines_of_long(left, right, wanted)
         return best_partners(union_all([among_short, *of_long]), k) if of_long else among_short
-    # One place more than needed, because the id that is asking may take one.
-    tiles = _tiles(left, right, ANY_POSITIVE, wanted=k + 1)
+    tiles = _tiles(left, right, ANY_POSITIVE, wanted)
     return best_partners(unpack(search(tiles, metrics.sparse_cosines, near_ties=True)), k)
 
 
@@ -192,12 +196,15 @@ def _is_long() -> Column:
     return F.size("weights") > MAX_ROUTED_TERMS
 
 
-def _cosines_of_long(left: SparseVectors, right: SparseVectors) -> list[DataFrame]:
-    """All cosines in which a long vector takes part."""
+def _cosines_of_long(
+    left: SparseVectors, right: SparseVectors, wanted: int | None = None
+) -> list[DataFrame]:
+    """The ``cosines`` in which a long vector takes part."""
     if not left.size.long_vectors and not right.size.long_vectors:
         return []
     long = _is_long()
-    return [cosines(left.where(long), right), cosines(left.where(~long), right.where(long))]
+    sides = (left.where(long), right), (left.where(~long), right.where(long))
+    return [cosines(own, other, wanted=wanted) for own, other in sides]
 
 
 def _tiles_pay(left: SparseVectors, right: SparseVectors) -> bool:

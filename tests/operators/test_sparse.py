@@ -78,6 +78,12 @@ def test_all_cosines_are_symmetric_and_grouped_by_id(vectors):
     assert len(runs) == len(set(runs))
 
 
+def test_only_the_wanted_pairs_of_a_vector_leave_its_task(vectors):
+    found = rows_of(sparse.cosines(vectors, vectors, wanted=4))
+    assert len(found) <= 4 * len(VECTORS) < len(brute_force()) / 10
+    assert_same_rows(top_lists(found, 3), top_lists(brute_force(), 3))
+
+
 def test_cosines_by_id_keep_the_greatest(vectors):
     expected = [pair[:3] for pair in top_lists(brute_force(), len(VECTORS))]
     assert_same_rows(rows_of(sparse.cosines_by_id(vectors)), expected)
