@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     hold a text against, and only those without a letter go.
     """
     model = language.train(docs)
-    if not model.trees:
+    if not model.languages:
         return docs.where(language.has_letter("text"))
     judged = language.identify(docs.select("text", F.struct("*").alias("document")), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")

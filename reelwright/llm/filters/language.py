@@ -2,14 +2,15 @@
 
 Each language has a tree of byte contexts with the counts of what followed them. A text belongs to
 the language whose tree would code it in the fewest bits. Spark counts the trees over all labelled
-texts; they are then frozen, so scoring needs no shuffle and no text influences another.
+texts; they are then frozen, so no text influences another. Small trees are broadcast, and scoring
+needs no shuffle. Large ones stay a table, and joins work out the same code lengths.
 
 A node is a string of up to seven bytes, kept as an integer with a 1 in front of its bytes.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +18,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import KeyIndex, row_sums, struct_array
-from reelwright.llm.tables import annotate, store
+from reelwright.llm.arrays import KeyIndex, list_array, owners, row_sums, struct_array
+from reelwright.llm.tables import annotate, commonest_rows, store
 from reelwright.llm.texts import Texts, chunks
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 # What a byte costs in a language that the model knows nothing about.
 UNKNOWN_BITS = 8
-_BANDS_PER_DOUBLING = 2
+# Spark adds bits as decimals, so that the order of a sum cannot break a tie between languages.
+_SUMMED_BITS = "decimal(26, 13)"
+_JUDGED_SCHEMA = "lang_pred string, score double, code_bits double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the nodes of its tree and their counts."""
+    """The sorted ``languages``, and all ``nodes`` of their trees as ``lang, node, count``.
+
+    ``trees`` has each language's nodes and counts too, unless there are over ``max_nodes`` in all.
+    """
 
     order: int
+    languages: list[str]
+    nodes: DataFrame
+    max_nodes: int
     trees: dict[str, tuple[np.ndarray, np.ndarray]]
 
 
@@ -45,11 +54,29 @@ def train(
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every whole text that has a language.
 
-    The languages share ``max_nodes`` equally, and a tree that outgrows its share loses its rarest
-    nodes. That bounds what is collected. A repeated row counts again; an empty text adds nothing.
+    Every node is kept. ``max_nodes`` bounds only what is collected and broadcast, and has no say in
+    the result. A repeated row counts again; an empty text adds nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    endings = F.array(*(_ending_of("leaf", length) for length in range(1, order + 2)))
+    nodes = store(
+        _count_leaves(rows, text, F.col(lang), order)
+        .select("lang", F.explode(endings).alias("node"), "count")
+        .groupBy("lang", "node")
+        .agg(F.sum("count").alias("count"))
+    )
+    sizes, trees = dict(sorted(nodes.groupBy("lang").count().collect())), {}
+    if sum(sizes.values()) <= max_nodes:
+        collected = nodes.toArrow().sort_by("node")
+        for language in sizes:
+            tree = collected.filter(pc.field("lang") == language)
+            trees[language] = tree["node"].to_numpy().view(np.uint64), tree["count"].to_numpy()
+    return LanguageModel(order, list(sizes), nodes, max_nodes, trees)
+
+
+def _count_leaves(rows: DataFrame, text: str, lang: Column, order: int) -> DataFrame:
+    """``lang, leaf, count`` over the texts whose ``lang`` is not null."""
 
     def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,41 +88,13 @@ def train(
                     names = pa.repeat(language, len(leaf))
                     yield pa.record_batch({"lang": names, "leaf": leaf, "count": count})
 
-    marks = [1 << 8 * length for length in range(1, order + 2)]
-    endings = F.array(*(F.col("leaf") % mark + mark for mark in marks))
-    nodes = store(
-        rows.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    return (
+        rows.select(lang.cast("string").alias("lang"), F.col(text).alias("text"))
         .dropna()
         .mapInArrow(count_leaves, "lang string, leaf bigint, count bigint")
         .groupBy("lang", "leaf")
         .agg(F.sum("count").alias("count"))
-        .select("lang", F.explode(endings).alias("node"), "count")
-        .groupBy("lang", "node")
-        .agg(F.sum("count").alias("count"))
     )
-    kept = _commonest(nodes, max_nodes).toArrow().sort_by("node")
-    trees = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        tree = kept.filter(pc.field("lang") == language)
-        trees[language] = tree["node"].to_numpy().view(np.uint64), tree["count"].to_numpy()
-    return LanguageModel(order, trees)
-
-
-def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Whole bands of nodes with similar counts, as many as each language's share has room for.
-
-    A node is never commoner than its endings, so it is never kept without them.
-    """
-    banded = nodes.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
-    sizes = banded.groupBy("lang", "band").count().collect()
-    languages = {row.lang for row in sizes}
-    room, lowest = dict.fromkeys(languages, max_nodes // max(1, len(languages))), {}
-    for language, band, size in sorted(sizes, reverse=True):
-        room[language] -= size
-        if room[language] >= 0:
-            lowest[language] = band
-    lowest_band = F.create_map(*map(F.lit, chain(*lowest.items()))).cast("map<string, int>")
-    return banded.where(F.col("band") >= lowest_band[F.col("lang")]).drop("band")
 
 
 def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -106,25 +105,159 @@ def identify(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     text that is null or has no letter is ``und`` with score 0 and null bits, as is every text if
     the model knows no language. Every row is kept.
     """
-    languages = pa.array([*model.trees, UNDETERMINED])
+    if model.languages and not model.trees:
+        return _identify_by_joins(rows, model, text)
+    order, languages, counted = model.order, model.languages, model.trees
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        trees = [ContextTree(*tree, model.order) for tree in model.trees.values()]
+        trees = [ContextTree(*tree, order) for tree in counted.values()]
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 texts = Texts.of(batch["text"][chunk])
-                bits = _code_lengths(texts, trees, model.order)
-                judged = batch["has_letter"][chunk].to_numpy(zero_copy_only=False) & bool(trees)
-                shortest = bits.min(axis=0)
-                rivals = np.vstack([bits, UNKNOWN_BITS * np.diff(texts.offsets)])
-                yield struct_array(
-                    lang_pred=languages.take(np.where(judged, bits.argmin(axis=0), len(trees))),
-                    score=judged * np.exp2(-np.logaddexp2.reduce(shortest - rivals)),
-                    code_bits=pa.array(shortest, mask=~judged),
-                )
+                bits = _code_lengths(texts, trees, order)
+                yield _judge(languages, bits, np.diff(texts.offsets), batch["has_letter"][chunk])
+
+    return annotate(rows, kernel, _JUDGED_SCHEMA, text=F.col(text), has_letter=has_letter(text))
 
-    schema = "lang_pred string, score double, code_bits double"
-    return annotate(rows, kernel, schema, text=F.col(text), has_letter=has_letter(text))
+
+def _identify_by_joins(rows: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """``identify`` with trees that stay a table.
+
+    Each distinct leaf of the texts is coded once. The bits of the commonest leaves are broadcast
+    and added up where the texts lie; those of all others reach a text by its digest.
+    """
+    order, languages, width = model.order, model.languages, len(model.languages)
+    leaves = store(_count_leaves(rows, text, F.lit(UNDETERMINED), order).drop("lang"))
+    coded = store(_code_leaves(leaves, model))
+    commonest = store(commonest_rows(leaves, "leaf", "count", model.max_nodes // width))
+    common = coded.join(F.broadcast(commonest), "leaf", "left_semi").toArrow()
+    common_leaves = common["leaf"].to_numpy().view(np.uint64)
+    # The row appended stands for all other leaves.
+    common_bits = np.append(pc.list_flatten(common["bits"]), np.zeros(width)).reshape(-1, width)
+
+    @F.arrow_udf("array<double>")
+    def add_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = KeyIndex(common_leaves)
+        for batch in batches:
+            for chunk in chunks(batch):
+                texts = Texts.of(batch[chunk])
+                found = index.find(_leaves(texts, order))
+                sums = np.column_stack([row_sums(b[found], texts.offsets) for b in common_bits.T])
+                yield list_array(np.arange(0, sums.size + 1, width), sums.ravel())
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+        for batch in batches:
+            bits = batch["bits"].flatten().to_numpy().reshape(-1, width).T
+            yield _judge(languages, bits, batch["size"].to_numpy(), batch["has_letter"])
+
+    own, rare = (f"{name}_{uuid.uuid4().hex}" for name in ("own", "rare"))
+    content = F.coalesce(F.col(text), F.lit(""))
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    summary = F.struct(
+        digest,
+        add_common.asNondeterministic()(content).alias("bits"),
+        F.octet_length(content).cast("bigint").alias("size"),
+        has_letter(text).alias("has_letter"),
+    )
+    rest = store(_add_rare(rows.select(digest, content.alias("text")), coded, common_leaves, order))
+    joined = rows.withColumn(own, summary).join(
+        rest.select(F.struct("*").alias(rare)), F.col(own).digest == F.col(rare).digest, "left"
+    )
+    both = F.zip_with(F.col(own).bits, F.col(rare).bits, lambda a, b: a + b)
+    inputs = {name: F.col(own)[name] for name in ("size", "has_letter")}
+    inputs["bits"] = F.coalesce(both, F.col(own).bits)
+    return annotate(joined, kernel, _JUDGED_SCHEMA, **inputs).drop(own, rare)
+
+
+def _code_leaves(leaves: DataFrame, model: LanguageModel) -> DataFrame:
+    """``leaf, bits``: what ``ContextTree.bits`` gives in each language, worked out by joins.
+
+    The endings of each length build on those a byte shorter, so that no join key has more than 256
+    rows in a language.
+    """
+    nodes, context = model.nodes, F.shiftright("node", 8).alias("context")
+    lengths = range(1, model.order + 2)
+    one_shorter = F.coalesce(
+        *(F.when(F.shiftright("node", 8 * n) == 1, _ending_of("node", n - 1)) for n in lengths)
+    )
+    endings = nodes.withColumnsRenamed({"node": "shorter", "count": "shorter_count"})
+    contexts = store(
+        nodes.withColumn("shorter", one_shorter)
+        .join(endings, ["lang", "shorter"], "left")
+        .groupBy("lang", context)
+        .agg(
+            (F.sum("count") + F.count("*")).alias("mass"),
+            F.count("*").alias("escapes"),
+            F.zeroifnull(F.sum("shorter_count")).alias("ruled_out"),
+        )
+    )
+    unseen_byte = F.log2(F.greatest(256 - F.col("escapes"), F.lit(1)))
+    coded = contexts.where("context = 1").select("lang", "context", "mass", unseen_byte)
+    not_ruled_out = (F.col("shorter_mass") - F.col("ruled_out")) / F.col("shorter_mass")
+    escape = F.zeroifnull(F.log2(F.col("mass") / F.col("escapes") * not_ruled_out))
+    bits = F.coalesce(F.log2(F.col("mass") / F.col("count")), escape + F.col("shorter_bits"))
+    for length in lengths:
+        own_contexts = contexts.where(F.shiftright("context", 8 * (length - 1)) == 1)
+        coded = (
+            leaves.select(_ending_of("leaf", length).alias("node"))
+            .distinct()
+            .withColumn("shorter", _ending_of("node", length - 1))
+            .join(coded.toDF("lang", "shorter", "shorter_mass", "shorter_bits"), "shorter")
+            .withColumn("context", context)
+            .join(own_contexts, ["lang", "context"], "left")
+            .join(nodes.where(F.shiftright("node", 8 * length) == 1), ["lang", "node"], "left")
+            .select("lang", "node", "mass", bits.alias("bits"))
+        )
+    leaf = F.col("node") - (1 << 8 * lengths[-1])
+    return _bits_by_language(coded.withColumn("leaf", leaf), "leaf")
+
+
+def _add_rare(rows: DataFrame, coded: DataFrame, common: np.ndarray, order: int) -> DataFrame:
+    """``digest, bits``: for each distinct text, the bits of its leaves outside ``common``."""
+
+    def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = KeyIndex(common)
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                texts = Texts.of(batch["text"][chunk])
+                leaves = _leaves(texts, order)
+                rare = index.find(leaves) < 0
+                found = {"row": owners(texts.offsets)[rare], "leaf": leaves[rare].view(np.int64)}
+                counted = pa.table(found).group_by(["row", "leaf"]).aggregate([([], "count_all")])
+                for part in counted.to_batches():
+                    digests = batch["digest"][chunk].take(part["row"])
+                    yield pa.record_batch(
+                        {"digest": digests, "leaf": part["leaf"], "count": part["count_all"]}
+                    )
+
+    sums = (
+        rows.mapInArrow(count_rare, "digest binary, leaf bigint, count bigint")
+        .distinct()
+        .join(coded, "leaf")
+        .select("digest", "count", F.posexplode("bits").alias("lang", "bits"))
+        .groupBy("digest", "lang")
+        .agg(F.sum(F.expr("count * bits").cast(_SUMMED_BITS)).cast("double").alias("bits"))
+    )
+    return _bits_by_language(sums, "digest")
+
+
+def _bits_by_language(rows: DataFrame, key: str) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("lang", "bits")))
+    return rows.groupBy(key).agg(listed["bits"].alias("bits"))
+
+
+def _judge(
+    languages: list[str], bits: np.ndarray, sizes: np.ndarray, lettered: pa.Array
+) -> pa.StructArray:
+    """The language and score of texts of ``sizes`` bytes, from ``bits`` by language and text."""
+    judged = lettered.to_numpy(zero_copy_only=False) & bool(languages)
+    shortest, best = bits.min(axis=0), np.where(judged, bits.argmin(axis=0), len(languages))
+    rivals = np.vstack([bits, UNKNOWN_BITS * sizes])
+    return struct_array(
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
+        score=judged * np.exp2(-np.logaddexp2.reduce(shortest - rivals)),
+        code_bits=pa.array(shortest, mask=~judged),
+    )
 
 
 def has_letter(text: str) -> Column:
@@ -188,3 +321,8 @@ def _leaves(texts: Texts, order: int) -> np.ndarray:
 def _ending(nodes: np.ndarray, length: int) -> np.ndarray:
     mark = 1 << 8 * length
     return nodes & (mark - 1) | mark
+
+
+def _ending_of(column: str, length: int) -> Column:
+    mark = 1 << 8 * length
+    return F.col(column) % mark + mark

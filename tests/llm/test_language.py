@@ -92,13 +92,30 @@ def test_ties_a_bounded_model_and_empty_tables(spark):
         spark, [("abab abab abc", "zz"), ("abab abab abc", "aa")], "text string, lang string"
     )
     model = language.train(twins, max_nodes=12)
-    assert all(0 < len(nodes) <= 6 for nodes, _ in model.trees.values())
+    assert model.trees == {}
+    assert sorted(rows_of(model.nodes)) == sorted(rows_of(language.train(twins).nodes))
     assert {row[2:4] for row in rows_of(language.identify(twins, model))} == {("aa", 0.5)}
     untrained = language.train(twins.limit(0))
     assert {row[2:4] for row in rows_of(language.identify(twins, untrained))} == {("und", 0)}
     assert language.identify(twins.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize(("order", "max_nodes"), [(0, 0), (ORDER, 40), (language.MAX_ORDER, 40)])
+def test_trees_too_large_to_broadcast_give_the_same_results(spark, order, max_nodes):
+    labelled = frame(spark, LABELLED, "text string, lang string")
+    texts = [*ODD_TEXTS, "the other mat", "der kater saß", "der kater saß", "a", "th"]
+    rows = with_clashing_columns(id_rows(spark, list(enumerate(texts))))
+    whole, joined = (
+        language.identify(rows, language.train(labelled, order=order, **bound))
+        for bound in ({}, {"max_nodes": max_nodes})
+    )
+    assert joined.dtypes == whole.dtypes
+    results = (sorted(result.collect(), key=lambda row: row.doc_id) for result in (joined, whole))
+    for found, wanted in zip(*results, strict=True):
+        close = (pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in wanted)
+        assert tuple(found) == tuple(close)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = dict(rows_of(run_sql("SELECT doc_id, lang FROM documents", sample)))
     result = queries.document_languages(spark, sample).collect()

@@ -1,11 +1,14 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
+from string import ascii_uppercase
 
 import pytest
 
 import corpus_pipeline
+from reelwright.llm.filters import language
 from reelwright.llm.tables import store
 from reelwright.sources.workspace import scratch_folder
 from tests.llm.support import library_tokenizer, with_clashing_columns, words
@@ -82,3 +85,23 @@ def test_a_run_leaves_only_its_result_and_a_stopped_one_resumes(spark, tmp_path,
 def test_empty_table(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("max_nodes", [1_000, 10_000])
+def test_a_tail_of_rare_languages_costs_no_document(spark, monkeypatch, max_nodes):
+    # The serial codes and the language labels are made up for the test.
+    random = Random(16)
+    codes = ("".join(random.choices(ascii_uppercase, k=40)) for _ in range(10))
+    labelled = [("the cat sat on the mat " * 50, "en"), *((f"the {code}", "en") for code in codes)]
+    labelled += [(chr(0x4E00 + n) * 8, f"x{n}") for n in range(150)]
+    docs = frame(spark, [(n, *row, None, None) for n, row in enumerate(labelled)], DOCUMENTS)
+
+    def predictions(bound: int) -> dict:
+        judged = language.identify(docs, language.train(docs, max_nodes=bound))
+        return dict(rows_of(judged.select("doc_id", "lang_pred")))
+
+    truth = {n: lang for n, (_, lang) in enumerate(labelled)}
+    assert predictions(max_nodes) == predictions(10**9) == truth
+    monkeypatch.setattr(language, "train", partial(language.train, max_nodes=max_nodes))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(truth)
