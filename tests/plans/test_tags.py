@@ -38,6 +38,18 @@ def test_the_pairs_of_a_season_are_stored_together(spark, sample):
     assert len(runs) == len(set(runs)) > 100
 
 
+def test_stored_pairs_are_compressed_in_order_of_partner(spark, warehouse):
+    source = source_of(spark, item_tags=[(n, f"t{n % 2}") for n in range(60)], catalog_main=[])
+    pairs.similar_items_for_new_seasons(spark, source, warehouse=warehouse)
+    stored = []
+    for path in warehouse.read("tag_similarity").inputFiles():
+        if rows := rows_of((file := pq.ParquetFile(path)).read()):
+            assert file.metadata.row_group(0).column(1).compression == "ZSTD"
+            stored += rows
+    runs = [list(run) for _, run in groupby(stored, lambda pair: pair[0])]
+    assert len(runs) == 60 and all(len(run) == 29 and run == sorted(run) for run in runs)
+
+
 def test_a_full_vocabulary_keeps_the_commonest_tags_and_then_the_smallest(spark):
     source = source_of(spark, item_tags=[(1, "z,z,z,c,b"), (2, "c,b,a"), (3, None)])
     vocabulary, doc_count = features.counted_vocabulary(features.tag_lists(spark, source), size=2)
