@@ -101,6 +101,21 @@ def test_nearest(vectors, k):
     assert_same_rows(rows_of(sparse.nearest(vectors, vectors, k)), top_lists(brute_force(), k))
 
 
+def test_a_task_gets_one_square_of_tiles_of_long_vectors(vectors, monkeypatch):
+    monkeypatch.setattr(sparse, "CELLS_PER_ROUTED_TERM", 400)
+    monkeypatch.setattr(sparse, "TILE_POSTINGS", 40)
+    search, layouts = sparse.search, []
+
+    def record(tiles, *arguments, **options):
+        layouts.append(set(rows_of(tiles.left.select(F.spark_partition_id(), "tile"))))
+        return search(tiles, *arguments, **options)
+
+    monkeypatch.setattr(sparse, "search", record)
+    assert_same_rows(rows_of(sparse.nearest(vectors, vectors, 3)), top_lists(brute_force(), 3))
+    (places,) = layouts
+    assert len(dict(places)) == len(places) > 1
+
+
 def test_nearest_among_some(vectors):
     found = sparse.nearest(vectors, vectors.where(F.col("id") % 3 == 1), 4)
     eligible = [row for row in VECTORS if row[0] % 3 == 1]
