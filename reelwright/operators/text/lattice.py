@@ -4,6 +4,7 @@ Every dictionary match is a candidate, and so is every short stretch that could
 The Viterbi algorithm picks the words and their classes together, for all sentences at once.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,10 @@ SENTENCE_ENDS = "。！？\n"
 # letters, a run of digits, and any other character.
 LETTERS, DIGITS, OTHER = "a", "0", "?"
 _FIRST_HAN, _LAST_HAN = 0x4E00, 0x9FA5
+# The scores of this many positions, for all pairs of classes, stay in the processor's cache.
+POSITIONS_AT_ONCE = 256
+# Up to this many runs, one call that walks them all is cheaper than a call per row of a run.
+_FEW_RUNS = 48
 
 
 class ClassModel(NamedTuple):
@@ -75,23 +80,36 @@ class ClassModel(NamedTuple):
         """The chosen candidates in text order, and their classes."""
         borders = np.flatnonzero(opens)
         depths = stops - borders[np.searchsorted(borders, starts, "right") - 1]
-        order = np.lexsort((stops, depths))
+        order = np.argsort(depths * len(opens) + stops, kind="stable")
+        # The candidates that end in one place are a run of this order.
+        bounds = np.flatnonzero(np.diff(stops[order], prepend=-1, append=-1))
+        heads, sizes = order[bounds[:-1]], np.diff(bounds)
+        run_of = np.zeros(len(opens), np.int64)
+        run_of[stops[heads]] = np.arange(len(heads))
         # By position and class: the best score of a word that begins, and of one that ends there.
         entering = np.where(opens[:, None], self.transitions[-1], -np.inf)
-        ending, last_word = np.zeros_like(entering), np.zeros(entering.shape, np.int64)
-        for words in np.split(order, np.flatnonzero(np.diff(depths[order])) + 1):
-            ends, first, which = np.unique(stops[words], return_index=True, return_inverse=True)
-            scores = entering[starts[words]] + emissions[words]
-            ending[ends] = best = np.maximum.reduceat(scores, first)
-            last_word[ends] = np.maximum.reduceat((scores == best[which]) * words[:, None], first)
+        ending = np.zeros_like(entering)
+        for low, high in pairwise(_level_bounds(depths[heads])):
+            words, ends = order[bounds[low] : bounds[high]], stops[heads[low:high]]
+            scores = entering.take(starts[words], axis=0)
+            scores += emissions.take(words, axis=0)
+            ending[ends] = best = _run_maxima(scores, sizes[low:high])
             inner = ~opens[ends]
-            onward = best[inner].T[..., None] + self.transitions[:-1, None]
-            entering[ends[inner]] = onward.max(axis=0)
+            onward = np.ascontiguousarray(best[inner].T)[:, None] + self.transitions[:-1, :, None]
+            entering[ends[inner]] = onward.max(axis=0).T
+
+        def last_words(ends: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            runs = run_of[ends]
+            path_no = np.repeat(np.arange(len(ends)), sizes[runs])
+            first = sizes[runs].cumsum() - sizes[runs]
+            words = order[np.arange(len(path_no)) + (bounds[runs] - first)[path_no]]
+            scores = entering[starts[words], classes[path_no]] + emissions[words, classes[path_no]]
+            return np.maximum.reduceat((scores == ending[ends, classes][path_no]) * words, first)
 
         path, ends = [], borders[1:]
         classes = ending[ends].argmax(axis=1)
         while len(ends):
-            words = last_word[ends, classes]
+            words = last_words(ends, classes)
             path.append((words, classes))
             inner = ~opens[starts[words]]
             ends = starts[words[inner]]
@@ -101,6 +119,25 @@ class ClassModel(NamedTuple):
         return words[order], classes[order]
 
 
+def _level_bounds(depths: np.ndarray) -> list[int]:
+    """Cut sorted depths into stretches of one depth and at most ``POSITIONS_AT_ONCE``."""
+    places = np.arange(len(depths)) - np.searchsorted(depths, depths)
+    return [*np.flatnonzero(places % POSITIONS_AT_ONCE == 0).tolist(), len(depths)]
+
+
+def _run_maxima(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The greatest value of each column in consecutive runs of rows."""
+    first = sizes.cumsum() - sizes
+    if len(sizes) <= _FEW_RUNS:
+        return np.maximum.reduceat(rows, first)
+    best, last = rows.take(first, axis=0), first + sizes - 1
+    for place in range(1, min(sizes.max(), 2 * MAX_UNKNOWN_LENGTH)):
+        np.maximum(best, rows.take(np.minimum(first + place, last), axis=0), out=best)
+    for run in np.flatnonzero(sizes > 2 * MAX_UNKNOWN_LENGTH):
+        best[run] = rows[first[run] : last[run] + 1].max(axis=0)
+    return best
+
+
 def _sentence_starts(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Marks the positions, up to the end, that follow a sentence end which no candidate crosses."""
     farthest = np.zeros(len(codes), np.int64)

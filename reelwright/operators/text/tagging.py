@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN
+from reelwright.operators.sizing import across_cores
 from reelwright.operators.text import lattice
 from reelwright.operators.text.dictionary import END_OF_TEXT
 from reelwright.operators.text.segmentation import Lexicon
@@ -36,8 +37,7 @@ def true_tokens(tokens: Column) -> Column:
 
 def count_uses(sentences: DataFrame) -> DataFrame:
     """``word, pos, uses`` over the distinct sentences of a column ``tokens``."""
-    tokens = _distinct(sentences).select(F.inline("tokens"))
-    return tokens.groupBy("word", "pos").agg(F.count("*").alias("uses"))
+    return _uses(_distinct(sentences))
 
 
 class Tagger:
@@ -45,7 +45,8 @@ class Tagger:
 
     def __init__(self, words: DataFrame, sentences: DataFrame):
         listed = words.select("word", F.coalesce("pos", F.lit("")).alias("listed"), "freq")
-        uses = materialize(count_uses(sentences).join(listed, "word", "full"))
+        sentences = across_cores(materialize(_distinct(sentences)))
+        uses = materialize(_uses(sentences).join(listed, "word", "full"))
         names = uses.select(F.explode(F.array("pos", "listed")).alias("name")).dropna().distinct()
         self._classes = sorted({"", *(row.name for row in names.take(MAX_CLASSES + 1))})
         if len(self._classes) > MAX_CLASSES:
@@ -82,7 +83,7 @@ class Tagger:
     def _steps(self, sentences: DataFrame) -> DataFrame:
         """The class before each token, null at the start of a sentence, and the token's own."""
         neighbors = F.arrays_zip(F.concat(F.array(F.lit(None)), "tokens"), "tokens")
-        pairs = _distinct(sentences).select(F.inline(neighbors).alias("last", "own"))
+        pairs = sentences.select(F.inline(neighbors).alias("last", "own"))
         goes_on = ~F.right("last.word", F.lit(1)).isin(*lattice.SENTENCE_ENDS)
         classes = F.when(goes_on, F.col("last.pos")), F.col("own.pos")
         return pairs.dropna(subset="own").select(*map(self._number, classes))
@@ -135,6 +136,11 @@ def _distinct(sentences: DataFrame) -> DataFrame:
     return sentences.select(true_tokens(F.col("tokens")).alias("tokens")).distinct()
 
 
+def _uses(sentences: DataFrame) -> DataFrame:
+    tokens = sentences.select(F.inline("tokens"))
+    return tokens.groupBy("word", "pos").agg(F.count("*").alias("uses"))
+
+
 def _shape(word: Column) -> Column:
     """A word in the symbols of the spelling model."""
     symbols = {

@@ -59,7 +59,8 @@ def train_tagger(spark: SparkSession, source: Source) -> Tagger:
     """The model of the dictionary, the words that only the reviews show, and the tagged corpus."""
     sentences = _tagged_sentences(spark, source, "train")
     found = _adapted_lexicon(spark, source).where("is_new").drop("is_new")
-    only_in_reviews = found.join(count_uses(sentences), "word", "left_anti")
+    taught = sentences.select(F.explode("tokens.word").alias("word")).distinct()
+    only_in_reviews = found.join(taught, "word", "left_anti")
     return Tagger(read_table(spark, source, "lexicon").unionByName(only_in_reviews), sentences)
 
 

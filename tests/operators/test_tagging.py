@@ -1,5 +1,6 @@
 """The tagger on a made-up language, and its search against all paths."""
 
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -55,3 +56,25 @@ def test_no_path_is_likelier():
     texts = ["".join(random.choice(list("一二三"), random.integers(7))) for _ in range(60)]
     words, classes = (column.to_pylist() for column in model.cut(Dictionary.of(entries), texts))
     assert [list(zip(*cut)) for cut in zip(words, classes)] == [best(text, 2)[1] for text in texts]
+
+
+def test_many_sentences_are_cut_like_each_alone_without_a_class_table_for_each():
+    random, width = np.random.default_rng(3), 100
+    entries = pa.table({"word": ["一二"], "emissions": [random.normal(-3, 2, width)]})
+    symbols = np.array([*sorted(map(ord, "一二三")), END_OF_TEXT])
+    shapes = (width + 1, width), (4, width), (2, 4, width)
+    transitions, lengths, spelling = (random.normal(-2, 1, shape) for shape in shapes)
+    model = lattice.ClassModel([*map(str, range(width))], transitions, lengths, symbols, spelling)
+
+    def cut(texts: list[str]) -> list[tuple]:
+        columns = model.cut(Dictionary.of(entries), texts)
+        return list(zip(*(column.to_pylist() for column in columns)))
+
+    texts = ["一二", "二三", "三一"] * 1000 + ["abcdefghijkl一二三"] * 60
+    tracemalloc.start()
+    together = cut(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    alone = {text: cut([text])[0] for text in set(texts)}
+    assert together == [alone[text] for text in texts]
+    assert peak < len(texts) * transitions.nbytes / 2
