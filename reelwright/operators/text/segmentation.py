@@ -119,25 +119,28 @@ class Lexicon:
         """Replace ``text`` by the columns ``fields``, which ``cut`` returns for some texts."""
         result_type, shared = StructType.fromDDL(fields), self._shared
 
-        def cut_batch(batch: pa.Array, dictionary: Dictionary) -> pa.Array:
-            columns = (cut(dictionary, group) for group in _groups(batch))
-            pieces = [pa.StructArray.from_arrays(arrays, result_type.names) for arrays in columns]
-            return pa.concat_arrays(pieces)
+        # Each group is passed on at once, since the tokens of a batch are many times its size.
+        def cut_batch(batch: pa.Array, dictionary: Dictionary) -> Iterator[pa.Array]:
+            for group in _groups(batch):
+                yield pa.StructArray.from_arrays(cut(dictionary, group), result_type.names)
 
-        def with_whole_lexicon(batch: pa.Array) -> pa.Array:
-            return cut_batch(batch, shared)
+        def with_whole_lexicon(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield from cut_batch(batch, shared)
 
-        def with_own_entries(batch: pa.Array, entries: pa.Array) -> pa.Array:
-            return cut_batch(batch, Dictionary.of(pa.Table.from_struct_array(entries.flatten())))
+        def with_own_entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                entries = pa.Table.from_struct_array(batch.field("entries").flatten())
+                yield from cut_batch(batch.field("text"), Dictionary.of(entries))
 
         kept = [name for name in texts.columns if name != "text"]
-        function, inputs = with_whole_lexicon, [F.make_valid_utf8(F.coalesce("text", F.lit("")))]
+        function, given = with_whole_lexicon, F.make_valid_utf8(F.coalesce("text", F.lit("")))
         if shared is None:
-            function, inputs = with_own_entries, [*inputs, "entries"]
+            function, given = with_own_entries, F.struct(given.alias("text"), "entries")
             texts = self._with_entries(texts)
         # Marked so that the optimizer does not copy the call into filters and cut texts twice.
         udf = F.arrow_udf(function, result_type).asNondeterministic()
-        return texts.select(*kept, udf(*inputs).alias("cut")).select(*kept, "cut.*")
+        return texts.select(*kept, udf(given).alias("cut")).select(*kept, "cut.*")
 
     def _with_entries(self, texts: DataFrame) -> DataFrame:
         """Add ``entries``, the lexicon rows that occur in each text."""

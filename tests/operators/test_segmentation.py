@@ -106,6 +106,21 @@ def test_broadcast_and_joined_lexicons_cut_alike(spark, monkeypatch, broadcast_l
     ]
 
 
+def test_tokens_leave_a_worker_group_by_group(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "CHARACTERS_AT_ONCE", 4)
+    original, functions = F.arrow_udf, []
+
+    def record(function, result_type):
+        functions.append(function)
+        return original(function, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", record)
+    lexicon = segmentation.Lexicon(source_of(spark, lexicon=LEXICON)["lexicon"])
+    lexicon.all_matches(frame(spark, [], "text string"))
+    pieces = functions[0](iter([pa.array(["好看剧情"] * 5)]))
+    assert [len(piece) for piece in pieces] == [1] * 5
+
+
 def test_invalid_utf8_does_not_stop_the_job(spark):
     # The stray byte is made up for the test.
     text = F.concat(F.lit("好看"), F.unhex(F.lit("FF")).cast("string"), F.lit("剧情"))
