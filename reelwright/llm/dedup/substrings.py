@@ -155,7 +155,9 @@ class _Words:
         data, text_offsets = self._texts.data, self._texts.offsets
         gap_end = np.minimum(np.append(self._starts, len(data))[end], text_offsets[row + 1])
         gaps = gap_end - self._starts[start]
-        kept = np.delete(data, ranges(self._starts[start], gaps))
+        edges = np.column_stack([self._starts[start], gap_end]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         texts = binary_array(text_offsets - offsets_of(gaps)[per_row], kept).view(pa.string())
         origin = self._offsets[row]
         return struct_array(
