@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from reelwright.operators.similarity import sparse
-from tests.support import frame
+from tests.support import frame, rows_of
 
 VECTOR_COUNT = 200
 
@@ -32,3 +32,11 @@ def test_a_list_travels_once_to_each_task_that_needs_it(spark, vectors, monkeypa
     monkeypatch.setattr(DataFrame, "mapInArrow", record)
     assert sparse.cosines(vectors, vectors).count() == VECTOR_COUNT * (VECTOR_COUNT - 1)
     assert 0 < sum(received) <= VECTOR_COUNT * (sparse.task_count(spark) + 1)
+
+
+def test_long_vectors_are_searched_without_broadcasting_the_index(vectors, monkeypatch):
+    monkeypatch.setattr(sparse, "CELLS_PER_MATCH", 0)
+    monkeypatch.setattr(sparse, "MAX_ROUTED_TERMS", 1)
+    links = sparse.links_at_least(vectors, vectors, 0.5)
+    assert "strategy=broadcast" not in links._jdf.queryExecution().analyzed().toString()
+    assert len(rows_of(links)) == VECTOR_COUNT * (VECTOR_COUNT - 1)
