@@ -92,3 +92,14 @@ def test_agreement_beats_a_single_first_place(spark):
     (best,) = voting.fuse_rankings(rankings, {"a": 1.0, "b": 0.5}, 1).collect()
     assert (best.other_id, best.signals) == (3, ["a", "b"])
     assert math.isclose(best.score, 1 / 62 + 0.5 / 69)
+
+
+def test_votes_are_dealt_by_their_number_and_a_prolific_user_is_split(spark, monkeypatch):
+    monkeypatch.setattr(voting, "VOTES_PER_TASK", 10)
+    seen = [(1, n, 1.0) for n in range(99)] + [(2, 0, 1.0)]
+    history = frame(spark, seen, "user bigint, id bigint, weight double")
+    links = [(n, 98 + n % 20, 1.0) for n in range(99)]
+    neighbors = frame(spark, links, "id bigint, other_id bigint, score double")
+    recommended = voting.recommend_from_neighbors(history, neighbors, 2)
+    assert f", {voting.task_count(spark, 20)}), REPARTITION_BY_NUM" in plan_of(recommended)
+    assert_same_rows(rows_of(recommended), [(1, 99, 5.0, 1), (1, 100, 5.0, 2), (2, 98, 1.0, 1)])
