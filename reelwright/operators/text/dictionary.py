@@ -127,7 +127,9 @@ def _best_options(
     onward = np.where(stops == piece_ends, end, stops)
     depths = piece_ends - starts
     best = np.append(np.full(end, -np.inf), 0.0)
-    for level in np.split(np.argsort(depths), np.cumsum(np.bincount(depths))):
+    # Narrow numbers are sorted in linear time.
+    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+    for level in np.split(by_depth, np.cumsum(np.bincount(depths))):
         np.maximum.at(best, starts[level], gains[level] + best[onward[level]])
     winners = np.flatnonzero(gains + best[onward] == best[starts])
     chosen = np.zeros(end, np.int64)

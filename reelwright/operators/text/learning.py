@@ -7,7 +7,12 @@ A word without a class gets the one that it is tagged with most, or else the one
 its spelling and the classes of its neighbors in a naive Bayes model.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN
@@ -41,11 +46,15 @@ def adapt_lexicon(
     extended = words.withColumn("is_new", F.lit(False))
     if tagged is not None:
         extended = materialize(_with_tagged_words(extended, tagged))
-    cuts = materialize(Lexicon(extended).segment_by_probability(corpus))
-    found = _new_words(cuts, min_count).union(_compounds(cuts, min_count))
+    fields = "kind string, head string, tail string"
+    parts = Lexicon(extended).count_in_cuts(corpus, _parts, fields)
+    parts = materialize(parts.where((F.col("kind") != "pair") | (F.col("count") >= min_count)))
+    found = _new_words(parts, min_count).union(_compounds(parts))
     found = found.groupBy("word").agg(F.max("freq").alias("freq"), F.lit(True).alias("is_new"))
     extended = materialize(union_all([extended, found.join(extended, "word", "left_anti")]))
-    uses = materialize(_uses(Lexicon(extended).segment_by_probability(corpus, whole_runs=True)))
+    fields = "word string, side string, neighbor string"
+    uses = Lexicon(extended).count_in_cuts(corpus, _uses, fields, whole_runs=True)
+    uses = materialize(uses.withColumnRenamed("count", "uses"))
     counts = uses.where(F.col("side") == "after").groupBy("word").agg(F.sum("uses").alias("uses"))
     listed_freq = F.zeroifnull(F.when(~F.col("is_new"), F.col("freq")))
     return (
@@ -74,20 +83,48 @@ def _with_tagged_words(words: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
-def _compounds(cuts: DataFrame, min_count: int) -> DataFrame:
-    """``word, freq`` of the pairs of Chinese tokens that behave like one word."""
+def _parts(tokens: pa.Table) -> Iterator[pa.Table]:
+    """``kind, head, tail`` of what a missing word may have fallen into.
+
+    A part is a Chinese token outside the function classes. There is a row for each token, which
+    names it if it is a part, one for each pair of parts and one for each run of single characters.
+    """
+    words = tokens["word"].combine_chunks().dictionary_encode()
+    numbers = words.indices.to_numpy()
+    is_han = np.asarray(pc.match_substring_regex(words.dictionary, f"^{HAN}+\\z"))[numbers]
+    is_part = is_han & ~np.asarray(pc.is_in(tokens["pos"], pa.array(FUNCTION_CLASSES)))
+    yield _cases(kind="token", head=words.filter(is_part), tail="")
+    yield _cases(kind="token", head=_repeated("", (~is_part).sum()), tail="")
+
+    is_pair = is_part[:-1] & is_part[1:] & (np.diff(tokens["text_no"].to_numpy()) == 0)
+    yield _cases(kind="pair", head=words[:-1].filter(is_pair), tail=words[1:].filter(is_pair))
+
+    is_loose = is_part & (pc.utf8_length(words.dictionary).to_numpy() == 1)[numbers]
+    goes_on = np.append(False, is_pair & is_loose[:-1])[is_loose]
+    offsets = np.flatnonzero(np.append(~goes_on, True)).astype(np.int32)
+    runs = pa.ListArray.from_arrays(offsets, words.filter(is_loose).cast(pa.string()))
+    yield _cases(kind="run", head=pc.binary_join(runs, "").dictionary_encode(), tail="")
+
+
+def _cases(**columns: pa.DictionaryArray | str) -> pa.Table:
+    """A table for ``count_in_cuts``; a plain string stands in every row."""
+    size = next(len(values) for values in columns.values() if not isinstance(values, str))
+    filled = [_repeated(v, size) if isinstance(v, str) else v for v in columns.values()]
+    encoded = pa.dictionary(pa.int32(), pa.string())
+    return pa.table([values.cast(encoded) for values in filled], list(columns))
 
-    def part(token: Column, pos: Column) -> Column:
-        return F.when(token.rlike(f"^{HAN}+\\z") & ~pos.isin(*FUNCTION_CLASSES), token)
 
-    parts = cuts.select(F.zip_with("tokens", "pos_tags", part).alias("parts"))
-    neighbors = parts.select(F.inline(F.arrays_zip("parts", F.slice("parts", 2, F.size("parts")))))
-    pairs = materialize(neighbors.toDF("head", "tail").groupBy("head", "tail").count())
-    singles = pairs.groupBy("head").agg(F.sum("count"))
-    (total,) = pairs.agg(F.sum("count")).first()
+def _repeated(value: str, size: int) -> pa.DictionaryArray:
+    return pa.DictionaryArray.from_arrays(np.zeros(size, np.int32), [value])
+
+
+def _compounds(parts: DataFrame) -> DataFrame:
+    """``word, freq`` of the pairs of Chinese tokens that behave like one word."""
+    singles = parts.where(F.col("kind") == "token").select("head", "count")
+    (total,) = singles.agg(F.sum("count")).first()
     freq = F.col("count")
     expected = F.col("head_uses") * (F.col("tail_uses") / (total or 1))
-    frequent = pairs.where(freq >= min_count)
+    frequent = parts.where(F.col("kind") == "pair")
     for end in ("head", "tail"):
         frequent = join_summary(frequent, singles.toDF(end, f"{end}_uses"), end)
     return (
@@ -98,16 +135,9 @@ def _compounds(cuts: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _new_words(cuts: DataFrame, min_count: int) -> DataFrame:
+def _new_words(parts: DataFrame, min_count: int) -> DataFrame:
     """``word, freq`` of the runs of single Chinese characters that behave like words."""
-
-    def loose_character(token: Column, pos: Column) -> Column:
-        return F.when((F.length(token) == 1) & ~pos.isin(*FUNCTION_CLASSES), token)
-
-    singles = F.zip_with("tokens", "pos_tags", loose_character)
-    runs = F.regexp_extract_all(F.array_join(singles, "", " "), F.lit(f"{HAN}+"), 0)
-    counts = cuts.select(F.explode(runs).alias("word")).groupBy("word").count()
-    counts = materialize(counts.withColumnRenamed("count", "freq"))
+    counts = parts.where(F.col("kind") == "run").select("head", "count").toDF("word", "freq")
     freq, length = F.col("freq"), F.length("word")
     run_total, character_total = counts.agg(F.sum(freq), F.sum(freq * length)).first()
 
@@ -131,18 +161,16 @@ def _new_words(cuts: DataFrame, min_count: int) -> DataFrame:
     return surprising.join(outnumbered, "word", "left_anti")
 
 
-def _uses(cuts: DataFrame) -> DataFrame:
-    """``word, side, neighbor, uses``: how often a word stands after or before each class."""
-    after = F.array_prepend("pos_tags", "start")
-    before = F.slice(F.array_append("pos_tags", "end"), 2, F.size("tokens"))
-    tokens = F.inline(F.arrays_zip("tokens", after, before)).alias("word", "after", "before")
-    return (
-        cuts.select(tokens)
-        .where(F.col("word").isNotNull())
-        .unpivot("word", ["after", "before"], "side", "neighbor")
-        .groupBy("word", "side", "neighbor")
-        .agg(F.count("*").alias("uses"))
-    )
+def _uses(tokens: pa.Table) -> Iterator[pa.Table]:
+    """``word, side, neighbor``: the class that each token stands after, and the one before."""
+    words = tokens["word"].combine_chunks().dictionary_encode()
+    pos = tokens["pos"].combine_chunks().fill_null("").dictionary_encode()
+    is_border = np.diff(tokens["text_no"].to_numpy(), prepend=-1, append=-1) != 0
+    sides = ("after", 1, is_border[:-1], "start"), ("before", -1, is_border[1:], "end")
+    for side, shift, at_border, border in sides:
+        numbers = np.where(at_border, len(pos.dictionary), np.roll(pos.indices.to_numpy(), shift))
+        classes = pa.array([*pos.dictionary.to_pylist(), border]).dictionary_encode()
+        yield _cases(word=words, side=side, neighbor=classes.take(numbers))
 
 
 def _guess_classes(words: DataFrame, uses: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ table: a join finds the entries that occur in each text, and the same cutting ru
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,12 @@ STOP_CLASSES = ("w", "ns", "r", "u", "e")
 MAX_BROADCAST_CHARACTERS = 4_000_000
 # Whole texts are cut in groups of about this many characters, which keeps the arrays small.
 CHARACTERS_AT_ONCE = 1 << 17
+# A task counts about this many rows at a time, which it holds as a few numbers each.
+COUNTED_AT_ONCE = 3_000_000
+_BATCH_ROWS = 1 << 16
 
 Cut = Callable[[Dictionary, list[str]], list[pa.Array]]
+Cases = Callable[[pa.Table], Iterable[pa.Table]]
 
 
 class Lexicon:
@@ -93,6 +97,32 @@ class Lexicon:
         fields = "tokens array<string>, pos_tags array<string>, log_prob double"
         return self.apply(texts, cut, fields)
 
+    def count_in_cuts(
+        self, texts: DataFrame, cases: Cases, fields: str, whole_runs: bool = False
+    ) -> DataFrame:
+        """The distinct rows that ``cases`` finds in the most probable cuts, with their ``count``.
+
+        ``cases`` turns the ``text_no, word, pos`` of some whole texts into tables of ``fields``,
+        all dictionary-encoded. Tasks count before they hand rows to Spark, so no token is stored.
+        """
+        log_total, shared = self._log_total, self._shared
+
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for batch in batches:
+                dictionary = shared or _dictionary_of(batch["entries"])
+                for group in _groups(batch["text"]):
+                    tokens = dictionary.likeliest_cut(group, log_total, whole_runs)
+                    if tokens.num_rows:
+                        yield from cases(tokens)
+
+        given = [_valid_text().alias("text")]
+        if shared is None:
+            texts, given = self._with_entries(texts), [*given, "entries"]
+        counts = texts.select(given).mapInArrow(
+            lambda batches: _counted(found(batches)), f"{fields}, count bigint"
+        )
+        return counts.groupBy(counts.columns[:-1]).agg(F.sum("count").alias("count"))
+
     def longest_matches(self, texts: DataFrame, content_only: bool = True) -> DataFrame:
         """Replace ``text`` by ``terms``, the content words or all words of its longest cut."""
 
@@ -130,11 +160,10 @@ class Lexicon:
 
         def with_own_entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                entries = pa.Table.from_struct_array(batch.field("entries").flatten())
-                yield from cut_batch(batch.field("text"), Dictionary.of(entries))
+                yield from cut_batch(batch.field("text"), _dictionary_of(batch.field("entries")))
 
         kept = [name for name in texts.columns if name != "text"]
-        function, given = with_whole_lexicon, F.make_valid_utf8(F.coalesce("text", F.lit("")))
+        function, given = with_whole_lexicon, _valid_text()
         if shared is None:
             function, given = with_own_entries, F.struct(given.alias("text"), "entries")
             texts = self._with_entries(texts)
@@ -158,6 +187,36 @@ class Lexicon:
         return numbered.join(found, "text_no", "left")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
+def _dictionary_of(entries: pa.Array) -> Dictionary:
+    return Dictionary.of(pa.Table.from_struct_array(entries.flatten()))
+
+
+def _counted(cases: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Count equal rows in bounded memory. A row may come again with a further ``count``."""
+    held, size = [], 0
+    for rows in cases:
+        held.append(rows)
+        if (size := size + rows.num_rows) >= COUNTED_AT_ONCE:
+            yield from _distinct_rows(held)
+            held, size = [], 0
+    if size:
+        yield from _distinct_rows(held)
+
+
+def _distinct_rows(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    (rows,) = pa.concat_tables(tables).unify_dictionaries().combine_chunks().to_batches()
+    shape = [len(column.dictionary) for column in rows.columns]
+    codes = np.ravel_multi_index([column.indices.to_numpy() for column in rows.columns], shape)
+    codes, counts = np.unique(codes, return_counts=True)
+    places = zip(rows.columns, np.unravel_index(codes, shape))
+    values = [column.dictionary.take(place) for column, place in places]
+    return pa.table([*values, counts], [*rows.column_names, "count"]).to_batches(_BATCH_ROWS)
+
+
 def _groups(batch: pa.Array) -> Iterator[list[str]]:
     ends = np.cumsum(pc.utf8_length(batch).to_numpy())
     starts = np.flatnonzero(np.diff(ends // CHARACTERS_AT_ONCE, prepend=-1))

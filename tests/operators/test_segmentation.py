@@ -1,7 +1,10 @@
 """The cutting of texts against plain loops, and the learning of words held out of the lexicon."""
 
 import math
+import re
+from collections import Counter
 from functools import cache
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -10,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelwright.operators.text import segmentation
+from reelwright.operators.text import learning, segmentation
 from reelwright.operators.text.dictionary import Dictionary
 from reelwright.operators.text.learning import adapt_lexicon
 from tests.awkward import LEXICON
@@ -129,6 +132,39 @@ def test_invalid_utf8_does_not_stop_the_job(spark):
     assert rows_of(words) == [("好看",), ("剧情",)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [segmentation.MAX_BROADCAST_CHARACTERS, 0])
+def test_counts_made_in_tasks_are_those_of_the_tokens(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(segmentation, "MAX_BROADCAST_CHARACTERS", broadcast_limit)
+    lexicon = segmentation.Lexicon(source_of(spark, lexicon=LEXICON)["lexicon"])
+    random, pieces = Random(4), [*"甲乙丙的，𠀀\n", "mp4", "好看", "因为", "研究生", "没类"]
+    texts = [("".join(random.choices(pieces, k=n % 9)),) for n in range(90)] + [(None,)]
+    texts = frame(spark, texts, "text string").coalesce(2)
+    parts, uses = Counter(), Counter()
+    for tokens, tags, _ in rows_of(lexicon.segment_by_probability(texts)):
+        named = [
+            word if re.fullmatch("[一-龥]+", word) and pos not in learning.FUNCTION_CLASSES else ""
+            for word, pos in zip(tokens, tags)
+        ]
+        runs = "".join(word if len(word) == 1 else " " for word in named).split()
+        parts.update(("token", word, "") for word in named)
+        parts.update(("pair", *pair) for pair in pairwise(named) if all(pair))
+        parts.update(("run", run, "") for run in runs)
+        uses.update((word, "after", pos) for word, pos in zip(tokens, ["start", *tags]))
+        uses.update((word, "before", pos) for word, pos in zip(tokens, [*tags[1:], "end"]))
+    for cases, fields, expected in (
+        (learning._parts, "kind string, head string, tail string", parts),
+        (learning._uses, "word string, side string, neighbor string", uses),
+    ):
+        found = rows_of(lexicon.count_in_cuts(texts, cases, fields))
+        assert sorted(found) == sorted((*case, count) for case, count in expected.items())
+
+
+def test_a_task_passes_its_counts_on_in_bounded_shares(monkeypatch):
+    monkeypatch.setattr(segmentation, "COUNTED_AT_ONCE", 4)
+    cases = [pa.table({"word": pa.array(["好看"] * 2).dictionary_encode()})] * 5
+    assert [rows["count"].to_pylist() for rows in segmentation._counted(cases)] == [[4], [4], [2]]
+
+
 def test_held_out_words_are_learned_with_their_classes(spark):
     random = Random(6)
     characters = iter(map(chr, range(0x4E00, 0x5E00)))
