@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN
-from reelwright.operators.sizing import across_cores
 from reelwright.operators.text import lattice
 from reelwright.operators.text.dictionary import END_OF_TEXT
 from reelwright.operators.text.segmentation import Lexicon
@@ -32,28 +31,37 @@ SMOOTHING = 0.05
 def true_tokens(tokens: Column) -> Column:
     """The ``word, pos`` of a tagged sentence without its empty words; a missing class is ''."""
     words = F.filter(F.coalesce(tokens, F.array()), lambda token: token["word"] != "")
-    return F.transform(words, lambda word: word.withField("pos", F.ifnull(word["pos"], F.lit(""))))
+    mended = F.transform(words, lambda word: word.withField("pos", F.nvl(word["pos"], F.lit(""))))
+    # Lambdas are slow and few sentences need them. A null element makes ``array_contains`` null.
+    has_gap = F.array_contains(tokens["word"], "") | F.array_contains(tokens["pos"], "")
+    return F.when(~has_gap, tokens).otherwise(mended)
 
 
-def count_uses(sentences: DataFrame) -> DataFrame:
-    """``word, pos, uses`` over the distinct sentences of a column ``tokens``."""
-    return _uses(_distinct(sentences))
+class TaggedCorpus:
+    """The distinct ``sentences`` of a column ``tokens`` and their ``uses``: ``word, pos, uses``.
+
+    Both are stored, so that all steps of a training share one pass over the sentences.
+    """
+
+    def __init__(self, sentences: DataFrame):
+        self.sentences = materialize(_distinct(sentences))
+        self.uses = materialize(_uses(self.sentences))
 
 
 class Tagger:
     """The model of a ``word, pos, freq`` lexicon and of ``sentences`` with a column ``tokens``."""
 
-    def __init__(self, words: DataFrame, sentences: DataFrame):
+    def __init__(self, words: DataFrame, sentences: DataFrame | TaggedCorpus):
         listed = words.select("word", F.coalesce("pos", F.lit("")).alias("listed"), "freq")
-        sentences = across_cores(materialize(_distinct(sentences)))
-        uses = materialize(_uses(sentences).join(listed, "word", "full"))
+        corpus = sentences if isinstance(sentences, TaggedCorpus) else TaggedCorpus(sentences)
+        uses = materialize(corpus.uses.join(listed, "word", "full"))
         names = uses.select(F.explode(F.array("pos", "listed")).alias("name")).dropna().distinct()
         self._classes = sorted({"", *(row.name for row in names.take(MAX_CLASSES + 1))})
         if len(self._classes) > MAX_CLASSES:
             raise ValueError(f"A tagger takes at most {MAX_CLASSES} word classes")
         uses = uses.withColumns({name: self._number(F.col(name)) for name in ("pos", "listed")})
 
-        steps = self._table(self._steps(sentences), len(self._classes) + 1)
+        steps = self._table(self._steps(corpus.sentences), len(self._classes) + 1)
         totals = steps.sum(axis=0)
         shaped = uses.where("word != ''").withColumn("shape", _shape(F.col("word")))
         self._model = lattice.ClassModel(

@@ -11,7 +11,7 @@ from reelwright.operators.sizing import across_cores
 from reelwright.operators.skew import join_summary
 from reelwright.operators.terms import count_terms
 from reelwright.operators.text.learning import adapt_lexicon
-from reelwright.operators.text.tagging import Tagger, count_uses, true_tokens
+from reelwright.operators.text.tagging import TaggedCorpus, Tagger, true_tokens
 from reelwright.plans.ingest.reviews import KINDS
 from reelwright.plans.text.corpus import load_lexicon, review_texts
 from reelwright.sources.inputs import Source, read_table
@@ -52,16 +52,16 @@ def train_review_lexicon(
     frequencies, and the words that it lacks. A missing word class is the commonest in the training
     part of ``tagged_sentences``, or else inferred from spelling and context.
     """
-    return publish(_adapted_lexicon(spark, source, min_count), "trained_lexicon", serving)
+    adapted = _adapted_lexicon(spark, source, _training_corpus(spark, source), min_count)
+    return publish(adapted, "trained_lexicon", serving)
 
 
-def train_tagger(spark: SparkSession, source: Source) -> Tagger:
+def train_tagger(spark: SparkSession, source: Source, corpus: TaggedCorpus | None = None) -> Tagger:
     """The model of the dictionary, the words that only the reviews show, and the tagged corpus."""
-    sentences = _tagged_sentences(spark, source, "train")
-    found = _adapted_lexicon(spark, source).where("is_new").drop("is_new")
-    taught = sentences.select(F.explode("tokens.word").alias("word")).distinct()
-    only_in_reviews = found.join(taught, "word", "left_anti")
-    return Tagger(read_table(spark, source, "lexicon").unionByName(only_in_reviews), sentences)
+    corpus = corpus or _training_corpus(spark, source)
+    found = _adapted_lexicon(spark, source, corpus).where("is_new").drop("is_new")
+    only_in_reviews = found.join(corpus.uses, "word", "left_anti")
+    return Tagger(read_table(spark, source, "lexicon").unionByName(only_in_reviews), corpus)
 
 
 def segment_reviews_statistical(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,14 +93,15 @@ def segmentation_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     The groups are all tokens, words that the dictionary lacks, names that no training sentence has
     either, and words that are used in another class than the dictionary's.
     """
+    corpus = _training_corpus(spark, source)
     methods = {
         "longest": load_lexicon(spark, source, with_stop_words=False).segment,
-        "model": train_tagger(spark, source).tag,
+        "model": train_tagger(spark, source, corpus).tag,
     }
     tokens = _compare_cuts(across_cores(_tagged_sentences(spark, source, "test")), methods)
     hits = [f"{method}_{outcome}" for method in methods for outcome in ("cut", "tagged")]
     listed = read_table(spark, source, "lexicon").select("word", F.struct("pos").alias("listed"))
-    taught = count_uses(_tagged_sentences(spark, source, "train")).groupBy("word").count()
+    taught = corpus.uses.groupBy("word").count()
     tokens = join_summary(tokens.join(listed, "word", "left"), taught, "word", "left")
     unlisted = F.col("listed").isNull()
     groups = {
@@ -124,10 +125,15 @@ def _tagged_sentences(spark: SparkSession, source: Source, subset: str) -> DataF
     return read_table(spark, source, "tagged_sentences").where(F.col("subset") == subset)
 
 
-def _adapted_lexicon(spark: SparkSession, source: Source, min_count: int = 3) -> DataFrame:
+def _training_corpus(spark: SparkSession, source: Source) -> TaggedCorpus:
+    return TaggedCorpus(_tagged_sentences(spark, source, "train"))
+
+
+def _adapted_lexicon(
+    spark: SparkSession, source: Source, corpus: TaggedCorpus, min_count: int = 3
+) -> DataFrame:
     texts = union_all(review_texts(spark, source, kind).select("text") for kind in KINDS)
-    tagged = count_uses(_tagged_sentences(spark, source, "train"))
-    return adapt_lexicon(read_table(spark, source, "lexicon"), texts, min_count, tagged)
+    return adapt_lexicon(read_table(spark, source, "lexicon"), texts, min_count, corpus.uses)
 
 
 def _compare_cuts(sentences: DataFrame, methods: Mapping[str, Callable]) -> DataFrame:

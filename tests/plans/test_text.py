@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators.combine import union_all
+from reelwright.operators.text import tagging
 from reelwright.plans.ingest.daily import backfill_reviews
 from reelwright.plans.ingest.reviews import KINDS
 from reelwright.plans.text import clouds, corpus, insights, segmenting, sql
@@ -165,3 +166,10 @@ def test_stop_words_from_a_given_file(spark, tmp_path):
     source = source_of(spark, documents=[(1, "The cat, the CAT", "web")])
     cloud = clouds.word_cloud_letter_runs(spark, source, stop_word_file=str(stop_list))
     assert rows_of(cloud) == [("web", "cat", 2)]
+
+
+def test_the_training_sentences_are_cleaned_and_counted_once(spark, awkward, monkeypatch):
+    distinct, passes = tagging._distinct, []
+    monkeypatch.setattr(tagging, "_distinct", lambda rows: passes.append(rows) or distinct(rows))
+    assert len(rows_of(segmenting.segmentation_accuracy(spark, awkward))) == 4
+    assert len(passes) == 1
