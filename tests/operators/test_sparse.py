@@ -120,3 +120,10 @@ def test_nearest_among_some(vectors):
     found = sparse.nearest(vectors, vectors.where(F.col("id") % 3 == 1), 4)
     eligible = [row for row in VECTORS if row[0] % 3 == 1]
     assert_same_rows(rows_of(found), top_lists(brute_force(right=eligible), 4))
+
+
+def test_tasks_follow_the_matches_of_the_smaller_side(vectors, monkeypatch):
+    monkeypatch.setattr(sparse, "MATCHES_PER_TASK", 1000)
+    found = sparse.cosines(vectors, vectors.where(F.col("id") == 3))
+    assert found.rdd.getNumPartitions() == sparse.task_count(found.sparkSession)
+    assert_same_rows(rows_of(found), brute_force(right=[VECTORS[3]]))
