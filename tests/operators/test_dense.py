@@ -80,6 +80,23 @@ def test_nearest_by_cosine(spark, layout):
     assert_same_rows(rows_of(found), top_lists(positive, 10))
 
 
+@pytest.mark.parametrize("cells_per_region", [4, 32])
+def test_a_query_travels_once_per_region(spark, small_cells, monkeypatch, cells_per_region):
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", cells_per_region)
+    search_cells, copies = dense.search_cells, []
+
+    def record(tiles, *arguments):
+        copies.extend(rows_of(tiles.left.groupBy("id").count()))
+        return search_cells(tiles, *arguments)
+
+    monkeypatch.setattr(dense, "search_cells", record)
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(300, 12)).tolist()))
+    index = cells.CellIndex.build(frame(spark, rows, SCHEMA))
+    found = dense.nearest_by_distance(index, 5)
+    assert_same_rows(rows_of(found), top_lists(brute_force(math.dist, rows), 5, sign=-1))
+    assert max(count for _, count in copies) == math.ceil(len(index.pivots) / cells_per_region)
+
+
 def test_calibrated_probes_reach_their_recall_in_few_cells(spark, small_cells):
     rows = list(enumerate(clustered(800, 12)))
     index, pairs = cells.CellIndex.build(frame(spark, rows, SCHEMA)), brute_force(math.dist, rows)
