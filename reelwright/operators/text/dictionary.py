@@ -27,6 +27,7 @@ class Dictionary(NamedTuple):
     entries: pa.Table
     edges: pd.Index
     entry_of_node: np.ndarray
+    has_edges: np.ndarray
 
     @classmethod
     def of(cls, entries: pa.Table) -> Dictionary:
@@ -39,7 +40,9 @@ class Dictionary(NamedTuple):
             word_ends.append(node)
         entry_of_node = np.full(len(nodes) + 1, _NO_ENTRY)
         entry_of_node[word_ends] = np.arange(len(word_ends))
-        return cls(entries.combine_chunks(), pd.Index(list(nodes), dtype="int64"), entry_of_node)
+        edges = pd.Index(list(nodes), dtype="int64")
+        has_edges = np.bincount(edges // _ALPHABET, minlength=len(nodes) + 1) > 0
+        return cls(entries.combine_chunks(), edges, entry_of_node, has_edges)
 
     def all_matches(self, texts: list[str]) -> pa.Table:
         """Every word at every position where it starts."""
@@ -49,7 +52,7 @@ class Dictionary(NamedTuple):
     def match_spans(self, texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
         """The texts joined, their code points, and the start, stop and entry of every match."""
         joined, codes = _concatenate(texts)
-        return joined, codes, np.hstack(self._matches_by_length(codes))
+        return joined, codes, np.hstack([*map(np.stack, self._matches_by_length(codes))])
 
     def longest_cut(self, texts: list[str]) -> pa.Table:
         """Cut left to right, always taking the longest word, else one character."""
@@ -67,27 +70,28 @@ class Dictionary(NamedTuple):
         a run of ASCII letters and digits.
         """
         joined, codes = _concatenate(texts)
-        in_run = np.isin(codes, _ALPHANUMERIC) & whole_runs
-        run_ends = _next_marked(np.r_[True, ~(in_run[:-1] & in_run[1:]), True])
-        unknown = np.stack([np.arange(len(codes)), run_ends, np.full(len(codes), _NO_ENTRY)])
-        starts, stops, entries = np.hstack([unknown, *self._matches_by_length(codes)])
-        gains = np.append(self.entries["log_freq"].to_numpy(), 0.0)[entries] - log_total
-        chosen = _best_options(starts, stops, gains, len(codes))
-        path = chosen[_follow(stops[chosen])]
-        return self._tokens(joined, codes, starts[path], stops[path], entries[path])
-
-    def _matches_by_length(self, codes: np.ndarray) -> list[np.ndarray]:
+        places, unlisted = np.arange(len(codes)), np.full(len(codes), _NO_ENTRY)
+        unknown = places, _run_ends(codes) if whole_runs else places + 1, unlisted
+        layers = [unknown, *self._matches_by_length(codes)]
+        stops, entries = (np.concatenate([layer[n] for layer in layers]) for n in (1, 2))
+        gains = (np.append(self.entries["log_freq"].to_numpy(), 0.0) - log_total).take(entries)
+        path, chosen = _best_cut([starts for starts, *_ in layers], stops, gains)
+        return self._tokens(joined, codes, path, stops.take(chosen), entries.take(chosen))
+
+    def _matches_by_length(self, codes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """For each word length in turn, the starts, stops and entries of its matches."""
-        found = []
-        starts, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        found, starts, edges = [], np.arange(len(codes)), codes
         while len(starts):
             length = len(found) + 1
-            nodes = self.edges.get_indexer(nodes * _ALPHABET + codes[starts + (length - 1)]) + 1
-            alive = np.flatnonzero(nodes)
-            starts, nodes = starts[alive], nodes[alive]
-            entries = self.entry_of_node[nodes]
+            nodes = self.edges.get_indexer(edges)
+            alive = np.flatnonzero(nodes >= 0)
+            starts, nodes = starts.take(alive), nodes.take(alive) + 1
+            stops, entries = starts + length, self.entry_of_node.take(nodes)
             whole = np.flatnonzero(entries != _NO_ENTRY)
-            found.append(np.stack([starts[whole], starts[whole] + length, entries[whole]]))
+            found.append((starts.take(whole), stops.take(whole), entries.take(whole)))
+            inner = np.flatnonzero(self.has_edges.take(nodes))
+            starts = starts.take(inner)
+            edges = nodes.take(inner) * _ALPHABET + codes[length:].take(starts)
         return found
 
     def _tokens(
@@ -113,28 +117,55 @@ def _concatenate(texts: list[str]) -> tuple[str, np.ndarray]:
     return joined, codes
 
 
-def _best_options(
-    starts: np.ndarray, stops: np.ndarray, gains: np.ndarray, end: int
-) -> np.ndarray:
-    """For each position, the last of the options that begin a cut of the greatest total gain.
+def _run_ends(codes: np.ndarray) -> np.ndarray:
+    """For each position the next one, or the end of its run of ASCII letters and digits."""
+    ends, inside = np.arange(1, len(codes) + 1), np.flatnonzero(codes < 128)
+    inside = inside[np.isin(codes[inside], _ALPHANUMERIC)]
+    lasts = np.flatnonzero(np.diff(inside, append=-1) != 1)
+    ends[inside] = np.repeat(inside[lasts] + 1, np.diff(lasts, prepend=-1))
+    return ends
 
+
+def _best_cut(
+    layers: list[np.ndarray], stops: np.ndarray, gains: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and options of the cut with the greatest total gain, ties to later options.
+
+    The options' starts come in ``layers`` of at most one per position, of which the first is full.
     Positions that no option crosses part the texts into independent pieces. All pieces are solved
     together, backwards from their ends.
     """
-    farthest = np.zeros(end, np.int64)
-    np.maximum.at(farthest, starts, stops)
-    piece_ends = _next_marked(_uncrossed(farthest))[starts]
-    onward = np.where(stops == piece_ends, end, stops)
-    depths = piece_ends - starts
-    best = np.append(np.full(end, -np.inf), 0.0)
-    # Narrow numbers are sorted in linear time.
-    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-    for level in np.split(by_depth, np.cumsum(np.bincount(depths))):
-        np.maximum.at(best, starts[level], gains[level] + best[onward[level]])
-    winners = np.flatnonzero(gains + best[onward] == best[starts])
-    chosen = np.zeros(end, np.int64)
-    np.maximum.at(chosen, starts[winners], winners)
-    return chosen
+    end = count = len(layers[0])
+    chosen, earlier = np.arange(end), np.empty(len(stops), np.int64)
+    for starts in layers[1:]:
+        earlier[count : count + len(starts)] = chosen.take(starts)
+        chosen[starts] = np.arange(count, count := count + len(starts))
+    passed = _uncrossed(np.maximum(stops[:end], stops.take(chosen)))
+    borders, onward = np.flatnonzero(passed), np.zeros(end + 1)
+    places = borders[1:] - 1
+    while len(places):
+        options = chosen.take(places)
+        best = gains.take(options) + onward.take(stops.take(options))
+        rivalled = np.flatnonzero(options >= end)
+        options = options.take(rivalled)
+        while len(rivalled):
+            options = earlier.take(options)
+            totals = gains.take(options) + onward.take(stops.take(options))
+            wins = np.flatnonzero(totals > best.take(rivalled))
+            best[rivalled[wins]], chosen[places[rivalled[wins]]] = totals[wins], options[wins]
+            more = np.flatnonzero(options >= end)
+            rivalled, options = rivalled.take(more), options.take(more)
+        inner = np.flatnonzero(~passed.take(places))
+        places = places.take(inner)
+        onward[places] = best.take(inner)
+        places -= 1
+    places = borders[:-1]
+    while len(places):
+        places = stops.take(chosen.take(places))
+        places = places[~passed.take(places)]
+        passed[places] = True
+    path = np.flatnonzero(passed[:-1])
+    return path, chosen.take(path)
 
 
 def _follow(stop_at: np.ndarray) -> np.ndarray:
@@ -153,9 +184,3 @@ def _follow(stop_at: np.ndarray) -> np.ndarray:
 def _uncrossed(stop_at: np.ndarray) -> np.ndarray:
     """Marks the positions, up to and including the end, that no earlier jump reaches beyond."""
     return np.r_[True, np.maximum.accumulate(stop_at) <= np.arange(1, len(stop_at) + 1)]
-
-
-def _next_marked(marks: np.ndarray) -> np.ndarray:
-    """For each position before the end, the next marked one. Start and end must be marked."""
-    marked = np.flatnonzero(marks)
-    return np.repeat(marked[1:], np.diff(marked))

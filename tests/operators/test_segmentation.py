@@ -6,6 +6,7 @@ from collections import Counter
 from functools import cache
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -85,6 +86,14 @@ def test_one_overlapping_word_repeated_through_a_long_text():
     assert dictionary.likeliest_cut(texts, 3.0, whole_runs=False).num_rows == 25_001
 
 
+def test_the_trie_is_not_searched_beyond_a_word_that_nothing_continues():
+    dictionary = dictionary_of({"好看": 5})
+    edges = Mock(wraps=dictionary.edges)
+    tokens = dictionary._replace(edges=edges).likeliest_cut(["好看" * 10], 3.0, whole_runs=False)
+    assert tokens["word"].to_pylist() == ["好看"] * 10
+    assert [len(call.args[0]) for call in edges.get_indexer.call_args_list] == [21, 10]
+
+
 def test_latin_words_and_numbers_can_stay_whole():
     texts = ["好看mp4 233", "ok"]
     tokens = dictionary_of({"好看": 5}).likeliest_cut(texts, 3.0, whole_runs=True)
