@@ -110,11 +110,15 @@ def segmentation_accuracy(spark: SparkSession, source: Source) -> DataFrame:
         "new_name": unlisted & (F.col("pos") == NAME_CLASS) & F.col("count").isNull(),
         "other_class": (F.col("pos") != "") & (F.col("pos") != F.col("listed.pos")),
     }
+
+    def total(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("cases"))))
+
     figures = [
         F.struct(
             F.lit(group).alias("token_group"),
-            F.count_if(member).alias("token_count"),
-            *(F.count_if(member & F.col(hit)).alias(hit) for hit in hits),
+            total(member).alias("token_count"),
+            *(total(member & F.col(hit)).alias(hit) for hit in hits),
         )
         for group, member in groups.items()
     ]
@@ -137,7 +141,7 @@ def _adapted_lexicon(
 
 
 def _compare_cuts(sentences: DataFrame, methods: Mapping[str, Callable]) -> DataFrame:
-    """Each true ``word, pos``, with whether each method has it ``_cut`` and ``_tagged`` alike."""
+    """The ``cases`` of each true ``word, pos`` by which methods ``_cut`` and ``_tagged`` it so."""
     rows = sentences.select(true_tokens(F.col("tokens")).alias("truth"))
     found = F.arrays_zip(F.col("tokens").alias("word"), F.col("pos_tags").alias("pos"))
     hits = {}
@@ -148,7 +152,7 @@ def _compare_cuts(sentences: DataFrame, methods: Mapping[str, Callable]) -> Data
         hits[f"{method}_tagged"] = same_word & (F.col(f"{method}.pos") == F.col("pos"))
     places = F.arrays_zip(_per_character(F.col("truth")).alias("truth"), *methods)
     tokens = rows.select(F.inline(places)).dropna(subset="truth").select("truth.*", *methods)
-    return tokens.withColumns(hits).drop(*methods)
+    return tokens.withColumns(hits).groupBy("word", "pos", *hits).agg(F.count("*").alias("cases"))
 
 
 def _per_character(tokens: Column) -> Column:

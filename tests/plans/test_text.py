@@ -173,3 +173,11 @@ def test_the_training_sentences_are_cleaned_and_counted_once(spark, awkward, mon
     monkeypatch.setattr(tagging, "_distinct", lambda rows: passes.append(rows) or distinct(rows))
     assert len(rows_of(segmenting.segmentation_accuracy(spark, awkward))) == 4
     assert len(passes) == 1
+
+
+def test_equal_outcomes_are_counted_before_their_words_are_looked_up(spark):
+    sentences = [(number, "test", [("好看", "a"), ("好看", "v")]) for number in range(5)]
+    source = source_of(spark, lexicon=LEXICON, tagged_sentences=sentences)
+    methods = {"longest": corpus.load_lexicon(spark, source, with_stop_words=False).segment}
+    outcomes = segmenting._compare_cuts(source["tagged_sentences"], methods)
+    assert sorted(rows_of(outcomes)) == [("好看", "a", True, True, 5), ("好看", "v", True, False, 5)]
