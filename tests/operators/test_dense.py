@@ -61,6 +61,15 @@ def test_positive_cosines(spark, monkeypatch):
     assert_symmetric(found)
 
 
+def test_both_orders_of_a_pair_share_their_stored_cosine(spark, tmp_path):
+    rows = list(enumerate(clustered(300, 5)))
+    dense.positive_cosine_pairs(frame(spark, rows, SCHEMA)).write.parquet(str(tmp_path / "pairs"))
+    stored = rows_of(spark.read.parquet(str(tmp_path / "pairs")))
+    assert_same_rows(stored, [pair for pair in brute_force(cosine, rows) if pair[2] > 0])
+    places = {pair: place for place, pair in enumerate(stored)}
+    assert all(abs(place - places[b, a, score]) <= 64 for (a, b, score), place in places.items())
+
+
 def test_pairs_within_exclude_the_threshold_itself(spark, layout):
     found = rows_of(dense.pairs_within(cells.CellIndex.build(frame(spark, ROWS, SCHEMA)), 0.5))
     pairs = brute_force(math.dist, with_self=True)
