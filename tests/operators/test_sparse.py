@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators.similarity import metrics, routing, sparse
+from reelwright.sources.workspace import materialize
 from tests.support import assert_same_rows, assert_symmetric, frame, rows_of, top_lists
 
 
@@ -78,6 +79,13 @@ def test_all_cosines_are_symmetric_and_grouped_by_id(vectors):
     assert len(runs) == len(set(runs))
 
 
+def test_the_pairs_of_an_id_are_together_wherever_its_vectors_lie(vectors):
+    scattered = sparse.SparseVectors(materialize(vectors.rows.repartition(3, "row_no")))
+    found = rows_of(sparse.cosines(scattered, scattered, together=True))
+    runs = [own for own, _ in groupby(pair[0] for pair in found)]
+    assert sorted(runs) == sorted({pair[0] for pair in brute_force()})
+
+
 def test_only_the_wanted_pairs_of_a_vector_leave_its_task(vectors):
     found = rows_of(sparse.cosines(vectors, vectors, wanted=4))
     assert len(found) <= 4 * len(VECTORS) < len(brute_force()) / 10

@@ -26,6 +26,15 @@ def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     assert rows_of(reopened(warehouse).read("counter")) == expected
 
 
+def test_ascending_partners_take_under_a_byte_each(spark, warehouse):
+    partner = F.col("id") * 61 + F.pmod(F.xxhash64("id"), F.lit(16))
+    pairs = spark.range(0, 100_000, 1, 1).select(F.lit(7).cast("bigint"), partner)
+    stored = warehouse.replace("pairs", pairs.toDF("id", "other_id"))
+    (path,) = stored.inputFiles()
+    assert rows_of(stored) == rows_of(pq.read_table(path)) == rows_of(pairs)
+    assert Path(urlparse(path).path).stat().st_size < 80_000
+
+
 def test_a_replacement_may_have_other_columns(spark, warehouse):
     warehouse.replace("report", spark.range(1))
     replaced = warehouse.replace("report", frame(spark, [("a", 2)], "x string, y int"))
