@@ -86,6 +86,13 @@ def test_the_pairs_of_an_id_are_together_wherever_its_vectors_lie(vectors):
     assert sorted(runs) == sorted({pair[0] for pair in brute_force()})
 
 
+def test_mirrored_cosines_are_the_same_to_the_last_bit(vectors):
+    found = rows_of(sparse.cosines(vectors, vectors, mirrored=True))
+    assert sorted(found) == sorted(rows_of(sparse.cosines(vectors, vectors)))
+    with pytest.raises(ValueError, match="one set of vectors"):
+        sparse.cosines(vectors.where(F.col("id") < 9), vectors, mirrored=True)
+
+
 def test_only_the_wanted_pairs_of_a_vector_leave_its_task(vectors):
     found = rows_of(sparse.cosines(vectors, vectors, wanted=4))
     assert len(found) <= 4 * len(VECTORS) < len(brute_force()) / 10

@@ -50,6 +50,15 @@ def test_stored_pairs_are_compressed_in_order_of_partner(spark, warehouse):
     assert len(runs) == 60 and all(len(run) == 29 and run == sorted(run) for run in runs)
 
 
+def test_both_orders_of_a_pair_lie_side_by_side_in_the_folder(spark):
+    source = source_of(spark, item_tags=[(n, f"t{n % 2}") for n in range(200)] + [(200, "alone")])
+    files = pairs.similar_items_tfidf_to_files(spark, source).inputFiles()
+    stored = [pair for path in files for pair in rows_of(pq.read_table(path))]
+    places = {pair: place for place, pair in enumerate(stored)}
+    assert len(stored) == len(places) == 200 * 99
+    assert all(abs(place - places[b, a, score]) <= 64 for (a, b, score), place in places.items())
+
+
 def test_a_full_vocabulary_keeps_the_commonest_tags_and_then_the_smallest(spark):
     source = source_of(spark, item_tags=[(1, "z,z,z,c,b"), (2, "c,b,a"), (3, None)])
     vocabulary, doc_count = features.counted_vocabulary(features.tag_lists(spark, source), size=2)
