@@ -99,6 +99,16 @@ def test_only_the_wanted_pairs_of_a_vector_leave_its_task(vectors):
     assert_same_rows(top_lists(found, 3), top_lists(brute_force(), 3))
 
 
+def test_the_pairs_of_an_id_with_few_vectors_are_merged_without_a_shuffle(vectors):
+    few = [vector for vector in VECTORS if vector[0] != 7]
+    scattered = materialize(vectors.rows.where(F.col("id") != 7).repartition(3, "row_no"))
+    found = rows_of(sparse.cosines_by_id(sparse.SparseVectors(scattered)))
+    assert_same_rows(found, [pair[:3] for pair in top_lists(brute_force(few, few), len(few))])
+    assert_symmetric(found)
+    runs = [list(run) for _, run in groupby(found, lambda pair: pair[0])]
+    assert len(runs) == len({pair[0] for pair in found}) and all(run == sorted(run) for run in runs)
+
+
 def test_cosines_by_id_keep_the_greatest(vectors):
     expected = [pair[:3] for pair in top_lists(brute_force(), len(VECTORS))]
     assert_same_rows(rows_of(sparse.cosines_by_id(vectors)), expected)
