similar_items_top_k: ship less in the search of large catalogues

Symptom: CPU and shuffle jump once a catalogue is too large for plain tiles and its tag vectors are routed by tag.
Evidence: Every vector was shuffled whole, twice per tag, and long tag lists went through a postings join whose pairs were ranked in a pass of their own.
Fix: A vector takes to a tag only its entries from that tag on, and both sides of a self-search share that shuffle. Long lists use tiles where those cost less, and their answers join the first merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 509 s, shuffle 2.55 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.42 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 101 -> 113 MB; at 6 GB of input CPU 2737 -> 1536 s, shuffle 17.83 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.68 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 487 -> 285 MB; with hot keys, at 1 GB of input CPU 784 -> 570 s, shuffle 2.55 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.42 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 113 MB.

@@ -2,7 +2,7 @@
 
 A metric yields the tile's score matrix in strips of bounded size. Greater scores are better, so
 distances are negated. Dense vectors are in the column ``vector``, and sparse ones in ``terms``
-and ``weights``.
+and ``weights``. A part of a sparse vector also has the ``norm`` of the whole.
 """
 
 from collections.abc import Callable, Iterator
@@ -154,7 +154,10 @@ def _entries(left: pa.Table, right: pa.Table) -> Iterator[_Entries]:
     for side, numbers in zip((left, right), np.split(encoded.indices.to_numpy(), [len(terms[0])])):
         lists = side["weights"].combine_chunks()
         rows, weights = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        norms = np.sqrt(np.bincount(rows, weights * weights))
+        if "norm" in side.column_names:
+            norms = side["norm"].to_numpy()
+        else:
+            norms = np.sqrt(np.bincount(rows, weights * weights))
         doc_freqs = np.bincount(numbers, minlength=len(encoded.dictionary))
         yield _Entries(rows, numbers, weights / norms[rows], doc_freqs)
 

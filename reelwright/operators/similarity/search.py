@@ -36,6 +36,12 @@ def as_queries(rows: DataFrame, floor: float, wanted: int | None = None) -> Data
     return queries if wanted is None else queries.withColumn("wanted", F.lit(wanted))
 
 
+def as_answers(pairs: DataFrame) -> DataFrame:
+    """Each ``id, other_id, score`` as a packed answer of its own."""
+    lists = F.array("other_id").alias("other_ids"), F.array("score").alias("scores")
+    return pairs.select("id", *lists)
+
+
 def search(
     tiles: Tiles, metric: Metric, near_ties: bool = False, rows_at_once: int | None = None
 ) -> DataFrame:

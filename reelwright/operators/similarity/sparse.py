@@ -3,7 +3,7 @@
 All cosines come from a join of postings with the inverted lists of their terms, so the work is in
 proportion to the pairs that share a term. Top lists and thresholds prune that work by a bound; see
 ``routing``. They use equal tiles of the score matrix only where those cost less: on an input too
-small to repay the routing, or one in which nearly all pairs share many terms.
+small to repay the routing, or for long vectors that share terms with a large part of the others.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from reelwright.operators.similarity.inverted_lists import (
 from reelwright.operators.similarity.search import (
     ANSWER_SCHEMA,
     ANY_POSITIVE,
+    as_answers,
     as_queries,
     search,
     unpack,
@@ -48,7 +49,7 @@ TOP_LIST_TILE_ROWS = 32_768
 TILE_POSTINGS = 1_000_000
 # Tiles of long vectors travel in squares of this many a side, which share their vectors.
 TILES_PER_SIDE = 4
-# Routing copies a vector once per term, so longer vectors than this are joined by postings.
+# Routing copies a vector once per term, so longer vectors than this are searched apart.
 MAX_ROUTED_TERMS = 32
 # Measured costs, in cells of a tile: routing one term of one copy of a vector, and joining two
 # postings.
@@ -170,14 +171,18 @@ def cosines_at_least(left: SparseVectors, right: SparseVectors, threshold: float
 
 
 def links_at_least(left: SparseVectors, right: SparseVectors, threshold: float) -> DataFrame:
-    """The ``cosines`` that reach a threshold when compared to nine decimals; some may repeat."""
+    """The ``cosines`` that reach a threshold when compared to nine decimals.
+
+    A pair may come again, with the same or a lower score.
+    """
     floor = max(threshold - TIE_MARGIN, ANY_POSITIVE)
     if _tiles_pay(left, right):
-        pairs = _search_tiles(left, right, floor)
+        pairs = unpack(_search_tiles(left, right, floor))
     else:
         short = (side.rows.where(~_is_long()) for side in (left, right))
         pairs = routing.cosines_from(*short, floor, right.size.postings)
-        pairs = union_all([pairs, *_cosines_of_long(left, right)])
+        of_long = (cosines(*sides, broadcast=False) for sides in _sides_with_long(left, right))
+        pairs = union_all([pairs, *of_long])
     reaches = comparable(F.col("score")) >= comparable(F.lit(threshold))
     return _of_different_ids(pairs.where(reaches))
 
@@ -191,10 +196,9 @@ def nearest(left: SparseVectors, right: SparseVectors, k: int) -> DataFrame:
     wanted = k + 1
     if not _tiles_pay(left, right):
         short = (side.rows.where(~_is_long()) for side in (left, right))
-        among_short = routing.nearest(*short, k, right.size.postings)
-        of_long = _cosines_of_long(left, right, wanted)
-        return best_partners(union_all([among_short, *of_long]), k) if of_long else among_short
-    return best_partners(_search_tiles(left, right, ANY_POSITIVE, wanted), k)
+        of_long = [_best_without_routing(*sides, wanted) for sides in _sides_with_long(left, right)]
+        return routing.nearest(*short, k, right.size.postings, known=of_long)
+    return best_partners(unpack(_search_tiles(left, right, ANY_POSITIVE, wanted)), k)
 
 
 def _summed_lists(
@@ -241,18 +245,25 @@ def _is_long() -> Column:
     return F.size("weights") > MAX_ROUTED_TERMS
 
 
-def _cosines_of_long(
-    left: SparseVectors, right: SparseVectors, wanted: int | None = None
-) -> list[DataFrame]:
-    """The ``cosines`` in which a long vector takes part.
+def _sides_with_long(
+    left: SparseVectors, right: SparseVectors
+) -> list[tuple[SparseVectors, SparseVectors]]:
+    """The parts of a search in which a long vector takes part.
 
-    They are a small share of a search, which does not repay a broadcast of the whole index.
+    They are a small share of it, which does not repay a broadcast of the whole index.
     """
     if not left.size.long_vectors and not right.size.long_vectors:
         return []
     long = _is_long()
-    sides = (left.where(long), right), (left.where(~long), right.where(long))
-    return [cosines(own, other, wanted=wanted, broadcast=False) for own, other in sides]
+    return [(left.where(long), right), (left.where(~long), right.where(long))]
+
+
+def _best_without_routing(left: SparseVectors, right: SparseVectors, wanted: int) -> DataFrame:
+    """Packed answers from tiles, unless so few pairs share a term that a join costs less."""
+    matches = min(left.size.matches, right.size.matches)
+    if left.size.vectors * right.size.vectors < CELLS_PER_MATCH * matches:
+        return _search_tiles(left, right, ANY_POSITIVE, wanted)
+    return as_answers(cosines(left, right, wanted=wanted, broadcast=False))
 
 
 def _tiles_pay(left: SparseVectors, right: SparseVectors) -> bool:
@@ -277,7 +288,7 @@ def _search_tiles(
     per_task = min(task_rows // tile_rows, TILES_PER_TASK)
     counts = left.size.vectors, right.size.vectors
     tiles = tile_evenly(queries, targets, counts, tile_rows, per_task)
-    return unpack(search(tiles, metrics.sparse_cosines, near_ties=True, rows_at_once=scored_rows))
+    return search(tiles, metrics.sparse_cosines, near_ties=True, rows_at_once=scored_rows)
 
 
 def _of_different_ids(pairs: DataFrame) -> DataFrame:

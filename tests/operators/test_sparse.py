@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.similarity import metrics, routing, sparse
 from reelwright.sources.workspace import materialize
-from tests.support import assert_same_rows, assert_symmetric, frame, rows_of, top_lists
+from tests.support import assert_same_rows, assert_symmetric, frame, plan_of, rows_of, top_lists
 
 
 def made_up_vectors() -> list[tuple[int, dict]]:
@@ -141,6 +141,36 @@ def test_a_task_gets_one_square_of_tiles_of_long_vectors(vectors, monkeypatch):
     assert len(dict(places)) == len(places) > 1
 
 
+def test_a_vector_takes_to_a_term_only_its_entries_from_there_on(vectors, monkeypatch):
+    monkeypatch.setattr(routing, "COMMON_DOC_FREQ", len(VECTORS))
+    monkeypatch.setattr(routing, "TILE_ROWS", vectors.size.postings)
+    search, searches = routing.search, []
+
+    def record(tiles, *arguments, **options):
+        searches.append((tiles, search(tiles, *arguments, **options)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(routing, "search", record)
+    found = routing.nearest(vectors.rows, vectors.rows, 3, vectors.size.postings)
+    assert_same_rows(rows_of(found), top_lists(brute_force(), 3))
+    tiles, answers = searches[0]
+    lengths = [(place + 1,) for _, weights in VECTORS for place in range(len(weights))]
+    assert_same_rows(rows_of(tiles.left.select(F.size("terms"))), lengths)
+    answers.collect()
+    assert "ReusedExchange" in plan_of(answers)
+
+
+@pytest.mark.parametrize("step", [1, 3])
+def test_long_vectors_with_many_matches_are_scored_in_tiles(vectors, monkeypatch, step):
+    monkeypatch.setattr(sparse, "_tiles_pay", lambda *sides: False)
+    monkeypatch.setattr(sparse, "CELLS_PER_MATCH", 100)
+    monkeypatch.setattr(sparse, "MAX_ROUTED_TERMS", 6)
+    monkeypatch.setattr(sparse, "_summed_lists", lambda *_: pytest.fail("postings were joined"))
+    found = sparse.nearest(vectors, vectors.where(F.col("id") % step == 0), 4)
+    eligible = [row for row in VECTORS if row[0] % step == 0]
+    assert_same_rows(rows_of(found), top_lists(brute_force(right=eligible), 4))
+
+
 def test_nearest_among_some(vectors):
     found = sparse.nearest(vectors, vectors.where(F.col("id") % 3 == 1), 4)
     eligible = [row for row in VECTORS if row[0] % 3 == 1]
