@@ -89,6 +89,34 @@ def test_nearest_by_cosine(spark, layout):
     assert_same_rows(rows_of(found), top_lists(positive, 10))
 
 
+def test_the_pairs_to_rank_do_not_grow_with_the_tiles(spark, layout, monkeypatch):
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", 2)
+    best_partners, counts = dense.best_partners, []
+
+    def record(contenders, *arguments):
+        counts.extend(count for _, count in rows_of(contenders.groupBy("id").count()))
+        return best_partners(contenders, *arguments)
+
+    monkeypatch.setattr(dense, "best_partners", record)
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(300, 12)).tolist()))
+    found = dense.nearest_by_cosine(frame(spark, rows, SCHEMA), 5)
+    assert_same_rows(rows_of(found), top_lists(brute_force(cosine, rows), 5))
+    assert max(counts) <= 2 * 5 + 1
+
+
+def test_neighboring_tiles_share_the_copies_of_their_vectors(spark, monkeypatch):
+    monkeypatch.setattr(dense, "TOP_LIST_TILE_ROWS", 50)
+    search, copies = dense.search, []
+
+    def record(tiles, *arguments, **options):
+        copies.extend([tiles.left.count(), tiles.right.count()])
+        return search(tiles, *arguments, **options)
+
+    monkeypatch.setattr(dense, "search", record)
+    dense.nearest_by_cosine(frame(spark, enumerate(clustered(300, 5)), SCHEMA), 5)
+    assert copies == [3 * 300] * 2
+
+
 @pytest.mark.parametrize("cells_per_region", [4, 32])
 def test_a_query_travels_once_per_region(spark, small_cells, monkeypatch, cells_per_region):
     monkeypatch.setattr(cells, "CELLS_PER_REGION", cells_per_region)
