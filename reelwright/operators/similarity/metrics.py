vector_nearest_neighbors: make scoring a tile cheaper

Symptom: Five times the vectors took over ten times the CPU seconds, 2.5 and 26.4.
Evidence: 20.8 of those 26.4 s were in Python, mostly in double-precision matrix products of which only a few cells are kept.
Fix: Screen cosines in single precision with a margin for its error and score what passes in double precision; tiles of near copies stay in double. With an index, an exact search scores the cells that most queries visit as one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 536 -> 412 s, shuffle 0.96 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 310 -> 143 MB; at 6 GB of input CPU 9026 -> 4626 s, shuffle 21.57 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 217 -> 167 s, shuffle 0.31 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 120 -> 71 MB.

@@ -19,6 +19,12 @@ STRIP_NUMBERS = 1 << 20
 DENSE_TERM_SHARE = 1 / 16
 # A generous bound on the relative error of a matrix product in double precision.
 _PRODUCT_ERROR = 1e-12
+# Twice the relative error of one rounding to single precision.
+_SINGLE_ERROR = float(np.finfo(np.float32).eps)
+# Single precision pays while it leaves at most this share of the cells in doubt. One query in
+# ``_TRIAL_STEP`` is scored beforehand to see whether it does.
+_MAX_DOUBTFUL_SHARE = 1 / 256
+_TRIAL_STEP = 251
 
 
 class Strip(NamedTuple):
@@ -50,13 +56,21 @@ def distances(left: pa.Table, right: pa.Table) -> Iterator[Strip]:
 
 
 def products(left: pa.Table, right: pa.Table, unit: bool = False) -> Iterator[Strip]:
-    """Dot products, for searches that keep few of them."""
+    """Dot products, for searches that keep few of them.
+
+    Those of ``unit`` vectors are estimated in single precision where that tells the best apart.
+    """
     for queries, targets, a, b in _equal_lengths(left, right, unit):
         error = _PRODUCT_ERROR * np.sqrt(_row_products(a, a).max() * _row_products(b, b).max())
+        # Both factors are rounded, and so is each step of their sum.
+        single_error = float(error) + (a.shape[1] + 2) * _SINGLE_ERROR
+        other = b
+        if unit and _leaves_little_doubt(queries, a, b, single_error):
+            other, error = b.astype(np.float32), single_error
         for strip in strips(np.full(len(a), len(b))):
             measure = partial(_measure, _row_products, a[strip], b)
-            floors = _floors(queries[strip])
-            yield Strip(queries[strip], targets, a[strip] @ b.T, floors, error, measure)
+            own, floors = (x.astype(other.dtype) for x in (a[strip], _floors(queries[strip])))
+            yield Strip(queries[strip], targets, own @ other.T, floors, error, measure)
 
 
 def cosines(left: pa.Table, right: pa.Table) -> Iterator[Strip]:
@@ -172,6 +186,16 @@ def _equal_lengths(
         yield left.take(left_rows), right.take(right_rows), a, b
 
 
+def _leaves_little_doubt(queries: pa.Table, a: np.ndarray, b: np.ndarray, error: float) -> bool:
+    """Whether few products come within ``error`` of a top list. Among near copies many do."""
+    if "wanted" not in queries.column_names:
+        return False
+    wanted = queries["wanted"].to_numpy().max()
+    ranked = np.sort(a[::_TRIAL_STEP] @ b.T)[:, ::-1]
+    doubtful = ranked[:, wanted:] >= ranked[:, wanted - 1 : wanted] - 2 * error
+    return doubtful.sum() <= _MAX_DOUBTFUL_SHARE * ranked.size
+
+
 def _floors(queries: pa.Table) -> np.ndarray:
     return queries["floor"].to_numpy()
 

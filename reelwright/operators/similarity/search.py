@@ -26,6 +26,8 @@ ANY_POSITIVE = float_info.min
 _TARGET_GROUPS = 64
 # This many queries go through all cells of a tile before their answers are merged.
 _QUERIES_AT_ONCE = 2048
+# Cells that are searched together are scored this many targets at a time.
+_TARGETS_AT_ONCE = 8192
 # Pairs are mirrored in runs of this many. Snappy overlooks the repeat of a much longer run.
 _MIRRORED_RUN = 64
 
@@ -66,21 +68,24 @@ def search(
     return tiles.apply(answer, ANSWER_SCHEMA)
 
 
-def search_cells(tiles: Tiles, metric: Metric, wanted: int, near_ties: bool = False) -> DataFrame:
+def search_cells(
+    tiles: Tiles, metric: Metric, wanted: int, near_ties: bool = False, exact: bool = False
+) -> DataFrame:
     """One packed answer per query and tile, with the ``wanted`` best ids of several cells.
 
-    A query meets only the targets whose ``cell_bit`` is set in its ``cell_bits``.
+    A query meets only the targets whose ``cell_bit`` is set in its ``cell_bits``. Further targets
+    cannot change an ``exact`` search, so there the cells that most queries visit count as one,
+    which spares a pass over the queries per cell.
     """
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        bits, merged = right["cell_bit"].to_numpy(), []
-        cells = {bit: right.filter(bits == bit).sort_by("id") for bit in np.unique(bits).tolist()}
+        cells, merged = list(_targets_by_cells(left, right, exact)), []
         for start in range(0, left.num_rows, _QUERIES_AT_ONCE):
             queries = left.slice(start, _QUERIES_AT_ONCE)
             answers = [
                 _answer(strip, near_ties)
-                for bit, targets in cells.items()
-                if (visits := queries["cell_bits"].to_numpy() & (1 << bit) != 0).any()
+                for bits, targets in cells
+                if (visits := queries["cell_bits"].to_numpy() & bits != 0).any()
                 for strip in metric(queries.filter(visits), targets)
             ]
             if answers:
@@ -135,6 +140,22 @@ def raise_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     return queries.join(reached, "id", "left").withColumn("floor", floor).drop("reached")
 
 
+def _targets_by_cells(
+    queries: pa.Table, targets: pa.Table, pool_busy: bool
+) -> Iterator[tuple[int, pa.Table]]:
+    """Groups of targets in order of id, each with the bits of the cells that it stands for."""
+    visits, bits = queries["cell_bits"].to_numpy(), np.int64(1) << targets["cell_bit"].to_numpy()
+    busy = 0
+    for bit in np.unique(bits).tolist():
+        if pool_busy and 2 * np.count_nonzero(visits & bit) > len(visits):
+            busy |= bit
+        else:
+            yield bit, targets.filter(bits == bit).sort_by("id")
+    pooled = targets.filter(bits & busy != 0).sort_by("id")
+    for start in range(0, pooled.num_rows, _TARGETS_AT_ONCE):
+        yield busy, pooled.slice(start, _TARGETS_AT_ONCE)
+
+
 def _answer(strip: Strip, near_ties: bool) -> pa.Table:
     """Shortlist cells by their estimates, then decide by their true scores."""
     left, ids, estimates = strip.left, strip.right["id"].to_numpy(), strip.estimates

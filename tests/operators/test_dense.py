@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reelwright.operators.similarity import cells, dense, inner_products, metrics, projections
-from tests.support import assert_same_rows, assert_symmetric, frame, rows_of, top_lists
+from tests.support import arrow_table, assert_same_rows, assert_symmetric, frame, rows_of, top_lists
 
 SCHEMA = "id bigint, vector array<double>"
 
@@ -89,6 +89,26 @@ def test_nearest_by_cosine(spark, layout):
     assert_same_rows(rows_of(found), top_lists(positive, 10))
 
 
+@pytest.mark.parametrize("spread, precision", [(1, np.float32), (1e-4, np.float64)])
+def test_cosines_are_screened_in_single_precision_unless_nearly_equal(spark, spread, precision):
+    vectors = 1 + spread * np.random.default_rng(4).normal(size=(200, 300))
+    rows = [(key, vector, 0.0, 4) for key, vector in enumerate(vectors.tolist())]
+    side = arrow_table(rows, f"{SCHEMA}, floor double, wanted int")
+    (strip,) = metrics.cosines(side, side)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert strip.estimates.dtype == precision
+    assert np.abs(strip.estimates - units @ units.T).max() <= strip.error
+
+
+def test_cosines_too_close_for_single_precision_keep_their_order(spark):
+    close = [[1, 1 - 1e-8 * step, 0, 0, 0] for step in range(6)]
+    distant = [[0, 0, *vector] for vector in clustered(400, 3)]
+    rows = list(enumerate([[1, 0, 0, 0, 0], *close, *distant, [1, 1], [1, 1e-10 - 1]]))
+    found = dense.nearest_by_cosine(frame(spark, rows, SCHEMA), 3)
+    positive = [pair for pair in brute_force(cosine, rows) if pair[2] > 0]
+    assert_same_rows(rows_of(found), top_lists(positive, 3))
+
+
 def test_the_pairs_to_rank_do_not_grow_with_the_tiles(spark, layout, monkeypatch):
     monkeypatch.setattr(cells, "CELLS_PER_REGION", 2)
     best_partners, counts = dense.best_partners, []

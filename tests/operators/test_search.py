@@ -1,6 +1,9 @@
-"""The merging of packed answers."""
+"""The merging of packed answers, and the search of several cells."""
 
-from reelwright.operators.similarity import search
+import pytest
+
+from reelwright.operators.similarity import metrics, search
+from reelwright.operators.skew import Tiles
 from tests.support import frame, rows_of
 
 
@@ -13,3 +16,17 @@ def test_the_answers_of_an_id_are_merged_before_they_are_unpacked(spark):
     ]
     merged = search.shortlist(frame(spark, answers, search.ANSWER_SCHEMA), 2, 4, near_ties=True)
     assert sorted(rows_of(merged)) == [(1, [5, 4], [0.9, 0.5 - 1e-12]), (2, [5], [0.3])]
+
+
+@pytest.mark.parametrize("exact, met", [(False, [10]), (True, [11, 10])])
+def test_only_an_exact_search_pools_the_cells_that_most_queries_visit(spark, exact, met):
+    schema, both = "region int, id bigint, vector array<double>", 1 << 31 | 1
+    queries = [(0, key, [1.0], bits, 0.0, 3) for key, bits in enumerate([both, both | 2, 1])]
+    targets = [(0, 10 + place, [1.0 + place], bit) for place, bit in enumerate([0, 31, 1])]
+    tiles = Tiles(
+        frame(spark, queries, f"{schema}, cell_bits bigint, floor double, wanted int"),
+        frame(spark, targets, f"{schema}, cell_bit int"),
+        ["region"],
+    )
+    answers = search.search_cells(tiles, metrics.products, 3, exact=exact)
+    assert dict(rows_of(answers.drop("scores"))) == {0: [11, 10], 1: [12, 11, 10], 2: met}
