new_word_candidates: hold fewer sequences in each task

Symptom: A counting task's memory grows with its input split, so full-size splits spill to disk.
Evidence: One hash table held every distinct sequence of all four lengths: 201 MB a task when 0.04 GB of reviews were read by eight tasks.
Fix: Count each length in tasks of its own, and deal the texts out to more tasks wherever one would get over 4 million characters.
Effect: at 1 GB of input CPU 1072 -> 742 s, shuffle 2.39 -> 3.02 GB, spill 1.95 -> 0.00 GB, read 0.40 -> 0.68 GB, longest task 72 -> 5 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 4787 -> 3481 s, shuffle 10.47 -> 15.54 GB, spill 11.05 -> 0.00 GB, read 2.28 -> 3.99 GB, longest task 147 -> 9 s, peak JVM execution memory of a task 1745 -> 302 MB; with hot keys, at 1 GB of input CPU 958 -> 789 s, shuffle 2.39 -> 3.02 GB, spill 1.95 -> 0.00 GB, read 0.40 -> 0.68 GB, longest task 60 -> 6 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_TASKS = 100_000
 MAX_STEPS_AT_ONCE = 6
@@ -32,6 +33,15 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if split_count(scan) <= cores else scan
 
 
+def in_bounded_tasks(rows: DataFrame, size: Column, limit: int) -> DataFrame:
+    """Reshuffle rows if their ``size`` adds up to over ``limit`` in some task, measured first."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    total, largest = per_task.agg(F.sum("size"), F.max("size")).first()
+    if (largest or 0) <= limit:
+        return rows
+    return rows.repartition(max(math.ceil(total / limit), core_count(rows.sparkSession)))
+
+
 def split_count(scan: DataFrame) -> int:
     """The number of tasks that would read a scan. No data is read to find it."""
     return scan.rdd.getNumPartitions()

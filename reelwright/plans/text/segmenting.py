@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.text import HAN, character_grams, class_by_shape, letter_runs
 from reelwright.operators.combine import union_all, union_labelled
-from reelwright.operators.sizing import across_cores
+from reelwright.operators.sizing import across_cores, in_bounded_tasks
 from reelwright.operators.skew import join_summary
 from reelwright.operators.terms import count_terms
 from reelwright.operators.text.learning import adapt_lexicon
@@ -20,6 +20,9 @@ from reelwright.sources.workspace import materialize
 
 # The word class of personal names.
 NAME_CLASS = "nr"
+# A task counts the sequences of one length in this many characters. If none of them repeats, that
+# takes about 400 MB, which is what Spark's default executor has for a task.
+CHARACTERS_PER_TASK = 4_000_000
 
 
 def segment_reviews(spark: SparkSession, source: Source) -> DataFrame:
@@ -209,8 +212,13 @@ def new_word_candidates(
     the greater count of itself without its first or its last character. Near 1 its parts hardly
     occur apart, as in a real word.
     """
-    grams = F.concat(*(character_grams(F.col("text"), n, HAN) for n in range(1, max_length + 1)))
-    counts = count_terms(review_texts(spark, source, "short").select(grams.alias("terms")))
+    texts = review_texts(spark, source, "short").select("text")
+    # A task holds every distinct sequence that it meets, so it gets bounded text and one length.
+    texts = in_bounded_tasks(texts, F.length("text"), CHARACTERS_PER_TASK)
+    counts = union_all(
+        count_terms(texts.select(character_grams(F.col("text"), length, HAN).alias("terms")))
+        for length in range(1, max_length + 1)
+    )
     # Both parts of a frequent sequence are frequent too, so the rare ones can go first.
     frequent = materialize(counts.where(F.col("doc_freq") >= min_reviews))
     parts = frequent.select("term", "occurrences")

@@ -16,7 +16,7 @@ from reelwright.plans.ingest.reviews import KINDS
 from reelwright.plans.text import clouds, corpus, insights, segmenting, sql
 from reelwright.sources.inputs import read_table
 from tests.awkward import DAY, LEXICON, YESTERDAY
-from tests.support import assert_same_rows, rows_of, run_sql, source_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, source_of
 
 EXPECTED = {
     clouds.review_word_clouds: sql.WORD_CLOUDS,
@@ -41,6 +41,41 @@ def test_job_matches_its_sql(check_job, job):
     check_job(job)
 
 
+def test_a_task_counts_sequences_of_one_length_in_bounded_text(spark, monkeypatch):
+    monkeypatch.setattr(segmenting, "CHARACTERS_PER_TASK", 1000)
+    count_terms, held = segmenting.count_terms, []
+
+    def record(rows):
+        grams = rows.select(F.spark_partition_id().alias("task"), F.explode("terms").alias("term"))
+        sizes = F.count_distinct("term"), F.count_distinct(F.length("term"))
+        held.extend(rows_of(grams.groupBy("task").agg(*sizes)))
+        return count_terms(rows)
+
+    monkeypatch.setattr(segmenting, "count_terms", record)
+    # Reviews made up for the test: random characters, and one word that they all have.
+    codes = np.random.default_rng(1).integers(0x4E00, 0x9FA6, (2000, 12))
+    texts = ["".join(map(chr, row)) + "，神作" for row in codes]
+    reviews = [{"_id": str(key), "content": text} for key, text in enumerate(texts)]
+    source = source_of(spark, short_reviews=reviews, lexicon=[])
+    assert [row[:3] for row in rows_of(segmenting.new_word_candidates(spark, source))] == [
+        ("神作", 2000, 2000)
+    ]
+    assert held and all(grams <= 1000 and lengths == 1 for _, grams, lengths in held)
+
+
+def test_new_words_are_the_same_when_odd_texts_are_dealt_out_anew(spark, awkward, monkeypatch):
+    ((characters,),) = rows_of(run_sql("SELECT sum(length(content)) FROM short_reviews", awkward))
+    monkeypatch.setattr(segmenting, "CHARACTERS_PER_TASK", int(characters) // 20)
+    assert_matches_sql(segmenting.new_word_candidates(spark, awkward), sql.NEW_WORDS, awkward)
+
+
+@pytest.mark.parametrize("texts", [[], [None], [None, "", "abc"]])
+def test_reviews_without_chinese_text_have_no_new_words(spark, texts):
+    reviews = [{"_id": str(key), "content": text} for key, text in enumerate(texts)]
+    source = source_of(spark, short_reviews=reviews, lexicon=LEXICON)
+    assert not rows_of(segmenting.new_word_candidates(spark, source, min_reviews=1))
+
+
 def test_no_cut_is_more_probable(spark, folder):
     frequencies = dict(rows_of(run_sql("SELECT word, greatest(freq, 1) FROM lexicon", folder)))
     total, longest = sum(frequencies.values()), max(map(len, frequencies))
